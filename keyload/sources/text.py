@@ -137,8 +137,8 @@ def _number_lines(scanned: DataFrame, splits: Sequence[Row], first_file_id: int)
         if split.last_row - split.first_row + 1 != split.n_lines:
             raise LoadRefused(f"{split.path} is named by more than one source")
         piece = pieces.setdefault(split.path, _named_piece(split.path) or (first_file_id + len(pieces), 1))
-        before = lines_before.get(piece, 0)
-        lines_before[piece] = before + split.n_lines
+        before = lines_before.get(split.path, 0)
+        lines_before[split.path] = before + split.n_lines
         shifts.append((split.path, split.split_start, piece[0], piece[1] + before - split.first_row))
     known = small_frame(scanned.sparkSession, shifts, "path string, split_start bigint, file_id bigint, shift bigint")
     joined = scanned.join(F.broadcast(known) if len(shifts) <= MAX_BROADCAST_SPLITS else known, ["path", "split_start"])
