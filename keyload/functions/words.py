@@ -6,8 +6,13 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyload.workspace import compute_once
 
 LOW_HALF = "4294967295L"
+# The JVM does not compile methods of over 8,000 bytes, and a step takes up to 300 of generated code.
+STEPS_PER_METHOD = 20
 
 
 def _signed_half(number: int) -> int:
@@ -63,9 +68,12 @@ class SqlWords:
 
     def add_result(self, rows: DataFrame, expression: str, name: str) -> DataFrame:
         """Evaluate the named steps on ``rows`` and keep ``expression`` as a new column."""
-        steps = rows.selectExpr("*", *(f"{step} AS {alias}" for alias, step in self._steps.items()))
-        # A filter cannot pass the one-row generator, so it is never rewritten with all the steps inlined.
-        return steps.selectExpr(*(f"`{column}`" for column in rows.columns), f"explode(array({expression})) AS {name}")
+        steps = [*self._steps.items(), (name, expression)]
+        for start in range(0, len(steps), STEPS_PER_METHOD):
+            *inner, (last_name, last_step) = steps[start : start + STEPS_PER_METHOD]
+            rows = rows.selectExpr("*", *(f"{step} AS {alias}" for alias, step in inner))
+            rows = compute_once(rows, last_name, F.expr(last_step))
+        return rows.drop(*self._steps)
 
 
 class NumpyWords:

@@ -52,12 +52,17 @@ def deliver(
     """
     spec = binding.table
     key = [name for name in spec.key if name in binding.bound]
+    values = [name for name in binding.bound if name not in key]
     with take_in(check_lines(lines_of(spark, files), binding)) as intake:
         if strict:
             fail_on_first(intake.rejects)
-        rows = last_write(intake.records, key, [name for name in binding.bound if name not in key]).select(*binding.bound)
+        rows = last_write(intake.records, key, values).select(*binding.bound)
         if ring is not None:
             rows = route(rows, spec.partition_key, ring).drop(TOKEN, "ring_token")
-        outputs = {"receipts": sender.receipts(rows, key, label, "node_name" if ring else None), QUARANTINE: intake.rejects}
-        receipts, rejects = run_together(spark, [partial(save, out, f"{report_folder}/{name}") for name, out in outputs.items()])
+        sent = sender.receipts(rows, key, label, "node_name" if ring else None)
+        writes = [
+            partial(save, sent, f"{report_folder}/receipts"),
+            partial(save, intake.rejects, f"{report_folder}/{QUARANTINE}"),
+        ]
+        receipts, rejects = run_together(spark, writes)
     return Delivery(receipts, rejects, intake.counts)

@@ -6,16 +6,18 @@ each folder gets a binding that names only those.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType
 
-from keyload.operators.merge import changes_by_name
-from keyload.operators.records import compute_once, with_fields
-from keyload.operators.skew import salted_join
-from keyload.plans.binding import Binding
+from keyload.errors import LoadRefused
+from keyload.functions.convert import by_cast
+from keyload.operators.changes import as_changes, changes_by_place, field_places
+from keyload.operators.records import with_fields
+from keyload.operators.skew import lookup_join
+from keyload.plans.binding import check_format
 from keyload.plans.spec import TableSpec
 from keyload.sinks.text import spell_line, spelling_fault
 from keyload.table import QUARANTINE, Table
@@ -27,40 +29,51 @@ BINDINGS_SCHEMA = "binding string, sep string, bound_columns array<string>"
 def export_table(rows: DataFrame, spec: TableSpec, folder: str, sep: str = "|") -> DataFrame:
     """Write ``<folder>/files/binding=<name>`` as text and the bindings as JSON in ``<folder>/bindings``.
 
-    Rows with a separator or line end in a value go to ``<folder>/quarantine`` instead, and are returned.
+    Rows with a separator or line end in a value go to ``<folder>/quarantine`` instead, and are returned with
+    the ``_reason``. No row is shuffled.
     """
-    # Key columns are never empty and go at both ends, where an empty field or a byte order mark would be lost.
-    order = Binding(spec, [*spec.key[:-1], *spec.values, *spec.key[-1:]], sep).columns
-    is_filled = [f"int(`{name}` IS NOT NULL)" for name in order]
-    binding = F.expr(f"concat('b', {', '.join(is_filled)})").alias("binding")
-    spelled = compute_once(rows, "_line", spell_line(order, sep))
-    judged = spelled.withColumn("_fault", spelling_fault(F.col("_line"), F.expr(" + ".join(is_filled)), sep))
-
-    lines = judged.where("_fault IS NULL").select(binding, "_line").hint("rebalance", F.col("binding"))
-    names = [F.expr(f"if(substr(binding, {i}, 1) = '1', '{name}', NULL)") for i, name in enumerate(order, start=2)]
-    bindings = rows.select(binding).distinct().withColumns({"sep": F.lit(sep), "bound_columns": F.array_compact(F.array(*names))})
-    unspellable = judged.where("_fault IS NOT NULL").selectExpr("* EXCEPT (_line, _fault)", "_fault AS _reason")
+    check_format(sep)
+    # A partition key is never empty, so it goes last, where an empty field would be lost.
+    order = [*spec.clustering, *spec.values, *spec.partition_key]
+    for field in rows.select(*order).schema:
+        if not isinstance(field.dataType, AtomicType) or isinstance(field.dataType, BinaryType):
+            raise LoadRefused(f"column {field.name} has type {field.dataType.simpleString()}, which text cannot hold")
+
+    # A binding is named by one digit for each column, which says whether it is filled.
+    digits = [f"if(`{name}` IS NULL, '0', '1')" for name in order]
+    binding = F.expr(f"concat('b', {', '.join(digits)}) AS binding")
+    filled = [f"if(substr(binding, {i}, 1) = '1', '{name}', NULL)" for i, name in enumerate(order, start=2)]
+    bindings = rows.select(binding).distinct().withColumn("sep", F.lit(sep))
+    bindings = bindings.withColumn("bound_columns", F.expr(f"array_compact(array({', '.join(filled)}))"))
+
+    judged = rows.withColumn("_reason", spelling_fault(rows, order, sep))
+    lines = judged.where("_reason IS NULL").select(binding, spell_line(order, sep))
     writes = [
-        partial(save, unspellable, f"{folder}/{QUARANTINE}"),
         partial(lines.write.partitionBy("binding").text, f"{folder}/files"),
         partial(bindings.write.json, f"{folder}/bindings"),
+        partial(save, judged.where("_reason IS NOT NULL"), f"{folder}/{QUARANTINE}"),
     ]
-    return run_together(rows.sparkSession, writes)[0]
+    return run_together(rows.sparkSession, writes)[-1]
 
 
 def import_table(folder: str, table: Table) -> Table:
-    """Load an export into ``table``. An export has no bad lines, so the job fails on one: the files are damaged."""
-    spark, spec = table.spark, table.spec
+    """Load an export into ``table``. Each row replaces a stored one whole, nulls included.
+
+    An export has no bad lines, so the job fails on one: the files are damaged.
+    """
+    spark, spec, columns = table.spark, table.spec, list(table.spec.columns)
     lines = spark.read.schema("line string, binding string").text(f"{folder}/files")
     bindings = spark.read.schema(BINDINGS_SCHEMA).json(f"{folder}/bindings")
-    split = with_fields(salted_join(lines, bindings, ["binding"], ["line"], "left"), F.col("sep"))
-    fitting = split.where(_or_fail("size(fields) = size(bound_columns)", "line"))
+    bindings = bindings.select("binding", "sep", F.size("bound_columns").alias("width"), field_places(F.lit(columns)))
+    split = with_fields(lookup_join(lines, bindings, ["binding"], ["line"], "left"), F.col("sep"))
+    fitting = split.where(_or_fail("size(fields) = width", "line"))
 
     # An export holds each key once, so all of its lines can share one position.
-    changes = changes_by_name(fitting.selectExpr("fields", "bound_columns", "0L AS file_id", "0L AS line_no"), spec)
+    placed = fitting.selectExpr("fields", "places", "0L AS file_id", "0L AS line_no")
+    read = changes_by_place(placed, spec, other_types=by_cast)
     converted = [f"`{name}` IS NOT NULL" for name in spec.key]
-    converted += [f"(`{name}` IS NOT NULL) = ({changes.sets(name)})" for name in spec.values]
-    return table.merge(replace(changes, rows=changes.rows.where(_or_fail(" AND ".join(converted), "to_json(struct(*))"))))
+    converted += [f"(`{name}` IS NOT NULL) = ({read.sets(name)})" for name in spec.values]
+    return table.merge(as_changes(read.rows.where(_or_fail(" AND ".join(converted), "to_json(struct(*))")), spec))
 
 
 def _or_fail(condition: str, detail: str) -> Column:

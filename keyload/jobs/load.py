@@ -4,31 +4,39 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
 from keyload.functions.split import COLLAPSE, POSITIONAL
-from keyload.operators.merge import Changes, Kind, change_columns, kinds_of
-from keyload.operators.records import check_lines, fail_on_first
+from keyload.operators.changes import Changes, Kind, check_changes, kinds_of
+from keyload.operators.records import fail_on_first
 from keyload.plans.binding import Action, Binding
 from keyload.plans.spec import TableSpec
 from keyload.sources.text import Files, LineCounts, list_files, literal_path, scan_text, take_in
-from keyload.table import LOADED_FILES, LOG_SCHEMAS, QUARANTINE, Table
+from keyload.table import LOADED_FILES, LOG_SCHEMAS, QUARANTINE, Logs, Marks, Table
 from keyload.workspace import small_frame
 
 log = logging.getLogger(__name__)
 
 Source = Files | DataFrame
+Sources = Sequence[tuple[Source, Binding]]
 
 # Files that state no id are numbered from this many times the table's version, so later loads come later.
 FILE_IDS_PER_VERSION = 10**9
 
 
+@dataclass(frozen=True)
+class CheckedSources:
+    """The checked ``lines`` of all sources of a load, and the ``kinds`` of change among their records."""
+
+    lines: DataFrame
+    kinds: frozenset[Kind]
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """The table as a load left it, what the load read, and how long it took."""
@@ -92,36 +100,47 @@ def delete_by_key(files: Source, table: Table, columns: Sequence[str], sep: str
     return load_table(files, table, columns, sep, action=Action.DELETE, **options)
 
 
-def load(
-    table: Table,
-    sources: Sequence[tuple[Source, Binding]],
-    *,
-    strict: bool = False,
-    rewrite: bool = True,
-    logs: Mapping[str, DataFrame] | None = None,
-    batches: Mapping[str, int] | None = None,
-) -> LoadResult:
+def load(table: Table, sources: Sources, *, strict: bool = False, rewrite: bool = True) -> LoadResult:
     """Apply any mix of insert, update and delete files to a table, together in input order, as one commit.
 
     Args:
         sources: files with the binding that says how to read them. No file may be named twice.
+        strict: fail at the first bad line instead of putting bad lines in the table's quarantine.
         rewrite: rewrite the table now. Otherwise the changes stay pending (see :meth:`Table.append`), which
             suits many small loads into a large table.
-        logs, batches: further entries for the same commit.
     """
-    started = time.monotonic()
-    if not sources or any(binding.table != table.spec for _, binding in sources):
-        raise LoadRefused(f"a load needs at least one source, and all of them bound to {table.spec.name}")
-    checked = [_as_changes(lines_of(table.spark, source), binding) for source, binding in sources]
-    with take_in(reduce(DataFrame.unionByName, checked), first_file_id(table)) as intake:
-        logs = dict(logs or {})
+    return load_checked(table, check_sources(table, sources), strict=strict, rewrite=rewrite)
+
+
+def check_sources(table: Table, sources: Sources) -> CheckedSources:
+    """Describe, without reading anything yet, how batch or streaming ``sources`` become changes to ``table``."""
+    columns = list(table.spec.columns)
+    if not sources or any(bound.table != table.spec or list(bound.table.columns) != columns for _, bound in sources):
+        raise LoadRefused(f"a load needs at least one source, and all of them bound to {table.spec}")
+    checked = [check_changes(lines_of(table.spark, source), binding) for source, binding in sources]
+    if len({tuple(lines.columns) for lines in checked}) > 1:
+        raise LoadRefused("the sources of one load are either all text files or all line tables")
+    return CheckedSources(reduce(DataFrame.union, checked), kinds_of(binding for _, binding in sources))
+
+
+def load_checked(
+    table: Table,
+    sources: CheckedSources,
+    *,
+    strict: bool = False,
+    rewrite: bool = True,
+    logs: Logs | None = None,
+    marks: Marks | None = None,
+) -> LoadResult:
+    """The second half of :func:`load`. Any further ``logs`` and ``marks`` go into the same commit."""
+    started, logs = time.monotonic(), dict(logs or {})
+    with take_in(sources.lines, first_file_id(table)) as intake:
         if intake.counts.n_rejected:
             if strict:
                 fail_on_first(intake.rejects)
             logs[QUARANTINE] = intake.rejects
-        kinds = kinds_of(binding for _, binding in sources)
         commit = table.merge if rewrite else table.append
-        table = commit(Changes(table.spec, intake.records, kinds, intake.counts.n_bytes), logs, batches)
+        table = commit(Changes(table.spec, intake.records, sources.kinds), logs, marks)
     result = LoadResult(table, intake.counts, time.monotonic() - started)
     log.info("%s version %d: %s in %.2f s", table.spec.name, table.version.number, result.counts, result.seconds)
     return result
@@ -143,7 +162,8 @@ def load_in_steps(files: Files, table: Table, binding: Binding, files_per_step:
     for start in range(0, len(waiting), files_per_step):
         uris = [uri for pieces in waiting[start : start + files_per_step] for uri in pieces]
         names = small_frame(table.spark, [(uri,) for uri in uris], LOG_SCHEMAS[LOADED_FILES])
-        result = load(table, [([literal_path(uri) for uri in uris], binding)], rewrite=False, logs={LOADED_FILES: names})
+        step = check_sources(table, [([literal_path(uri) for uri in uris], binding)])
+        result = load_checked(table, step, rewrite=False, logs={LOADED_FILES: names})
         table = result.table
         yield result
 
@@ -156,8 +176,3 @@ def lines_of(spark: SparkSession, source: Source) -> DataFrame:
 
 def first_file_id(table: Table) -> int:
     return table.version.number * FILE_IDS_PER_VERSION + 1
-
-
-def _as_changes(lines: DataFrame, binding: Binding) -> DataFrame:
-    common_form = change_columns(binding.table, Kind(binding.action, binding.bound), prefix="record.")
-    return check_lines(lines, binding).withColumn("record", F.expr(f"struct({', '.join(common_form)})"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyload.functions.split import COLLAPSE, split_fields
 from keyload.jobs.load import Source, first_file_id, lines_of
-from keyload.operators.merge import as_changes
+from keyload.operators.changes import as_changes
 from keyload.operators.profile import file_counts
 from keyload.operators.records import (
     IS_REJECTED,
@@ -19,18 +20,17 @@ from keyload.operators.records import (
     POSITION,
     check_fields,
     check_lines,
-    compute_once,
     fail_on_first,
     line_counts,
     rejected_lines,
     valid_records,
     with_line_numbers,
 )
-from keyload.operators.skew import salted_join
+from keyload.operators.skew import lookup_join, salted_join
 from keyload.plans.binding import Binding
 from keyload.sources.text import take_in
 from keyload.table import QUARANTINE, Table
-from keyload.workspace import materialize, run_together, save
+from keyload.workspace import compute_once, materialize, run_together, save
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def load_whole_files(files: Source, table: Table, binding: Binding) -> tuple[Tab
         first_bad = F.expr(f"min(if({IS_REJECTED}, struct(line_no, verdict), NULL)) AS first_bad")
         outcomes = materialize(intake.checked.groupBy("file_id").agg(line_counts()["n_valid"], first_bad))
         failed = outcomes.where("first_bad IS NOT NULL").select("file_id")
-        records = valid_records(salted_join(intake.checked, failed, ["file_id"], ["line_no"], "left_anti"))
+        records = valid_records(lookup_join(intake.checked, failed, ["file_id"], ["line_no"], "left_anti"))
         winners = records.groupBy(*spec.key).agg(F.max(f"{POSITION}.file_id").alias("_winner"))
         rows_won = winners.groupBy(F.col("_winner").alias("file_id")).agg(F.count("*").alias("n_rows"))
         changes = as_changes(records, spec, binding.action)
@@ -111,18 +111,17 @@ def repair(spark: SparkSession, files: Source, binding: Binding, folder: str) ->
     key = list(binding.table.key)
     with take_in(check_lines(lines_of(spark, files), binding)) as intake:
         rejects = intake.rejects.withColumnRenamed("column_name", "first_fault")
-        retried = materialize(check_fields(compute_once(rejects, "fields", lenient_fields(F.col("line"), binding.sep)), binding))
+        mended = compute_once(rejects, "fields", lenient_fields(F.col("line"), binding.sep))
+        retried = materialize(check_fields(mended, binding))
         still_bad = retried.where(f"NOT {IS_VALID}").withColumn("column_name", F.col("first_fault"))
 
         repaired = valid_records(retried)
-        rivals = salted_join(intake.records, repaired.select(*key).distinct(), key, [POSITION], "left_semi")
+        rivals = lookup_join(intake.records, repaired.select(*key).distinct(), key, [POSITION], "left_semi")
         lasts = rivals.unionByName(repaired).groupBy(*key).agg(F.max(POSITION).alias("_last"))
         is_latest = (F.col(POSITION) == F.col("_last")).alias("is_latest")
         marked = with_line_numbers(salted_join(repaired, lasts, key, [POSITION]).select(*repaired.columns, is_latest))
-        return run_together(
-            spark,
-            [
-                lambda: save(marked, f"{folder}/repaired"),
-                lambda: save(still_bad.select(*intake.rejects.columns), f"{folder}/{QUARANTINE}"),
-            ],
-        )[0]
+        writes = [
+            partial(save, marked, f"{folder}/repaired"),
+            partial(save, still_bad.select(*intake.rejects.columns), f"{folder}/{QUARANTINE}"),
+        ]
+        return run_together(spark, writes)[0]

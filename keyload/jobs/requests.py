@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -10,26 +10,32 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyload.operators.merge import Changes, changes_by_name
+from keyload.errors import LoadRefused
+from keyload.operators.changes import Changes, changes_by_place
 from keyload.operators.profile import summarize_columns
-from keyload.operators.records import IS_VALID, line_counts, rejected_lines
+from keyload.operators.records import IS_REJECTED, IS_VALID, rejected_lines
 from keyload.plans.catalog import Catalog
 from keyload.plans.spec import TableSpec
-from keyload.sources.requests import IS_RUNNABLE, check_request_lines, check_requests, once, runnable_requests
+from keyload.sources.requests import IS_RUNNABLE, check_request_lines, check_requests, once
 from keyload.table import QUARANTINE, Table
-from keyload.workspace import run_together, save, small_frame
+from keyload.workspace import cached, run_together, save, small_frame, staging_folder
 
-TOTALS_SCHEMA = "target_table string, column_name string, n_rows bigint, n_filled bigint, n_distinct bigint, abs_sum double"
 OUTCOME_SCHEMA = "file_id bigint, verdict string, n_valid bigint, n_rejected bigint"
+TOTALS_SCHEMA = (
+    "target_table string, column_name string, n_rows bigint, n_filled bigint, n_distinct bigint, abs_sum double"
+)
 
 
 @dataclass(frozen=True)
 class RequestBatch:
-    """Requests with their ``verdicts``, the checked ``lines`` of those that can run, and the ``targets`` of those."""
+    """The ``requests``, each with its ``verdict``, and the checked ``lines`` of those that can run."""
 
-    verdicts: DataFrame
+    requests: DataFrame
     lines: DataFrame
-    targets: Sequence[str]
+
+    @property
+    def refused(self) -> DataFrame:
+        return self.requests.where(f"NOT {IS_RUNNABLE}").select("file_id", "file_path", "verdict")
 
     @property
     def rejects(self) -> DataFrame:
@@ -38,29 +44,33 @@ class RequestBatch:
     @property
     def outcomes(self) -> DataFrame:
         """Each request's verdict, and its numbers of valid and rejected lines if it can run."""
-        counts = self.lines.groupBy("file_id").agg(*line_counts().values())
-        ran = [f"if({IS_RUNNABLE}, coalesce({name}, 0), NULL) AS {name}" for name in ("n_valid", "n_rejected")]
-        return self.verdicts.join(counts, "file_id", "left").selectExpr("file_id", "verdict", *ran)
+        tallies = {"n_valid": IS_VALID, "n_rejected": IS_REJECTED}
+        counts = self.lines.groupBy("file_id").agg(*(F.expr(f"count_if({tallies[name]}) {name}") for name in tallies))
+        ran = [f"if({IS_RUNNABLE}, coalesce({name}, 0), NULL) AS {name}" for name in tallies]
+        return self.requests.join(counts, "file_id", "left").selectExpr("file_id", "verdict", *ran)
+
+    def targets(self) -> list[str]:
+        """The tables of the catalog that have a request which can run."""
+        names = self.requests.where(IS_RUNNABLE).select("target_table").distinct()
+        return sorted(row.target_table for row in names.collect())
 
     def changes(self, spec: TableSpec) -> Changes:
-        """The records for one target. Those with empty text in the partition key have no token and are skipped."""
-        changes = changes_by_name(self.lines.where(IS_VALID).where(F.col("target_table") == spec.name), spec)
+        """The records for a target of the catalog. Those with empty text in the partition key are skipped."""
+        changes = changes_by_place(self.lines.where(IS_VALID).where(F.col("target_table") == spec.name), spec)
         filled = [f"`{name}` != ''" for name in spec.partition_key if spec.columns[name] == "string"]
         return replace(changes, rows=changes.rows.where(" AND ".join(["true", *filled])))
 
 
 @contextmanager
-def open_requests(deliveries: DataFrame, catalog: Catalog) -> Iterator[RequestBatch]:
-    """Check requests and their lines once, for as many targets as the ``with`` block writes."""
-    checked = check_requests(deliveries, catalog)
-    lines = check_request_lines(runnable_requests(deliveries, catalog)).drop("bound_types").persist()
-    try:
-        # At most one row per table of the catalog.
-        targets = checked.where(IS_RUNNABLE).select("target_table").distinct().collect()
-        verdicts = once(checked.select("file_id", "file_path", "verdict"))
-        yield RequestBatch(verdicts, lines, sorted(row.target_table for row in targets))
-    finally:
-        lines.unpersist()
+def open_requests(requests: DataFrame, catalog: Catalog) -> Iterator[RequestBatch]:
+    """Check requests, one row each, and their lines once, for as many targets as the ``with`` block writes."""
+    # Sorted by target, the cache lets each target's job skip the blocks of the others.
+    by_target = check_requests(requests, catalog).sortWithinPartitions("target_table")
+    with staging_folder(requests.sparkSession) as folder:
+        checked = save(by_target, f"{folder}/requests")
+        lines = check_request_lines(checked.where(IS_RUNNABLE).drop("verdict")).drop("bound_columns", "bound_types")
+        with cached(lines):
+            yield RequestBatch(checked, lines)
 
 
 @dataclass(frozen=True)
@@ -88,30 +98,25 @@ def run_requests(deliveries: DataFrame, catalog: Catalog, root: str, report_fold
     commits on its own; after a stop, running all requests again gives the same tables.
     """
     spark = deliveries.sparkSession
-    with open_requests(deliveries, catalog) as batch:
-        refused, rejects, *tables = run_together(
-            spark,
-            [
-                partial(save, batch.verdicts.where(f"NOT {IS_RUNNABLE}"), f"{report_folder}/refused"),
-                partial(save, batch.rejects, f"{report_folder}/{QUARANTINE}"),
-                *target_writes(batch, catalog, root, Table.merge),
-            ],
-        )
-    return RequestResults(dict(zip(batch.targets, tables)), refused, rejects)
+    with open_requests(once(deliveries), catalog) as batch:
 
+        def merge(target: str) -> Table:
+            table = Table.define(spark, root, catalog.spec(target))
+            return table.merge(batch.changes(table.spec))
 
-def target_writes(
-    batch: RequestBatch, catalog: Catalog, root: str, commit: Callable[[Table, Changes], Table]
-) -> list[Callable[[], Table]]:
-    """One action per target, which hands the target's table and changes to ``commit``."""
-
-    def write(spec: TableSpec) -> Table:
-        return commit(Table.define(batch.lines.sparkSession, root, spec), batch.changes(spec))
-
-    return [partial(write, catalog.spec(target)) for target in batch.targets]
+        writes = [
+            partial(save, batch.refused, f"{report_folder}/refused"),
+            partial(save, batch.rejects, f"{report_folder}/{QUARANTINE}"),
+            *(partial(merge, target) for target in batch.targets()),
+        ]
+        refused, rejects, *tables = run_together(spark, writes)
+    return RequestResults({table.spec.name: table for table in tables}, refused, rejects)
 
 
 def merge_requests(deliveries: DataFrame, catalog: Catalog, table: Table) -> Table:
     """Apply the requests addressed to one existing table. Each sets only its own columns, so a row may mix many."""
-    with open_requests(deliveries.where(F.col("target_table") == table.spec.name), catalog) as batch:
-        return table.merge(batch.changes(table.spec), {QUARANTINE: batch.rejects})
+    spec = catalog.spec(table.spec.name)
+    if spec != table.spec:
+        raise LoadRefused(f"the catalog gives {spec.name} other columns or keys than the table has: {spec}")
+    with open_requests(once(deliveries.where(F.col("target_table") == spec.name)), catalog) as batch:
+        return table.merge(batch.changes(spec), {QUARANTINE: batch.rejects})

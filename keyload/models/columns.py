@@ -9,14 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyload.functions.convert import INTEGER, is_finite, to_double
-from keyload.operators.records import compute_once
+from keyload.functions.convert import INTEGER, INTEGER_TYPES, is_finite, to_double
 from keyload.workspace import save, small_frame
 
+# A value has one level in each aspect: its size in doublings, the same in finer steps, and its decimal places.
+ASPECTS = ("size", "fine size", "decimals")
+TRAIT = ("_form", "_aspect", "_level")
+STEPS_PER_DOUBLING = 8
+MAX_DECIMALS = 10
 # Sizes are clamped to this many doublings either side of 1, which keeps the model under 5,000 traits.
-MAX_OCTAVE = 64
-STEPS_PER_OCTAVE = 8
-TRAITS_PER_VALUE = 3
+MAX_DOUBLINGS = 64
 # The least probability that a trait has in any column, so that a few odd values cannot outvote the rest.
 FLOOR = 1e-3
 # Log-probabilities are kept in millionths. Integer sums do not depend on the order of the rows.
@@ -25,10 +27,9 @@ WEIGHT_UNIT = 10**6
 
 @dataclass(frozen=True)
 class ColumnModel:
-    """A naive Bayes classifier: one row per ``_trait`` of a value, with its log-probability in each column.
+    """A naive Bayes classifier: one row per trait of a value, with its log-probability in each column.
 
-    The traits of a number are its kind and sign with its coarse size, the same with its fine size, and its
-    count of significant digits. All other text has a single trait.
+    A trait is the value's form, such as ``text`` or ``-real``, together with its level in one aspect.
     """
 
     weights: DataFrame
@@ -37,16 +38,18 @@ class ColumnModel:
     def learn(cls, stored: DataFrame, folder: str) -> ColumnModel:
         """Learn from every value of ``stored``, and save the model in the new ``folder``."""
         columns = stored.columns
-        texts = F.array(*(F.col(name).cast("string") for name in columns))
-        cells = stored.select(F.posexplode(texts).alias("column_no", "text")).where("text IS NOT NULL")
-        tallies = [F.count_if(F.col("column_no") == i).alias(name) for i, name in enumerate(columns)]
-        counts = _with_traits(cells, "text").groupBy("_trait").agg(*tallies).collect()
-        n_values = {name: max(sum(row[name] for row in counts) / TRAITS_PER_VALUE, 1) for name in columns}
-        weights = [
-            (row["_trait"], *(int(WEIGHT_UNIT * math.log(row[name] / n_values[name] + FLOOR)) for name in columns))
-            for row in counts
-        ]
-        schema = ", ".join(["_trait string", *(f"`{name}` bigint" for name in columns)])
+        cells = [_stored_cell(column_no, name, kind) for column_no, (name, kind) in enumerate(stored.dtypes)]
+        traits = _with_traits(stored.select(F.inline(F.array(*cells))).where("is_filled"))
+        # One row per trait and column, however many values there are.
+        counts = {tuple(cell): n for *cell, n in traits.groupBy(*TRAIT, "column_no").count().collect()}
+        n_values = [sum(n for cell, n in counts.items() if cell[-1] == i) / len(ASPECTS) for i in range(len(columns))]
+
+        def weight(trait: tuple, column_no: int) -> int:
+            share = counts.get((*trait, column_no), 0) / max(n_values[column_no], 1)
+            return round(WEIGHT_UNIT * math.log(share + FLOOR))
+
+        weights = [(*trait, *(weight(trait, i) for i in range(len(columns)))) for trait in {c[:-1] for c in counts}]
+        schema = ", ".join(["_form string, _aspect int, _level int", *(f"`{name}` bigint" for name in columns)])
         return cls(save(small_frame(stored.sparkSession, weights, schema).coalesce(1), folder))
 
     @classmethod
@@ -55,15 +58,15 @@ class ColumnModel:
 
     def predict(self, cells: DataFrame, field: Sequence[str], text: str) -> DataFrame:
         """For each ``field``, its ``n_values``, the column that their ``text`` looks most like, and how surely."""
-        columns = self.weights.columns[1:]
-        weights = F.broadcast(self.weights.select("_trait", F.array(*columns).alias("_weights")))
-        weighed = _with_traits(cells.select(*field, text), text).join(weights, "_trait", "left")
+        columns = self.weights.columns[len(TRAIT) :]
+        weights = F.broadcast(self.weights.select(*TRAIT, F.array(*columns).alias("_weights")))
+        weighed = _with_traits(cells.select(*field, *_read_text(F.col(text)))).join(weights, list(TRAIT), "left")
         sums = ", ".join(f"coalesce(sum(_weights[{i}]), 0)" for i in range(len(columns)))
         scored = weighed.groupBy(*field).agg(
-            F.expr(f"count(*) div {TRAITS_PER_VALUE} AS n_values"), F.expr(f"array({sums}) AS _scores")
+            F.expr(f"count(*) div {len(ASPECTS)} AS n_values"), F.expr(f"array({sums}) AS _scores")
         )
         # Values of one file are far from independent, so their evidence counts by its square root only.
-        odds = f"exp((score - array_max(_scores)) / ({WEIGHT_UNIT * TRAITS_PER_VALUE} * sqrt(n_values)))"
+        odds = f"exp((score - array_max(_scores)) / ({WEIGHT_UNIT * len(ASPECTS)} * sqrt(n_values)))"
         best = F.expr("int(array_position(_scores, array_max(_scores)))")
         return scored.select(
             *field,
@@ -73,17 +76,32 @@ class ColumnModel:
         )
 
 
-def _with_traits(cells: DataFrame, text: str) -> DataFrame:
-    """``TRAITS_PER_VALUE`` rows per cell, each with a ``_trait``."""
-    number = F.col("_number")
-    kind = F.concat(F.when(F.col(text).rlike(INTEGER), "whole").otherwise("real"), F.when(number < 0, "-").otherwise("+"))
-    octave = F.greatest(F.least(F.log2(F.abs(number)), F.lit(MAX_OCTAVE)), F.lit(-MAX_OCTAVE))
-    digits = F.length(F.regexp_replace(F.abs(number).cast("string"), r"\A[0.]+|\.?0*(E.*)?\z|\.", ""))
+def _read_text(text: Column) -> list[Column]:
+    return [to_double(text).alias("_number"), text.rlike(INTEGER).alias("_is_whole")]
+
 
-    def trait(name: str, measure: Column) -> Column:
-        return F.concat_ws(" ", kind, F.lit(name), measure.cast("string"))
+def _stored_cell(column_no: int, name: str, kind: str) -> Column:
+    """A stored value as :func:`_read_text` would see it in a file. Most numbers need not be spelled for that."""
+    value = F.col(name)
+    if kind in (*INTEGER_TYPES, "double"):
+        reading = [value.cast("double").alias("_number"), F.lit(kind != "double").alias("_is_whole")]
+    else:
+        reading = _read_text(value.cast("string"))
+    return F.struct(F.lit(column_no).alias("column_no"), value.isNotNull().alias("is_filled"), *reading)
 
-    measured = F.array(trait("size", F.floor(octave)), trait("fine", F.floor(octave * STEPS_PER_OCTAVE)), trait("digits", digits))
-    other = F.when(number.isNull(), "text").when(number == 0, "zero").otherwise("not finite")
-    traits = F.when(is_finite(number) & (number != 0), measured).otherwise(F.array_repeat(other, TRAITS_PER_VALUE))
-    return compute_once(cells, "_number", to_double(F.col(text))).withColumn("_trait", F.explode(traits))
+
+def _with_traits(cells: DataFrame) -> DataFrame:
+    """One row for each aspect of each cell, which has a ``_number``, null for text, and says if it ``_is_whole``."""
+    number = F.col("_number")
+    form = (
+        F.when(number.isNull(), "text")
+        .when(number == 0, "zero")
+        .when(~is_finite(number), "not finite")
+        .when(F.col("_is_whole"), F.when(number < 0, "-whole").otherwise("+whole"))
+        .otherwise(F.when(number < 0, "-real").otherwise("+real"))
+    )
+    doublings = f"greatest(least(log2(abs(_number)), {MAX_DOUBLINGS}), -{MAX_DOUBLINGS})"
+    decimals = " ".join(f"WHEN rint(_number * 1e{n}) / 1e{n} THEN {n}" for n in range(MAX_DECIMALS))
+    measured = cells.withColumns({"_form": form, "_size": F.expr(doublings)})
+    levels = f"floor(_size), floor(_size * {STEPS_PER_DOUBLING}), CASE _number {decimals} ELSE {MAX_DECIMALS} END"
+    return measured.selectExpr("*", f"posexplode(CAST(array({levels}) AS array<int>)) AS (_aspect, _level)")

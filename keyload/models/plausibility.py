@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyload.filesystem import FileSystem
 from keyload.functions.convert import FLOATING_TYPES, is_finite
+from keyload.workspace import compute_once
 
 # The usual range leaves out this share at each end, so that bad rows already stored do not widen it.
 TAIL_SHARE = 0.01
@@ -22,21 +25,38 @@ FITTING_DISTANCE = 1.0
 UNIT_FACTORS = (1e-6, 1e-3, 1e-2, 1e2, 1e3, 1e6)
 
 
+class UsualRange(NamedTuple):
+    """Where nearly all values of a column lie, and the ``width`` in which distances from there are measured."""
+
+    low: float
+    high: float
+    width: float
+
+    @classmethod
+    def between(cls, ends: Sequence[float] | None) -> UsualRange:
+        """A constant column is measured by its own size. Where there are no ``ends``, any finite value is usual."""
+        if ends is None:
+            return cls(-math.inf, math.inf, 1.0)
+        low, high = ends
+        return cls(low, high, high - low or max(abs(low), 1.0))
+
+
 @dataclass(frozen=True)
 class PlausibilityModel:
-    """The usual range of each numeric column, as its lower and upper end; None if it has no finite value."""
+    """The lower and upper end of the usual range of each numeric column; None if it has no finite value."""
 
-    ranges: Mapping[str, Sequence[float] | None]
+    ends: Mapping[str, Sequence[float] | None]
 
     @classmethod
     def learn(cls, stored: DataFrame, columns: Sequence[str]) -> PlausibilityModel:
-        ends = [TAIL_SHARE, 1 - TAIL_SHARE]
-        numbers = {name: F.col(name).cast("double") for name in columns}
-        ranges = [F.percentile_approx(F.when(is_finite(x), x), ends).alias(name) for name, x in numbers.items()]
-        return cls(stored.agg(*ranges).first().asDict())
+        def usual_ends(name: str) -> Column:
+            number = F.col(name).cast("double")
+            return F.percentile_approx(F.when(is_finite(number), number), [TAIL_SHARE, 1 - TAIL_SHARE]).alias(name)
+
+        return cls(stored.agg(*map(usual_ends, columns)).first().asDict())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        FileSystem(spark, path).write_text(path, json.dumps(self.ranges, indent=1))
+        FileSystem(spark, path).write_text(path, json.dumps(self.ends, indent=1))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PlausibilityModel:
@@ -48,42 +68,44 @@ class PlausibilityModel:
         The cause is ``not_finite``; ``misplaced_fields`` if several values are suspect and each would fit
         another column; ``other_units`` if one power of ten makes them all fit; or else ``out_of_range``.
         """
-        types = dict(records.dtypes)
-        cells = [_cell(name, self.ranges[name], types[name] in FLOATING_TYPES) for name in self.ranges]
-        distances = [_distance(F.col(name), *_ends(self.ranges[name])) for name in self.ranges]
-        flagged = records.withColumn("distance", F.greatest(F.lit(0.0), *distances)).where(F.col("distance") > max_distance)
-
-        def fits(value: Column, cell: Column, limit: float = FITTING_DISTANCE) -> Column:
-            return _distance(value, cell["low"], cell["high"]) <= limit
-
-        every, suspects = F.col("_cells"), F.col("_suspects")
-        examined = flagged.withColumn("_cells", F.array(*cells))
-        examined = examined.withColumn("_suspects", F.filter(every, lambda cell: ~fits(cell["value"], cell, max_distance)))
-        is_misplaced = F.forall(suspects, lambda suspect: F.exists(every, lambda cell: fits(suspect["value"], cell)))
-        is_scaled = F.exists(
-            F.lit(list(UNIT_FACTORS)),
-            lambda factor: F.forall(suspects, lambda cell: cell["has_unit"] & fits(cell["value"] / factor, cell)),
+        ranges, types = {name: UsualRange.between(ends) for name, ends in self.ends.items()}, dict(records.dtypes)
+        distances = [_distance(F.col(name), *map(F.lit, usual)) for name, usual in ranges.items()]
+        measured = compute_once(records, "distance", F.nanvl(F.greatest(F.lit(0.0), *distances), F.lit(math.inf)))
+        cells = F.array(*(_cell(name, usual, types[name] in FLOATING_TYPES) for name, usual in ranges.items()))
+        flagged = measured.where(F.col("distance") > max_distance).withColumn("_cells", cells)
+        suspects = F.filter("_cells", lambda cell: ~_fits(cell["value"], cell, max_distance))
+        return flagged.withColumn("_suspects", suspects).select(
+            *records.columns,
+            F.col("_suspects.name").alias("suspect_columns"),
+            "distance",
+            _likely_cause(F.col("_suspects"), F.col("_cells")).alias("likely_cause"),
         )
-        cause = (
-            F.when(F.exists(suspects, lambda cell: ~is_finite(cell["value"])), "not_finite")
-            .when((F.size(suspects) > 1) & is_misplaced, "misplaced_fields")
-            .when(is_scaled, "other_units")
-            .otherwise("out_of_range")
-        )
-        return examined.select(*records.columns, suspects["name"].alias("suspect_columns"), "distance", cause.alias("likely_cause"))
 
 
-def _ends(usual: Sequence[float] | None) -> list[Column]:
-    return [F.lit(end).cast("double") for end in usual or (None, None)]
+def _likely_cause(suspects: Column, cells: Column) -> Column:
+    def fits_elsewhere(suspect: Column) -> Column:
+        return F.exists(cells, lambda cell: _fits(suspect["value"], cell))
+
+    def explains_all(factor: Column) -> Column:
+        return F.forall(suspects, lambda cell: cell["has_unit"] & _fits(cell["value"] / factor, cell))
+
+    return (
+        F.when(F.exists(suspects, lambda cell: ~is_finite(cell["value"])), "not_finite")
+        .when((F.size(suspects) > 1) & F.forall(suspects, fits_elsewhere), "misplaced_fields")
+        .when(F.exists(F.lit(list(UNIT_FACTORS)), explains_all), "other_units")
+        .otherwise("out_of_range")
+    )
+
+
+def _cell(name: str, usual: UsualRange, has_unit: bool) -> Column:
+    facts = {"name": name, "has_unit": has_unit, **usual._asdict()}
+    return F.struct(F.col(name).cast("double").alias("value"), *(F.lit(facts[label]).alias(label) for label in facts))
 
 
-def _cell(name: str, usual: Sequence[float] | None, has_unit: bool) -> Column:
-    parts = F.lit(name), F.col(name).cast("double"), *_ends(usual), F.lit(has_unit)
-    return F.struct(*(part.alias(label) for part, label in zip(parts, ("name", "value", "low", "high", "has_unit"))))
+def _fits(value: Column, cell: Column, limit: float = FITTING_DISTANCE) -> Column:
+    return _distance(value, cell["low"], cell["high"], cell["width"]) <= limit
 
 
-def _distance(value: Column, low: Column, high: Column) -> Column:
-    """How far a value lies outside a range, in widths of it. A constant column is measured by its own size."""
-    value = value.cast("double")
-    width = F.when(high > low, high - low).otherwise(F.greatest(F.abs(low), F.lit(1.0)))
-    return F.when(is_finite(value), F.greatest(low - value, value - high) / width).otherwise(float("inf"))
+def _distance(value: Column, low: Column, high: Column, width: Column) -> Column:
+    """How many widths a value lies outside a range. NaN stays NaN, which Spark takes as beyond any limit."""
+    return F.greatest(low - value, value - high) / width

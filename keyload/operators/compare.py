@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyload.operators.merge import last_write
 from keyload.operators.records import POSITION, read_records
 from keyload.operators.routing import route
-from keyload.operators.skew import salted_join
+from keyload.operators.skew import lookup_join
 from keyload.plans.binding import Binding
 from keyload.plans.ring import Ring
 from keyload.plans.spec import TableSpec
@@ -51,7 +51,8 @@ def stale_arrivals(records: DataFrame, spec: TableSpec, arrival: str) -> DataFra
 
     A null ``arrival`` counts as earliest, and input order settles ties.
     """
-    record = F.struct(F.struct(*_bound_values(records, spec)).alias("values"), POSITION, F.col(arrival).alias("arrival"))
+    values = F.struct(*_bound_values(records, spec))
+    record = F.struct(values.alias("values"), POSITION, F.col(arrival).alias("arrival"))
     lasts = records.groupBy(*spec.key).agg(
         F.max_by(record, POSITION).alias("_right"), F.max_by(record, F.struct(arrival, POSITION)).alias("_stale")
     )
@@ -113,7 +114,7 @@ def named_rows(stored: DataFrame, deletes: Sequence[tuple[DataFrame, Binding]])
         labels.append(f"_match{len(labels)}")
         match = F.struct(F.count("*").alias("n"), F.min(POSITION).alias("first")).alias(labels[-1])
         keys = read_records(lines, binding).groupBy(*named).agg(match)
-        matched = salted_join(matched, keys, named, rest, "left") if rest else matched.join(keys, list(named), "left")
+        matched = lookup_join(matched, keys, named, rest, "left")
     n_matches = reduce(add, [F.expr(f"coalesce({label}.n, 0)") for label in labels])
     first = reduce(F.least, [F.col(f"{label}.first") for label in labels])
     found = matched.select(*spec.columns, n_matches.alias("n_matches"), first.alias(POSITION)).where("n_matches > 0")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyload.operators.graphs import connected_components, longest_chains
 from keyload.operators.records import POSITION, read_records
-from keyload.operators.skew import number_rows, salted_join, with_previous, with_total_before
+from keyload.operators.skew import lookup_join, number_rows, salted_join, with_previous, with_total_before
 from keyload.plans.binding import Binding
 from keyload.workspace import materialize
 
@@ -33,7 +33,9 @@ def find_copies(lines: DataFrame) -> DataFrame:
     placed = number_rows(hashed, ["file_id"], ["line_no"], "place")
     summary = F.count("*").alias("n_lines"), _digest("place", "hash1", "hash2").alias("content")
     files = materialize(placed.groupBy("file_id").agg(*summary))
-    copies = files.groupBy("n_lines", "content").agg(F.count("*").alias("n_copies"), F.max("file_id").alias("keep_file_id"))
+    copies = files.groupBy("n_lines", "content").agg(
+        F.count("*").alias("n_copies"), F.max("file_id").alias("keep_file_id")
+    )
     joined = salted_join(files, copies, ["n_lines", "content"], ["file_id"])
     return joined.select("file_id", "n_lines", "n_copies", "keep_file_id")
 
@@ -49,7 +51,7 @@ def _shared_keys(lines: DataFrame, binding: Binding) -> DataFrame:
     writers = materialize(file_keys(lines, binding).distinct())
     keys = writers.groupBy("key").agg(F.count("*").alias("n_files"), _digest("file_id").alias("files"))
     samples = keys.where("n_files > 1").groupBy("n_files", "files").agg(F.min("key").alias("key")).select("key")
-    return materialize(salted_join(writers, materialize(samples), ["key"], ["file_id"], "left_semi"))
+    return materialize(lookup_join(writers, materialize(samples), ["key"], ["file_id"], "left_semi"))
 
 
 def group_by_shared_keys(lines: DataFrame, binding: Binding) -> DataFrame:
@@ -86,11 +88,14 @@ def count_earlier_files(shared: DataFrame) -> DataFrame:
     members = salted_join(shared, mains, ["file_id"], ["key"]).selectExpr(
         "file_id", "key", "main_key", "rank div 64 AS own_word", "int(rank % 64) AS own_bit"
     )
-    words = members.groupBy("key", F.col("own_word").alias("word")).agg(F.expr("bit_or(shiftleft(1L, own_bit)) AS bits"))
+    words = members.groupBy("key", F.col("own_word").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, own_bit)) AS bits")
+    )
     others = salted_join(members.where("key != main_key"), words, ["key"], ["file_id"]).where("word <= own_word")
     earlier = others.groupBy("file_id", "main_key", "word").agg(
         F.expr("bit_or(if(word < own_word, bits, bits & ~shiftleft(-1L, own_bit))) AS earlier_bits")
     )
-    compared = salted_join(earlier, words.withColumnRenamed("key", "main_key"), ["main_key", "word"], ["file_id"], "left")
+    main_words = words.withColumnRenamed("key", "main_key")
+    compared = salted_join(earlier, main_words, ["main_key", "word"], ["file_id"], "left")
     added = compared.selectExpr("file_id", "bit_count(earlier_bits & ~coalesce(bits, 0)) AS n_before")
     return mains.select("file_id", "n_before").union(added).groupBy("file_id").agg(F.sum("n_before").alias("n_before"))

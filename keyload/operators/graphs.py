@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.selectExpr(
-        "explode(array(before, after)) AS node", f"if(xxhash64({seed}, before) < xxhash64({seed}, after), before, after) AS leader"
+        "explode(array(before, after)) AS node",
+        f"if(xxhash64({seed}, before) < xxhash64({seed}, after), before, after) AS leader",
     )
     return ends.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
 
@@ -78,7 +79,8 @@ def longest_chains(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Da
     if n_blocks == 1:
         return _relax_blocks(edges.selectExpr("*", "0 AS block", "1 AS length"))
 
-    blocks = materialize(edges.repartitionByRange(n_blocks, "after", "before").withColumn("block", F.spark_partition_id()))
+    ranged = edges.repartitionByRange(n_blocks, "after", "before")
+    blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
     bounded, last_sum = blocks.withColumn("length", F.lit(1)), None
     while True:
         lengths = materialize(_relax_blocks(bounded))

@@ -33,7 +33,8 @@ class KeyFilter:
     def build(cls, stored: DataFrame, key: Sequence[str], folder: str, bits_per_key: float = 12) -> KeyFilter:
         """Summarize the keys of ``stored`` into the new ``folder``."""
         spark, keys = stored.sparkSession, stored.select(*key)
-        shape = {"key_types": dict(keys.dtypes), "n_blocks": max(1, math.ceil(keys.count() * bits_per_key / BLOCK_BITS))}
+        n_blocks = max(1, math.ceil(keys.count() * bits_per_key / BLOCK_BITS))
+        shape = {"key_types": dict(keys.dtypes), "n_blocks": n_blocks}
         block, bits = _block_and_bits(**shape)
         blocks = keys.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(word) for word, bit in zip(WORDS, bits)))
         blocks.write.parquet(folder)

@@ -1,54 +1,108 @@
-"""The store's order of rows: partitions by token, and the rows of each by its clustering columns."""
+"""The store's order of rows: partitions by token, and the rows of each by its clustering columns.
+
+Each task writes one sorted file with a token range of its own. A partition stays in one file, unless it alone
+gets over ``MAX_PARTITION_ROWS`` rows. No single writer should carry that, so such a partition continues, still
+in order, over consecutive files.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
 from keyload.functions.token import MIN_TOKEN, TOKEN, with_token
-from keyload.operators.skew import hot_groups, number_rows, salted_join, with_total_before
+from keyload.operators.changes import Changes
+from keyload.operators.merge import combine, resolve, row_histories
+from keyload.operators.skew import HOT_GROUP_ROWS, HotGroups, number_rows, with_slice_start
 from keyload.plans.spec import TableSpec
 
 MAX_PARTITION_ROWS = 50_000_000
+MIN_FILE_ROWS = 16_000
+MAX_FILE_ROWS = 4_000_000
+TASKS_PER_CORE = 3
+RUN_ROWS = 50_000
 
+# Where a row lies in the Parquet files of one write, which are named part-<task>-<write>.
+FILE_PLACE = (
+    "int(substr(substring_index(_metadata.file_name, '-', 2), 6)) AS _file_no",
+    "_metadata.row_index AS _row_index",
+)
 
-def token_order(
-    rows: DataFrame, spec: TableSpec, sized_by: DataFrame | None = None, max_partition_rows: int = MAX_PARTITION_ROWS
-) -> DataFrame:
-    """Add ``_token`` and arrange the rows so that each task writes one sorted file with its own token range.
 
-    A partition stays in one file, unless it alone has over ``max_partition_rows`` rows. No single writer
-    should carry that, so such a partition continues, still in order, over consecutive files.
+def token_order(rows: DataFrame, spec: TableSpec, widest: int | None = None) -> DataFrame:
+    """Add ``_token`` and arrange rows that are one per key for writing.
 
     Args:
-        sized_by: rows that are cheaper to count than ``rows`` and have at least as many in every partition.
+        widest: the most rows that a partition can have, if that is known. A low bound spares counting them.
     """
-    ranked = with_token(rows, spec.partition_key)
-    cuts = [F.asc(TOKEN)]
-    wide = hot_groups(rows if sized_by is None else sized_by, spec.partition_key, max_partition_rows)
-    if wide is not None:
-        is_wide = F.col(TOKEN).isin([row[TOKEN] for row in with_token(wide, spec.partition_key).collect()])
-        for name in spec.key:
-            within = F.when(is_wide, F.col(name))
-            cuts.append(within.desc() if name in spec.descending else within.asc())
-    return ranked.repartitionByRange(*cuts).sortWithinPartitions(TOKEN, *spec.partition_key, *spec.clustering_order())
+    is_narrow = widest is not None and widest <= MAX_PARTITION_ROWS
+    n_rows, too_wide = rows.count(), None
+    if n_rows > MAX_PARTITION_ROWS and not is_narrow:
+        too_wide = HotGroups(rows, spec.partition_key, MAX_PARTITION_ROWS).keys()
+    ranged, _ = _token_ranges(rows, spec, n_rows, too_wide)
+    return _sort_ranges(ranged, spec)
 
 
-def with_file_order(scanned: DataFrame, name: str) -> DataFrame:
-    """Add each row's place, from 1, in the Parquet files of one write that ``scanned`` reads directly.
+def merge_in_token_order(stored: DataFrame | None, changes: Changes) -> DataFrame:
+    """The table after ``changes``, arranged as by :func:`token_order`.
 
-    Files are numbered in the order of their tasks and Parquet knows each row's index, so no row is sorted.
+    A token range holds whole keys, so one shuffle and one sort serve both the merge and the layout. Only the
+    changes of hot partitions are combined beforehand, so that a key written very often arrives as one row.
+    """
+    spec, histories = changes.spec, row_histories(stored, changes)
+    rows, n_rows, too_wide = histories.rows, histories.rows.count(), None
+    if n_rows > HOT_GROUP_ROWS and (partitions := HotGroups(rows, spec.partition_key, HOT_GROUP_ROWS)):
+        hot, ordinary = partitions.split(rows)
+        rows = ordinary.unionByName(combine(replace(histories, rows=hot)))
+        too_wide = partitions.keys(MAX_PARTITION_ROWS)
+    ranged, placed_by = _token_ranges(rows, spec, n_rows, too_wide)
+    return _sort_ranges(resolve(replace(histories, rows=ranged), [TOKEN, *spec.key, *placed_by]), spec)
+
+
+def _token_ranges(
+    rows: DataFrame, spec: TableSpec, n_rows: int, too_wide: DataFrame | None
+) -> tuple[DataFrame, list[str]]:
+    """Shuffle rows into one range per file. Also returns the columns, besides the token, that placed them."""
+    # Small tables get a few files per core, and large ones files of a fixed size.
+    per_task = n_rows // (TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    n_files = n_rows // min(max(per_task, MIN_FILE_ROWS), MAX_FILE_ROWS) + 1
+    rows = with_token(rows, spec.partition_key)
+    if too_wide is None:
+        # Tokens are spread evenly, so ranges of equal width do, and no pass has to sample the rows for bounds.
+        file_no = F.expr(f"int(shiftright((shiftright({TOKEN}, 32) + {2**31}) * {n_files}, 32))")
+        return rows.withColumn("_file_no", file_no).repartitionById(n_files, "_file_no"), ["_file_no"]
+
+    marked = rows.join(too_wide.withColumn("_is_wide", F.lit(True)), list(spec.partition_key), "left")
+    cuts = {f"_cut_{name}": F.when(F.col("_is_wide"), F.col(name)) for name in spec.key}
+    order = [F.desc(cut) if name in spec.descending else F.asc(cut) for name, cut in zip(spec.key, cuts)]
+    return marked.withColumns(cuts).repartitionByRange(n_files, TOKEN, *order), list(cuts)
+
+
+def _sort_ranges(ranged: DataFrame, spec: TableSpec) -> DataFrame:
+    rows = ranged.select(*spec.columns, TOKEN)
+    return rows.sortWithinPartitions(TOKEN, *spec.partition_key, *spec.clustering_order())
+
+
+def with_places(scanned: DataFrame, partition_key: Sequence[str]) -> DataFrame:
+    """Add ``row_no`` and ``row_in_partition``, both from 1, to rows read directly from sorted files.
+
+    Parquet knows each row's index in its file, so only the start of each file and partition is worked out.
+    Rows meet those in runs of at most ``RUN_ROWS``, which spreads a wide partition over many tasks.
     """
-    located = scanned.selectExpr(
-        "*", "int(split_part(_metadata.file_name, '-', 2)) AS _file_no", "_metadata.row_index AS _row_index"
-    )
-    sizes = located.groupBy("_file_no").agg(F.count("*").alias("_size"))
-    starts = with_total_before(sizes, ["_file_no"], "_size", "_start")[0]
-    placed = salted_join(located, starts, ["_file_no"], ["_row_index"])
-    return placed.select(*scanned.columns, F.expr("_start + _row_index + 1").alias(name))
+    located = scanned.selectExpr("*", *FILE_PLACE)
+    in_files, _ = with_slice_start(located, "_file_no", F.lit(1), "_file_start")
+    row_no = F.expr("_file_start + _row_index + 1 AS row_no")
+    numbered = in_files.select(*scanned.columns, row_no).withColumn("_run", F.expr(f"row_no div {RUN_ROWS}"))
+
+    run = [*partition_key, "_run"]
+    runs = numbered.groupBy(*run).agg(F.min("row_no").alias("_first"))
+    starts = runs.withColumn("_first", F.min("_first").over(Window.partitionBy(*partition_key)))
+    in_partition = F.expr("row_no - _first + 1 AS row_in_partition")
+    return numbered.join(starts, run).select(*scanned.columns, "row_no", in_partition)
 
 
 def bucket_partitions(
@@ -60,9 +114,10 @@ def bucket_partitions(
     """
     if bucket_rows < 1 or column in spec.columns:
         raise LoadRefused(f"buckets need at least one row and a column name that {spec.name} does not have")
-    bucketed = replace(spec, name=name, columns={**spec.columns, column: "int"}, partition_key=(*spec.partition_key, column))
-    numbered = number_rows(rows, spec.partition_key, spec.clustering_order(), column)
-    return numbered.withColumn(column, F.expr(f"int((`{column}` - 1) div {bucket_rows})")), bucketed
+    columns, partition_key = {**spec.columns, column: "int"}, (*spec.partition_key, column)
+    numbered = number_rows(rows, spec.partition_key, spec.clustering_order() or spec.partition_key, column)
+    bucketed = numbered.withColumn(column, F.expr(f"int((`{column}` - 1) div {bucket_rows})"))
+    return bucketed, replace(spec, name=name, columns=columns, partition_key=partition_key)
 
 
 def sample_partitions(rows: DataFrame, spec: TableSpec, fraction: float) -> DataFrame:

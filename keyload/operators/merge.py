@@ -1,125 +1,27 @@
-"""One row per primary key: resolving repeated keys, and applying inserts, updates and deletes to a table.
+"""One row per primary key: resolving repeated keys, and applying changes to a table.
 
-Everything is an aggregation by the whole primary key. Spark combines the writes of a key before the shuffle,
-so neither a key that is written very often nor a very wide partition loads a single task.
+Nothing is replayed one by one. Each column takes its last write and a delete hides every write before it, which
+is one aggregation by the whole primary key, whatever order the changes arrive in. Spark combines the writes of
+a key before the shuffle, so neither a key that is written very often nor a wide partition loads a single task.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyload.functions.convert import BUILT_IN, Converter
-from keyload.operators.records import POSITION, column_value, compute_once
-from keyload.operators.skew import MAX_BROADCAST_BYTES, salted_join
-from keyload.plans.binding import Action, Binding
-from keyload.plans.spec import TableSpec
+from keyload.operators.changes import ACTION, IS_DELETE, POSITION_TYPE, SETS, WRITES, Changes, as_changes
+from keyload.operators.records import POSITION
+from keyload.operators.skew import can_broadcast, lookup_join
+from keyload.plans.binding import Action
 
-ACTION = "_action"
-SETS = "_sets"
-WRITES = "_writes"
-POSITION_TYPE = "struct<file_id: bigint, line_no: bigint>"
-
-IS_DELETE = f"{ACTION} = {Action.DELETE}"
 APPLY_ORDER = f"struct({POSITION}.file_id, {POSITION}.line_no, {ACTION})"
 
 
-class Kind(NamedTuple):
-    """A kind of change: what it does, and the columns it has values for."""
-
-    action: int
-    columns: tuple[str, ...]
-
-
-@dataclass(frozen=True)
-class Changes:
-    """Inserts, updates and deletes for one table, in a common form.
-
-    Attributes:
-        rows: all columns of the table, and for each change its ``_position``, its ``_action``, the value
-            columns that it ``_sets`` (one digit for each, so that unbound differs from null) and the number of
-            ``_writes`` that it stands for.
-        kinds: the kinds that occur, so that a merge does no work for those that cannot.
-        n_bytes: the size of the text behind the changes, if it is known. Small changes are broadcast.
-    """
-
-    spec: TableSpec
-    rows: DataFrame
-    kinds: frozenset[Kind]
-    n_bytes: int | None = None
-
-    @property
-    def is_small(self) -> bool:
-        return self.n_bytes is not None and self.n_bytes <= MAX_BROADCAST_BYTES
-
-    @property
-    def delete_widths(self) -> list[int]:
-        """The numbers of leading key columns that deletes name."""
-        return sorted({len(kind.columns) for kind in self.kinds if kind.action == Action.DELETE})
-
-    def sets(self, column: str) -> str:
-        """The SQL for whether a change sets a value column."""
-        return f"substr({SETS}, {self.spec.values.index(column) + 1}, 1) = '1'"
-
-    def latest(self) -> DataFrame:
-        """The rows without those that a later change of the same kind overrules. Merging them gives the same."""
-        same_kind = (*self.spec.key, ACTION, SETS)
-        return last_write(self.rows, same_kind, (*self.spec.values, POSITION), {WRITES: F.sum(WRITES)})
-
-
-def changes_ddl(spec: TableSpec) -> str:
-    return f"{spec.ddl}, {POSITION} {POSITION_TYPE}, {ACTION} int, {SETS} string, {WRITES} bigint"
-
-
-def kinds_of(bindings: Iterable[Binding]) -> frozenset[Kind]:
-    return frozenset(Kind(binding.action, binding.bound) for binding in bindings)
-
-
-def change_columns(spec: TableSpec, kind: Kind, prefix: str = "") -> list[str]:
-    """The SQL that widens a record of one kind, whose columns start with ``prefix``, to the common form."""
-    sets = "".join(str(int(name in kind.columns)) for name in spec.values)
-    columns = [
-        f"{prefix}`{name}` AS `{name}`" if name in kind.columns else _null(name, column_type)
-        for name, column_type in spec.columns.items()
-    ]
-    return [*columns, f"{kind.action} AS {ACTION}", f"'{sets}' AS {SETS}", f"1L AS {WRITES}"]
-
-
-def _null(name: str, kind: str) -> str:
-    return f"CAST(NULL AS {kind}) AS `{name}`"
-
-
-def as_changes(records: DataFrame, spec: TableSpec, action: Action = Action.INSERT) -> Changes:
-    """Records with a ``_position`` as changes of the table columns that they have."""
-    kind = Kind(action, tuple(name for name in spec.columns if name in records.columns))
-    return Changes(spec, records.selectExpr(POSITION, *change_columns(spec, kind)), frozenset([kind]))
-
-
-def changes_by_name(split: DataFrame, spec: TableSpec) -> Changes:
-    """Inserts from valid lines that each carry their own binding, as ``fields`` and ``bound_columns``."""
-    values = []
-    for name, kind in spec.columns.items():
-        if kind in BUILT_IN:
-            text = F.expr(f"get(fields, int(array_position(bound_columns, '{name}')) - 1)")
-            values.append(column_value(text, Converter(BUILT_IN[kind]), kind, name in spec.key).alias(name))
-        else:
-            values.append(F.expr(_null(name, kind)))
-    sets = "".join(f", if(array_contains(bound_columns, '{name}'), '1', '0')" for name in spec.values)
-    rows = compute_once(split, "record", F.struct(*values)).select(
-        "record.*",
-        F.struct("file_id", "line_no").alias(POSITION),
-        F.lit(int(Action.INSERT)).alias(ACTION),
-        F.expr(f"concat(''{sets})").alias(SETS),
-        F.expr("1L").alias(WRITES),
-    )
-    return Changes(spec, rows, frozenset(Kind(Action.INSERT, (*spec.key, name)) for name in spec.values))
-
-
 def last_write(
     records: DataFrame,
     key: Sequence[str],
@@ -134,50 +36,74 @@ def last_write(
     return grouped.select(*key, "_last.*", *totals)
 
 
+def combine(changes: Changes) -> DataFrame:
+    """The changes without those that a later one of the same kind overrules. Applying them gives the same table."""
+    same_kind = (*changes.spec.key, ACTION, SETS)
+    return last_write(changes.rows, same_kind, (*changes.spec.values, POSITION), {WRITES: F.sum(WRITES)})
+
+
 def apply_changes(stored: DataFrame | None, changes: Changes) -> DataFrame:
     """The table after ``changes`` have been applied to the ``stored`` rows in input order."""
-    if stored is not None and changes.delete_widths and all(kind.action == Action.DELETE for kind in changes.kinds):
+    if stored is not None and {kind.action for kind in changes.kinds} == {Action.DELETE}:
         return _without_deleted(stored, changes)
-    return trace_changes(stored, changes).drop(POSITION, WRITES)
+    return resolve(row_histories(stored, changes)).drop(POSITION, WRITES)
 
 
-def apply_small_changes(stored: DataFrame, changes: Changes) -> DataFrame:
-    """Like :func:`apply_changes`, but if the changes are small, partitions that they do not name are not shuffled."""
-    partition_key = list(changes.spec.partition_key)
-    if not (changes.is_small and partition_key):
+def apply_to_named_rows(stored: DataFrame, changes: Changes) -> DataFrame:
+    """Like :func:`apply_changes`, for a large table: if the changes are few, rows they do not name stay in place."""
+    key = list(changes.spec.key[: min(changes.delete_widths, default=None)])
+    named = changes.rows.select(*key)
+    if not (key and can_broadcast(named)):
         return apply_changes(stored, changes)
-    named = F.broadcast(changes.rows.select(*partition_key).distinct())
-    changed = apply_changes(stored.join(named, partition_key, "left_semi"), changes)
-    return changed.unionByName(stored.join(named, partition_key, "left_anti"))
+    touched, untouched = (stored.join(F.broadcast(named), key, how) for how in ("left_semi", "left_anti"))
+    return apply_changes(touched, changes).unionByName(untouched)
 
 
-def trace_changes(stored: DataFrame | None, changes: Changes) -> DataFrame:
-    """The table after ``changes``, with the ``_position`` of each row's last write and its number of ``_writes``.
+def row_histories(stored: DataFrame | None, changes: Changes) -> Changes:
+    """All that happens to each row, as changes that name its whole key.
 
-    Nothing is replayed one by one. Each column takes its last write, and a delete hides every write before
-    it, so the result does not depend on the order in which the changes arrive.
+    A stored row becomes an insert that precedes every change. A delete that names fewer key columns removes the
+    earlier history of the rows that it covers.
     """
-    spec, rows, has_deletes = changes.spec, changes.rows, bool(changes.delete_widths)
+    spec, rows = changes.spec, changes.rows
     if stored is not None:
-        # Null sorts first, so the stored rows come before every change.
+        # A position of nulls sorts first.
         oldest = stored.withColumn(POSITION, F.expr(f"CAST(struct(NULL, NULL) AS {POSITION_TYPE})"))
         rows = rows.unionByName(as_changes(oldest, spec).rows.withColumn(WRITES, F.expr("0L")))
+    for width in changes.delete_widths:
+        named, rest = spec.key[:width], spec.key[width:]
+        if rest:
+            last = changes.deletes(width).groupBy(*named).agg(F.expr(f"max({APPLY_ORDER}) AS _deleted"))
+            rows = lookup_join(rows.where(F.col(rest[-1]).isNotNull()), last, named, [*rest, POSITION], "left")
+            rows = rows.where(_outlives_delete(APPLY_ORDER)).drop("_deleted")
+    return replace(changes, rows=rows)
+
+
+def resolve(histories: Changes, grouping: Sequence[str] | None = None) -> DataFrame:
+    """The rows that histories end with, each with the ``_position`` of its last write and its number of ``_writes``.
 
-    groups = {f"_set{i}": group for i, group in enumerate(_columns_set_together(changes))}
-    merged = rows.groupBy(*spec.key).agg(
-        *(_last_write_of(group, changes).alias(label) for label, group in groups.items()),
+    Args:
+        grouping: the key together with columns that follow from it, which are kept. If the histories are
+            partitioned by some of those already, they are not shuffled again.
+    """
+    spec, has_deletes = histories.spec, bool(histories.delete_widths)
+    grouping = grouping or spec.key
+    groups = {f"_set{i}": group for i, group in enumerate(_columns_set_together(histories))}
+    merged = histories.rows.groupBy(*grouping).agg(
+        *(_last_write_of(group, histories).alias(label) for label, group in groups.items()),
         F.expr(f"max(if({IS_DELETE}, NULL, {APPLY_ORDER})) AS _written"),
         F.expr(f"max(if({IS_DELETE}, {APPLY_ORDER}, NULL)) AS _deleted"),
         F.expr(f"sum(if({IS_DELETE}, 0, {WRITES})) AS {WRITES}"),
     )
     if has_deletes or not spec.key:
-        merged = _with_wider_deletes(merged, changes).where(_outlives_delete("_written"))
+        merged = merged.where(_outlives_delete("_written"))
 
-    values = {name: f"`{name}`" for name in spec.columns}
+    values = {name: f"`{name}`" for name in (*spec.columns, *grouping)}
     for label, group in groups.items():
         is_live = _outlives_delete(f"{label}._at") if has_deletes else "true"
         values |= {name: f"if({is_live}, {label}.`{name}`, NULL) AS `{name}`" for name in group}
-    return merged.selectExpr(*values.values(), f"struct(_written.file_id, _written.line_no) AS {POSITION}", WRITES)
+    position = f"struct(_written.file_id, _written.line_no) AS {POSITION}"
+    return merged.selectExpr(*values.values(), position, WRITES)
 
 
 def _columns_set_together(changes: Changes) -> list[list[str]]:
@@ -197,31 +123,10 @@ def _outlives_delete(write: str) -> str:
     return f"coalesce({write} > _deleted, {write} IS NOT NULL)"
 
 
-def _deletes(changes: Changes, width: int) -> DataFrame:
-    """The deletes that name exactly the first ``width`` key columns."""
-    shape = [f"`{name}` IS {'NOT ' if i < width else ''}NULL" for i, name in enumerate(changes.spec.key)]
-    return changes.rows.where(" AND ".join([IS_DELETE, *shape]))
-
-
-def _with_wider_deletes(merged: DataFrame, changes: Changes) -> DataFrame:
-    """Move each row's ``_deleted`` up to the last delete of its partition, or of a range within it."""
-    key = changes.spec.key
-    for width in (width for width in changes.delete_widths if width < len(key)):
-        last = _deletes(changes, width).groupBy(*key[:width]).agg(F.expr(f"max({APPLY_ORDER}) AS _wider"))
-        merged = salted_join(merged, last, key[:width], key[width:], "left")
-        merged = merged.withColumn("_deleted", F.greatest("_deleted", "_wider")).drop("_wider")
-    return merged
-
-
 def _without_deleted(stored: DataFrame, changes: Changes) -> DataFrame:
     """With nothing but deletes, order does not matter, and a short list of keys spares the table a shuffle."""
     key = changes.spec.key
     for width in changes.delete_widths:
-        named = _deletes(changes, width).select(*key[:width])
-        if changes.is_small:
-            stored = stored.join(F.broadcast(named), list(key[:width]), "left_anti")
-        elif width == len(key):
-            stored = stored.join(named.distinct(), list(key), "left_anti")
-        else:
-            stored = salted_join(stored, named.distinct(), key[:width], key[width:], "left_anti")
+        named = changes.deletes(width).select(*key[:width]).distinct()
+        stored = lookup_join(stored, named, key[:width], key[width:], "left_anti")
     return stored.select(*changes.spec.columns)

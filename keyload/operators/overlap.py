@@ -11,27 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyload.operators.files import file_keys
-from keyload.operators.skew import salted_join
+from keyload.operators.skew import HotGroups, salted_join
 from keyload.plans.binding import Binding
 from keyload.workspace import materialize
 
-# 1,024 bins give a standard error of at most 0.016. 64 bands of 3 find 99.98% of the pairs with overlap 0.5.
+# 1,024 bins give a standard error of at most 0.016. 64 bands of 3 find over 99.7% of the pairs with overlap 0.5.
 BINS = 1024
 BANDS = 64
 BAND_BINS = 3
+# A key is common if it is in more than this many different sketches.
+COMMON_KEY_FILES = 100
 
 
 def similar_files(lines: DataFrame, binding: Binding, min_overlap: float = 0.4) -> DataFrame:
     """Pairs of files whose keys in both, divided by keys in either, are estimated at ``min_overlap`` or more."""
     sketches = materialize(_sketch_files(lines, binding))
     # Copies share a sketch. Searching with one of each keeps a large group of copies out of the band joins.
-    shapes = materialize(sketches.groupBy("shape").agg(F.first("minima").alias("minima"), F.count("*").alias("n_files")))
+    shapes = sketches.groupBy("shape").agg(F.first("minima").alias("minima"), F.count("*").alias("n_files"))
+    shapes = materialize(shapes)
     copies = shapes.where("n_files > 1").selectExpr("shape AS shape_a", "shape AS shape_b", "1D AS est_overlap")
-    pairs = _estimate(_candidates(shapes), shapes).where(F.col("est_overlap") >= min_overlap).unionByName(copies)
+    pairs = _estimate(candidate_pairs(shapes), shapes).where(F.col("est_overlap") >= min_overlap).unionByName(copies)
 
-    for side, spread in (("a", "shape_b"), ("b", "file_a")):
-        members = sketches.selectExpr(f"shape AS shape_{side}", f"file_id AS file_{side}")
-        pairs = salted_join(pairs, members, [f"shape_{side}"], [spread])
+    files_a, files_b = (sketches.selectExpr(f"shape AS shape_{side}", f"file_id AS file_{side}") for side in "ab")
+    pairs = salted_join(salted_join(files_a, pairs, ["shape_a"], ["file_a"]), files_b, ["shape_b"], ["file_a"])
     return pairs.where("shape_a != shape_b OR file_a < file_b").selectExpr(
         "least(file_a, file_b) AS file_a", "greatest(file_a, file_b) AS file_b", "est_overlap"
     )
@@ -48,20 +50,34 @@ def _sketch_files(lines: DataFrame, binding: Binding) -> DataFrame:
     return sketches.withColumn("shape", F.expr("struct(xxhash64(1, minima) AS lane1, xxhash64(2, minima) AS lane2)"))
 
 
-def _candidates(shapes: DataFrame) -> DataFrame:
-    # Each slot of a band ranks the bins in its own order and takes the first that is filled, so small files work too.
-    slots = ", ".join(f"min_by(minimum, xxhash64(band, {slot}, {_bin('minimum')}))" for slot in range(BAND_BINS))
+def candidate_pairs(shapes: DataFrame) -> DataFrame:
+    """The pairs of sketches, each a ``shape`` with its ``minima``, that agree in some band.
+
+    A key that most files have would put them all in one bucket. So a band of nothing but common keys counts only
+    for files that are at least one third common keys. Any other file shares rarer keys with those like it.
+    """
     minima = shapes.selectExpr("shape", "explode(minima) AS minimum")
-    spread = minima.withColumn("band", F.expr(f"explode(sequence(1, {BANDS}))"))
-    buckets = materialize(spread.groupBy("shape", "band").agg(F.expr(f"xxhash64(band, {slots}) AS bucket")))
-    left, right = (buckets.selectExpr("bucket", f"shape AS shape_{side}") for side in "ab")
+    if common := HotGroups(minima, ["minimum"], COMMON_KEY_FILES):
+        minima = minima.join(common.keys().withColumn("rare", F.lit(0)), "minimum", "left").fillna({"rare": 1})
+    else:
+        minima = minima.withColumn("rare", F.lit(1))
+
+    # Each slot of a band ranks the bins in its own order and takes the first that is filled, so small files work too.
+    def slots(column: str) -> str:
+        return ", ".join(f"min_by({column}, xxhash64(band, {slot}, {_bin('minimum')}))" for slot in range(BAND_BINS))
+
+    bands = minima.withColumn("band", F.expr(f"explode(sequence(1, {BANDS}))")).groupBy("shape", "band").agg(
+        F.expr(f"xxhash64(band, {slots('minimum')}) AS bucket"),
+        F.expr(f"greatest({slots('rare')}) = 1 OR 3 * sum(rare) <= 2 * count(*) AS is_telling"),
+    )
+    buckets = materialize(bands.where("is_telling").select("bucket", "shape"))
+    left, right = (buckets.withColumnRenamed("shape", f"shape_{side}") for side in "ab")
     return salted_join(left, right, ["bucket"], ["shape_a"]).where("shape_a < shape_b").drop("bucket").distinct()
 
 
 def _estimate(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
-    for side, other in ("ab", "ba"):
-        sketch = shapes.selectExpr(f"shape AS shape_{side}", f"minima AS minima_{side}")
-        pairs = salted_join(pairs, sketch, [f"shape_{side}"], [f"shape_{other}"])
+    for side in "ab":
+        pairs = pairs.join(shapes.selectExpr(f"shape AS shape_{side}", f"minima AS minima_{side}"), f"shape_{side}")
     agreeing = "size(array_intersect(minima_a, minima_b))"
     filled = f"size(array_distinct(transform(concat(minima_a, minima_b), hashed -> {_bin('hashed')})))"
     return pairs.selectExpr("shape_a", "shape_b", f"{agreeing} / {filled} AS est_overlap")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
@@ -18,7 +18,13 @@ from keyload.plans.spec import TableSpec
 from keyload.workspace import small_frame
 
 # The bytes that the store takes for a value of each fixed-width type.
-VALUE_BYTES = {"boolean": 1, "int": 4, "float": 4, "date": 4, "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8}
+VALUE_BYTES = {
+    "boolean": 1,
+    **dict.fromkeys(("int", "float", "date"), 4),
+    **dict.fromkeys(("bigint", "double", "timestamp", "timestamp_ntz"), 8),
+}
+# The type under which values of each type are counted; all others count by their text.
+COUNTED_AS = {**dict.fromkeys(INTEGER_TYPES, "bigint"), **dict.fromkeys(FLOATING_TYPES, "double")}
 
 
 def probe_widths(lines: DataFrame, sep: str = ",") -> DataFrame:
@@ -38,14 +44,16 @@ def file_counts(lines: DataFrame, binding: Binding) -> DataFrame:
     spec, counts = binding.table, line_counts()
     sums = [F.sum(name).alias(name) for name in counts]
 
-    def of_record(names: Sequence[str]):
+    def of_record(names: Sequence[str]) -> Column:
         return F.when(F.expr(IS_VALID), F.struct(*(f"record.{name}" for name in names)))
 
     # Narrowing the grouping step by step counts both kinds of key without Spark's copy of each row per count.
     grouping = "file_id", of_record(spec.partition_key).alias("partition"), of_record(spec.key).alias("key")
     keys = check_lines(lines, binding).groupBy(*grouping).agg(*counts.values())
     partitions = keys.groupBy("file_id", "partition").agg(*sums, F.count("key").alias("n_keys"))
-    return partitions.groupBy("file_id").agg(*sums, F.sum("n_keys").alias("n_keys"), F.count("partition").alias("n_partitions"))
+    return partitions.groupBy("file_id").agg(
+        *sums, F.sum("n_keys").alias("n_keys"), F.count("partition").alias("n_partitions")
+    )
 
 
 def compare_readers(lines: DataFrame, binding: Binding) -> DataFrame:
@@ -67,10 +75,10 @@ def summarize_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     tasks. Integers are told apart as integers: doubles cannot do that beyond 53 bits.
     """
     types, cells = dict(rows.dtypes), []
-    for name in columns:
-        form = "bigint" if types[name] in INTEGER_TYPES else "double" if types[name] in FLOATING_TYPES else "string"
-        slots = [f"CAST({f'`{name}`' if slot == form else 'NULL'} AS {slot})" for slot in ("bigint", "double", "string")]
-        cells.append(", ".join([str(len(cells)), *slots]))
+    for column_no, name in enumerate(columns):
+        slots = dict.fromkeys(("bigint", "double", "string"), "NULL")
+        slots[COUNTED_AS.get(types[name], "string")] = f"`{name}`"
+        cells.append(", ".join([str(column_no), *(f"CAST({value} AS {kind})" for kind, value in slots.items())]))
     values = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, whole, real, text)")
     counted = values.groupBy(*values.columns).agg(F.count("*").alias("n"))
 
@@ -104,7 +112,9 @@ def measure_partitions(rows: DataFrame, spec: TableSpec) -> DataFrame:
         return " + ".join(["0L", *(_stored_bytes(name, spec.columns[name]) for name in names)])
 
     cells = " + ".join(["0L", *(f"count(`{name}`)" for name in spec.values)])
-    span = [edge(name).alias(f"{label}_{name}") for name in spec.clustering[:1] for label, edge in (("first", F.min), ("last", F.max))]
+    span = []
+    for name in spec.clustering[:1]:
+        span += [F.min(name).alias(f"first_{name}"), F.max(name).alias(f"last_{name}")]
     return rows.groupBy(*spec.partition_key).agg(
         F.count("*").alias("n_rows"),
         *span,

@@ -16,7 +16,7 @@ from keyload.workspace import materialize, small_frame
 
 MAX_UNITS = 100_000
 LEVELS_PER_PASS = 16
-RANGE_SCHEMA = "first_token bigint, depth int, n_rows bigint, n_partitions bigint"
+RANGE_SCHEMA = "first_token bigint, depth int, n_rows bigint, n_partitions bigint, is_mixed boolean"
 
 
 def balanced_splits(rows: DataFrame, partition_key: Sequence[str], n_splits: int) -> DataFrame:
@@ -45,12 +45,11 @@ def halve_token_counts(partitions: DataFrame, n_units: int) -> DataFrame:
     if not 0 < n_units <= MAX_UNITS:
         raise LoadRefused(f"ask for between 1 and {MAX_UNITS} units")
     spark, partitions = partitions.sparkSession, materialize(partitions)
-    (total, n_partitions, is_mixed), = partitions.selectExpr(
-        "coalesce(sum(n_rows), 0)", "count(*)", f"min({TOKEN}) < max({TOKEN})"
-    ).collect()
+    whole = partitions.selectExpr("coalesce(sum(n_rows), 0)", "count(*)", f"(min({TOKEN}) < max({TOKEN})) IS TRUE")
+    total, n_partitions, is_mixed = whole.first()
     is_cut = f"n_rows > {total // n_units} AND is_mixed"
 
-    levels = [small_frame(spark, [(MIN_TOKEN, 0, total, n_partitions, bool(is_mixed))], f"{RANGE_SCHEMA}, is_mixed boolean")]
+    levels = [small_frame(spark, [(MIN_TOKEN, 0, total, n_partitions, is_mixed)], RANGE_SCHEMA)]
     for depth in range(0, 64, LEVELS_PER_PASS):
         too_large = levels[-1].where(f"depth = {depth} AND {is_cut}").select("first_token").collect()
         if not too_large:
@@ -61,8 +60,9 @@ def halve_token_counts(partitions: DataFrame, n_units: int) -> DataFrame:
 
     # A range is final if its parent is cut and it is not. Halves that hold no rows have no counts.
     counted = reduce(DataFrame.unionByName, levels)
+    middle = f"{_last_token('first_token', 'depth + 1')} + 1"
     halves = counted.where(is_cut).selectExpr(
-        f"explode(array(first_token, {_last_token('first_token', 'depth + 1')} + 1)) AS first_token", "depth + 1 AS depth"
+        f"explode(array(first_token, {middle})) AS first_token", "depth + 1 AS depth"
     )
     candidates = halves.unionByName(levels[0].select("first_token", "depth"))
     final = candidates.join(counted, ["first_token", "depth"], "left").where(f"({is_cut}) IS NOT TRUE")
@@ -84,11 +84,16 @@ def _last_token(token: str, depth: int | str) -> str:
 
 
 def _count_levels(partitions: DataFrame, top: int, bottom: int) -> DataFrame:
-    """The ranges that hold rows, at each depth from ``top`` to ``bottom``. The upper ones are summed from the lowest."""
+    """The ranges that hold rows at each depth from ``top`` to ``bottom``, the upper ones summed from the lowest."""
     lowest = partitions.groupBy(F.expr(_first_token(TOKEN, bottom)).alias("cell")).agg(
-        F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_partitions"), F.min(TOKEN).alias("low"), F.max(TOKEN).alias("high")
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_partitions"),
+        F.min(TOKEN).alias("low"),
+        F.max(TOKEN).alias("high"),
     )
     spread = lowest.withColumn("depth", F.expr(f"explode(sequence({top}, {bottom}))"))
     return spread.groupBy(F.expr(_first_token("cell", "depth")).alias("first_token"), "depth").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_partitions").alias("n_partitions"), F.expr("min(low) < max(high) AS is_mixed")
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_partitions").alias("n_partitions"),
+        F.expr("min(low) < max(high) AS is_mixed"),
     )

@@ -18,6 +18,7 @@ from keyload.errors import RejectedLine
 from keyload.functions.convert import FLOATING_TYPES, Converter, unsigned_zero
 from keyload.functions.split import POSITIONAL, split_fields
 from keyload.plans.binding import Binding, check_format
+from keyload.workspace import compute_once
 
 POSITION = "_position"
 
@@ -32,15 +33,6 @@ IS_VALID = f"verdict = '{VALID}'"
 IS_REJECTED = f"verdict NOT IN ('{BLANK}', '{VALID}')"
 
 
-def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters read.
-
-    Catalyst pushes a filter below a projection by copying the expression into it, once for every use. It
-    does not do that with the output of a generator, and a one-row generator stays in the same compiled stage.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_fields(lines: DataFrame, sep: str | Column = ",", reader: str | Column = POSITIONAL) -> DataFrame:
     """Add each line's ``fields``."""
     return compute_once(lines, "fields", split_fields(F.col("line"), sep, reader))

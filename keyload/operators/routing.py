@@ -66,7 +66,8 @@ def node_load(records: DataFrame, spec: TableSpec, ring: Ring) -> DataFrame:
     """For every node, its part of the ring and the writes, rows and partitions that ``records`` would bring it."""
     keys = records.groupBy(*spec.key).agg(F.count("*").alias("_writes"))
     partitions = keys.groupBy(*spec.partition_key).agg(F.sum("_writes").alias("n_writes"), F.count("*").alias("n_rows"))
-    load = route(partitions, spec.partition_key, ring).selectExpr("node_name", "n_writes", "n_rows", "1L AS n_partitions")
+    routed = route(partitions, spec.partition_key, ring)
+    load = routed.selectExpr("node_name", "n_writes", "n_rows", "1L AS n_partitions")
 
     ranges = [(node, 1, share) for node, share in zip(ring.nodes, ring.shares())]
     owned = small_frame(records.sparkSession, ranges, "node_name string, n_ranges bigint, ring_share double")

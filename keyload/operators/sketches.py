@@ -47,7 +47,9 @@ def estimate_token_splits(records: DataFrame, partition_key: Sequence[str], n_sp
     return cuts.selectExpr("index + 1 AS split_no", "split_token")
 
 
-def estimate_hot_values(records: DataFrame, columns: Sequence[str], min_share: float, value_type: str = "string") -> DataFrame:
+def estimate_hot_values(
+    records: DataFrame, columns: Sequence[str], min_share: float, value_type: str = "string"
+) -> DataFrame:
     """The values that hold at least ``min_share`` of the records, for each of ``columns``.
 
     No such value is missed. Values with a share down to three quarters of ``min_share`` may be listed too.

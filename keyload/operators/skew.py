@@ -7,68 +7,94 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from keyload.workspace import materialize, small_frame
 
-SALTS = 16
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_WINDOW_ROWS = 100_000
+SALTS = 16
+HOT_GROUP_ROWS = 100_000
 MAX_HOT_GROUPS = 10_000
 
 SLICE = "_slice"
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small enough to send to every executor. They are measured, so they should be at hand."""
+    texts = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    widths = [f"{24 + 8 * len(rows.columns)}L", *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in texts)]
+    (n_bytes,) = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`salted_join`, but if the ``facts`` prove small they are broadcast and ``rows`` stay in place."""
+    if can_broadcast(facts):
+        return rows.join(F.broadcast(facts), list(on), how)
+    return salted_join(rows, facts, on, spread, how)
+
+
 def salted_join(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many ``rows`` per key to few ``facts`` per key, with an inner or any left join.
 
     The rows of a key are dealt out by their ``spread`` columns, and each share meets its own copy of the
-    facts. Spark broadcasts the facts if it finds them small, and splits shares that are still too large.
+    facts. Adaptive execution splits shares that are still too large. No ``spread`` means one row per key.
     """
+    if not spread:
+        return rows.join(facts, list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
     copies = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    # Spark's estimate of the size overlooks the copies, so it must not choose to broadcast them.
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def hot_groups(rows: DataFrame, group: Sequence[str], max_rows: int) -> DataFrame | None:
-    """The keys of the largest groups with over ``max_rows`` rows, ready to be broadcast; None if there are none.
+class HotGroups:
+    """The groups with over ``min_rows`` rows, found by one count.
 
-    There are at most ``MAX_HOT_GROUPS``. A group that misses the list thus holds under a ten-thousandth of
+    The largest ``MAX_HOT_GROUPS`` are kept. A group that misses the list thus holds under a ten-thousandth of
     the rows, and callers treat it like any ordinary group.
     """
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size")).where(f"_size > {max_rows}")
-    largest = sizes.orderBy(F.desc("_size")).limit(MAX_HOT_GROUPS).drop("_size")
-    keys = largest.collect()
-    return F.broadcast(small_frame(rows.sparkSession, keys, largest.schema)) if keys else None
 
+    def __init__(self, rows: DataFrame, group: Sequence[str], min_rows: int):
+        sizes = rows.groupBy(*group).agg(F.count("*").alias("_size")).where(f"_size > {min_rows}")
+        self._sizes = sizes.orderBy(F.desc("_size")).take(MAX_HOT_GROUPS)
+        self._spark, self._schema = rows.sparkSession, sizes.schema[:-1]
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, max_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
-    """Add each row's place in its group, from 1."""
+    def __bool__(self) -> bool:
+        return bool(self._sizes)
 
-    def place(window: WindowSpec) -> Column:
-        return F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def keys(self, min_rows: int = 0) -> DataFrame | None:
+        """The keys of the groups with over ``min_rows`` rows, ready to be broadcast; None if there are none."""
+        keys = [key for *key, size in self._sizes if size > min_rows]
+        return F.broadcast(small_frame(self._spark, keys, self._schema)) if keys else None
 
-    def place_after_slices(window: WindowSpec) -> Column:
-        return place(window) + F.coalesce("_carry", F.lit(0))
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot groups, and all others. Neither side is shuffled."""
+        keys = self.keys()
+        hot, ordinary = (rows.join(keys, keys.columns, how).select(*rows.columns) for how in ("left_semi", "left_anti"))
+        return hot, ordinary
 
-    return _over_groups(rows, group, order, name, max_rows, place, place_after_slices, F.sum, F.lit(1))
 
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place in its group, from 1."""
+
+    def place(window: WindowSpec, rows_before: Column) -> Column:
+        return F.row_number().over(window) + F.coalesce(rows_before, F.lit(0).cast("bigint"))
+
+    return _over_groups(rows, group, order, name, place, carried=F.lit(1), total=F.sum)
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], column: str, name: str, max_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
-    """Add the value that comes before each row's ``column`` in its group, ascending; null for the first."""
 
-    def previous(window: WindowSpec) -> Column:
-        return F.lag(column).over(window)
+def with_previous(rows: DataFrame, group: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the value that comes before each row's ``column`` in its group, ascending; null for the first."""
 
-    def previous_across_slices(window: WindowSpec) -> Column:
-        return F.coalesce(previous(window), "_carry")
+    def previous(window: WindowSpec, largest_before: Column) -> Column:
+        return F.coalesce(F.lag(column).over(window), largest_before)
 
-    return _over_groups(rows, group, [column], name, max_rows, previous, previous_across_slices, F.max, F.col(column))
+    return _over_groups(rows, group, [column], name, previous, carried=F.col(column), total=F.max)
 
 
 def _over_groups(
@@ -76,44 +102,48 @@ def _over_groups(
     group: Sequence[str],
     order: Sequence[Column | str],
     name: str,
-    max_rows: int,
-    in_group: Callable[[WindowSpec], Column],
-    in_slice: Callable[[WindowSpec], Column],
-    total: Callable[[Column], Column],
+    evaluate: Callable[[WindowSpec, Column], Column],
     carried: Column,
+    total: Callable[[Column], Column],
 ) -> DataFrame:
     """Evaluate a window function without ever giving a hot group to a single task.
 
-    Ordinary groups get ``in_group``. A hot group is cut into ordered slices, and each slice gets ``in_slice``,
-    which can read as ``_carry`` the ``total`` of ``carried`` over the group's earlier slices.
+    A hot group is cut into ordered slices. ``evaluate`` gets the window of a slice, and the ``total`` of
+    ``carried`` over the group's earlier slices, or null if there are none. An ordinary group is one slice.
     """
-    group = list(group)
-    whole = in_group(Window.partitionBy(*group).orderBy(*order))
-    hot = hot_groups(rows, group, max_rows)
-    if hot is None:
+    whole = evaluate(Window.partitionBy(*group).orderBy(*order), F.lit(None))
+    groups = HotGroups(rows, group, HOT_GROUP_ROWS)
+    if not groups:
         return rows.withColumn(name, whole)
 
-    slices = _ordered_slices(rows.join(hot, group, "left_semi"), [*group, *order])
+    hot, ordinary = groups.split(rows)
+    slices = _ordered_slices(hot, [*group, *order])
     earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     totals = slices.groupBy(*group, SLICE).agg(total(carried).alias("_total"))
     # At most one row per hot group and one more per shuffle partition, whatever the size of the data.
     carries = F.broadcast(totals.select(*group, SLICE, total(F.col("_total")).over(earlier).alias("_carry")))
-    in_order = Window.partitionBy(*group, SLICE).orderBy(*order)
-    sliced = slices.join(carries, [*group, SLICE]).withColumn(name, in_slice(in_order)).drop(SLICE, "_carry")
-    ordinary = rows.join(hot, group, "left_anti").withColumn(name, whole)
-    return ordinary.unionByName(sliced).select(*rows.columns, name)
+    in_slice = evaluate(Window.partitionBy(*group, SLICE).orderBy(*order), F.col("_carry"))
+    sliced = slices.join(carries, [*group, SLICE]).select(*rows.columns, in_slice.alias(name))
+    return ordinary.withColumn(name, whole).union(sliced)
 
 
 def with_total_before(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> tuple[DataFrame, int]:
     """Add the sum of ``amount`` over all earlier rows of the whole DataFrame. Also returns the grand total."""
-    slices = _ordered_slices(rows, order)
-    # One row per shuffle partition.
-    totals = dict(sorted(slices.groupBy(SLICE).agg(F.sum(amount)).collect()))
-    starts = zip(totals, accumulate(totals.values(), initial=0))
-    carries = F.broadcast(small_frame(rows.sparkSession, starts, f"{SLICE} int, _carry bigint"))
+    slices, grand_total = with_slice_start(_ordered_slices(rows, order), SLICE, F.col(amount), "_start")
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.col("_carry") + F.sum(amount).over(so_far) - F.col(amount)
-    return slices.join(carries, SLICE).select(*rows.columns, before.alias(name)), sum(totals.values())
+    before = F.col("_start") + F.sum(amount).over(so_far) - F.col(amount)
+    return slices.select(*rows.columns, before.alias(name)), grand_total
+
+
+def with_slice_start(rows: DataFrame, slice_no: str, amount: Column, name: str) -> tuple[DataFrame, int]:
+    """Add the sum of ``amount`` over all earlier slices. Also returns the grand total.
+
+    A slice is what one task wrote, so only one number per task is fetched and broadcast.
+    """
+    totals = dict(sorted(rows.groupBy(slice_no).agg(F.sum(amount)).collect()))
+    starts = zip(totals, accumulate(totals.values(), initial=0))
+    known = small_frame(rows.sparkSession, starts, f"{slice_no} int, {name} bigint")
+    return rows.join(F.broadcast(known), slice_no), sum(totals.values())
 
 
 def _ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

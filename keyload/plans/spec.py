@@ -18,6 +18,11 @@ IDENTIFIER = r"[^\W\d_]\w*"
 TYPE_SYNONYMS = {"text": "string", "varchar": "string", "ascii": "string", "integer": "int", "long": "bigint"}
 
 
+def check_table_name(name: str) -> None:
+    if not re.fullmatch(rf"{IDENTIFIER}\.{IDENTIFIER}", name):
+        raise LoadRefused(f"a table is named keyspace.table, not {name!r}")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table that holds one row per primary key.
@@ -46,8 +51,7 @@ class TableSpec:
         self._check()
 
     def _check(self) -> None:
-        if not re.fullmatch(rf"{IDENTIFIER}\.{IDENTIFIER}", self.name):
-            raise LoadRefused(f"a table is named keyspace.table, not {self.name!r}")
+        check_table_name(self.name)
         if odd := [name for name in self.columns if not re.fullmatch(IDENTIFIER, name)]:
             raise LoadRefused(f"column names are a letter followed by letters, digits or underscores: {odd}")
         if len({name.lower() for name in self.columns}) < len(self.columns):

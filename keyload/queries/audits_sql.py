@@ -34,7 +34,9 @@ REPAIR_REJECTS = rf"""
     WITH lines AS MATERIALIZED {BULK_LINES},
     mended AS (
         SELECT file_id, line_no, [
-            regexp_replace(regexp_replace(trim(field, ' '), '(\d)D([-+\d])', '\1E\2', 'g'), '(\d)D([-+\d])', '\1E\2', 'g')
+            regexp_replace(
+                regexp_replace(trim(field, ' '), '(\d)D([-+\d])', '\1E\2', 'g'), '(\d)D([-+\d])', '\1E\2', 'g'
+            )
             FOR field IN string_split(translate(replace(line, '"', ''), ';' || chr(8722) || chr(160), ',- '), ',')
             IF trim(field, ' ') != ''
         ] AS fields

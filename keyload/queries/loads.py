@@ -12,9 +12,10 @@ from keyload.jobs import load
 from keyload.jobs.deliver import deliver
 from keyload.jobs.export import export_table, import_table
 from keyload.jobs.quality import load_whole_files
-from keyload.operators.merge import WRITES, apply_changes, as_changes
+from keyload.operators.changes import WRITES, as_changes
+from keyload.operators.layout import with_places
+from keyload.operators.merge import apply_changes
 from keyload.operators.records import POSITION
-from keyload.operators.skew import number_rows
 from keyload.plans.spec import TableSpec
 from keyload.queries import dataset
 from keyload.queries.dataset import BULK_DUMP, DUMP_FIELDS, ONLINE_DUMP, PARTICLE, TRACER, TRACERS
@@ -63,7 +64,7 @@ def bulk_write_by_subdomain(spark: SparkSession, sf_dir: str) -> DataFrame:
     with dataset.as_text_files(dataset.dump_lines(spark, sf_dir)) as files:
         root = output_folder(spark, "bulk_write_by_subdomain")
         rows = load.bulk_write(spark, files, DUMP_FIELDS, BY_SUBDOMAIN, root).table.read_with_token()
-    return number_rows(rows, BY_SUBDOMAIN.partition_key, BY_SUBDOMAIN.clustering_order(), "row_in_partition")
+    return with_places(rows, BY_SUBDOMAIN.partition_key).drop("row_no")
 
 
 def load_table(spark: SparkSession, sf_dir: str) -> DataFrame:

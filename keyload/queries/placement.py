@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from keyload.functions.token import TOKEN, with_token
 from keyload.operators import layout, ranges, routing
 from keyload.operators.profile import measure_partitions
-from keyload.operators.skew import number_rows
 from keyload.plans.ring import Ring
 from keyload.queries import dataset
 from keyload.queries.dataset import ONLINE_DUMP, PARTICLE
@@ -39,14 +38,14 @@ def partition_token(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the stored table in the store's order; return each row with its place in the files and its particle."""
     table = dataset.new_table(spark, PARTICLE, "cluster_sort", token_sorted=True)
-    rows = layout.with_file_order(table.write(dataset.stored_rows(spark, sf_dir)).read_with_token(), "row_no")
-    return number_rows(rows, PARTICLE.partition_key, PARTICLE.clustering_order(), "row_in_partition")
+    return layout.with_places(table.write(dataset.stored_rows(spark, sf_dir)).read_with_token(), PARTICLE.partition_key)
 
 
 def bucket_wide_partitions(spark: SparkSession, sf_dir: str, bucket_rows: int = 128) -> DataFrame:
     """Rewrite the stored table with a bucket number in its partition key, so a long trajectory spans many nodes."""
     rows, spec = layout.bucket_partitions(dataset.stored_rows(spark, sf_dir), PARTICLE, "flow.bucketed", bucket_rows)
-    return dataset.new_table(spark, spec, "bucket_wide_partitions", token_sorted=True).write(rows).read_with_token()
+    table = dataset.new_table(spark, spec, "bucket_wide_partitions", token_sorted=True)
+    return table.write(rows, widest=bucket_rows).read_with_token()
 
 
 def sample_by_token(spark: SparkSession, sf_dir: str, fraction: float = 0.25) -> DataFrame:
@@ -57,8 +56,9 @@ def sample_by_token(spark: SparkSession, sf_dir: str, fraction: float = 0.25) ->
 
 def route_by_token(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the stored table into one folder per owning node, ready to ship; return where each row went."""
-    routed = routing.route(dataset.stored_rows(spark, sf_dir), PARTICLE.partition_key, dataset.current_ring(spark, sf_dir))
-    written = write_by_node(routed.withColumnRenamed(TOKEN, "token"), "node_name", output_folder(spark, "route_by_token"))
+    rows, ring = dataset.stored_rows(spark, sf_dir), dataset.current_ring(spark, sf_dir)
+    routed = routing.route(rows, PARTICLE.partition_key, ring).withColumnRenamed(TOKEN, "token")
+    written = write_by_node(routed, "node_name", output_folder(spark, "route_by_token"))
     return written.select(*PARTICLE.key, "token", "ring_token", "node_name")
 
 

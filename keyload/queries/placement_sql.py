@@ -75,7 +75,8 @@ PARTITION_SIZE_REPORT = f"""
     SELECT part_id, count(*) AS n_rows, min(time) AS first_time, max(time) AS last_time,
         {" + ".join(f"count({name})" for name in TABLE_VALUES)} AS n_cells,
         8 + 8 * (count(*) + {" + ".join(f"count({name})" for name in MOTION)})
-            + 4 * (count(family) + count(par_type) + count(subdom)) + coalesce(sum(strlen(block)), 0)::bigint AS n_bytes,
+            + 4 * (count(family) + count(par_type) + count(subdom))
+            + coalesce(sum(strlen(block)), 0)::bigint AS n_bytes,
         count(*) / (SELECT count(*) FROM particle) AS row_share
     FROM particle GROUP BY part_id
 """

@@ -69,7 +69,9 @@ class Sender:
         if min(self.writers, self.batch_size, self.attempts) < 1:
             raise LoadRefused("writers, batch size and attempts must each be at least 1")
 
-    def receipts(self, rows: DataFrame, key: Sequence[str], label: str = "load", destination: str | None = None) -> DataFrame:
+    def receipts(
+        self, rows: DataFrame, key: Sequence[str], label: str = "load", destination: str | None = None
+    ) -> DataFrame:
         """One receipt per batch. The batches are sent as the receipts are computed, so write them exactly once.
 
         Args:

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyload.errors import LoadRefused
 from keyload.filesystem import FileSystem
 from keyload.workspace import small_frame
 
+NODE_FOLDER = "node"
+
 
 def write_by_node(rows: DataFrame, column: str, folder: str) -> DataFrame:
-    """Write each row below ``<folder>/<column>=<its node>``, and return the rows as read from there.
+    """Write each row below ``<folder>/node=<its column>``, and return the rows as read from there.
 
     Rebalancing gives a node few, large files, yet lets many tasks share the node that owns a hot partition.
     """
-    rows.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    if NODE_FOLDER in rows.columns:
+        raise LoadRefused(f"rename the column {NODE_FOLDER}, which is also the name of the nodes' folders")
+    labelled = rows.withColumn(NODE_FOLDER, F.col(column))
+    labelled.hint("rebalance", F.col(NODE_FOLDER)).write.partitionBy(NODE_FOLDER).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
 
 
 class BatchLog:
@@ -25,15 +31,20 @@ class BatchLog:
         self.spark, self.folder, self.ddl = spark, folder, ddl
         self._fs = FileSystem(spark, folder)
 
+    def has(self, batch_name: str) -> bool:
+        return self._fs.exists(self._batch_folder(batch_name))
+
     def append(self, batch_name: str, rows: DataFrame) -> None:
-        target = f"{self.folder}/batch-{batch_name}"
-        if self._fs.exists(target):
+        if self.has(batch_name):
             return
         with self._fs.new_folder(self.folder, "_unfinished", keep=False) as unfinished:
             rows.write.parquet(f"{unfinished}/rows")
-            self._fs.move(f"{unfinished}/rows", target)
+            self._fs.move(f"{unfinished}/rows", self._batch_folder(batch_name))
 
     def read(self) -> DataFrame:
         if not self._fs.exists(self.folder):
             return small_frame(self.spark, [], self.ddl)
         return self.spark.read.schema(self.ddl).parquet(self.folder, recursiveFileLookup=True)
+
+    def _batch_folder(self, batch_name: str) -> str:
+        return f"{self.folder}/batch-{batch_name}"

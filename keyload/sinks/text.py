@@ -6,39 +6,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from keyload.functions.split import BYTE_ORDER_MARK
-from keyload.operators.records import compute_once
 from keyload.plans.binding import check_format
 
-PIECE_LINES = 1 << 18
+# A power of two.
+PIECE_LINES = 1 << 17
 
 
-def restore_files(lines: DataFrame, folder: str, kind: str | None = None, piece_lines: int = PIECE_LINES) -> None:
+def restore_files(lines: DataFrame, folder: str, kind: str | None = None) -> None:
     """Write a line table out as the plain text files that it holds, named so that they keep their order.
 
-    A long file is written by many tasks, in pieces of at most ``piece_lines`` lines. Gaps in the line numbers
+    A long file is written by many tasks, in pieces of at most ``PIECE_LINES`` lines. Gaps in the line numbers
     of a piece are closed.
 
     Args:
         kind: a column that sorts the lines into one subfolder, ``<kind>=<value>``, for each of its values. If
             a file has lines of several kinds, each part has blank lines in place of the others' lines.
     """
-    kinds = [kind] if kind else []
-    pieces = lines.withColumn("piece", F.expr(f"line_no div {piece_lines}"))
-    in_piece = Window.partitionBy("file_id", "piece").orderBy("line_no")
-    placed = pieces.withColumns({"place": F.dense_rank().over(in_piece), "first_line": F.first("line_no").over(in_piece)})
+    kinds, piece = [kind] if kind else [], ["file_id", "first_line"]
+    aligned = f"line_no & -{PIECE_LINES}"
+    first_line = F.expr(f"if(line_no > 0, greatest({aligned}, 1), {aligned})").alias("first_line")
+    pieces = lines.select(*kinds, "file_id", first_line, "line_no", "line")
+    placed = pieces.withColumn("place", F.dense_rank().over(Window.partitionBy(*piece).orderBy("line_no")))
 
     # Readers drop one byte order mark at the start of a file, so a line that begins with one needs another.
     is_marked = (F.col("place") == 1) & F.col("line").startswith(BYTE_ORDER_MARK)
     text = F.when(is_marked, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
     if kind:
-        previous = F.lag("place", default=0).over(Window.partitionBy("file_id", "piece", kind).orderBy("line_no"))
+        previous = F.lag("place", default=0).over(Window.partitionBy(kind, *piece).orderBy("line_no"))
         text = F.concat(F.repeat(F.lit("\n"), F.col("place") - previous - 1), text)
 
-    named = placed.withColumn("text", text).withColumn("file_id", F.expr("concat(file_id, '@', first_line)"))
-    in_order = named.sortWithinPartitions(*kinds, "file_id", "line_no").select(*kinds, "file_id", "text")
-    in_order.write.partitionBy(*kinds, "file_id").text(folder)
+    in_order = placed.withColumn("text", text).sortWithinPartitions(*kinds, *piece, "line_no")
+    in_order.select(*kinds, *piece, "text").write.partitionBy(*kinds, *piece).text(folder)
 
 
 def spell_line(columns: Sequence[str], sep: str) -> Column:
@@ -46,14 +47,17 @@ def spell_line(columns: Sequence[str], sep: str) -> Column:
     return F.concat_ws(sep, *(F.col(name).cast("string") for name in columns))
 
 
-def spelling_fault(line: Column, n_fields: Column | int, sep: str) -> Column:
-    """Why a line spelled from ``n_fields`` values would not read back as those values; null if it would."""
-    n_separators = F.length(line) - F.length(F.replace(line, F.lit(sep)))
+def spelling_fault(rows: DataFrame, columns: Sequence[str], sep: str) -> Column:
+    """Why the line of a row's ``columns`` would not read back as their values; null if it would."""
+    texts = {name: F.col(name).cast("string") for name in columns}
+    numbers = [name for name in columns if isinstance(rows.schema[name].dataType, NumericType)]
+    is_part_of_numbers = sep.isalnum() or sep in "+-."
+    content = F.concat_ws("", *(texts[name] for name in columns if is_part_of_numbers or name not in numbers))
     return (
-        F.when(line.contains("\n") | line.contains("\r"), "holds_line_end")
-        .when(n_separators >= n_fields, "holds_separator")
-        .when((line == "") | line.endswith(sep), "ends_with_empty_field")
-        .when(line.startswith(BYTE_ORDER_MARK), "starts_with_byte_order_mark")
+        F.when(content.contains("\n") | content.contains("\r"), "holds_line_end")
+        .when(content.contains(sep), "holds_separator")
+        .when(texts[columns[-1]] == "", "ends_with_empty_field")
+        .when(F.coalesce(*texts.values()).startswith(BYTE_ORDER_MARK), "starts_with_byte_order_mark")
     )
 
 
@@ -61,15 +65,11 @@ def export_in_order(rows: DataFrame, columns: Sequence[str], order: Sequence[str
     """Write ``columns`` as text files whose input order is ``order``.
 
     The format has no nulls and no quoting. Rows that it cannot spell are not written; they are returned, with
-    the ``reason``.
+    the ``_reason``.
     """
     check_format(sep)
     has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
-    fault = F.when(has_null, "holds_null").otherwise(spelling_fault(F.col("_line"), len(columns), sep))
-
-    def spelled(source: DataFrame) -> DataFrame:
-        return compute_once(source, "_line", spell_line(columns, sep)).withColumn("_fault", fault)
-
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    spelled(in_order).where("_fault IS NULL").select("_line").write.text(folder)
-    return spelled(rows).where("_fault IS NOT NULL").selectExpr("* EXCEPT (_line, _fault)", "_fault AS reason")
+    judged = rows.withColumn("_reason", F.when(has_null, "holds_null").otherwise(spelling_fault(rows, columns, sep)))
+    in_order = judged.where("_reason IS NULL").repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order.select(spell_line(columns, sep)).write.text(folder)
+    return judged.where("_reason IS NOT NULL")

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from keyload.functions.convert import BUILT_IN
 from keyload.functions.split import POSITIONAL, READERS, split_lines
-from keyload.operators.records import compute_once, verdict, with_fields
+from keyload.operators.changes import field_places
+from keyload.operators.records import verdict, with_fields
 from keyload.plans.catalog import LOADABLE_TYPES, Catalog
+from keyload.workspace import compute_once
 
 OK = "ok"
 IS_RUNNABLE = f"verdict = '{OK}'"
@@ -46,9 +48,13 @@ def once(deliveries: DataFrame) -> DataFrame:
 
 
 def check_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add each delivery's ``verdict`` and the catalog's ``bound_types``, without looking at its lines."""
+    """Add each delivery's ``verdict`` without looking at its lines.
+
+    From the catalog, it also gets its ``bound_types`` and the ``places`` of its target's columns among its fields.
+    """
     known = requests.join(catalog.by_target(requests.sparkSession), "target_table", "left")
-    typed = known.withColumn("bound_types", F.expr("transform(bound_columns, name -> column_types[name])"))
+    bound_types = F.expr("transform(bound_columns, name -> column_types[name]) AS bound_types")
+    typed = known.select("*", bound_types, field_places(F.map_keys("column_types")))
     return compute_once(typed, "verdict", _first_fault(REQUEST_FAULTS)).drop("column_types", "key_columns")
 
 

@@ -1,13 +1,15 @@
 """Reading delimited text files in parallel without losing their order.
 
 Files apply in the natural order of their paths, in which ``part-9`` comes before ``part-10``. A file whose
-path contains ``file_id=<n>`` has that place instead, whenever it arrives. ``file_id=<n>@<m>`` marks a piece of
-that file which starts at line ``m``.
+path contains ``file_id=<n>`` has that place instead, whenever it arrives. ``file_id=<n>/first_line=<m>`` marks
+a piece of that file which starts at line ``m``.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, fields
@@ -20,13 +22,15 @@ from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
 from keyload.operators.records import IS_REJECTED, line_counts, rejected_lines, valid_records
-from keyload.workspace import small_frame
+from keyload.workspace import cached, small_frame
 
 Files = str | Sequence[str]
 
-NAMED_PIECE = re.compile(r"file_id=(-?[0-9]+)(?:@(-?[0-9]+))?")
-MAX_BROADCAST_SPLITS = 1_000_000
+NAMED_PIECE = re.compile(r"file_id=(-?[0-9]+)(?:/first_line=(-?[0-9]+))?")
+# Four numbers per split. At Spark's default of 128 MB per split, this covers 250 TB of text.
+MAX_BROADCAST_SPLITS = 2_000_000
 SCAN_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line")
+ROW_PLACE = ("xxhash64(path, split_start) AS split_id", "monotonically_increasing_id() AS row_id")
 
 
 def scan_text(spark: SparkSession, files: Files) -> DataFrame:
@@ -107,39 +111,42 @@ def take_in(checked: DataFrame, first_file_id: int = 1) -> Iterator[Intake]:
     """Read and count checked lines once, and keep them at hand for the length of the ``with`` block.
 
     Lines from text files get their ``file_id`` and ``line_no`` here; files that state no id are numbered from
-    ``first_file_id``. The cache keeps its lineage, so a lost executor only means reading its splits again.
+    ``first_file_id``. Of the text, only the rejected lines are kept.
     """
     from_files = "split_start" in checked.columns
-    compact = checked.selectExpr(
+    columns = [
         "* EXCEPT (line)",
         f"if({IS_REJECTED}, line, NULL) AS line",
         "octet_length(line) + 1 AS n_bytes",
-        "monotonically_increasing_id() AS row_id" if from_files else "CAST(NULL AS string) AS path",
-    ).persist()
-    try:
+        *(ROW_PLACE if from_files else ["CAST(NULL AS string) AS path"]),
+    ]
+    with cached(checked.selectExpr(*columns)) as compact:
         totals = [*line_counts().values(), F.expr("coalesce(sum(n_bytes), 0) AS n_bytes")]
         if from_files:
             # One row per input split: the list that Spark already holds in order to schedule the scan.
             span = F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row")
-            splits = compact.groupBy("path", "split_start").agg(*totals, *span).collect()
+            splits = compact.groupBy("path", "split_start", "split_id").agg(*totals, *span).collect()
             numbered = _number_lines(compact, splits, first_file_id)
         else:
             splits, numbered = compact.agg(*totals).collect(), compact
-        yield Intake(numbered, LineCounts(*(sum(split[count.name] for split in splits) for count in fields(LineCounts))))
-    finally:
-        compact.unpersist()
+        counts = {count.name: sum(split[count.name] for split in splits) for count in fields(LineCounts)}
+        yield Intake(numbered, LineCounts(**counts))
 
 
 def _number_lines(scanned: DataFrame, splits: Sequence[Row], first_file_id: int) -> DataFrame:
     """Row ids are consecutive within a split, so one shift per split turns them into line numbers."""
-    pieces, lines_before, shifts = {}, {}, []
+    unnamed, lines_before, shifts = {}, Counter(), {}
     for split in sorted(splits, key=lambda split: (_input_order(split.path), split.split_start)):
-        if split.last_row - split.first_row + 1 != split.n_lines:
+        if split.split_id in shifts or split.last_row - split.first_row + 1 != split.n_lines:
             raise LoadRefused(f"{split.path} is named by more than one source")
-        piece = pieces.setdefault(split.path, _named_piece(split.path) or (first_file_id + len(pieces), 1))
-        before = lines_before.get(split.path, 0)
-        lines_before[split.path] = before + split.n_lines
-        shifts.append((split.path, split.split_start, piece[0], piece[1] + before - split.first_row))
-    known = small_frame(scanned.sparkSession, shifts, "path string, split_start bigint, file_id bigint, shift bigint")
-    joined = scanned.join(F.broadcast(known) if len(shifts) <= MAX_BROADCAST_SPLITS else known, ["path", "split_start"])
-    return joined.selectExpr("* EXCEPT (split_start, row_id, shift)", "row_id + shift AS line_no")
+        named = _named_piece(split.path)
+        file_id, first_line = named or (unnamed.setdefault(split.path, first_file_id + len(unnamed)), 1)
+        # Files in one folder that state the same place continue one another.
+        piece = posixpath.dirname(split.path), file_id, first_line
+        shifts[split.split_id] = file_id, first_line + lines_before[piece], split.first_row
+        lines_before[piece] += split.n_lines
+    rows = [(split_id, *shift) for split_id, shift in shifts.items()]
+    known = small_frame(scanned.sparkSession, rows, "split_id bigint, file_id bigint, start bigint, first_row bigint")
+    joined = scanned.join(F.broadcast(known) if len(rows) <= MAX_BROADCAST_SPLITS else known, "split_id", "left")
+    internal = "split_start, split_id, row_id, start, first_row"
+    return joined.selectExpr(f"* EXCEPT ({internal})", "start + (row_id - first_row) AS line_no")

@@ -24,18 +24,20 @@ from keyload.plans.ring import Ring
 from keyload.plans.spec import TableSpec
 from keyload.sinks.batches import Sender
 from keyload.sinks.folders import BatchLog
-from keyload.streaming.run import MicroBatch, Schedule
+from keyload.streaming.run import LARGE_STATE, MicroBatch, Schedule
 from keyload.streaming.tables import stream_totals
 from keyload.table import Table
-from keyload.workspace import run_together
+from keyload.workspace import cached, run_together
 
 LINE_NUMBERS = "file_id bigint, line_no bigint"
+REJECT_SCHEMA = f"{LINE_NUMBERS}, reason string, column_name string, line string"
 HOURLY_COUNTS = ("n_lines", "n_valid", "n_rejected")
 
 
 def progress_spec(name: str) -> TableSpec:
     """The table that :func:`stream_progress` keeps."""
-    return TableSpec(name, {"hour_start": "timestamp_ntz", **dict.fromkeys([*HOURLY_COUNTS, "n_bytes"], "bigint")}, ["hour_start"])
+    totals = dict.fromkeys([*HOURLY_COUNTS, "n_bytes"], "bigint")
+    return TableSpec(name, {"hour_start": "timestamp_ntz", **totals}, ["hour_start"])
 
 
 def stream_progress(lines: DataFrame, binding: Binding, table: Table, schedule: Schedule) -> StreamingQuery:
@@ -59,18 +61,18 @@ class Triage:
     def __init__(self, spark: SparkSession, binding: Binding, folder: str):
         self.spark, self.binding = spark, binding
         self.records = BatchLog(spark, f"{folder}/records", f"{LINE_NUMBERS}, {binding.ddl}")
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{LINE_NUMBERS}, reason string, column_name string, line string")
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", REJECT_SCHEMA)
 
     def start(self, lines: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.start(check_lines(lines, self.binding), self._sort)
+        return schedule.start(check_lines(lines, self.binding), self._sort, self._is_sorted)
+
+    def _is_sorted(self, batch: MicroBatch) -> bool:
+        return self.records.has(batch.name) and self.quarantine.has(batch.name)
 
     def _sort(self, batch: MicroBatch) -> None:
-        checked = batch.rows.persist()
-        try:
-            parts = (self.records, with_line_numbers(valid_records(checked))), (self.quarantine, rejected_lines(checked))
-            run_together(self.spark, [partial(log.append, batch.name, rows) for log, rows in parts])
-        finally:
-            checked.unpersist()
+        with cached(batch.rows) as checked:
+            parts = {self.records: with_line_numbers(valid_records(checked)), self.quarantine: rejected_lines(checked)}
+            run_together(self.spark, [partial(log.append, batch.name, rows) for log, rows in parts.items()])
 
     def reject_counts(self) -> DataFrame:
         """The rejected lines so far by file and reason, each count with its first line."""
@@ -89,7 +91,11 @@ def stream_distinct(lines: DataFrame, binding: Binding, archive: BatchLog, sched
         for name, kind in binding.table.types(binding.bound).items()
     ]
     unseen = read_records(lines, binding).select(*values).dropDuplicates()
-    return schedule.start_stateful(unseen, lambda batch: archive.append(batch.name, batch.rows), "append")
+
+    def append(batch: MicroBatch) -> None:
+        archive.append(batch.name, batch.rows)
+
+    return schedule.start(unseen, append, lambda batch: archive.has(batch.name), settings=LARGE_STATE)
 
 
 def stream_to_nodes(
@@ -105,4 +111,4 @@ def stream_to_nodes(
     def send(batch: MicroBatch) -> None:
         receipts.append(batch.name, sender.receipts(batch.rows, ["file_id", "line_no"], batch.name, "node_name"))
 
-    return schedule.start(routed, send)
+    return schedule.start(routed, send, lambda batch: receipts.has(batch.name))

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keyload.operators.merge import Changes
-from keyload.table import Table
+from keyload.table import Marks, Table
 
-# Keyed state can outgrow the heap, so it goes to RocksDB unless the session has made its own choice.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+STATE_STORE = "spark.sql.streaming.stateStore"
+# State with one entry per key can outgrow the heap, so it goes to RocksDB.
+LARGE_STATE = {
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -32,15 +33,12 @@ class MicroBatch:
         return f"{self.stream_id}-{self.number}"
 
     @property
-    def mark(self) -> dict[str, int]:
+    def mark(self) -> Marks:
         """What a table stores, in the batch's own commit, in order to recognize the batch later."""
         return {self.stream_id: self.number}
 
     def is_in(self, table: Table) -> bool:
-        return table.version.batches.get(self.stream_id, -1) >= self.number
-
-    def append_once(self, table: Table, changes: Changes) -> Table:
-        return table if self.is_in(table) else table.append(changes, batches=self.mark)
+        return table.latest().version.marks.get(self.stream_id, -1) >= self.number
 
 
 @dataclass(frozen=True)
@@ -56,30 +54,39 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, handle: Callable[[MicroBatch], object], mode: str = "append") -> StreamingQuery:
-        def on_batch(rows: DataFrame, number: int) -> None:
-            handle(MicroBatch(rows, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+    def start(
+        self,
+        stream: DataFrame,
+        apply: Callable[[MicroBatch], object],
+        is_applied: Callable[[MicroBatch], bool],
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
+        """Call ``apply`` for each batch that ``is_applied`` does not recognize from an earlier run.
 
+        Args:
+            settings: what the stream runs with where the session has made no choice of its own.
+        """
+
+        def on_batch(rows: DataFrame, number: int) -> None:
+            batch = MicroBatch(rows, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+            if is_applied(batch):
+                # Spark saves a batch's state only as its rows are computed.
+                rows.write.format("noop").mode("append").save()
+            else:
+                apply(batch)
+
+        spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-        with _default_settings(stream.sparkSession, STATE_SETTINGS):
+        # State partitions are fixed for good at the first start, and each one costs a commit in every batch.
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _default_settings(spark, {**one_per_core, **(settings or {})}):
             return writer.start(checkpointLocation=self.checkpoint)
 
-    def start_stateful(self, stream: DataFrame, handle: Callable[[MicroBatch], object], mode: str) -> StreamingQuery:
-        """Like :meth:`start`. State is saved only as a batch is computed, so that is done once, even for a replay."""
-
-        def compute_first(batch: MicroBatch) -> None:
-            try:
-                batch.rows.persist().count()
-                handle(batch)
-            finally:
-                batch.rows.unpersist()
-
-        return self.start(stream, compute_first, mode)
-
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings for a while. A stream copies the session's settings as it starts."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:

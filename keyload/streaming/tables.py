@@ -7,23 +7,25 @@ not revived, and no watermark has to drop anything. :meth:`Table.compact` settle
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyload.jobs.load import lines_of, load
-from keyload.jobs.requests import OUTCOME_SCHEMA, open_requests, target_writes
-from keyload.operators.merge import as_changes, last_write
+from keyload.jobs.load import check_sources, load_checked
+from keyload.jobs.requests import OUTCOME_SCHEMA, RequestBatch, open_requests
+from keyload.operators.changes import as_changes
+from keyload.operators.merge import last_write
 from keyload.operators.records import POSITION, read_records
 from keyload.plans.binding import Binding
 from keyload.plans.catalog import Catalog
 from keyload.plans.spec import TableSpec
 from keyload.sinks.folders import BatchLog
 from keyload.sources.requests import once
-from keyload.streaming.run import MicroBatch, Schedule
+from keyload.streaming.run import LARGE_STATE, MicroBatch, Schedule
 from keyload.table import LOG_SCHEMAS, QUARANTINE, Table
 from keyload.workspace import run_together
 
@@ -33,15 +35,12 @@ def stream_into(table: Table, sources: Sequence[tuple[DataFrame, Binding]], sche
 
     The streams are either all text files, from :func:`~keyload.sources.text.stream_text`, or all line tables.
     """
-    tagged = [lines_of(table.spark, lines).withColumn("source", F.lit(i)) for i, (lines, _) in enumerate(sources)]
+    checked = check_sources(table, sources)
 
     def apply(batch: MicroBatch) -> None:
-        current = table.latest()
-        if not batch.is_in(current):
-            parts = [(batch.rows.where(f"source = {i}").drop("source"), binding) for i, (_, binding) in enumerate(sources)]
-            load(current, parts, rewrite=False, batches=batch.mark)
+        load_checked(table.latest(), replace(checked, lines=batch.rows), rewrite=False, marks=batch.mark)
 
-    return schedule.start(reduce(DataFrame.unionByName, tagged), apply)
+    return schedule.start(checked.lines, apply, lambda batch: batch.is_in(table))
 
 
 def newest_spec(binding: Binding, name: str) -> TableSpec:
@@ -54,21 +53,24 @@ def stream_newest(lines: DataFrame, binding: Binding, table: Table, schedule: Sc
 
     Spark holds one row of state per partition, and each batch appends only the partitions that it touched.
     """
-    source = binding.table
+    source, records = binding.table, read_records(lines, binding)
     values = [name for name in binding.bound if name not in source.partition_key]
     newness = F.struct(*source.clustering, POSITION)
-    newest = last_write(read_records(lines, binding), source.partition_key, values, {"n_records": F.count("*")}, newness)
-    return stream_totals(newest, table, schedule)
+    newest = last_write(records, source.partition_key, values, {"n_records": F.count("*")}, newness)
+    return stream_totals(newest, table, schedule, LARGE_STATE)
 
 
-def stream_totals(aggregated: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+def stream_totals(
+    aggregated: DataFrame, table: Table, schedule: Schedule, settings: Mapping[str, str] | None = None
+) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation by its key."""
 
     def publish(batch: MicroBatch) -> None:
-        position = F.expr(f"struct({batch.number}L AS file_id, 0L AS line_no)")
-        batch.append_once(table.latest(), as_changes(batch.rows.withColumn(POSITION, position), table.spec))
+        current = table.latest()
+        position = F.expr(f"struct({current.version.number}L AS file_id, 0L AS line_no)")
+        current.append(as_changes(batch.rows.withColumn(POSITION, position), table.spec), marks=batch.mark)
 
-    return schedule.start_stateful(aggregated, publish, "update")
+    return schedule.start(aggregated, publish, lambda batch: batch.is_in(table), "update", settings)
 
 
 class RequestService:
@@ -83,11 +85,19 @@ class RequestService:
         self.quarantine = BatchLog(spark, f"{log_folder}/{QUARANTINE}", LOG_SCHEMAS[QUARANTINE])
 
     def start(self, deliveries: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.start_stateful(once(deliveries), self._serve, "append")
+        def is_served(batch: MicroBatch) -> bool:
+            return self.outcomes.has(batch.name)
+
+        return schedule.start(once(deliveries), self._serve, is_served, settings=LARGE_STATE)
 
     def _serve(self, batch: MicroBatch) -> None:
         with open_requests(batch.rows, self.catalog) as requests:
-            writes = target_writes(requests, self.catalog, self.root, batch.append_once)
+            writes = [partial(self._append, batch, requests, target) for target in requests.targets()]
             run_together(self.spark, [*writes, partial(self.quarantine.append, batch.name, requests.rejects)])
             # Last, so that a request in the log is in its table too.
             self.outcomes.append(batch.name, requests.outcomes)
+
+    def _append(self, batch: MicroBatch, requests: RequestBatch, target: str) -> None:
+        table = Table.define(batch.rows.sparkSession, self.root, self.catalog.spec(target))
+        if not batch.is_in(table):
+            table.append(requests.changes(table.spec), marks=batch.mark)

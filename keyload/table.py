@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import posixpath
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from keyload.errors import ConcurrentCommit, LoadRefused
 from keyload.filesystem import FileSystem
 from keyload.functions.token import TOKEN, check_partition_key, with_token
-from keyload.operators.layout import token_order
-from keyload.operators.merge import Changes, Kind, apply_changes, apply_small_changes, changes_ddl, trace_changes
-from keyload.operators.skew import MAX_BROADCAST_BYTES
-from keyload.plans.spec import TableSpec
+from keyload.operators.changes import Changes, Kind, changes_ddl
+from keyload.operators.layout import merge_in_token_order, token_order
+from keyload.operators.merge import apply_changes, apply_to_named_rows, combine, resolve, row_histories
+from keyload.plans.spec import TableSpec, check_table_name
 from keyload.workspace import run_together, small_frame
 
 QUARANTINE = "quarantine"
@@ -33,6 +33,12 @@ LOG_SCHEMAS = {
     LOADED_FILES: "path string",
 }
 FOLD_WIDTH = 8
+# Below this size, shuffling a table costs less than finding out which of its rows a load names.
+LARGE_TABLE_BYTES = 32 << 20
+
+# Rows to add to a table's logs, by log; and the last batch of each stream that a write includes.
+Logs = Mapping[str, DataFrame]
+Marks = Mapping[str, int]
 
 
 class Pending(NamedTuple):
@@ -47,22 +53,23 @@ class Version:
     """One state of a table. Folders are relative to the table's own, unless they were adopted.
 
     Attributes:
+        token_sorted: whether rewrites give sorted files; ``is_sorted`` says whether all rows lie in such files now.
         number: counts from 1; 0 until the table is first written.
         rows: the folder with one row per key.
-        pending: changes that readers apply on top of ``rows``, with their ``kinds`` and size in ``pending_bytes``.
+        pending: changes of the given ``kinds`` that readers apply on top of ``rows``.
         logs: the folders of each log.
-        batches: the last batch that each stream has applied.
+        marks: the last batch that each stream has applied.
     """
 
     spec: TableSpec
-    token_sorted: bool
+    token_sorted: bool = False
+    is_sorted: bool = False
     number: int = 0
     rows: str | None = None
     pending: list[Pending] = field(default_factory=list)
     kinds: list[Kind] = field(default_factory=list)
-    pending_bytes: int | None = 0
     logs: dict[str, list[str]] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=1)
@@ -89,12 +96,13 @@ class Table:
 
         With ``token_sorted``, this and all later rewrites give sorted files with disjoint token ranges.
         """
-        if token_sorted:
-            check_partition_key(spec.types(spec.partition_key))
-        table = cls(spark, _table_folder(root, spec.name), Version(spec, token_sorted)).latest()
+        table = cls(spark, _table_folder(root, spec.name), Version(spec)).latest()
         if table.spec != spec or list(table.spec.columns) != list(spec.columns):
             raise LoadRefused(f"{table.folder} holds a table with other columns or keys: {table.spec}")
-        return cls(spark, table.folder, replace(table.version, token_sorted=token_sorted or table.version.token_sorted))
+        if not token_sorted:
+            return table
+        check_partition_key(spec.types(spec.partition_key))
+        return cls(spark, table.folder, replace(table.version, token_sorted=True))
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, name: str, number: int | None = None) -> Table:
@@ -106,13 +114,15 @@ class Table:
         return cls(spark, folder, version)
 
     @classmethod
-    def adopt(cls, spark: SparkSession, root: str, spec: TableSpec, parquet: str) -> Table:
+    def adopt(cls, spark: SparkSession, root: str, spec: TableSpec, parquet: str, token_sorted: bool = False) -> Table:
         """Start a new table from existing Parquet files with one row per key, without copying or changing them."""
-        table = cls.define(spark, root, spec)
+        table = cls.define(spark, root, spec, token_sorted)
         if table.version.number:
             raise LoadRefused(f"{table.folder} already holds a table")
-        rows = FileSystem(spark, parquet).qualified(parquet)
-        return table._commit({}, lambda folder: replace(table.version, rows=rows))
+        source = FileSystem(spark, parquet)
+        if not source.exists(parquet):
+            raise LoadRefused(f"file not found: {parquet}")
+        return table._commit({}, lambda folder: replace(table.version, rows=source.qualified(parquet)))
 
     @property
     def spec(self) -> TableSpec:
@@ -129,18 +139,13 @@ class Table:
 
     def read_with_token(self, name: str = "token") -> DataFrame:
         """The rows and their tokens. On sorted files, a filter on the token skips the files of other ranges."""
-        if self.is_sorted:
+        if self.version.is_sorted:
             return self._scan([self.version.rows], f"{self.spec.ddl}, {TOKEN} bigint").withColumnRenamed(TOKEN, name)
         return with_token(self.read(), self.spec.partition_key, name)
 
     def read_with_history(self) -> DataFrame:
         """The rows, with the ``_position`` of the last pending write of each and the number of such ``_writes``."""
-        return trace_changes(self._settled_rows(), self._pending_changes())
-
-    @property
-    def is_sorted(self) -> bool:
-        """Whether all rows lie in token-sorted files."""
-        return self.version.token_sorted and self.version.rows is not None and not self.version.pending
+        return resolve(row_histories(self._settled_rows(), self._pending_changes()))
 
     def quarantine(self) -> DataFrame:
         """The lines that loads of this table have rejected."""
@@ -149,68 +154,52 @@ class Table:
     def log(self, name: str) -> DataFrame:
         return self._scan(self.version.logs.get(name, []), LOG_SCHEMAS[name])
 
-    def write(
-        self,
-        rows: DataFrame,
-        logs: Mapping[str, DataFrame] | None = None,
-        batches: Mapping[str, int] | None = None,
-        sized_by: DataFrame | None = None,
-    ) -> Table:
-        """Make ``rows``, which have one row per key, the whole table, and add to its ``logs`` and ``batches``."""
-        rows = rows.select(*self.spec.columns)
-        if self.version.token_sorted:
-            rows = token_order(rows, self.spec, sized_by)
-
-        def next_version(folder: str) -> Version:
-            return replace(self.version, rows=f"{folder}/rows", pending=[], kinds=[], pending_bytes=0)
+    def write(self, rows: DataFrame, widest: int | None = None) -> Table:
+        """Make ``rows``, one per key, the whole table. ``widest`` bounds the rows of a partition, if that is known."""
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()))
+        return self._replace_rows(token_order(rows, self.spec, widest) if self.version.token_sorted else rows)
 
-        return self._commit({"rows": rows}, next_version, logs, batches)
-
-    def merge(
-        self, changes: Changes, logs: Mapping[str, DataFrame] | None = None, batches: Mapping[str, int] | None = None
-    ) -> Table:
+    def merge(self, changes: Changes, logs: Logs | None = None, marks: Marks | None = None) -> Table:
         """Apply ``changes`` after everything that the table holds, and rewrite it."""
-        stored, partition_key = self._current_rows(), self.spec.partition_key
-        keys = changes.rows.select(*partition_key)
-        if stored is not None:
-            keys = keys.union(stored.select(*partition_key))
-        return self.write(self._apply(stored, changes), logs, batches, sized_by=keys)
-
-    def append(
-        self, changes: Changes, logs: Mapping[str, DataFrame] | None = None, batches: Mapping[str, int] | None = None
-    ) -> Table:
+        return self._replace_rows(self._rewritten(self._current_rows(), changes), logs, marks)
+
+    def append(self, changes: Changes, logs: Logs | None = None, marks: Marks | None = None) -> Table:
         """Apply ``changes`` without rewriting the table, at a cost that follows their size and not the table's.
 
         They stay pending, with their positions, until :meth:`compact`. Pending changes apply in input order,
         whichever was appended first. Every ``FOLD_WIDTH`` folders of one level are folded into one of the next,
         so readers open a number of folders that is logarithmic in the number of appends.
         """
-        kept, folded, level = list(self.version.pending), [], 0
-        while [entry.level for entry in kept[1 - FOLD_WIDTH :]] == [level] * (FOLD_WIDTH - 1):
+        rows, kept, folded, level = changes.rows, list(self.version.pending), [], 0
+        while [entry.level for entry in kept].count(level) == FOLD_WIDTH - 1:
             folded += [kept.pop().folder for _ in range(FOLD_WIDTH - 1)]
             level += 1
         if folded:
-            changes = replace(changes, rows=changes.rows.unionByName(self._scan(folded, changes_ddl(self.spec))))
-        sizes = (self.version.pending_bytes, changes.n_bytes)
+            rows = combine(replace(changes, rows=rows.unionByName(self._scan(folded, changes_ddl(self.spec)))))
 
         def next_version(folder: str) -> Version:
-            return replace(
-                self.version,
-                pending=[*kept, Pending(f"{folder}/changes", level)],
-                kinds=sorted({*self.version.kinds, *changes.kinds}),
-                pending_bytes=None if None in sizes else sum(sizes),
-            )
+            pending, kinds = [*kept, Pending(f"{folder}/changes", level)], sorted({*self.version.kinds, *changes.kinds})
+            return replace(self.version, pending=pending, kinds=kinds, is_sorted=False)
 
-        return self._commit({"changes": changes.latest()}, next_version, logs, batches)
+        return self._commit({"changes": rows}, next_version, logs, marks)
 
     def compact(self) -> Table:
         """Settle the pending changes into the rows. Whatever is loaded afterwards counts as later than them."""
-        return self.write(self.read()) if self.version.pending else self
+        if not self.version.pending:
+            return self
+        return self._replace_rows(self._rewritten(self._settled_rows(), self._pending_changes()))
+
+    def restore(self, number: int) -> Table:
+        """Undo the loads since version ``number`` by publishing that state again. No row is copied."""
+        earlier = _read_version(self._fs, self.folder, number)
+        if earlier is None:
+            raise LoadRefused(f"{self.folder} has no version {number}")
+        return self._commit({}, lambda folder: earlier)
 
     def _path(self, folder: str) -> str:
         return folder if ":" in folder else posixpath.join(self.folder, folder)
 
-    def _scan(self, folders: list[str], ddl: str) -> DataFrame:
+    def _scan(self, folders: Sequence[str], ddl: str) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], ddl)
         return self.spark.read.schema(ddl).parquet(*map(self._path, folders))
@@ -220,39 +209,42 @@ class Table:
 
     def _pending_changes(self) -> Changes:
         rows = self._scan([entry.folder for entry in self.version.pending], changes_ddl(self.spec))
-        return Changes(self.spec, rows, frozenset(self.version.kinds), self.version.pending_bytes)
+        return Changes(self.spec, rows, frozenset(self.version.kinds))
 
     def _current_rows(self) -> DataFrame | None:
         settled = self._settled_rows()
-        return self._apply(settled, self._pending_changes()) if self.version.pending else settled
+        return self._applied(settled, self._pending_changes()) if self.version.pending else settled
+
+    def _applied(self, stored: DataFrame | None, changes: Changes) -> DataFrame:
+        if self.version.rows is not None:
+            path = self._path(self.version.rows)
+            if FileSystem(self.spark, path).size(path) > LARGE_TABLE_BYTES:
+                return apply_to_named_rows(stored, changes)
+        return apply_changes(stored, changes)
 
-    def _apply(self, stored: DataFrame | None, changes: Changes) -> DataFrame:
-        is_large = self.version.rows is not None and self._size(self.version.rows) > MAX_BROADCAST_BYTES
-        return apply_small_changes(stored, changes) if is_large else apply_changes(stored, changes)
+    def _rewritten(self, stored: DataFrame | None, changes: Changes) -> DataFrame:
+        return merge_in_token_order(stored, changes) if self.version.token_sorted else self._applied(stored, changes)
 
-    def _size(self, folder: str) -> int:
-        path = self._path(folder)
-        return FileSystem(self.spark, path).size(path)
+    def _replace_rows(self, rows: DataFrame, logs: Logs | None = None, marks: Marks | None = None) -> Table:
+        emptied = replace(self.version, pending=[], kinds=[], is_sorted=self.version.token_sorted)
+        return self._commit({"rows": rows}, lambda folder: replace(emptied, rows=f"{folder}/rows"), logs, marks)
 
     def _commit(
         self,
         outputs: Mapping[str, DataFrame],
         next_version: Callable[[str], Version],
-        logs: Mapping[str, DataFrame] | None = None,
-        batches: Mapping[str, int] | None = None,
+        logs: Logs | None = None,
+        marks: Marks | None = None,
     ) -> Table:
-        logs = logs or {}
+        """Write ``outputs`` and ``logs`` into a fresh folder, and publish the ``next_version`` for its name."""
+        logs, number = logs or {}, self.version.number + 1
         outputs = {**outputs, **{name: rows.hint("rebalance") for name, rows in logs.items()}}
-        number = self.version.number + 1
         with self._fs.new_folder(self.folder, f"v{number}") as path:
             run_together(self.spark, [partial(_write_files, rows, f"{path}/{name}") for name, rows in outputs.items()])
-            folder, earlier = posixpath.basename(path), self.version.logs
-            version = replace(
-                next_version(folder),
-                number=number,
-                logs=earlier | {name: [*earlier.get(name, []), f"{folder}/{name}"] for name in logs},
-                batches={**self.version.batches, **(batches or {})},
-            )
+            folder = posixpath.basename(path)
+            version = next_version(folder)
+            grown = {name: [*version.logs.get(name, []), f"{folder}/{name}"] for name in logs}
+            version = replace(version, number=number, logs=version.logs | grown, marks=version.marks | (marks or {}))
             self._fs.write_text(f"{path}/_version.json", version.to_json())
         try:
             self._fs.move(f"{path}/_version.json", _version_path(self.folder, number))
@@ -267,6 +259,7 @@ def _write_files(rows: DataFrame, folder: str) -> None:
 
 
 def _table_folder(root: str, name: str) -> str:
+    check_table_name(name)
     return posixpath.join(root, *name.split("."))
 
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +64,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, FileSystem(rows.sparkSession, parent).session_folder(parent, "step") + "/rows")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` at hand for the ``with`` block. The lineage stays, so what an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters read.
+
+    Catalyst pushes a filter below a projection by copying the expression into it, once for every use. It
+    does not do that with the output of a generator. A one-row generator stays in the same compiled stage, and
+    starts a new method there, which keeps each method small enough for the JVM to compile.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array(`{name}`))"))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of metadata held in memory. Going through Arrow keeps Python workers out of its plan."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

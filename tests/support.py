@@ -25,7 +25,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table, rounded: Sequence[str] = ()) -> None:
-    """Compare as multisets, down to the sign of zero. Only ``rounded`` columns, sums of doubles, may differ a little."""
+    """Compare as multisets, down to the sign of zero. Only ``rounded`` columns, sums of doubles, may differ a bit."""
     assert actual.columns == expected.column_names
     got, wanted = (_spelled_rows(table, rounded) for table in (actual.toArrow(), expected))
     surplus, missing = sorted(got - wanted), sorted(wanted - got)
