@@ -19,7 +19,7 @@ from keyload.plans.ring import Ring
 from keyload.plans.spec import TableSpec
 from keyload.session import build_session
 from keyload.sinks.batches import Batch, Sender
-from keyload.sinks.stores import FolderSink, StatementSink
+from keyload.sinks.stores import CassandraSink, FolderSink, StatementSink
 from keyload.sources.text import stream_text
 from keyload.streaming.run import Schedule
 from keyload.streaming.tables import stream_into
@@ -34,6 +34,7 @@ __all__ = [
     "Action",
     "Batch",
     "Binding",
+    "CassandraSink",
     "Catalog",
     "ConcurrentCommit",
     "Converter",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,10 +114,11 @@ def load(table: Table, sources: Sources, *, strict: bool = False, rewrite: bool
 
 def check_sources(table: Table, sources: Sources) -> CheckedSources:
     """Describe, without reading anything yet, how batch or streaming ``sources`` become changes to ``table``."""
-    columns = list(table.spec.columns)
-    if not sources or any(bound.table != table.spec or list(bound.table.columns) != columns for _, bound in sources):
+    if not sources or any(binding.table != table.spec for _, binding in sources):
         raise LoadRefused(f"a load needs at least one source, and all of them bound to {table.spec}")
-    checked = [check_changes(lines_of(table.spark, source), binding) for source, binding in sources]
+    # Equal tables may still list their columns in different orders, and changes follow the stored one.
+    bound = [(lines_of(table.spark, source), replace(binding, table=table.spec)) for source, binding in sources]
+    checked = [check_changes(lines, binding) for lines, binding in bound]
     if len({tuple(lines.columns) for lines in checked}) > 1:
         raise LoadRefused("the sources of one load are either all text files or all line tables")
     return CheckedSources(reduce(DataFrame.union, checked), kinds_of(binding for _, binding in sources))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyload.operators.merge import last_write
@@ -81,20 +81,31 @@ def _side_by_side(stored: DataFrame, records: DataFrame, spec: TableSpec) -> Dat
     )
 
 
+def _differences(compared: DataFrame, spec: TableSpec, values: Sequence[str], *kept: str) -> DataFrame:
+    """The keys whose ``_stored`` and ``_expected`` values differ, with the kind of change and the columns changed."""
+    is_unpaired = "_stored IS NULL OR _expected IS NULL"
+    names = [
+        f"if({is_unpaired} OR NOT _stored.`{name}` <=> _expected.`{name}`, '{name}', NULL)" for name in sorted(values)
+    ]
+    return compared.where("NOT _stored <=> _expected").select(
+        *spec.key,
+        F.expr("if(_stored IS NULL, 'insert', if(_expected IS NULL, 'delete', 'update')) AS change_kind"),
+        F.expr(f"array_compact(CAST(array({', '.join(names)}) AS array<string>)) AS changed_columns"),
+        *kept,
+    )
+
+
 def change_feed(stored: DataFrame, records: DataFrame, spec: TableSpec) -> DataFrame:
     """The keys that loading ``records`` would insert or update, with the columns that would change."""
+    loaded = _side_by_side(stored, records, spec).where("_expected IS NOT NULL")
+    return _differences(loaded, spec, _bound_values(records, spec), f"{POSITION}.*")
 
-    def if_changed(name: str) -> Column:
-        return F.expr(f"if(_stored IS NULL OR NOT _stored.`{name}` <=> _expected.`{name}`, '{name}', NULL)")
 
-    changed = F.array(*map(if_changed, sorted(_bound_values(records, spec)))).cast("array<string>")
-    feed = _side_by_side(stored, records, spec).where("_expected IS NOT NULL").select(
-        *spec.key,
-        F.expr("if(_stored IS NULL, 'insert', 'update') AS change_kind"),
-        F.array_compact(changed).alias("changed_columns"),
-        f"{POSITION}.*",
-    )
-    return feed.where("change_kind = 'insert' OR size(changed_columns) > 0")
+def compare_tables(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys that were inserted, updated or deleted between two states of a table, with the columns changed."""
+    values = F.struct(*spec.values)
+    old, new = before.select(*spec.key, values.alias("_stored")), after.select(*spec.key, values.alias("_expected"))
+    return _differences(old.join(new, list(spec.key), "full"), spec, spec.values)
 
 
 def reconcile_ranges(stored: DataFrame, records: DataFrame, spec: TableSpec, ring: Ring) -> DataFrame:

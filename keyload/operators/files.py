@@ -9,7 +9,7 @@ from keyload.operators.graphs import connected_components, longest_chains
 from keyload.operators.records import POSITION, read_records
 from keyload.operators.skew import lookup_join, number_rows, salted_join, with_previous, with_total_before
 from keyload.plans.binding import Binding
-from keyload.workspace import materialize
+from keyload.workspace import cached, materialize
 
 
 def _digest(*columns: str) -> Column:
@@ -40,6 +40,19 @@ def find_copies(lines: DataFrame) -> DataFrame:
     return joined.select("file_id", "n_lines", "n_copies", "keep_file_id")
 
 
+def count_surviving_keys(lines: DataFrame, binding: Binding) -> DataFrame:
+    """For each file with records, their number and the ``n_rows`` that no later file writes again.
+
+    A file with no such row ``is_superseded``: loading all files but those gives the same table.
+    """
+    with cached(file_keys(lines, binding)) as keys:
+        written = keys.selectExpr("file_id", "1 AS n_records", "0 AS n_rows")
+        last_writers = keys.groupBy("key").agg(F.max("file_id").alias("file_id"))
+        both = written.unionByName(last_writers.selectExpr("file_id", "0 AS n_records", "1 AS n_rows"))
+        totals = materialize(both.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in both.columns[1:])))
+    return totals.withColumn("is_superseded", F.col("n_rows") == 0)
+
+
 def _successions(writers: DataFrame) -> DataFrame:
     """Link each file to the one before it that has the same key. That keeps every chain, with no need for all pairs."""
     linked = with_previous(writers, ["key"], "file_id", "before").where("before IS NOT NULL")

@@ -105,6 +105,22 @@ def with_places(scanned: DataFrame, partition_key: Sequence[str]) -> DataFrame:
     return numbered.join(starts, run).select(*scanned.columns, "row_no", in_partition)
 
 
+def describe_files(scanned: DataFrame, token: str) -> DataFrame:
+    """One row for each file that ``scanned`` reads directly: its size, its range of ``token`` and a ``checksum``.
+
+    The checksums of any set of files combine by exclusive or, so a copy can be checked however it was cut.
+    """
+    # The hash passes over nulls, so which values are null is hashed as well.
+    row_hash = F.xxhash64(*scanned.columns, *(F.isnull(name) for name in scanned.columns))
+    files = scanned.groupBy(F.col("_metadata.file_name"), F.col("_metadata.file_size").alias("n_bytes"))
+    return files.agg(
+        F.count("*").alias("n_rows"),
+        F.min(token).alias("first_token"),
+        F.max(token).alias("last_token"),
+        F.bit_xor(row_hash).alias("checksum"),
+    )
+
+
 def bucket_partitions(
     rows: DataFrame, spec: TableSpec, name: str, bucket_rows: int, column: str = "bucket_no"
 ) -> tuple[DataFrame, TableSpec]:

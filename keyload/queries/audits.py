@@ -75,6 +75,11 @@ def duplicate_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return files.find_copies(dataset.dump_lines(spark, sf_dir))
 
 
+def superseded_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each dump survives the later ones. A dump of which nothing does can be archived unloaded."""
+    return files.count_surviving_keys(dataset.dump_lines(spark, sf_dir), BULK_DUMP)
+
+
 def overlapping_file_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of dumps linked by shared keys. Each group can be loaded or reloaded on its own."""
     return files.group_by_shared_keys(dataset.dump_lines(spark, sf_dir), BULK_DUMP)

@@ -102,6 +102,12 @@ DUPLICATE_FILES = """
     WINDOW copies AS (PARTITION BY content)
 """
 
+SUPERSEDED_FILES = f"""
+    SELECT file_id, count(*) AS n_records, count(*) FILTER (age = 1) AS n_rows, n_rows = 0 AS is_superseded
+    FROM (SELECT file_id, row_number() OVER (PARTITION BY part_id, time ORDER BY {LAST_FIRST}) age FROM {BULK_RECORDS})
+    GROUP BY file_id
+"""
+
 
 def _links(records: str) -> str:
     """The pairs of files with keys in common, and the number of those."""

@@ -117,11 +117,11 @@ def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "particle")
 
 
-def stored_table(spark: SparkSession, data_dir: str, job: str) -> Table:
+def stored_table(spark: SparkSession, data_dir: str, job: str, token_sorted: bool = False) -> Table:
     """A copy of the stored table for ``job`` to change. Its column types are those of the stored files."""
     path = table_path(data_dir, "particle")
     spec = replace(PARTICLE, columns=spark.read.parquet(path).schema)
-    return Table.adopt(spark, output_folder(spark, job), spec, path)
+    return Table.adopt(spark, output_folder(spark, job), spec, path, token_sorted)
 
 
 def new_table(spark: SparkSession, spec: TableSpec, job: str, token_sorted: bool = False) -> Table:

@@ -1,4 +1,4 @@
-"""Updating and deleting stored rows from files of keys."""
+"""Updating and deleting stored rows from files of keys, and looking after the table afterwards."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from keyload.filesystem import FileSystem
 from keyload.jobs import load
-from keyload.operators.compare import named_rows
+from keyload.operators.compare import compare_tables, named_rows
 from keyload.plans.binding import Binding
 from keyload.queries import dataset
-from keyload.queries.dataset import CORRECTED_COLUMNS, CORRECTIONS, DELETES_BY_SCOPE, ONLINE_DUMP
+from keyload.queries.dataset import CORRECTED_COLUMNS, CORRECTIONS, DELETES_BY_SCOPE, ONLINE_DUMP, PADDED_DUMP
 from keyload.table import Table
 from keyload.workspace import output_folder, save
 
@@ -46,6 +46,29 @@ def apply_mutation_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _load_by_kind(table, lines, {"insert": ONLINE_DUMP, "update": CORRECTIONS, **DELETES_BY_SCOPE}).read()
 
 
+def compact_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take in two small loads without rewriting the stored table, then settle both into sorted files at once.
+
+    The edits are loaded before the padded dumps, yet all lines apply in the order of their files.
+    """
+    table = dataset.stored_table(spark, sf_dir, "compact_table", token_sorted=True)
+    for sources in (_edits(spark, sf_dir), [(dataset.read_table(spark, sf_dir, "padded_lines"), PADDED_DUMP)]):
+        table = load.load(table, sources, rewrite=False).table
+    return table.compact().read_with_token()
+
+
+def version_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the corrections and key files, then list the rows that differ from the table's earlier version."""
+    before = dataset.stored_table(spark, sf_dir, "version_diff")
+    after = load.load(before, _edits(spark, sf_dir)).table
+    return compare_tables(before.read(), after.read(), after.spec)
+
+
+def _edits(spark: SparkSession, sf_dir: str) -> load.Sources:
+    deletes = dataset.deletes_by_scope(dataset.read_table(spark, sf_dir, "delete_lines"))
+    return [(dataset.read_table(spark, sf_dir, "update_lines"), CORRECTIONS), *deletes]
+
+
 def _delete_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = dataset.read_table(spark, sf_dir, "delete_lines").withColumnRenamed("key_scope", "kind")
     return lines.where(F.col("kind").isin(*DELETES_BY_SCOPE))

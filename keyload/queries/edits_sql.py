@@ -4,12 +4,14 @@ from keyload.queries.dataset_sql import (
     DUMP_COLUMNS,
     KEY_TYPES,
     ONLINE_RECORDS,
+    PADDED_RECORDS,
     TABLE_COLUMNS,
     TABLE_VALUES,
     judged,
     merged_into_stored,
     valid,
     with_fields,
+    with_token,
 )
 
 
@@ -48,18 +50,39 @@ PREVIEW_DELETES = f"""
 LAST_VALUES = ", ".join(
     f"(list({name} ORDER BY step) FILTER ({name} IS NOT NULL))[-1] AS {name}" for name in TABLE_VALUES
 )
-APPLY_MUTATION_LOG = f"""
-    WITH writes AS MATERIALIZED (
-        SELECT {TABLE_COLUMNS}, []::bigint[] AS step FROM particle
-        UNION ALL BY NAME SELECT {DUMP_COLUMNS}, [file_id, line_no, 1] AS step FROM {ONLINE_RECORDS}
-        UNION ALL BY NAME SELECT {", ".join(UPDATE_TYPES)}, [file_id, line_no, 2] AS step FROM {UPDATES}
-    ),
-    deletes AS (
-        SELECT part_id, time, max([file_id, line_no, 3]) AS deleted_at
-        FROM {_deletes_of("(SELECT DISTINCT part_id, time FROM writes)")} GROUP BY ALL
-    )
-    SELECT part_id, time, {LAST_VALUES}
-    FROM writes LEFT JOIN deletes USING (part_id, time)
-    WHERE deleted_at IS NULL OR step > deleted_at
-    GROUP BY part_id, time
+
+
+def _replayed(inserts: str) -> str:
+    """The stored table after ``inserts``, the updates and the deletes."""
+    return f"""(
+        WITH writes AS MATERIALIZED (
+            SELECT {TABLE_COLUMNS}, []::bigint[] AS step FROM particle
+            UNION ALL BY NAME SELECT {DUMP_COLUMNS}, [file_id, line_no, 1] AS step FROM {inserts}
+            UNION ALL BY NAME SELECT {", ".join(UPDATE_TYPES)}, [file_id, line_no, 2] AS step FROM {UPDATES}
+        ),
+        deletes AS (
+            SELECT part_id, time, max([file_id, line_no, 3]) AS deleted_at
+            FROM {_deletes_of("(SELECT DISTINCT part_id, time FROM writes)")} GROUP BY ALL
+        )
+        SELECT part_id, time, {LAST_VALUES}
+        FROM writes LEFT JOIN deletes USING (part_id, time)
+        WHERE deleted_at IS NULL OR step > deleted_at
+        GROUP BY part_id, time
+    )"""
+
+
+APPLY_MUTATION_LOG = f"SELECT * FROM {_replayed(ONLINE_RECORDS)}"
+
+COMPACT_TABLE = f"SELECT * FROM {with_token(_replayed(PADDED_RECORDS))}"
+
+CHANGED_NAMES = ", ".join(
+    f"if(change_kind != 'update' OR old.{name} IS DISTINCT FROM new.{name}, '{name}', NULL)" for name in TABLE_VALUES
+)
+VERSION_DIFF = f"""
+    SELECT part_id, time,
+        CASE WHEN old.part_id IS NULL THEN 'insert' WHEN new.part_id IS NULL THEN 'delete' ELSE 'update' END
+            AS change_kind,
+        list_filter([{CHANGED_NAMES}], lambda name: name IS NOT NULL) AS changed_columns
+    FROM particle old FULL JOIN {_replayed(f"(FROM {PADDED_RECORDS} WHERE false)")} new USING (part_id, time)
+    WHERE len(changed_columns) > 0
 """

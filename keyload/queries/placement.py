@@ -12,7 +12,7 @@ from keyload.plans.ring import Ring
 from keyload.queries import dataset
 from keyload.queries.dataset import ONLINE_DUMP, PARTICLE
 from keyload.sinks.folders import write_by_node
-from keyload.workspace import output_folder
+from keyload.workspace import output_folder, save
 
 CANDIDATE_PARTITION_KEYS = {
     "token_particle": ["part_id"],
@@ -41,6 +41,13 @@ def cluster_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
     return layout.with_places(table.write(dataset.stored_rows(spark, sf_dir)).read_with_token(), PARTICLE.partition_key)
 
 
+def table_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sort the stored table into files, and list each with the token range and checksum that its receiver checks."""
+    table = dataset.new_table(spark, PARTICLE, "table_manifest", token_sorted=True)
+    files = layout.describe_files(table.write(dataset.stored_rows(spark, sf_dir)).read_with_token(), "token")
+    return save(files, f"{table.folder}/manifest")
+
+
 def bucket_wide_partitions(spark: SparkSession, sf_dir: str, bucket_rows: int = 128) -> DataFrame:
     """Rewrite the stored table with a bucket number in its partition key, so a long trajectory spans many nodes."""
     rows, spec = layout.bucket_partitions(dataset.stored_rows(spark, sf_dir), PARTICLE, "flow.bucketed", bucket_rows)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyload.jobs.requests import merge_requests, run_requests
 from keyload.models.columns import ColumnModel
+from keyload.operators.inference import suggest_formats
 from keyload.queries import dataset
 from keyload.queries.dataset import PARTICLE
 from keyload.sources import requests
@@ -31,6 +32,11 @@ def scan_separator(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lines.select("file_id", "line_no", "fields")
 
 
+def suggest_separator(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requests that state the wrong separator or reader, each with the one that loads most of its lines."""
+    return suggest_formats(requests.runnable_requests(_deliveries(spark, sf_dir), dataset.catalog(spark, sf_dir)))
+
+
 def bind_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields of differently ordered files as one table of unconverted cells, named by their bindings."""
     runnable = requests.runnable_requests(_deliveries(spark, sf_dir), dataset.catalog(spark, sf_dir))

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from keyload.functions.split import COLLAPSE, POSITIONAL
+from keyload.operators.inference import infer_types
 from keyload.operators.profile import compare_readers, probe_widths, profile_fields
 from keyload.operators.records import convert_fields, scan_fields, with_line_numbers
 from keyload.plans.binding import Binding
@@ -39,6 +40,11 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile_fields(dataset.dump_lines(spark, sf_dir), BULK_DUMP)
 
 
+def infer_field_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Propose the narrowest column type for each field of the headerless dumps, to draft a table for them."""
+    return infer_types(dataset.dump_lines(spark, sf_dir))
+
+
 def cast_int(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The integer fields of full-width dump lines; a null shows a field that fails the strict conversion."""
     converted = convert_fields(dataset.dump_lines(spark, sf_dir), BULK_DUMP)

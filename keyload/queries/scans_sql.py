@@ -8,6 +8,7 @@ from keyload.queries.dataset_sql import (
     DUMP_TYPES,
     MOTION,
     ONLINE_LINES,
+    convert,
     converted,
     split,
     with_fields,
@@ -52,6 +53,25 @@ COLUMN_PROFILE = f"WITH lines AS MATERIALIZED {FULL_DUMP_LINES}" + " UNION ALL "
     for name in DUMP_TYPES
 )
 
+INFER_FIELD_TYPES = f"""
+    WITH lines AS (SELECT fields, len(fields) AS width FROM {BULK_FIELDS} WHERE width > 0),
+    cells AS (
+        SELECT unnest(fields) AS text, generate_subscripts(fields, 1)::int AS field_no FROM lines
+        WHERE width = (SELECT width FROM lines GROUP BY width ORDER BY count(*) DESC, width DESC LIMIT 1)
+    ),
+    counts AS (
+        SELECT field_no, count(*) AS n_values, count({convert("text", "int")}) AS n_int,
+            count({convert("text", "bigint")}) AS n_bigint, count({convert("text", "double")}) AS n_double
+        FROM cells GROUP BY field_no
+    )
+    SELECT field_no,
+        CASE WHEN n_bigint >= n_values * 0.99::double THEN if(n_int = n_bigint, 'int', 'bigint')
+             WHEN n_double >= n_values * 0.99::double THEN 'double' ELSE 'text' END AS column_type,
+        n_values,
+        n_values - CASE column_type WHEN 'text' THEN n_values WHEN 'double' THEN n_double ELSE n_bigint END AS n_failing
+    FROM counts
+"""
+
 CAST_INT = f"SELECT file_id, line_no, part_id, par_type, subdom, family FROM {FULL_DUMP_LINES}"
 
 CAST_DOUBLE = f"SELECT file_id, line_no, time, {', '.join(MOTION)} FROM {FULL_DUMP_LINES}"

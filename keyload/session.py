@@ -11,6 +11,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets longer methods, which tables of several dozen columns would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

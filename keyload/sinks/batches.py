@@ -41,6 +41,10 @@ class Batch:
     def batch_id(self) -> str:
         return f"{self.label}-{self.writer_no}-{self.batch_no}"
 
+    def values(self, columns: Sequence[str]) -> list[tuple]:
+        """One tuple of Python values per row."""
+        return list(zip(*(self.rows.column(name).to_pylist() for name in columns)))
+
 
 Sink = Callable[[Batch], None]
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
+from importlib import import_module
 from typing import Any
 from urllib.parse import quote, urlparse
 
@@ -16,6 +17,7 @@ import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from keyload.errors import LoadRefused
 from keyload.filesystem import FileSystem
 from keyload.sinks.batches import Batch
 from keyload.workspace import small_frame
@@ -81,9 +83,8 @@ class StatementSink:
         node = batch.destination
         if node not in self._connections:
             self._connections[node] = self.connect(node)
-        values = list(zip(*(batch.rows.column(name).to_pylist() for name in self.markers)))
         try:
-            self._connections[node].cursor().executemany(self.statement, values)
+            self._connections[node].cursor().executemany(self.statement, batch.values(self.markers))
             self._connections[node].commit()
         except Exception:
             # Closing rolls the batch back, and the next attempt starts from a fresh connection.
@@ -94,3 +95,52 @@ class StatementSink:
     def close(self) -> None:
         while self._connections:
             self._connections.popitem()[1].close()
+
+
+@dataclass
+class CassandraSink:
+    """Runs a prepared CQL statement once per row, in one unlogged batch per :class:`Batch`.
+
+    It needs the ``cassandra-driver`` package on the executors. The server refuses batches of more than a few
+    dozen kilobytes, so give the sender a batch size of about a hundred rows.
+
+    Attributes:
+        markers: the columns that feed the statement's markers, in order.
+        servers: the nodes to contact first. Each batch then goes to a node that holds its first row.
+        cluster_name: if given, nothing is sent to a cluster with another name.
+        options: further arguments for the client's ``Cluster``, such as an ``auth_provider``.
+    """
+
+    statement: str
+    markers: Sequence[str]
+    servers: Sequence[str] = ("localhost",)
+    port: int = 9042
+    cluster_name: str | None = None
+    options: Mapping[str, Any] = field(default_factory=dict)
+    _session: Any = field(default=None, init=False, repr=False)
+    _prepared: Any = field(default=None, init=False, repr=False)
+
+    def __call__(self, batch: Batch) -> None:
+        query = import_module("cassandra.query")
+        if self._session is None:
+            self._connect()
+        statements = query.BatchStatement(batch_type=query.BatchType.UNLOGGED)
+        for values in batch.values(self.markers):
+            statements.add(self._prepared, values)
+        self._session.execute(statements)
+
+    def _connect(self) -> None:
+        cluster = import_module("cassandra.cluster").Cluster(list(self.servers), port=self.port, **self.options)
+        try:
+            session = cluster.connect()
+            if self.cluster_name not in (None, cluster.metadata.cluster_name):
+                raise LoadRefused(f"{self.servers} belong to {cluster.metadata.cluster_name}, not {self.cluster_name}")
+            self._session, self._prepared = session, session.prepare(self.statement)
+        except Exception:
+            cluster.shutdown()
+            raise
+
+    def close(self) -> None:
+        if self._session is not None:
+            self._session.cluster.shutdown()
+            self._session = None

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from keyload.queries.listing import ready_made_jobs
 from tests.support import assert_same_rows, run_sql
 
-MODULES = ("scans", "loads", "edits", "requests", "placement", "audits", "streams")
 SUMS_OF_DOUBLES = ("abs_sum", "ring_share")
 
 
 def stated_jobs():
-    for module in MODULES:
-        jobs, statements = import_module(f"keyload.queries.{module}"), import_module(f"keyload.queries.{module}_sql")
-        for name, job in vars(jobs).items():
-            if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, name.upper()):
-                yield pytest.param(job, getattr(statements, name.upper()), id=name)
+    for name, job in ready_made_jobs().items():
+        statements = f"{job.__module__}_sql"
+        if find_spec(statements) and (sql := getattr(import_module(statements), name.upper(), None)):
+            yield pytest.param(job, sql, id=name)
 
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
