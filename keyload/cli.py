@@ -88,6 +88,12 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     _report(Table.open(spark, args.root, args.table).restore(args.version))
 
 
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a table that only its earlier versions need. Nothing is removed."""
+    for folder in Table.open(spark, args.root, args.table).obsolete_folders():
+        print(folder)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table as delimited files that load back exactly."""
     table = Table.open(spark, args.root, args.table)
@@ -143,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("validate", _validate, "files --spec --columns --sep --reader --action --strict --output", reader=POSITIONAL)
     add("compact", _compact, "--root --table")
     add("restore", _restore, "version --root --table")
+    add("obsolete", _obsolete, "--root --table")
     add("export", _export, "folder --root --table --sep")
     add("import", _import, "folder --root --spec")
     add("run", _run, "name data --output")

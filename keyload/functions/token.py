@@ -93,8 +93,9 @@ def _finish(words, state, tail, length):
 def _with_integer_token(rows: DataFrame, types: Mapping[str, str], name: str) -> DataFrame:
     key_bytes = []
     for column, kind in types.items():
-        width = INTEGER_BYTES[kind]
-        signed = [f"shiftright(shiftleft(bigint(`{column}`), {64 - 8 * (width - i)}), 56)" for i in range(width)]
+        # Nulls are put back at the end, which spares every step a test for them.
+        width, number = INTEGER_BYTES[kind], f"coalesce(`{column}`, 0L)"
+        signed = [f"shiftright(shiftleft({number}, {64 - 8 * (width - i)}), 56)" for i in range(width)]
         key_bytes += signed if len(types) == 1 else ["0L", f"{width}L", *signed, "0L"]
 
     words = SqlWords()
@@ -104,7 +105,8 @@ def _with_integer_token(rows: DataFrame, types: Mapping[str, str], name: str) ->
         unsigned = [f"({byte} & 255)" for byte in key_bytes[start : start + BLOCK_BYTES]]
         state = _absorb_block(words, state, words.from_bytes(unsigned))
     token = _finish(words, state, words.from_bytes(key_bytes[tail_start:]), words.constant(len(key_bytes)))
-    return words.add_result(rows, f"if({token} = {MIN_TOKEN}L, {MAX_TOKEN}L, {token})", name)
+    has_null = " OR ".join(f"`{column}` IS NULL" for column in types)
+    return words.add_result(rows, f"if({has_null}, NULL, if({token} = {MIN_TOKEN}L, {MAX_TOKEN}L, {token}))", name)
 
 
 def _column_bytes(column: pa.Array) -> pa.Array:

@@ -21,7 +21,6 @@ from keyload.operators.records import (
     check_fields,
     check_lines,
     fail_on_first,
-    line_counts,
     rejected_lines,
     valid_records,
     with_line_numbers,
@@ -67,13 +66,20 @@ def validate(spark: SparkSession, files: Source, binding: Binding, folder: str,
 def load_whole_files(files: Source, table: Table, binding: Binding) -> tuple[Table, DataFrame]:
     """Load each file all or nothing: one bad line fails its file, and the other files still load.
 
-    Returns the table and each file's outcome: its ``status``, its ``first_bad_line`` with the ``reason``, the
-    ``n_records`` loaded from it, and the ``n_rows`` of the table that it wrote last.
+    Returns the table and each file's outcome: its ``path`` and ``status``, its ``first_bad_line`` with the
+    ``reason``, the ``n_records`` loaded from it, and the ``n_rows`` of the table that it wrote last.
     """
     spec = table.spec
     with take_in(check_lines(lines_of(table.spark, files), binding), first_file_id(table)) as intake:
-        first_bad = F.expr(f"min(if({IS_REJECTED}, struct(line_no, verdict), NULL)) AS first_bad")
-        outcomes = materialize(intake.checked.groupBy("file_id").agg(line_counts()["n_valid"], first_bad))
+        verdicts = intake.checked.groupBy("file_id", "path", "verdict").agg(
+            F.count("*").alias("n_lines"), F.min("line_no").alias("line_no")
+        )
+        outcomes = verdicts.groupBy("file_id").agg(
+            F.min("path").alias("path"),
+            F.expr(f"sum(if({IS_VALID}, n_lines, 0)) AS n_valid"),
+            F.expr(f"min(if({IS_REJECTED}, struct(line_no, verdict), NULL)) AS first_bad"),
+        )
+        outcomes = materialize(outcomes)
         failed = outcomes.where("first_bad IS NOT NULL").select("file_id")
         records = valid_records(lookup_join(intake.checked, failed, ["file_id"], ["line_no"], "left_anti"))
         winners = records.groupBy(*spec.key).agg(F.max(f"{POSITION}.file_id").alias("_winner"))
@@ -84,6 +90,7 @@ def load_whole_files(files: Source, table: Table, binding: Binding) -> tuple[Tab
         )
     return table, outcomes.join(rows_won, "file_id", "left").selectExpr(
         "file_id",
+        "path",
         "if(first_bad IS NULL, 'loaded', 'failed') AS status",
         "first_bad.line_no AS first_bad_line",
         "first_bad.verdict AS reason",

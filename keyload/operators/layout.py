@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyload.errors import LoadRefused
 from keyload.functions.token import MIN_TOKEN, TOKEN, with_token
 from keyload.operators.changes import Changes
-from keyload.operators.merge import combine, resolve, row_histories
+from keyload.operators.merge import apply_changes, combine, resolve, row_histories
 from keyload.operators.skew import HOT_GROUP_ROWS, HotGroups, number_rows, with_slice_start
 from keyload.plans.spec import TableSpec
 
@@ -50,9 +50,12 @@ def token_order(rows: DataFrame, spec: TableSpec, widest: int | None = None) ->
 def merge_in_token_order(stored: DataFrame | None, changes: Changes) -> DataFrame:
     """The table after ``changes``, arranged as by :func:`token_order`.
 
-    A token range holds whole keys, so one shuffle and one sort serve both the merge and the layout. Only the
-    changes of hot partitions are combined beforehand, so that a key written very often arrives as one row.
+    A token range holds whole keys, so one shuffle serves both the merge and the layout. Only the changes of hot
+    partitions are combined beforehand, so that a key written very often arrives as one row.
     """
+    if changes.rows.sparkSession.conf.get("spark.sql.requireAllClusterKeysForDistribution").lower() == "true":
+        # Such a session would shuffle the ranges again in order to merge them.
+        return token_order(apply_changes(stored, changes), changes.spec)
     spec, histories = changes.spec, row_histories(stored, changes)
     rows, n_rows, too_wide = histories.rows, histories.rows.count(), None
     if n_rows > HOT_GROUP_ROWS and (partitions := HotGroups(rows, spec.partition_key, HOT_GROUP_ROWS)):

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime
 import decimal
+import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import IntEnum
+from fractions import Fraction
 
 from keyload.errors import LoadRefused
 from keyload.functions.convert import BUILT_IN, Conversion, Converter
@@ -119,6 +122,10 @@ def fits(value: object, kind: str) -> bool:
     """Whether a Python value belongs to the column type ``kind``."""
     if type(value) not in CONSTANT_TYPES.get(kind.partition("(")[0], ()):
         return False
+    if digits := re.fullmatch(r"decimal\(([0-9]+), *([0-9]+)\)", kind):
+        precision, scale = map(int, digits.groups())
+        units = Fraction(value) * 10**scale if math.isfinite(value) else None
+        return units is not None and units.denominator == 1 and abs(units) < 10**precision
     return kind not in INTEGER_RANGES or value in INTEGER_RANGES[kind]
 
 

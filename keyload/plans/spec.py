@@ -45,7 +45,8 @@ class TableSpec:
         columns = self.columns
         if isinstance(columns, StructType):
             columns = {field.name: field.dataType.simpleString() for field in columns}
-        object.__setattr__(self, "columns", {name: TYPE_SYNONYMS.get(kind, kind) for name, kind in columns.items()})
+        types = {name: TYPE_SYNONYMS.get(kind.lower(), kind.lower()) for name, kind in columns.items()}
+        object.__setattr__(self, "columns", types)
         for part in ("partition_key", "clustering", "descending"):
             object.__setattr__(self, part, tuple(getattr(self, part)))
         self._check()

@@ -109,7 +109,7 @@ SUPERSEDED_FILES = f"""
 """
 
 
-def _links(records: str) -> str:
+def file_links(records: str) -> str:
     """The pairs of files with keys in common, and the number of those."""
     return f"""(
         WITH keys AS MATERIALIZED (SELECT DISTINCT file_id, part_id, time FROM {records})
@@ -119,7 +119,7 @@ def _links(records: str) -> str:
 
 
 OVERLAPPING_FILE_GROUPS = f"""
-    WITH RECURSIVE links AS MATERIALIZED {_links(BULK_RECORDS)},
+    WITH RECURSIVE links AS MATERIALIZED {file_links(BULK_RECORDS)},
     reach (file_id, other) AS (
         SELECT DISTINCT file_id, file_id FROM particle_lines
         UNION SELECT file_id, file_b FROM reach JOIN links ON other = file_a
@@ -128,7 +128,7 @@ OVERLAPPING_FILE_GROUPS = f"""
 """
 
 FILE_LOAD_WAVES = f"""
-    WITH RECURSIVE links AS MATERIALIZED (SELECT * FROM {_links(ONLINE_RECORDS)} WHERE file_a < file_b),
+    WITH RECURSIVE links AS MATERIALIZED (SELECT * FROM {file_links(ONLINE_RECORDS)} WHERE file_a < file_b),
     chains (file_id, length) AS (
         SELECT DISTINCT file_id, 1 FROM particle_lines
         UNION SELECT file_b, length + 1 FROM chains JOIN links ON file_id = file_a
@@ -136,11 +136,3 @@ FILE_LOAD_WAVES = f"""
     SELECT file_id, max(length) AS wave_no, (SELECT count(*) FROM links WHERE file_b = file_id) AS n_before
     FROM chains GROUP BY file_id
 """
-
-# What the estimated overlaps of files are measured against.
-EXACT_FILE_OVERLAP = f"""
-    WITH links AS MATERIALIZED {_links(BULK_RECORDS)},
-    sizes AS (SELECT file_a AS file_id, n_keys FROM links WHERE file_a = file_b)
-    SELECT file_a, file_b, links.n_keys / (a.n_keys + b.n_keys - links.n_keys) AS overlap
-    FROM links JOIN sizes a ON a.file_id = file_a JOIN sizes b ON b.file_id = file_b WHERE file_a < file_b
-"""

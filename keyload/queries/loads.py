@@ -98,7 +98,8 @@ def custom_converter(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load each dump all or nothing into a new table, and report for every file whether it loaded and why not."""
     table = dataset.new_table(spark, PARTICLE, "load_strict")
-    return load_whole_files(dataset.dump_lines(spark, sf_dir), table, BULK_DUMP)[1]
+    _, outcomes = load_whole_files(dataset.dump_lines(spark, sf_dir), table, BULK_DUMP)
+    return outcomes.drop("path")
 
 
 def load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,15 +115,15 @@ def load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.latest().read_with_history().selectExpr(*DUMP_FIELDS, f"{POSITION}.file_id", f"{WRITES} AS n_writes")
 
 
-def write_batched(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Send the dumps' rows to an outside store, here a folder, from 16 writers in batches of 1,024.
+def write_batched(spark: SparkSession, sf_dir: str, writers: int = 16, batch_size: int = 1024) -> DataFrame:
+    """Send the dumps' rows to an outside store, here a folder, in batches from parallel writers.
 
     Returns what the store received, with the writer and batch that carried each row.
     """
     folder = output_folder(spark, "write_batched")
     sink = FolderSink(f"{folder}/store")
     with dataset.as_text_files(dataset.dump_lines(spark, sf_dir)) as files:
-        deliver(spark, files, ONLINE_DUMP, Sender(sink, writers=16, batch_size=1024), folder)
+        deliver(spark, files, ONLINE_DUMP, Sender(sink, writers, batch_size), folder)
     return sink.received(spark, ONLINE_DUMP.ddl).select(*DUMP_FIELDS, "writer_no", "batch_no")
 
 

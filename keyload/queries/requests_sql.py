@@ -44,13 +44,20 @@ SCAN_SEPARATOR = f"SELECT file_id, line_no, fields FROM {REQUEST_LINES}"
 RUNNABLE = f"(SELECT file_id FROM ({CHECK_LOAD_REQUESTS}) WHERE verdict = 'ok')"
 CELLS = f"""(
     SELECT * FROM (
-        SELECT file_id, line_no, target_table, unnest(bound_columns) AS column_name, unnest(fields) AS field_text
+        SELECT file_id, line_no, target_table, unnest(bound_columns) AS column_name, unnest(fields) AS field_text,
+            generate_subscripts(fields, 1)::int AS field_no
         FROM {REQUEST_LINES} WHERE file_id IN {RUNNABLE} AND len(fields) = len(bound_columns)
     ) JOIN target_columns USING (target_table, column_name)
 )"""
 
 BIND_COLUMNS = f"SELECT file_id, line_no, column_name, column_type, field_text FROM {CELLS}"
 
+# The fields whose columns are guessed; the guesses are left open.
+FIELDS_TO_JUDGE = f"""
+    SELECT file_id, field_no, column_name AS declared_column FROM {CELLS}
+    WHERE target_table = 'flow.particle' GROUP BY ALL HAVING count(*) >= 3
+"""
+
 # The cells of valid records. Equal values have the same ``spelling``.
 VALID_CELLS = f"""(
     SELECT *,

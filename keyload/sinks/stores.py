@@ -40,7 +40,7 @@ class FolderSink:
             object.__setattr__(self, "folder", os.path.abspath(self.folder))
 
     def __call__(self, batch: Batch) -> None:
-        files, folder = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", self.folder))
+        files, folder = pyarrow.fs.FileSystem.from_uri(_arrow_uri(self.folder))
         if batch.destination is not None:
             folder += f"/node={quote(batch.destination, safe='')}"
         path = f"{folder}/batch-{batch.batch_id}.parquet"
@@ -62,6 +62,11 @@ class FolderSink:
         return spark.read.schema(schema).parquet(self.folder, recursiveFileLookup=True)
 
 
+def _arrow_uri(path: str) -> str:
+    """An absolute path as Spark takes it, in the form that Arrow does: escaped, and with its name for the scheme."""
+    return quote(re.sub(r"^s3a:", "s3:", path if urlparse(path).scheme else f"file:{path}"), safe="/:@")
+
+
 @dataclass
 class StatementSink:
     """Runs a prepared statement of a database once per row, in one transaction per batch.

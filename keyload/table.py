@@ -71,6 +71,11 @@ class Version:
     logs: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        logged = [folder for folders in self.logs.values() for folder in folders]
+        return [*filter(None, [self.rows]), *(entry.folder for entry in self.pending), *logged]
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=1)
 
@@ -196,6 +201,18 @@ class Table:
             raise LoadRefused(f"{self.folder} has no version {number}")
         return self._commit({}, lambda folder: earlier)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that neither this version nor a later one needs. Removing them is left to their owner."""
+        numbers = range(self.version.number + 1, self.latest().version.number + 1)
+        versions = [self.version, *(_read_version(self._fs, self.folder, number) for number in numbers)]
+        needed, obsolete = {folder for version in versions for folder in version.folders}, []
+        for write in self._fs.names(self.folder):
+            # A folder for a later version may belong to a write that is still under way.
+            if (named := re.fullmatch(r"v([0-9]+)-\w+", write)) and int(named[1]) <= self.version.number:
+                parts = {f"{write}/{name}" for name in self._fs.names(self._path(write))}
+                obsolete += sorted(parts - needed) if parts & needed else [write]
+        return [self._path(folder) for folder in obsolete]
+
     def _path(self, folder: str) -> str:
         return folder if ":" in folder else posixpath.join(self.folder, folder)
 

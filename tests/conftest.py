@@ -4,12 +4,24 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from keyload import build_session
 from tests.awkward import write_awkward_tables
 
+# Each example is a Spark job over many values, so there are few, and a failing one is not shrunk.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

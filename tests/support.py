@@ -13,8 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from keyload import TableSpec
 from keyload.workspace import small_frame
 
+NOTES = TableSpec("test.notes", {"k": "int", "t": "int", "a": "text", "b": "text"}, ["k"], ["t"])
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with every table of ``data_dir`` as a view."""
@@ -63,12 +66,19 @@ def file_contents(frame: DataFrame, columns: Sequence[str]) -> list[list[tuple]]
     return [list(zip(*table.to_pydict().values())) for table in tables if len(table)]
 
 
+def forget_last_batch(checkpoint: Path) -> None:
+    """Leave a stream's progress as if the stream had stopped just before recording its last batch as done."""
+    commit = max((checkpoint / "commits").glob("[0-9]"))
+    commit.unlink()
+    commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
