@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from keyload.functions.token import TOKEN
-from keyload.jobs.load import Source, lines_of
 from keyload.operators.merge import last_write
 from keyload.operators.records import check_lines, fail_on_first
 from keyload.operators.routing import route
 from keyload.plans.binding import Binding
 from keyload.plans.ring import Ring
 from keyload.sinks.batches import Sender
-from keyload.sources.text import LineCounts, take_in
+from keyload.sources.intake import LineCounts, take_in
+from keyload.sources.text import Source, lines_of
 from keyload.table import QUARANTINE
 from keyload.workspace import run_together, save
 

@@ -16,13 +16,13 @@ from keyload.operators.changes import Changes, Kind, check_changes, kinds_of
 from keyload.operators.records import fail_on_first
 from keyload.plans.binding import Action, Binding
 from keyload.plans.spec import TableSpec
-from keyload.sources.text import Files, LineCounts, list_files, literal_path, scan_text, take_in
+from keyload.sources.intake import LineCounts, take_in
+from keyload.sources.text import Files, Source, lines_of, list_files, literal_path
 from keyload.table import LOADED_FILES, LOG_SCHEMAS, QUARANTINE, Logs, Marks, Table
 from keyload.workspace import small_frame
 
 log = logging.getLogger(__name__)
 
-Source = Files | DataFrame
 Sources = Sequence[tuple[Source, Binding]]
 
 # Files that state no id are numbered from this many times the table's version, so later loads come later.
@@ -120,7 +120,7 @@ def check_sources(table: Table, sources: Sources) -> CheckedSources:
     bound = [(lines_of(table.spark, source), replace(binding, table=table.spec)) for source, binding in sources]
     checked = [check_changes(lines, binding) for lines, binding in bound]
     if len({tuple(lines.columns) for lines in checked}) > 1:
-        raise LoadRefused("the sources of one load are either all text files or all line tables")
+        raise LoadRefused("the sources of one load are either all plain files, or all bundles and line tables")
     return CheckedSources(reduce(DataFrame.union, checked), kinds_of(binding for _, binding in sources))
 
 
@@ -150,18 +150,19 @@ def load_checked(
 def load_in_steps(files: Files, table: Table, binding: Binding, files_per_step: int) -> Iterator[LoadResult]:
     """Load many files in steps, yielding after each, so that a stop loses only the step under way.
 
-    A step commits its rows together with the names of its files, so the two always agree. Running again with
-    the same arguments skips the finished files. The steps stay pending; :meth:`Table.compact` settles them.
+    A step commits its rows together with the names of its files, so the two always agree; a bundle counts as one
+    file. Running again with the same arguments skips the finished files. The steps stay pending until
+    :meth:`Table.compact` settles them.
     """
     if files_per_step < 1:
         raise LoadRefused("a step loads at least one file")
     table = table.latest()
     # One name per input file, as in the listing that Spark makes of them.
     finished = {row.path for row in table.log(LOADED_FILES).collect()}
-    unfinished = ([uri for uri in pieces if uri not in finished] for pieces in list_files(table.spark, files))
-    waiting = [pieces for pieces in unfinished if pieces]
+    unfinished = ([uri for uri in parts if uri not in finished] for parts in list_files(table.spark, files))
+    waiting = [parts for parts in unfinished if parts]
     for start in range(0, len(waiting), files_per_step):
-        uris = [uri for pieces in waiting[start : start + files_per_step] for uri in pieces]
+        uris = [uri for parts in waiting[start : start + files_per_step] for uri in parts]
         names = small_frame(table.spark, [(uri,) for uri in uris], LOG_SCHEMAS[LOADED_FILES])
         step = check_sources(table, [([literal_path(uri) for uri in uris], binding)])
         result = load_checked(table, step, rewrite=False, logs={LOADED_FILES: names})
@@ -169,11 +170,5 @@ def load_in_steps(files: Files, table: Table, binding: Binding, files_per_step:
         yield result
 
 
-def lines_of(spark: SparkSession, source: Source) -> DataFrame:
-    """The lines of files or of a DataFrame, with only the columns that place them."""
-    lines = source if isinstance(source, DataFrame) else scan_text(spark, source)
-    return lines if "split_start" in lines.columns else lines.select("file_id", "line_no", "line")
-
-
 def first_file_id(table: Table) -> int:
     return table.version.number * FILE_IDS_PER_VERSION + 1

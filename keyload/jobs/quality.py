@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyload.functions.split import COLLAPSE, split_fields
-from keyload.jobs.load import Source, first_file_id, lines_of
+from keyload.jobs.load import first_file_id
 from keyload.operators.changes import as_changes
 from keyload.operators.profile import file_counts
 from keyload.operators.records import (
@@ -27,7 +27,8 @@ from keyload.operators.records import (
 )
 from keyload.operators.skew import lookup_join, salted_join
 from keyload.plans.binding import Binding
-from keyload.sources.text import take_in
+from keyload.sources.intake import take_in
+from keyload.sources.text import Source, is_numbered, lines_of
 from keyload.table import QUARANTINE, Table
 from keyload.workspace import compute_once, materialize, run_together, save
 
@@ -53,7 +54,7 @@ def report_files(lines: DataFrame, binding: Binding, folder: str) -> Report:
 def validate(spark: SparkSession, files: Source, binding: Binding, folder: str, strict: bool = False) -> DataFrame:
     """Write every line that cannot be loaded to the new ``folder``. With ``strict``, then fail if there is one."""
     checked = check_lines(lines_of(spark, files), binding)
-    if "line_no" in checked.columns:
+    if is_numbered(checked):
         rejects = save(rejected_lines(checked).hint("rebalance"), folder)
     else:
         with take_in(checked.drop("record")) as intake:

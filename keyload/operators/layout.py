@@ -7,6 +7,7 @@ in order, over consecutive files.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -15,15 +16,13 @@ from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
 from keyload.functions.token import MIN_TOKEN, TOKEN, with_token
-from keyload.operators.changes import Changes
-from keyload.operators.merge import apply_changes, combine, resolve, row_histories
-from keyload.operators.skew import HOT_GROUP_ROWS, HotGroups, number_rows, with_slice_start
+from keyload.operators.skew import HotGroups, number_rows, with_slice_start
 from keyload.plans.spec import TableSpec
 
 MAX_PARTITION_ROWS = 50_000_000
 MIN_FILE_ROWS = 16_000
 MAX_FILE_ROWS = 4_000_000
-TASKS_PER_CORE = 3
+TASKS_PER_CORE = 2
 RUN_ROWS = 50_000
 
 # Where a row lies in the Parquet files of one write, which are named part-<task>-<write>.
@@ -33,61 +32,42 @@ FILE_PLACE = (
 )
 
 
-def token_order(rows: DataFrame, spec: TableSpec, widest: int | None = None) -> DataFrame:
-    """Add ``_token`` and arrange rows that are one per key for writing.
+def token_order(
+    rows: DataFrame, spec: TableSpec, sized_by: DataFrame | None = None, widest: int | None = None
+) -> DataFrame:
+    """Add ``_token`` and arrange the rows for writing.
 
     Args:
-        widest: the most rows that a partition can have, if that is known. A low bound spares counting them.
+        sized_by: rows that are cheaper to count than ``rows`` and have at least as many in every partition.
+        widest: the most rows that a partition can have, if that is known.
     """
-    is_narrow = widest is not None and widest <= MAX_PARTITION_ROWS
-    n_rows, too_wide = rows.count(), None
-    if n_rows > MAX_PARTITION_ROWS and not is_narrow:
-        too_wide = HotGroups(rows, spec.partition_key, MAX_PARTITION_ROWS).keys()
-    ranged, _ = _token_ranges(rows, spec, n_rows, too_wide)
-    return _sort_ranges(ranged, spec)
+    sized_by = rows if sized_by is None else sized_by
+    n_rows, too_wide = sized_by.count(), None
+    if (widest or n_rows) > MAX_PARTITION_ROWS:
+        too_wide = HotGroups(sized_by, spec.partition_key, MAX_PARTITION_ROWS)
 
-
-def merge_in_token_order(stored: DataFrame | None, changes: Changes) -> DataFrame:
-    """The table after ``changes``, arranged as by :func:`token_order`.
-
-    A token range holds whole keys, so one shuffle serves both the merge and the layout. Only the changes of hot
-    partitions are combined beforehand, so that a key written very often arrives as one row.
-    """
-    if changes.rows.sparkSession.conf.get("spark.sql.requireAllClusterKeysForDistribution").lower() == "true":
-        # Such a session would shuffle the ranges again in order to merge them.
-        return token_order(apply_changes(stored, changes), changes.spec)
-    spec, histories = changes.spec, row_histories(stored, changes)
-    rows, n_rows, too_wide = histories.rows, histories.rows.count(), None
-    if n_rows > HOT_GROUP_ROWS and (partitions := HotGroups(rows, spec.partition_key, HOT_GROUP_ROWS)):
-        hot, ordinary = partitions.split(rows)
-        rows = ordinary.unionByName(combine(replace(histories, rows=hot)))
-        too_wide = partitions.keys(MAX_PARTITION_ROWS)
-    ranged, placed_by = _token_ranges(rows, spec, n_rows, too_wide)
-    return _sort_ranges(resolve(replace(histories, rows=ranged), [TOKEN, *spec.key, *placed_by]), spec)
-
-
-def _token_ranges(
-    rows: DataFrame, spec: TableSpec, n_rows: int, too_wide: DataFrame | None
-) -> tuple[DataFrame, list[str]]:
-    """Shuffle rows into one range per file. Also returns the columns, besides the token, that placed them."""
     # Small tables get a few files per core, and large ones files of a fixed size.
     per_task = n_rows // (TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
-    n_files = n_rows // min(max(per_task, MIN_FILE_ROWS), MAX_FILE_ROWS) + 1
-    rows = with_token(rows, spec.partition_key)
-    if too_wide is None:
-        # Tokens are spread evenly, so ranges of equal width do, and no pass has to sample the rows for bounds.
-        file_no = F.expr(f"int(shiftright((shiftright({TOKEN}, 32) + {2**31}) * {n_files}, 32))")
-        return rows.withColumn("_file_no", file_no).repartitionById(n_files, "_file_no"), ["_file_no"]
-
-    marked = rows.join(too_wide.withColumn("_is_wide", F.lit(True)), list(spec.partition_key), "left")
-    cuts = {f"_cut_{name}": F.when(F.col("_is_wide"), F.col(name)) for name in spec.key}
-    order = [F.desc(cut) if name in spec.descending else F.asc(cut) for name, cut in zip(spec.key, cuts)]
-    return marked.withColumns(cuts).repartitionByRange(n_files, TOKEN, *order), list(cuts)
-
-
-def _sort_ranges(ranged: DataFrame, spec: TableSpec) -> DataFrame:
-    rows = ranged.select(*spec.columns, TOKEN)
-    return rows.sortWithinPartitions(TOKEN, *spec.partition_key, *spec.clustering_order())
+    n_files = math.ceil(n_rows / min(max(per_task + 1, MIN_FILE_ROWS), MAX_FILE_ROWS)) or 1
+    hashed = with_token(rows, spec.partition_key)
+    ranged = _sampled_ranges(hashed, n_files, spec, too_wide) if too_wide else _equal_ranges(hashed, n_files)
+    return ranged.sortWithinPartitions(TOKEN, *spec.partition_key, *spec.clustering_order())
+
+
+def _equal_ranges(hashed: DataFrame, n_files: int) -> DataFrame:
+    """Tokens are spread evenly, so ranges of equal width will do, and no pass has to sample the rows for bounds."""
+    file_no = F.expr(f"int(shiftright((shiftright({TOKEN}, 32) + {2**31}) * {n_files}, 32))")
+    return hashed.repartitionById(n_files, file_no)
+
+
+def _sampled_ranges(hashed: DataFrame, n_files: int, spec: TableSpec, too_wide: HotGroups) -> DataFrame:
+    """Ranges of about equal size that may cut the ``too_wide`` partitions, but no other."""
+    marked = hashed.join(too_wide.keys().withColumn("_is_wide", F.lit(True)), list(spec.partition_key), "left")
+    cuts = [F.asc(TOKEN)]
+    for name in spec.key:
+        within = F.when(F.col("_is_wide"), F.col(name))
+        cuts.append(within.desc() if name in spec.descending else within.asc())
+    return marked.repartitionByRange(n_files, *cuts).select(*hashed.columns)
 
 
 def with_places(scanned: DataFrame, partition_key: Sequence[str]) -> DataFrame:

@@ -79,17 +79,11 @@ def row_histories(stored: DataFrame | None, changes: Changes) -> Changes:
     return replace(changes, rows=rows)
 
 
-def resolve(histories: Changes, grouping: Sequence[str] | None = None) -> DataFrame:
-    """The rows that histories end with, each with the ``_position`` of its last write and its number of ``_writes``.
-
-    Args:
-        grouping: the key together with columns that follow from it, which are kept. If the histories are
-            partitioned by some of those already, they are not shuffled again.
-    """
+def resolve(histories: Changes) -> DataFrame:
+    """The rows that histories end with, each with the ``_position`` of its last write and its count of ``_writes``."""
     spec, has_deletes = histories.spec, bool(histories.delete_widths)
-    grouping = grouping or spec.key
     groups = {f"_set{i}": group for i, group in enumerate(_columns_set_together(histories))}
-    merged = histories.rows.groupBy(*grouping).agg(
+    merged = histories.rows.groupBy(*spec.key).agg(
         *(_last_write_of(group, histories).alias(label) for label, group in groups.items()),
         F.expr(f"max(if({IS_DELETE}, NULL, {APPLY_ORDER})) AS _written"),
         F.expr(f"max(if({IS_DELETE}, {APPLY_ORDER}, NULL)) AS _deleted"),
@@ -98,7 +92,7 @@ def resolve(histories: Changes, grouping: Sequence[str] | None = None) -> DataFr
     if has_deletes or not spec.key:
         merged = merged.where(_outlives_delete("_written"))
 
-    values = {name: f"`{name}`" for name in (*spec.columns, *grouping)}
+    values = {name: f"`{name}`" for name in spec.columns}
     for label, group in groups.items():
         is_live = _outlives_delete(f"{label}._at") if has_deletes else "true"
         values |= {name: f"if({is_live}, {label}.`{name}`, NULL) AS `{name}`" for name in group}

@@ -7,7 +7,7 @@ agree in all three bins of some band, and only candidates are compared in full.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyload.operators.files import file_keys
@@ -56,21 +56,23 @@ def candidate_pairs(shapes: DataFrame) -> DataFrame:
     A key that most files have would put them all in one bucket. So a band of nothing but common keys counts only
     for files that are at least one third common keys. Any other file shares rarer keys with those like it.
     """
-    minima = shapes.selectExpr("shape", "explode(minima) AS minimum")
-    if common := HotGroups(minima, ["minimum"], COMMON_KEY_FILES):
-        minima = minima.join(common.keys().withColumn("rare", F.lit(0)), "minimum", "left").fillna({"rare": 1})
-    else:
-        minima = minima.withColumn("rare", F.lit(1))
+    minimum = F.explode("minima").alias("minimum")
+    common = [row.minimum for row in HotGroups(shapes.select(minimum), ["minimum"], COMMON_KEY_FILES).values]
+    n_common = F.size(F.filter("minima", lambda hashed: hashed.isin(common)))
+    marked = shapes.withColumn("has_few_common", 3 * n_common < F.size("minima"))
+    minima = marked.select("shape", "has_few_common", minimum)
+    minima = minima.withColumn("band", F.expr(f"explode(sequence(1, {BANDS}))"))
 
     # Each slot of a band ranks the bins in its own order and takes the first that is filled, so small files work too.
-    def slots(column: str) -> str:
-        return ", ".join(f"min_by({column}, xxhash64(band, {slot}, {_bin('minimum')}))" for slot in range(BAND_BINS))
-
-    bands = minima.withColumn("band", F.expr(f"explode(sequence(1, {BANDS}))")).groupBy("shape", "band").agg(
-        F.expr(f"xxhash64(band, {slots('minimum')}) AS bucket"),
-        F.expr(f"greatest({slots('rare')}) = 1 OR 3 * sum(rare) <= 2 * count(*) AS is_telling"),
+    slots = [f"slot{slot}" for slot in range(BAND_BINS)]
+    bands = minima.groupBy("shape", "has_few_common", "band").agg(
+        *(F.expr(f"min_by(minimum, xxhash64(band, {i}, {_bin('minimum')})) AS {slot}") for i, slot in enumerate(slots))
     )
-    buckets = materialize(bands.where("is_telling").select("bucket", "shape"))
+    is_all_common = F.least(*(F.col(slot).isin(common) for slot in slots))
+    telling = bands.where(~(F.col("has_few_common") & is_all_common)).withColumn("bucket", F.xxhash64("band", *slots))
+    # Nearly all buckets hold a single file, and need not take part in the join.
+    sized = telling.withColumn("n_shapes", F.count("*").over(Window.partitionBy("bucket")))
+    buckets = materialize(sized.where("n_shapes > 1").select("bucket", "shape"))
     left, right = (buckets.withColumnRenamed("shape", f"shape_{side}") for side in "ab")
     return salted_join(left, right, ["bucket"], ["shape_a"]).where("shape_a < shape_b").drop("bucket").distinct()
 

@@ -61,16 +61,15 @@ class HotGroups:
 
     def __init__(self, rows: DataFrame, group: Sequence[str], min_rows: int):
         sizes = rows.groupBy(*group).agg(F.count("*").alias("_size")).where(f"_size > {min_rows}")
-        self._sizes = sizes.orderBy(F.desc("_size")).take(MAX_HOT_GROUPS)
-        self._spark, self._schema = rows.sparkSession, sizes.schema[:-1]
+        largest = sizes.orderBy(F.desc("_size")).limit(MAX_HOT_GROUPS).drop("_size")
+        self.values, self._spark, self._schema = largest.collect(), rows.sparkSession, largest.schema
 
     def __bool__(self) -> bool:
-        return bool(self._sizes)
+        return bool(self.values)
 
-    def keys(self, min_rows: int = 0) -> DataFrame | None:
-        """The keys of the groups with over ``min_rows`` rows, ready to be broadcast; None if there are none."""
-        keys = [key for *key, size in self._sizes if size > min_rows]
-        return F.broadcast(small_frame(self._spark, keys, self._schema)) if keys else None
+    def keys(self) -> DataFrame:
+        """One row per hot group, ready to be broadcast."""
+        return F.broadcast(small_frame(self._spark, self.values, self._schema))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the hot groups, and all others. Neither side is shuffled."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from keyload.plans.binding import Action, Binding
 from keyload.plans.catalog import Catalog
 from keyload.plans.ring import Ring
 from keyload.plans.spec import TableSpec
-from keyload.sinks.text import restore_files
+from keyload.sinks.text import write_bundle
 from keyload.table import Table
-from keyload.workspace import output_folder, staging_folder
+from keyload.workspace import output_folder, run_together, staging_folder
 
 PARTICLE = TableSpec(
     "flow.particle",
@@ -142,8 +143,10 @@ def deletes_by_scope(delete_lines: DataFrame) -> list[tuple[DataFrame, Binding]]
 
 
 @contextmanager
-def as_text_files(lines: DataFrame, kind: str | None = None) -> Iterator[str]:
-    """A folder that holds the files of a line table for the length of the ``with`` block."""
-    with staging_folder(lines.sparkSession) as folder:
-        restore_files(lines, f"{folder}/files", kind)
-        yield f"{folder}/files"
+def as_text_files(*line_tables: DataFrame) -> Iterator[list[str]]:
+    """The path of a bundle of text files for each line table, for the length of the ``with`` block."""
+    spark = line_tables[0].sparkSession
+    with staging_folder(spark) as folder:
+        paths = [f"{folder}/{number}.bundle" for number in range(len(line_tables))]
+        run_together(spark, [partial(write_bundle, lines, path) for lines, path in zip(line_tables, paths)])
+        yield paths

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keyload.filesystem import FileSystem
 from keyload.jobs import load
 from keyload.operators.compare import compare_tables, named_rows
-from keyload.plans.binding import Binding
 from keyload.queries import dataset
-from keyload.queries.dataset import CORRECTED_COLUMNS, CORRECTIONS, DELETES_BY_SCOPE, ONLINE_DUMP, PADDED_DUMP
+from keyload.queries.dataset import CORRECTED_COLUMNS, CORRECTIONS, ONLINE_DUMP, PADDED_DUMP
 from keyload.table import Table
 from keyload.workspace import output_folder, save
 
@@ -27,23 +22,19 @@ def update_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 def delete_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove from the stored table the rows, and the whole particles, that the key files name."""
     table = dataset.stored_table(spark, sf_dir, "delete_by_key")
-    return _load_by_kind(table, _delete_lines(spark, sf_dir), DELETES_BY_SCOPE).read()
+    return _load_as_files(table, _deletes(spark, sf_dir)).read()
 
 
 def preview_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Back up the stored rows that the key files would delete, each with the first line that names it."""
-    deletes = dataset.deletes_by_scope(dataset.read_table(spark, sf_dir, "delete_lines"))
     backup = f"{output_folder(spark, 'preview_deletes')}/backup"
-    return save(named_rows(dataset.stored_rows(spark, sf_dir), deletes), backup)
+    return save(named_rows(dataset.stored_rows(spark, sf_dir), _deletes(spark, sf_dir)), backup)
 
 
 def apply_mutation_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the dumps, corrections and key files to the stored table together, in the order of their files."""
-    inserts = dataset.dump_lines(spark, sf_dir).drop("arrived_at").withColumn("kind", F.lit("insert"))
-    updates = dataset.read_table(spark, sf_dir, "update_lines").withColumn("kind", F.lit("update"))
-    lines = inserts.unionByName(updates).unionByName(_delete_lines(spark, sf_dir))
     table = dataset.stored_table(spark, sf_dir, "apply_mutation_log")
-    return _load_by_kind(table, lines, {"insert": ONLINE_DUMP, "update": CORRECTIONS, **DELETES_BY_SCOPE}).read()
+    return _load_as_files(table, [(dataset.dump_lines(spark, sf_dir), ONLINE_DUMP), *_edits(spark, sf_dir)]).read()
 
 
 def compact_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,19 +55,15 @@ def version_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compare_tables(before.read(), after.read(), after.spec)
 
 
-def _edits(spark: SparkSession, sf_dir: str) -> load.Sources:
-    deletes = dataset.deletes_by_scope(dataset.read_table(spark, sf_dir, "delete_lines"))
-    return [(dataset.read_table(spark, sf_dir, "update_lines"), CORRECTIONS), *deletes]
+def _deletes(spark: SparkSession, sf_dir: str) -> load.Sources:
+    return dataset.deletes_by_scope(dataset.read_table(spark, sf_dir, "delete_lines"))
 
 
-def _delete_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    lines = dataset.read_table(spark, sf_dir, "delete_lines").withColumnRenamed("key_scope", "kind")
-    return lines.where(F.col("kind").isin(*DELETES_BY_SCOPE))
+def _edits(spark: SparkSession, sf_dir: str) -> load.Sources:
+    return [(dataset.read_table(spark, sf_dir, "update_lines"), CORRECTIONS), *_deletes(spark, sf_dir)]
 
 
-def _load_by_kind(table: Table, lines: DataFrame, bindings: Mapping[str, Binding]) -> Table:
-    """Load the files of a line table, each with the binding for its ``kind``."""
-    with dataset.as_text_files(lines, "kind") as folder:
-        present = FileSystem(table.spark, folder).names(folder)
-        sources = [(f"{folder}/kind={kind}", bound) for kind, bound in bindings.items() if f"kind={kind}" in present]
-        return load.load(table, sources).table if sources else table
+def _load_as_files(table: Table, sources: load.Sources) -> Table:
+    line_tables, bindings = zip(*sources)
+    with dataset.as_text_files(*line_tables) as files:
+        return load.load(table, list(zip(files, bindings))).table

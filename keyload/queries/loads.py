@@ -23,9 +23,10 @@ from keyload.queries import dataset
 from keyload.queries.dataset import BULK_DUMP, DUMP_FIELDS, ONLINE_DUMP, PARTICLE, TRACER, TRACERS
 from keyload.sinks.batches import Sender, Sink
 from keyload.sinks.stores import FolderSink, StatementSink
+from keyload.sinks.text import write_bundle
 from keyload.sources.text import list_files
 from keyload.table import Table
-from keyload.workspace import output_folder
+from keyload.workspace import output_folder, staging_folder
 
 BY_SUBDOMAIN = TableSpec(
     "flow.particle_by_subdom",
@@ -102,13 +103,16 @@ def load_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     return outcomes.drop("path")
 
 
-def load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_resume(spark: SparkSession, sf_dir: str, n_bundles: int = 8) -> DataFrame:
     """Load the dumps in two runs: the first stops halfway, and the second finds and loads the rest.
 
     Each row shows the file that wrote it last and its number of writes, so a lost or repeated file would show.
     """
     table = dataset.new_table(spark, PARTICLE, "load_resume")
-    with dataset.as_text_files(dataset.dump_lines(spark, sf_dir)) as files:
+    with staging_folder(spark) as folder:
+        # The unit of progress is a bundle of whole dumps.
+        files, bundle = f"{folder}/files", F.expr(f"concat(pmod(xxhash64(file_id), {n_bundles}), '.bundle')")
+        write_bundle(dataset.dump_lines(spark, sf_dir), files, {"dumps": bundle})
         half = max(1, math.ceil(len(list_files(spark, files)) / 2))
         next(load.load_in_steps(files, table, ONLINE_DUMP, files_per_step=half), None)
         list(load.load_in_steps(files, table, ONLINE_DUMP, files_per_step=half))

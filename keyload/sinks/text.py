@@ -2,44 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from keyload.functions.split import BYTE_ORDER_MARK
 from keyload.plans.binding import check_format
 
-# A power of two.
-PIECE_LINES = 1 << 17
 
+def write_bundle(lines: DataFrame, folder: str, subfolders: Mapping[str, Column] | None = None) -> None:
+    """Write a line table as text in which each line starts with its place. No line is shuffled.
 
-def restore_files(lines: DataFrame, folder: str, kind: str | None = None) -> None:
-    """Write a line table out as the plain text files that it holds, named so that they keep their order.
-
-    A long file is written by many tasks, in pieces of at most ``PIECE_LINES`` lines. Gaps in the line numbers
-    of a piece are closed.
+    It reads back from a folder named ``*.bundle``; see :mod:`keyload.sources.text`.
 
     Args:
-        kind: a column that sorts the lines into one subfolder, ``<kind>=<value>``, for each of its values. If
-            a file has lines of several kinds, each part has blank lines in place of the others' lines.
+        subfolders: values by name that sort the lines into subfolders ``<name>=<value>``.
     """
-    kinds, piece = [kind] if kind else [], ["file_id", "first_line"]
-    aligned = f"line_no & -{PIECE_LINES}"
-    first_line = F.expr(f"if(line_no > 0, greatest({aligned}, 1), {aligned})").alias("first_line")
-    pieces = lines.select(*kinds, "file_id", first_line, "line_no", "line")
-    placed = pieces.withColumn("place", F.dense_rank().over(Window.partitionBy(*piece).orderBy("line_no")))
-
-    # Readers drop one byte order mark at the start of a file, so a line that begins with one needs another.
-    is_marked = (F.col("place") == 1) & F.col("line").startswith(BYTE_ORDER_MARK)
-    text = F.when(is_marked, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    if kind:
-        previous = F.lag("place", default=0).over(Window.partitionBy(kind, *piece).orderBy("line_no"))
-        text = F.concat(F.repeat(F.lit("\n"), F.col("place") - previous - 1), text)
-
-    in_order = placed.withColumn("text", text).sortWithinPartitions(*kinds, *piece, "line_no")
-    in_order.select(*kinds, *piece, "text").write.partitionBy(*kinds, *piece).text(folder)
+    subfolders = subfolders or {}
+    text = F.concat_ws(":", "file_id", "line_no", "line")
+    lines.withColumns(subfolders).select(*subfolders, text).write.partitionBy(*subfolders).text(folder)
 
 
 def spell_line(columns: Sequence[str], sep: str) -> Column:

@@ -1,152 +1,106 @@
 """Reading delimited text files in parallel without losing their order.
 
-Files apply in the natural order of their paths, in which ``part-9`` comes before ``part-10``. A file whose
-path contains ``file_id=<n>`` has that place instead, whenever it arrives. ``file_id=<n>/first_line=<m>`` marks
-a piece of that file which starts at line ``m``.
+Plain files apply in the natural order of their paths, in which ``part-9`` comes before ``part-10``. A file whose
+path contains ``file_id=<n>`` has that place instead, whenever it arrives.
+
+Millions of small files are better kept as a *bundle*: a text file or folder named ``*.bundle``, in which each line
+starts with its place, as ``<file_id>:<line_no>:``. Its lines may lie in any order.
 """
 
 from __future__ import annotations
 
-import posixpath
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, fields
+from collections.abc import Sequence
 from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from keyload.errors import LoadRefused
-from keyload.operators.records import IS_REJECTED, line_counts, rejected_lines, valid_records
-from keyload.workspace import cached, small_frame
 
 Files = str | Sequence[str]
+# Files, or their lines as a line table or as a scan gives them.
+Source = Files | DataFrame
 
-NAMED_PIECE = re.compile(r"file_id=(-?[0-9]+)(?:/first_line=(-?[0-9]+))?")
-# Four numbers per split. At Spark's default of 128 MB per split, this covers 250 TB of text.
-MAX_BROADCAST_SPLITS = 2_000_000
-SCAN_COLUMNS = ("_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line")
-ROW_PLACE = ("xxhash64(path, split_start) AS split_id", "monotonically_increasing_id() AS row_id")
+STATED_ID = re.compile(r"file_id=(-?[0-9]+)")
+BUNDLE = re.compile(r".*\.bundle(?=/|\Z)")
 
 
 def scan_text(spark: SparkSession, files: Files) -> DataFrame:
-    """The lines of files, folders or glob patterns, each with its ``path`` and ``split_start``.
+    """The lines of files, folders or glob patterns. Large files are read by many tasks, and packed ones are unpacked.
 
-    Large files are read by many tasks, and compressed ones are unpacked. :func:`take_in` numbers the lines.
+    Bundles give a line table. Lines of plain files have their ``path`` and ``split_start`` instead, from which
+    :func:`~keyload.sources.intake.take_in` numbers them.
     """
     paths = [files] if isinstance(files, str) else list(files)
     if not paths:
         raise LoadRefused("name at least one file")
     try:
-        return spark.read.text(paths, recursiveFileLookup=True).selectExpr(*SCAN_COLUMNS)
+        text = spark.read.text(paths, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise LoadRefused(f"file not found: {error.getMessageParameters()['path']}") from None
+    are_bundles = {True} if all(map(_is_bundle, paths)) else set(map(_is_bundle, text.inputFiles()))
+    if len(are_bundles) > 1:
+        raise LoadRefused("plain files and bundles cannot be read together")
+    return _placed(text, any(are_bundles))
 
 
 def stream_text(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`scan_text`, for the files that appear in ``inbox``. They must appear whole, as by a rename."""
+    """Like :func:`scan_text`, for the files that appear in ``inbox``. They must appear whole, as by a rename.
+
+    They are read as bundles if the inbox itself is named as one.
+    """
     reader = spark.readStream
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.text(inbox, recursiveFileLookup=True).selectExpr(*SCAN_COLUMNS)
-
+    return _placed(reader.text(inbox, recursiveFileLookup=True), _is_bundle(inbox))
 
-def list_files(spark: SparkSession, files: Files) -> list[list[str]]:
-    """The files that ``files`` stands for, in input order, each as the URIs of its pieces."""
-    uris = sorted(scan_text(spark, files).inputFiles(), key=_input_order)
-    return [list(pieces) for _, pieces in groupby(uris, key=lambda uri: (_named_piece(uri) or [uri])[0])]
 
+def lines_of(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines of a source, with only the columns that place them."""
+    lines = source if isinstance(source, DataFrame) else scan_text(spark, source)
+    return lines.select("file_id", "line_no", "line") if is_numbered(lines) else lines
 
-def literal_path(uri: str) -> str:
-    """The path that makes :func:`scan_text` read exactly the file ``uri``, whatever its name holds."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
+def is_numbered(lines: DataFrame) -> bool:
+    return "split_start" not in lines.columns
 
-def _named_piece(path: str) -> tuple[int, int] | None:
-    """The file id and first line that a path states, if it does."""
-    found = NAMED_PIECE.findall(path)
-    return (int(found[-1][0]), int(found[-1][1] or 1)) if found else None
-
-
-def _input_order(path: str) -> tuple:
-    runs = re.split(r"([0-9]+)", unquote(path))
-    return _named_piece(path) or (), [int(run) if i % 2 else run for i, run in enumerate(runs)], path
 
+def list_files(spark: SparkSession, files: Files) -> list[list[str]]:
+    """The URIs that ``files`` stands for, in input order: one list for each plain file and for each bundle."""
+    uris = sorted(scan_text(spark, files).inputFiles(), key=input_order)
+    return [list(parts) for _, parts in groupby(uris, key=lambda uri: BUNDLE.match(uri)[0] if _is_bundle(uri) else uri)]
 
-@dataclass(frozen=True)
-class LineCounts:
-    """What a load read. Blank, rejected and valid lines sum to ``n_lines``; ``n_bytes`` includes line ends."""
 
-    n_lines: int
-    n_blank: int
-    n_rejected: int
-    n_valid: int
-    n_bytes: int
+def literal_path(uri: str) -> str:
+    """The path that makes :func:`scan_text` read exactly the file ``uri``, whatever its name holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
-@dataclass(frozen=True)
-class Intake:
-    """Checked and numbered lines that can be used several times at the price of one read."""
+def stated_file_id(uri: str) -> int | None:
+    stated = STATED_ID.findall(uri)
+    return int(stated[-1]) if stated else None
 
-    checked: DataFrame
-    counts: LineCounts
 
-    @property
-    def records(self) -> DataFrame:
-        return valid_records(self.checked)
+def input_order(uri: str) -> tuple:
+    """The key that sorts plain files into the order in which they apply."""
+    runs = re.split(r"([0-9]+)", unquote(uri))
+    return stated_file_id(uri) or 0, [int(run) if i % 2 else run for i, run in enumerate(runs)], uri
 
-    @property
-    def rejects(self) -> DataFrame:
-        return rejected_lines(self.checked, "path")
 
+def _is_bundle(path: str) -> bool:
+    return BUNDLE.match(path) is not None
 
-@contextmanager
-def take_in(checked: DataFrame, first_file_id: int = 1) -> Iterator[Intake]:
-    """Read and count checked lines once, and keep them at hand for the length of the ``with`` block.
 
-    Lines from text files get their ``file_id`` and ``line_no`` here; files that state no id are numbered from
-    ``first_file_id``. Of the text, only the rejected lines are kept.
-    """
-    from_files = "split_start" in checked.columns
-    columns = [
-        "* EXCEPT (line)",
-        f"if({IS_REJECTED}, line, NULL) AS line",
-        "octet_length(line) + 1 AS n_bytes",
-        *(ROW_PLACE if from_files else ["CAST(NULL AS string) AS path"]),
-    ]
-    with cached(checked.selectExpr(*columns)) as compact:
-        totals = [*line_counts().values(), F.expr("coalesce(sum(n_bytes), 0) AS n_bytes")]
-        if from_files:
-            # One row per input split: the list that Spark already holds in order to schedule the scan.
-            span = F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row")
-            splits = compact.groupBy("path", "split_start", "split_id").agg(*totals, *span).collect()
-            numbered = _number_lines(compact, splits, first_file_id)
-        else:
-            splits, numbered = compact.agg(*totals).collect(), compact
-        counts = {count.name: sum(split[count.name] for split in splits) for count in fields(LineCounts)}
-        yield Intake(numbered, LineCounts(**counts))
-
-
-def _number_lines(scanned: DataFrame, splits: Sequence[Row], first_file_id: int) -> DataFrame:
-    """Row ids are consecutive within a split, so one shift per split turns them into line numbers."""
-    unnamed, lines_before, shifts = {}, Counter(), {}
-    for split in sorted(splits, key=lambda split: (_input_order(split.path), split.split_start)):
-        if split.split_id in shifts or split.last_row - split.first_row + 1 != split.n_lines:
-            raise LoadRefused(f"{split.path} is named by more than one source")
-        named = _named_piece(split.path)
-        file_id, first_line = named or (unnamed.setdefault(split.path, first_file_id + len(unnamed)), 1)
-        # Files in one folder that state the same place continue one another.
-        piece = posixpath.dirname(split.path), file_id, first_line
-        shifts[split.split_id] = file_id, first_line + lines_before[piece], split.first_row
-        lines_before[piece] += split.n_lines
-    rows = [(split_id, *shift) for split_id, shift in shifts.items()]
-    known = small_frame(scanned.sparkSession, rows, "split_id bigint, file_id bigint, start bigint, first_row bigint")
-    joined = scanned.join(F.broadcast(known) if len(rows) <= MAX_BROADCAST_SPLITS else known, "split_id", "left")
-    internal = "split_start, split_id, row_id, start, first_row"
-    return joined.selectExpr(f"* EXCEPT ({internal})", "start + (row_id - first_row) AS line_no")
+def _placed(text: DataFrame, is_bundle: bool) -> DataFrame:
+    if not is_bundle:
+        return text.selectExpr("_metadata.file_path path", "_metadata.file_block_start split_start", "value line")
+    damaged = "raise_error(concat('a line of a bundle does not start with its place: ', value))"
+    return text.selectExpr("value", "split(value, ':', 3) AS parts").selectExpr(
+        f"coalesce(try_cast(get(parts, 0) AS bigint), {damaged}) AS file_id",
+        f"coalesce(try_cast(get(parts, 1) AS bigint), {damaged}) AS line_no",
+        f"coalesce(get(parts, 2), {damaged}) AS line",
+    )

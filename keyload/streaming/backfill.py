@@ -6,7 +6,7 @@ is new and stops, just as it does when it runs on a timer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyload.filesystem import FileSystem
-from keyload.sinks.text import restore_files
+from keyload.sinks.text import write_bundle
 from keyload.sources.text import stream_text
 from keyload.streaming.run import Schedule
 from keyload.workspace import run_together, staging_folder
@@ -27,36 +27,37 @@ DELIVERY = "delivery"
 
 def backfill(inputs: Sequence[DataFrame], job: StreamingJob, spread: Column, n_deliveries: int = 3) -> None:
     """Stream ``inputs`` through ``job`` as Parquet files. The integer ``spread`` deals their rows into deliveries."""
-    spark, delivery = inputs[0].sparkSession, F.pmod(spread, F.lit(n_deliveries))
+    spark, writes, readers = inputs[0].sparkSession, [], {}
     with staging_folder(spark) as folder:
-        writers = [rows.withColumn(DELIVERY, delivery).write.partitionBy(DELIVERY) for rows in inputs]
-        run_together(spark, [partial(writer.parquet, f"{folder}/held/{i}") for i, writer in enumerate(writers)])
-        readers = [partial(spark.readStream.schema(rows.schema).parquet, recursiveFileLookup=True) for rows in inputs]
+        for number, rows in enumerate(inputs):
+            dealt = rows.withColumn(DELIVERY, F.pmod(spread, F.lit(n_deliveries)))
+            writes.append(partial(dealt.write.partitionBy(DELIVERY).parquet, f"{folder}/held/{number}"))
+            readers[str(number)] = partial(spark.readStream.schema(rows.schema).parquet, recursiveFileLookup=True)
+        run_together(spark, writes)
         _deliver_in_turn(spark, folder, readers, job, n_deliveries)
 
 
 def backfill_files(lines: DataFrame, job: StreamingJob, n_deliveries: int = 3) -> None:
-    """Stream a line table through ``job`` as the text files that it holds. They arrive whole but out of order."""
+    """Stream a line table through ``job`` as bundles of text. Its files arrive whole but out of order."""
     spark, delivery = lines.sparkSession, F.pmod(F.xxhash64("file_id"), F.lit(n_deliveries))
     with staging_folder(spark) as folder:
-        restore_files(lines.withColumn(DELIVERY, delivery), f"{folder}/held/0", kind=DELIVERY)
-        _deliver_in_turn(spark, folder, [partial(stream_text, spark)], job, n_deliveries)
+        write_bundle(lines, f"{folder}/held/files.bundle", {DELIVERY: delivery})
+        _deliver_in_turn(spark, folder, {"files.bundle": partial(stream_text, spark)}, job, n_deliveries)
 
 
 def _deliver_in_turn(
     spark: SparkSession,
     folder: str,
-    readers: Sequence[Callable[[str], DataFrame]],
+    readers: Mapping[str, Callable[[str], DataFrame]],
     job: StreamingJob,
     n_deliveries: int,
 ) -> None:
     fs, streams = FileSystem(spark, folder), []
-    for i, read in enumerate(readers):
-        fs.make_folder(f"{folder}/inbox/{i}")
-        streams.append(read(f"{folder}/inbox/{i}"))
+    for name, read in readers.items():
+        fs.make_folder(f"{folder}/inbox/{name}")
+        streams.append(read(f"{folder}/inbox/{name}"))
     for delivery in range(n_deliveries):
-        parts = [f"{i}/{DELIVERY}={delivery}" for i in range(len(readers))]
-        for part in parts:
+        for part in (f"{name}/{DELIVERY}={delivery}" for name in readers):
             if fs.exists(f"{folder}/held/{part}"):
                 fs.move(f"{folder}/held/{part}", f"{folder}/inbox/{part}")
         job(*streams, schedule=Schedule(f"{folder}/progress")).awaitTermination()

@@ -33,7 +33,7 @@ from keyload.workspace import run_together
 def stream_into(table: Table, sources: Sequence[tuple[DataFrame, Binding]], schedule: Schedule) -> StreamingQuery:
     """Apply streams of inserts, updates and deletes to ``table``; bad lines go to its quarantine.
 
-    The streams are either all text files, from :func:`~keyload.sources.text.stream_text`, or all line tables.
+    The streams come from :func:`~keyload.sources.text.stream_text`, or are line tables.
     """
     checked = check_sources(table, sources)
 

@@ -21,7 +21,7 @@ from keyload.errors import ConcurrentCommit, LoadRefused
 from keyload.filesystem import FileSystem
 from keyload.functions.token import TOKEN, check_partition_key, with_token
 from keyload.operators.changes import Changes, Kind, changes_ddl
-from keyload.operators.layout import merge_in_token_order, token_order
+from keyload.operators.layout import token_order
 from keyload.operators.merge import apply_changes, apply_to_named_rows, combine, resolve, row_histories
 from keyload.plans.spec import TableSpec, check_table_name
 from keyload.workspace import run_together, small_frame
@@ -162,7 +162,7 @@ class Table:
     def write(self, rows: DataFrame, widest: int | None = None) -> Table:
         """Make ``rows``, one per key, the whole table. ``widest`` bounds the rows of a partition, if that is known."""
         rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()))
-        return self._replace_rows(token_order(rows, self.spec, widest) if self.version.token_sorted else rows)
+        return self._replace_rows(token_order(rows, self.spec, widest=widest) if self.version.token_sorted else rows)
 
     def merge(self, changes: Changes, logs: Logs | None = None, marks: Marks | None = None) -> Table:
         """Apply ``changes`` after everything that the table holds, and rewrite it."""
@@ -240,7 +240,12 @@ class Table:
         return apply_changes(stored, changes)
 
     def _rewritten(self, stored: DataFrame | None, changes: Changes) -> DataFrame:
-        return merge_in_token_order(stored, changes) if self.version.token_sorted else self._applied(stored, changes)
+        rows = self._applied(stored, changes)
+        if not self.version.token_sorted:
+            return rows
+        # Counting what goes into the merge spares running it twice.
+        keys = changes.rows.select(*self.spec.partition_key)
+        return token_order(rows, self.spec, keys if stored is None else keys.union(stored.select(*keys.columns)))
 
     def _replace_rows(self, rows: DataFrame, logs: Logs | None = None, marks: Marks | None = None) -> Table:
         emptied = replace(self.version, pending=[], kinds=[], is_sorted=self.version.token_sorted)

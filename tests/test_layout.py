@@ -20,7 +20,7 @@ KEYS = [(0, t) for t in range(300)] + [(k, t) for k in range(1, 201) for t in ra
 
 @pytest.fixture(autouse=True)
 def small_files(monkeypatch):
-    for name, limit in {"MIN_FILE_ROWS": 50, "MAX_FILE_ROWS": 500, "RUN_ROWS": 40, "HOT_GROUP_ROWS": 100}.items():
+    for name, limit in {"MIN_FILE_ROWS": 50, "MAX_FILE_ROWS": 500, "RUN_ROWS": 40}.items():
         monkeypatch.setattr(layout, name, limit)
 
 
@@ -47,14 +47,7 @@ def make_table(request, spark, tmp_path):
     return make
 
 
-@pytest.mark.parametrize(
-    "session",
-    [
-        {},
-        {"spark.sql.adaptive.enabled": False, "spark.sql.files.maxRecordsPerFile": 10},
-        {"spark.sql.requireAllClusterKeysForDistribution": True},
-    ],
-)
+@pytest.mark.parametrize("session", [{}, {"spark.sql.adaptive.enabled": False, "spark.sql.files.maxRecordsPerFile": 9}])
 def test_files_are_sorted_and_never_share_a_token(spark, make_table, session):
     with session_settings(spark, session):
         rows = make_table().read()

@@ -139,7 +139,7 @@ def test_sources_that_do_not_fit_together_are_refused(spark, table, text_file):
     for sources, complaint in [
         ([], "at least one source"),
         ([(files, Binding(PARTICLE, PARTICLE.key))], "bound to"),
-        ([(files, inserts), (line_table(spark, {}), deletes)], "all text files or all line tables"),
+        ([(files, inserts), (line_table(spark, {}), deletes)], "all plain files"),
         ([(files, inserts), (files, deletes)], "more than one source"),
     ]:
         with pytest.raises(LoadRefused, match=complaint):

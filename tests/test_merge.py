@@ -26,11 +26,7 @@ STORED = [(k, t, u, 100, 200) for k in range(8) for t in range(3) for u in range
 LIMITS = {
     "small table": {},
     "large table": {"keyload.table.LARGE_TABLE_BYTES": 0},
-    "large changes": {
-        "keyload.table.LARGE_TABLE_BYTES": 0,
-        "keyload.operators.skew.MAX_BROADCAST_BYTES": 0,
-        "keyload.operators.layout.HOT_GROUP_ROWS": 25,
-    },
+    "large changes": {"keyload.table.LARGE_TABLE_BYTES": 0, "keyload.operators.skew.MAX_BROADCAST_BYTES": 0},
 }
 
 

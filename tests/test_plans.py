@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from keyload import with_token
 from keyload.operators.changes import as_changes
-from keyload.operators.layout import merge_in_token_order
+from keyload.operators.layout import token_order
 from keyload.operators.merge import apply_changes, apply_to_named_rows
 from keyload.operators.routing import route
 from keyload.plans.binding import Action
@@ -47,9 +47,9 @@ def test_only_the_columns_in_use_are_read(spark, sample_dir):
     assert "ReadSchema: struct<line:string>" in plan_of(estimates.approx_key_counts(spark, sample_dir))
 
 
-def test_a_bulk_load_shuffles_once_and_its_merge_leaves_the_rows_sorted(records, stored):
-    merged = merge_in_token_order(stored, as_changes(records, PARTICLE))
-    assert len(shuffles(merged)) == 1 and "Sort [" not in plan_of(merged).split("SortAggregate")[0]
+def test_sorting_by_token_takes_one_shuffle_and_no_sample(stored, monkeypatch):
+    monkeypatch.setattr("keyload.operators.layout.MIN_FILE_ROWS", 100)
+    assert shuffles(token_order(stored, PARTICLE)) == ["shufflepartitionidpassthrough"]
 
 
 def test_a_merge_combines_writes_before_its_one_shuffle(records, stored):

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 from keyload import Binding, LoadRefused, TableSpec
 from keyload.operators.records import check_lines, with_line_numbers
-from keyload.sinks import text as text_sink
-from keyload.sources.text import Files, LineCounts, list_files, literal_path, scan_text, take_in
+from keyload.sinks.text import write_bundle
+from keyload.sources.intake import LineCounts, take_in
+from keyload.sources.text import Files, list_files, literal_path, scan_text
 from keyload.workspace import small_frame
-from tests.support import line_table, rows_of, session_settings, write_files
+from tests.support import rows_of, session_settings, write_files
 
 WHOLE_LINE = Binding(TableSpec("test.lines", {"content": "text"}, ["content"]), ["content"])
 
@@ -45,8 +46,8 @@ def test_files_apply_in_natural_order_whether_packed_or_not(spark, tmp_path):
 
 
 def test_a_path_can_state_the_place_of_its_file(spark, tmp_path):
-    files = {"a/file_id=70/x": "b\n", "a/file_id=70/y": "c\n", "z/file_id=-4/first_line=9/x": "a\n"}
-    assert placed_lines(spark, write_files(tmp_path, files)) == [(-4, 9, "a"), (70, 1, "b"), (70, 2, "c")]
+    files = {"a/file_id=70/x": "b\n", "a/file_id=70/y": "c\n", "z/file_id=-4.txt": "a\n"}
+    assert placed_lines(spark, write_files(tmp_path, files)) == [(-4, 1, "a"), (70, 1, "b"), (70, 2, "c")]
 
 
 def test_listed_files_can_be_read_again_whatever_their_names_hold(spark, tmp_path):
@@ -66,16 +67,22 @@ def test_missing_files_are_refused(spark, files):
         scan_text(spark, files)
 
 
-def test_a_line_table_restored_in_pieces_reads_back_the_same(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(text_sink, "PIECE_LINES", 4)
-    lines = line_table(spark, {-1: ["\N{BYTE ORDER MARK}marked"] * 9, 10: "abcdefghijklm", 9: " "})
-    text_sink.restore_files(lines, f"{tmp_path}/files")
-    assert [len(pieces) for pieces in list_files(spark, f"{tmp_path}/files")] == [3, 1, 4]
-    assert placed_lines(spark, f"{tmp_path}/files") == rows_of(lines)
+def test_a_bundle_keeps_every_line_and_its_place(spark, tmp_path):
+    rows = [(-(2**63), -1, "\N{BYTE ORDER MARK}marked"), (5, 7, ""), (5, 2**40, ":a:b:"), (2**63 - 1, 1, " é ")]
+    lines = small_frame(spark, rows, "file_id bigint, line_no bigint, line string").repartition(3)
+    write_bundle(lines, f"{tmp_path}/all.bundle")
+    assert rows_of(scan_text(spark, f"{tmp_path}/all.bundle")) == rows
+    assert [len(parts) > 1 for parts in list_files(spark, f"{tmp_path}/*.bundle")] == [True]
 
 
-def test_lines_of_one_file_keep_their_numbers_when_sorted_by_kind(spark, tmp_path):
-    rows = [(5, 1, "a", "x"), (5, 2, "b", "y"), (5, 3, "c", "y"), (5, 3, "d", "x")]
-    lines = small_frame(spark, rows, "file_id bigint, line_no bigint, line string, kind string")
-    text_sink.restore_files(lines, f"{tmp_path}/files", "kind")
-    assert placed_lines(spark, f"{tmp_path}/files") == [row[:3] for row in rows]
+@pytest.mark.parametrize("line", ["1:2", "one:2:text", ""])
+def test_a_line_without_its_place_fails_a_bundle(spark, tmp_path, line):
+    write_files(tmp_path, {"bad.bundle": f"1:1:fine\n{line}\n"})
+    with pytest.raises(Exception, match="does not start with its place"):
+        scan_text(spark, f"{tmp_path}/bad.bundle").collect()
+
+
+def test_bundles_are_recognized_inside_a_folder_but_not_among_plain_files(spark, tmp_path):
+    assert rows_of(scan_text(spark, write_files(tmp_path, {"a.bundle": "3:4:text"}))) == [(3, 4, "text")]
+    with pytest.raises(LoadRefused, match="bundles"):
+        scan_text(spark, write_files(tmp_path, {"plain": "text"}))
