@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
-from keyload.functions.words import NumpyWords, SqlWords
+from keyload.functions.words import NumpyWords, SqlWords, Word, Words
 
 TOKEN = "_token"
 MIN_TOKEN = -(2**63)
@@ -51,22 +51,29 @@ def check_partition_key(types: Mapping[str, str]) -> None:
 
 def with_token(rows: DataFrame, key: Sequence[str], name: str = TOKEN) -> DataFrame:
     """Add the token of the ``key`` columns. It is null where one of them is null or is empty text."""
-    column_types = dict(rows.dtypes)
-    types = {column: column_types[column] for column in key}
-    check_partition_key(types)
-    if len(key) <= MAX_SQL_KEY_COLUMNS and all(kind in INTEGER_BYTES for kind in types.values()):
-        return _with_integer_token(rows, types, name)
-    # Marked so that a filter on the token does not make Spark hash each key a second time.
-    hash_keys = F.arrow_udf(_hash_key_arrays, "bigint").asNondeterministic()
-    return rows.withColumn(name, hash_keys(*key))
+    return with_tokens(rows, {name: key})
 
 
-def _scramble(words, word, lane):
+def with_tokens(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Like :func:`with_token`, for several ``keys`` by name. Those that need Python share one trip there."""
+    column_types, in_python = dict(rows.dtypes), {}
+    for name, key in keys.items():
+        types = {column: column_types[column] for column in key}
+        check_partition_key(types)
+        if len(key) <= MAX_SQL_KEY_COLUMNS and all(kind in INTEGER_BYTES for kind in types.values()):
+            rows = _with_integer_token(rows, types, name)
+        else:
+            # Marked so that a filter on the token does not make Spark hash each key a second time.
+            in_python[name] = F.arrow_udf(_hash_key_arrays, "bigint").asNondeterministic()(*key)
+    return rows.withColumns(in_python)
+
+
+def _scramble(words: Words, word: Word, lane: int) -> Word:
     word = words.rotate(words.multiply(word, WORD_FACTORS[lane]), WORD_ROTATIONS[lane])
     return words.multiply(word, WORD_FACTORS[1 - lane])
 
 
-def _absorb_block(words, state, block):
+def _absorb_block(words: Words, state: Sequence[Word], block: Sequence[Word]) -> list[Word]:
     state = list(state)
     for lane in (0, 1):
         mixed = words.rotate(words.xor(state[lane], _scramble(words, block[lane], lane)), STATE_ROTATIONS[lane])
@@ -75,13 +82,13 @@ def _absorb_block(words, state, block):
     return state
 
 
-def _avalanche(words, word):
+def _avalanche(words: Words, word: Word) -> Word:
     for factor in FINAL_FACTORS:
         word = words.multiply(words.fold(word, 33), factor)
     return words.fold(word, 33)
 
 
-def _finish(words, state, tail, length):
+def _finish(words: Words, state: Sequence[Word], tail: Sequence[Word], length: Word) -> Word:
     state = list(state)
     for lane, word in enumerate(tail):
         state[lane] = words.xor(state[lane], _scramble(words, word, lane))

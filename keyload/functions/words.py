@@ -96,3 +96,7 @@ class NumpyWords:
 
     def multiply(self, word: np.ndarray, factor: int) -> np.ndarray:
         return word * np.uint64(factor)
+
+
+Words = SqlWords | NumpyWords
+Word = str | np.ndarray

@@ -15,7 +15,6 @@ from keyload.operators.changes import Changes, changes_by_place
 from keyload.operators.profile import summarize_columns
 from keyload.operators.records import IS_REJECTED, IS_VALID, rejected_lines
 from keyload.plans.catalog import Catalog
-from keyload.plans.spec import TableSpec
 from keyload.sources.requests import IS_RUNNABLE, check_request_lines, check_requests, once
 from keyload.table import QUARANTINE, Table
 from keyload.workspace import cached, run_together, save, small_frame, staging_folder
@@ -30,6 +29,7 @@ TOTALS_SCHEMA = (
 class RequestBatch:
     """The ``requests``, each with its ``verdict``, and the checked ``lines`` of those that can run."""
 
+    catalog: Catalog
     requests: DataFrame
     lines: DataFrame
 
@@ -54,9 +54,10 @@ class RequestBatch:
         names = self.requests.where(IS_RUNNABLE).select("target_table").distinct()
         return sorted(row.target_table for row in names.collect())
 
-    def changes(self, spec: TableSpec) -> Changes:
-        """The records for a target of the catalog. Those with empty text in the partition key are skipped."""
-        changes = changes_by_place(self.lines.where(IS_VALID).where(F.col("target_table") == spec.name), spec)
+    def changes(self, target: str) -> Changes:
+        """The records for one target. Those with empty text in the partition key have no token and are skipped."""
+        spec = self.catalog.spec(target)
+        changes = changes_by_place(self.lines.where(IS_VALID).where(F.col("target_table") == target), spec)
         filled = [f"`{name}` != ''" for name in spec.partition_key if spec.columns[name] == "string"]
         return replace(changes, rows=changes.rows.where(" AND ".join(["true", *filled])))
 
@@ -70,25 +71,25 @@ def open_requests(requests: DataFrame, catalog: Catalog) -> Iterator[RequestBatc
         checked = save(by_target, f"{folder}/requests")
         lines = check_request_lines(checked.where(IS_RUNNABLE).drop("verdict")).drop("bound_columns", "bound_types")
         with cached(lines):
-            yield RequestBatch(checked, lines)
+            yield RequestBatch(catalog, checked, lines)
 
 
 @dataclass(frozen=True)
 class RequestResults:
-    """The ``tables`` that requests wrote, by name, the ``refused`` requests and the ``rejects`` of the others."""
+    """The ``tables`` that requests wrote, by target, the ``refused`` requests and the ``rejects`` of the others."""
 
+    catalog: Catalog
     tables: Mapping[str, Table]
     refused: DataFrame
     rejects: DataFrame
 
     def control_totals(self) -> DataFrame:
         """For every column of the written tables, totals that a sender can check against their own."""
-        totals = small_frame(self.refused.sparkSession, [], TOTALS_SCHEMA)
-        summaries = [
-            summarize_columns(table.read(), list(table.spec.columns)).withColumn("target_table", F.lit(name))
-            for name, table in self.tables.items()
-        ]
-        return reduce(DataFrame.union, [summary.select(*totals.columns) for summary in summaries], totals)
+        totals = [small_frame(self.refused.sparkSession, [], TOTALS_SCHEMA)]
+        for target, table in self.tables.items():
+            summary = summarize_columns(table.read(), self.catalog.column_names(target))
+            totals.append(summary.withColumn("target_table", F.lit(target)).select(*totals[0].columns))
+        return reduce(DataFrame.union, totals)
 
 
 def run_requests(deliveries: DataFrame, catalog: Catalog, root: str, report_folder: str) -> RequestResults:
@@ -100,9 +101,8 @@ def run_requests(deliveries: DataFrame, catalog: Catalog, root: str, report_fold
     spark = deliveries.sparkSession
     with open_requests(once(deliveries), catalog) as batch:
 
-        def merge(target: str) -> Table:
-            table = Table.define(spark, root, catalog.spec(target))
-            return table.merge(batch.changes(table.spec))
+        def merge(target: str) -> tuple[str, Table]:
+            return target, Table.define(spark, root, catalog.spec(target)).merge(batch.changes(target))
 
         writes = [
             partial(save, batch.refused, f"{report_folder}/refused"),
@@ -110,7 +110,7 @@ def run_requests(deliveries: DataFrame, catalog: Catalog, root: str, report_fold
             *(partial(merge, target) for target in batch.targets()),
         ]
         refused, rejects, *tables = run_together(spark, writes)
-    return RequestResults({table.spec.name: table for table in tables}, refused, rejects)
+    return RequestResults(catalog, dict(tables), refused, rejects)
 
 
 def merge_requests(deliveries: DataFrame, catalog: Catalog, table: Table) -> Table:
@@ -119,4 +119,4 @@ def merge_requests(deliveries: DataFrame, catalog: Catalog, table: Table) -> Tab
     if spec != table.spec:
         raise LoadRefused(f"the catalog gives {spec.name} other columns or keys than the table has: {spec}")
     with open_requests(once(deliveries.where(F.col("target_table") == spec.name)), catalog) as batch:
-        return table.merge(batch.changes(spec), {QUARANTINE: batch.rejects})
+        return table.merge(batch.changes(spec.name), {QUARANTINE: batch.rejects})

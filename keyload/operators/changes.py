@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyload.functions.convert import BUILT_IN, Conversion, Converter
-from keyload.operators.records import POSITION, check_lines, column_value
+from keyload.operators.records import POSITION, check_lines, column_value, with_record
 from keyload.plans.binding import Action, Binding
 from keyload.plans.spec import TableSpec
-from keyload.workspace import compute_once
 
 ACTION = "_action"
 SETS = "_sets"
@@ -99,12 +98,9 @@ def changes_by_place(split: DataFrame, spec: TableSpec, other_types: Conversion
         else:
             values.append(F.expr(_null(name, kind)))
     sets = ["''", *(f"if({places[name]} < 0, '0', '1')" for name in spec.values)]
-    rows = compute_once(split, "record", F.struct(*values)).selectExpr(
-        "record.*",
-        f"struct(file_id, line_no) AS {POSITION}",
-        f"{Action.INSERT} AS {ACTION}",
-        f"concat({', '.join(sets)}) AS {SETS}",
-        f"1L AS {WRITES}",
+    values.append(F.expr(f"concat({', '.join(sets)}) AS {SETS}"))
+    rows = with_record(split, values).selectExpr(
+        "record.*", f"struct(file_id, line_no) AS {POSITION}", f"{Action.INSERT} AS {ACTION}", f"1L AS {WRITES}"
     )
     return Changes(spec, rows, frozenset(Kind(Action.INSERT, (*spec.key, name)) for name in spec.values))
 

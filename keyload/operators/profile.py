@@ -68,26 +68,26 @@ def compare_readers(lines: DataFrame, binding: Binding) -> DataFrame:
     return judged.where("first_empty_field > 0").drop("line")
 
 
-def summarize_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column, with exact counts and the range and absolute sum of its finite numbers.
+def summarize_columns(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """For each column, under its label, exact counts and the range and absolute sum of its finite numbers.
 
     All columns share one scan and one aggregation by (column, value), which also spreads a column over all
     tasks. Integers are told apart as integers: doubles cannot do that beyond 53 bits.
     """
-    types, cells = dict(rows.dtypes), []
-    for column_no, name in enumerate(columns):
+    cells = []
+    for column_no, (name, column_type) in enumerate(rows.dtypes):
         slots = dict.fromkeys(("bigint", "double", "string"), "NULL")
-        slots[COUNTED_AS.get(types[name], "string")] = f"`{name}`"
+        slots[COUNTED_AS.get(column_type, "string")] = f"`{name}`"
         cells.append(", ".join([str(column_no), *(f"CAST({value} AS {kind})" for kind, value in slots.items())]))
     values = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, whole, real, text)")
     counted = values.groupBy(*values.columns).agg(F.count("*").alias("n"))
 
-    every_column = small_frame(rows.sparkSession, [(i, 0) for i in range(len(columns))], "column_no int, n bigint")
+    every_column = small_frame(rows.sparkSession, [(i, 0) for i in range(len(labels))], "column_no int, n bigint")
     number = F.coalesce("real", F.col("whole").cast("double"))
     described = counted.unionByName(every_column, allowMissingColumns=True).withColumns(
         {"is_filled": number.isNotNull() | F.col("text").isNotNull(), "finite": F.when(is_finite(number), number)}
     )
-    return described.groupBy(F.get(F.lit(list(columns)), "column_no").alias("column_name")).agg(
+    return described.groupBy(F.get(F.lit(list(labels)), "column_no").alias("column_name")).agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("sum(if(is_filled, n, 0)) AS n_filled"),
         F.expr("sum(if(real IS NOT NULL AND finite IS NULL, n, 0)) AS n_non_finite"),

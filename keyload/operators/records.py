@@ -9,7 +9,8 @@ Nothing here shuffles, and all of it works on streams too.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from keyload.plans.binding import Binding, check_format
 from keyload.workspace import compute_once
 
 POSITION = "_position"
+VALUES_PER_METHOD = 11
 
 BLANK = "blank"
 VALID = "valid"
@@ -65,13 +67,27 @@ def check_fields(split: DataFrame, binding: Binding) -> DataFrame:
         for i, name in enumerate(binding.columns)
     ]
     values += [constant(value, spec.columns[name]).alias(name) for name, value in binding.constants.items()]
-    converted = compute_once(split, "record", F.when(F.expr(_fits_width(binding)), F.struct(*values)))
+    converted = with_record(split, values, _fits_width(binding))
 
     faults = " ".join(f"WHEN {_is_bad(binding, i)} THEN '{name}'" for i, name in enumerate(binding.columns))
     blamed = converted.withColumn("column_name", F.expr(f"CASE WHEN record IS NULL THEN NULL {faults} END"))
     return blamed.withColumn("verdict", verdict(str(len(binding.columns)), binding.ignore_extra_fields))
 
 
+def with_record(split: DataFrame, values: Sequence[Column], condition: str = "true") -> DataFrame:
+    """Add the struct ``record`` of ``values``, or null where the SQL ``condition`` fails.
+
+    Wide records are computed in parts, so that no generated method grows too long to be compiled.
+    """
+    parts = {}
+    if len(values) > VALUES_PER_METHOD:
+        parts = {f"_part{i}": part for i, part in enumerate(batched(values, VALUES_PER_METHOD))}
+        values = [F.col(f"{name}.*") for name in parts]
+    for name, members in {**parts, "record": values}.items():
+        split = compute_once(split, name, F.when(F.expr(condition), F.struct(*members)))
+    return split.drop(*parts)
+
+
 def verdict(n_bound: str, ignore_extra_fields: bool = False) -> Column:
     """Judge a line by its ``fields``, the ``column_name`` at fault and the SQL for its number of bound columns."""
     return F.expr(f"""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import hashlib
+import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
-from keyload.plans.spec import TableSpec
+from keyload.plans.spec import IDENTIFIER, TableSpec
 from keyload.workspace import small_frame
 
 MAX_CATALOG_COLUMNS = 200_000
@@ -41,20 +43,32 @@ class Catalog:
         for row in sorted(rows, key=lambda row: (row.column_no, row.column_name)):
             self._targets[row.target_table].append(row)
 
-    def spec(self, target: str) -> TableSpec:
-        """The table to write for ``target``. A type that Spark lacks becomes a string; no field can feed it."""
+    def column_names(self, target: str) -> list[str]:
+        """The columns of ``target`` in table order, named as in the store."""
         if target not in self._targets:
             raise LoadRefused(f"the catalog has no table {target!r}")
-        columns, types = self._targets[target], LOADABLE_TYPES | OTHER_TYPES
+        return [column.column_name for column in self._targets[target]]
+
+    def spec(self, target: str) -> TableSpec:
+        """The table to write for ``target``.
+
+        A type that Spark lacks becomes a string; no field can feed it. The store also allows names that suit no
+        folder or Spark column, or that differ only in case. Those are replaced by plain names with a hash.
+        """
+        spellings, types = Counter(name.lower() for name in self.column_names(target)), LOADABLE_TYPES | OTHER_TYPES
+        columns = {
+            _plain_name(column.column_name, is_ambiguous=spellings[column.column_name.lower()] > 1): column
+            for column in self._targets[target]
+        }
         return TableSpec(
-            target,
-            {column.column_name: types.get(column.column_type, "string") for column in columns},
-            partition_key=[column.column_name for column in columns if column.key_role == "partition"],
-            clustering=[column.column_name for column in columns if column.key_role not in (None, "partition")],
+            ".".join(map(_plain_name, target.split(".", 1))),
+            {name: types.get(column.column_type, "string") for name, column in columns.items()},
+            partition_key=[name for name, column in columns.items() if column.key_role == "partition"],
+            clustering=[name for name, column in columns.items() if column.key_role not in (None, "partition")],
         )
 
     def by_target(self, spark: SparkSession) -> DataFrame:
-        """One row per target, with its types by column and its key, ready to be broadcast."""
+        """One row per target, with its key and its types by column in table order, ready to be broadcast."""
         rows = [
             (
                 target,
@@ -65,3 +79,10 @@ class Catalog:
         ]
         schema = "target_table string, column_types map<string, string>, key_columns array<string>"
         return F.broadcast(small_frame(spark, rows, schema))
+
+
+def _plain_name(name: str, is_ambiguous: bool = False) -> str:
+    if re.fullmatch(IDENTIFIER, name) and not is_ambiguous:
+        return name
+    words = re.findall(IDENTIFIER, name) or ["name"]
+    return "_".join([*words, hashlib.sha256(name.encode()).hexdigest()[:12]])

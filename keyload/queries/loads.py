@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import sqlite3
 from dataclasses import replace
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,8 +115,9 @@ def load_resume(spark: SparkSession, sf_dir: str, n_bundles: int = 8) -> DataFra
         files, bundle = f"{folder}/files", F.expr(f"concat(pmod(xxhash64(file_id), {n_bundles}), '.bundle')")
         write_bundle(dataset.dump_lines(spark, sf_dir), files, {"dumps": bundle})
         half = max(1, math.ceil(len(list_files(spark, files)) / 2))
-        next(load.load_in_steps(files, table, ONLINE_DUMP, files_per_step=half), None)
-        list(load.load_in_steps(files, table, ONLINE_DUMP, files_per_step=half))
+        for max_steps in (1, None):
+            run = load.load_in_steps(files, table, ONLINE_DUMP, files_per_step=half)
+            list(islice(run, max_steps))
     return table.latest().read_with_history().selectExpr(*DUMP_FIELDS, f"{POSITION}.file_id", f"{WRITES} AS n_writes")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyload.functions.token import TOKEN, with_token
+from keyload.functions.token import TOKEN, with_tokens
 from keyload.operators import layout, ranges, routing
 from keyload.operators.profile import measure_partitions
 from keyload.plans.ring import Ring
@@ -30,9 +30,7 @@ def _per_particle(report: DataFrame) -> DataFrame:
 def partition_token(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token that each stored row would have under an integer, a double, a text and a composite key."""
     rows = dataset.stored_rows(spark, sf_dir).select(*PARTICLE.key, "subdom", "block")
-    for name, key in CANDIDATE_PARTITION_KEYS.items():
-        rows = with_token(rows, key, name)
-    return rows.select(*PARTICLE.key, *CANDIDATE_PARTITION_KEYS)
+    return with_tokens(rows, CANDIDATE_PARTITION_KEYS).select(*PARTICLE.key, *CANDIDATE_PARTITION_KEYS)
 
 
 def cluster_sort(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -100,4 +100,4 @@ class RequestService:
     def _append(self, batch: MicroBatch, requests: RequestBatch, target: str) -> None:
         table = Table.define(batch.rows.sparkSession, self.root, self.catalog.spec(target))
         if not batch.is_in(table):
-            table.append(requests.changes(table.spec), marks=batch.mark)
+            table.append(requests.changes(target), marks=batch.mark)

@@ -189,10 +189,16 @@ class Table:
         return self._commit({"changes": rows}, next_version, logs, marks)
 
     def compact(self) -> Table:
-        """Settle the pending changes into the rows. Whatever is loaded afterwards counts as later than them."""
+        """Settle the pending changes into the rows. Whatever is loaded afterwards counts as later than them.
+
+        A log that has grown to many folders, as a stream's quarantine does, is gathered into one.
+        """
         if not self.version.pending:
             return self
-        return self._replace_rows(self._rewritten(self._settled_rows(), self._pending_changes()))
+        kept = {name: folders for name, folders in self.version.logs.items() if len(folders) < FOLD_WIDTH}
+        gathered = {name: self.log(name) for name in self.version.logs if name not in kept}
+        rows = self._rewritten(self._settled_rows(), self._pending_changes())
+        return Table(self.spark, self.folder, replace(self.version, logs=kept))._replace_rows(rows, gathered)
 
     def restore(self, number: int) -> Table:
         """Undo the loads since version ``number`` by publishing that state again. No row is copied."""

@@ -61,6 +61,8 @@ TARGETS = {
         ("seen_at", "timestamp", None),
     ],
     "Flow.seen": [("select", "int", "partition")],
+    "../odd.a.b": [("Id", "int", "partition"), ("id", "text", None), ("_token", "int", None), ("`a.b' ", "int", None)],
+    "flow.keyless": [("level", "double", None), ("label", "text", None)],
 }
 
 
@@ -147,9 +149,9 @@ def _stored(dice: random.Random) -> list[dict]:
 
 def _requests(dice: random.Random) -> list[dict]:
     rows = []
-    for file_id in range(-10, 110):
+    for file_id in range(-10, 170):
         target = dice.choice(["flow.particle", *TARGETS])
-        bound = [column for column in TARGETS[target] if column[2] or dice.random() < 0.35]
+        bound = [column for column in TARGETS[target] if column[2] or dice.random() < 0.35] or TARGETS[target][:1]
         dice.shuffle(bound)
         names, kinds = [name for name, _, _ in bound], [kind for _, kind, _ in bound]
         sep = dice.choice([None, None, "\N{SECTION SIGN}", "\N{GRINNING FACE}", *"|.*^\\$[-& \tEd0\n"])

@@ -53,3 +53,18 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def all_code_is_compiled(spark: SparkSession) -> Iterator[None]:
+    """Fails a test in which Spark generates a method too long for the JVM to compile, and so many times slower."""
+    log4j, messages = spark._jvm.org.apache.logging.log4j, spark._jvm.java.io.StringWriter()
+    name = "org.apache.spark.sql.catalyst.expressions.codegen.CodeGenerator"
+    log4j.core.config.Configurator.setLevel(name, log4j.Level.INFO)
+    appender = log4j.core.appender.WriterAppender.createAppender(None, None, messages, "compiler", False, True)
+    appender.start()
+    logger = log4j.LogManager.getLogger(name)
+    logger.addAppender(appender)
+    yield
+    logger.removeAppender(appender)
+    assert [line for line in messages.toString().splitlines() if "too long to be JIT compiled" in line] == []

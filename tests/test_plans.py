@@ -7,15 +7,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from keyload import with_token
+from keyload import Action, Binding, TableSpec, with_token
 from keyload.operators.changes import as_changes
 from keyload.operators.layout import token_order
 from keyload.operators.merge import apply_changes, apply_to_named_rows
+from keyload.operators.records import check_lines
 from keyload.operators.routing import route
-from keyload.plans.binding import Action
 from keyload.queries import audits, dataset, estimates, placement, scans
 from keyload.queries.dataset import BULK_DUMP, PARTICLE
-from tests.support import plan_of, session_settings
+from tests.support import line_table, plan_of, rows_of
 
 
 def shuffles(frame: DataFrame) -> list[str]:
@@ -77,13 +77,17 @@ def test_a_filter_on_the_token_reaches_sorted_files(spark, stored):
     assert "GreaterThan(_token,0)" in plan_of(table.read_with_token().where("token > 0"))
 
 
-def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir):
-    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        records = dataset.dump_records(spark, sample_dir, BULK_DUMP)
-        for frame in (
-            route(records, ["part_id"], dataset.current_ring(spark, sample_dir)),
-            with_token(records, ["part_id", "subdom"]),
-            audits.flag_implausible_records(spark, sample_dir),
-        ):
-            code = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "codegen")
-            assert max(map(int, re.findall(r"maxMethodCodeSize:([0-9]+)", code))) <= 8000
+@pytest.mark.usefixtures("all_code_is_compiled")
+def test_hashing_or_judging_records_as_they_are_read_still_compiles(spark, sample_dir, records):
+    route(records, ["part_id"], dataset.current_ring(spark, sample_dir)).collect()
+    with_token(records, ["part_id", "subdom"]).collect()
+    audits.flag_implausible_records(spark, sample_dir).collect()
+
+
+@pytest.mark.usefixtures("all_code_is_compiled")
+def test_a_wide_record_still_compiles(spark):
+    spec = TableSpec("test.wide", {f"level{i}": "double" for i in range(40)}, ["level0"])
+    lines = line_table(spark, {1: [",".join(map(str, range(40))), "1," * 39 + "x"]}).repartition(1)
+    checked = check_lines(lines, Binding(spec, spec.columns)).select("verdict", "column_name", "record")
+    (_, at_fault, _), (_, _, record) = rows_of(checked)
+    assert (at_fault, record) == ("level39", tuple(range(40)))

@@ -20,6 +20,7 @@ def stated_jobs():
             yield pytest.param(job, sql, id=name)
 
 
+@pytest.mark.usefixtures("all_code_is_compiled")
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
 def test_job_gives_what_its_sql_states(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql), SUMS_OF_DOUBLES)

@@ -96,3 +96,12 @@ def test_folders_that_the_table_no_longer_needs_are_listed(table):
     first_write = table.version.rows.removesuffix("/rows")
     assert third.obsolete_folders() == [f"{table.folder}/{first_write}", f"{table.folder}/{second.version.rows}"]
     assert second.obsolete_folders() == [f"{table.folder}/{first_write}"]
+
+
+def test_compacting_gathers_a_scattered_quarantine(table, monkeypatch):
+    monkeypatch.setattr("keyload.table.FOLD_WIDTH", 2)
+    for bad_line in ("one", "two"):
+        table = load_lines(table, bad_line, rewrite=False)
+    compacted = table.compact()
+    assert len(compacted.version.logs["quarantine"]) == 1
+    assert rows_of(compacted.quarantine().select("line")) == [("one",), ("two",)]
