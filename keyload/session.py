@@ -13,6 +13,9 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM only interprets longer methods, which tables of several dozen columns would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job has its application to itself. With one class loader, generated code is compiled once and not again
+    # for every restart of a stream.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
