@@ -8,6 +8,7 @@ from keyload.errors import ConcurrentCommit, LoadRefused, RejectedLine
 from keyload.functions.convert import Converter
 from keyload.functions.split import COLLAPSE, POSITIONAL
 from keyload.functions.token import with_token
+from keyload.jobs.bundle import bundle_files
 from keyload.jobs.deliver import deliver
 from keyload.jobs.export import export_table, import_table
 from keyload.jobs.load import LoadResult, bulk_write, delete_by_key, load, load_in_steps, load_table, update_by_key
@@ -20,7 +21,7 @@ from keyload.plans.spec import TableSpec
 from keyload.session import build_session
 from keyload.sinks.batches import Batch, Sender
 from keyload.sinks.stores import CassandraSink, FolderSink, StatementSink
-from keyload.sources.text import stream_text
+from keyload.sources.text import scan_text, stream_text
 from keyload.streaming.run import Schedule
 from keyload.streaming.tables import stream_into
 from keyload.table import Table
@@ -50,6 +51,7 @@ __all__ = [
     "TableSpec",
     "build_session",
     "bulk_write",
+    "bundle_files",
     "delete_by_key",
     "deliver",
     "export_table",
@@ -61,6 +63,7 @@ __all__ = [
     "merge_requests",
     "repair",
     "run_requests",
+    "scan_text",
     "stream_into",
     "stream_text",
     "update_by_key",

@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from keyload.errors import ConcurrentCommit, LoadRefused, RejectedLine
 from keyload.functions.split import COLLAPSE, POSITIONAL, READERS
+from keyload.jobs.bundle import bundle_files
 from keyload.jobs.export import export_table, import_table
 from keyload.jobs.load import LoadResult, bulk_write, load
 from keyload.jobs.quality import validate
@@ -78,6 +79,11 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps({"n_rejected": rejects.count()}))
 
 
+def _bundle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pack many small files into OUTPUT/lines.bundle, which loads faster and keeps every line's place."""
+    bundle_files(spark, args.files, args.output)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Settle the pending changes of streams and deferred loads into the table's files."""
     _report(Table.open(spark, args.root, args.table).compact())
@@ -147,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream_arguments = "inbox --root --table --columns --sep --reader --action --checkpoint --interval"
     add("stream", _stream, stream_arguments, reader=COLLAPSE)
     add("validate", _validate, "files --spec --columns --sep --reader --action --strict --output", reader=POSITIONAL)
+    add("bundle", _bundle, "files --output")
     add("compact", _compact, "--root --table")
     add("restore", _restore, "version --root --table")
     add("obsolete", _obsolete, "--root --table")

@@ -50,8 +50,7 @@ def deliver(
         label: the start of the batch ids. Reuse it to finish a stopped run; choose a new one for other files.
         strict: send nothing if any line is bad.
     """
-    spec = binding.table
-    key = [name for name in spec.key if name in binding.bound]
+    spec, key = binding.table, binding.key
     values = [name for name in binding.bound if name not in key]
     with take_in(check_lines(lines_of(spark, files), binding)) as intake:
         if strict:

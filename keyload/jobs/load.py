@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,11 +114,9 @@ def load(table: Table, sources: Sources, *, strict: bool = False, rewrite: bool
 
 def check_sources(table: Table, sources: Sources) -> CheckedSources:
     """Describe, without reading anything yet, how batch or streaming ``sources`` become changes to ``table``."""
-    if not sources or any(binding.table != table.spec for _, binding in sources):
-        raise LoadRefused(f"a load needs at least one source, and all of them bound to {table.spec}")
-    # Equal tables may still list their columns in different orders, and changes follow the stored one.
-    bound = [(lines_of(table.spark, source), replace(binding, table=table.spec)) for source, binding in sources]
-    checked = [check_changes(lines, binding) for lines, binding in bound]
+    if not sources:
+        raise LoadRefused("a load needs at least one source")
+    checked = [check_changes(lines_of(table.spark, files), binding.for_table(table.spec)) for files, binding in sources]
     if len({tuple(lines.columns) for lines in checked}) > 1:
         raise LoadRefused("the sources of one load are either all plain files, or all bundles and line tables")
     return CheckedSources(reduce(DataFrame.union, checked), kinds_of(binding for _, binding in sources))
@@ -171,4 +169,5 @@ def load_in_steps(files: Files, table: Table, binding: Binding, files_per_step:
 
 
 def first_file_id(table: Table) -> int:
+    """The id of the first plain file in the table's next load."""
     return table.version.number * FILE_IDS_PER_VERSION + 1

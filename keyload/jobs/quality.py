@@ -70,33 +70,37 @@ def load_whole_files(files: Source, table: Table, binding: Binding) -> tuple[Tab
     Returns the table and each file's outcome: its ``path`` and ``status``, its ``first_bad_line`` with the
     ``reason``, the ``n_records`` loaded from it, and the ``n_rows`` of the table that it wrote last.
     """
-    spec = table.spec
-    with take_in(check_lines(lines_of(table.spark, files), binding), first_file_id(table)) as intake:
-        verdicts = intake.checked.groupBy("file_id", "path", "verdict").agg(
-            F.count("*").alias("n_lines"), F.min("line_no").alias("line_no")
-        )
-        outcomes = verdicts.groupBy("file_id").agg(
-            F.min("path").alias("path"),
-            F.expr(f"sum(if({IS_VALID}, n_lines, 0)) AS n_valid"),
-            F.expr(f"min(if({IS_REJECTED}, struct(line_no, verdict), NULL)) AS first_bad"),
-        )
-        outcomes = materialize(outcomes)
-        failed = outcomes.where("first_bad IS NOT NULL").select("file_id")
+    spark, binding = table.spark, binding.for_table(table.spec)
+    with take_in(check_lines(lines_of(spark, files), binding), first_file_id(table)) as intake:
+        outcomes = materialize(_judge_files(intake.checked))
+        failed = outcomes.where("status = 'failed'").select("file_id")
         records = valid_records(lookup_join(intake.checked, failed, ["file_id"], ["line_no"], "left_anti"))
-        winners = records.groupBy(*spec.key).agg(F.max(f"{POSITION}.file_id").alias("_winner"))
+        winners = records.groupBy(*binding.key).agg(F.max(f"{POSITION}.file_id").alias("_winner"))
         rows_won = winners.groupBy(F.col("_winner").alias("file_id")).agg(F.count("*").alias("n_rows"))
-        changes = as_changes(records, spec, binding.action)
-        table, rows_won = run_together(
-            table.spark, [lambda: table.merge(changes, {QUARANTINE: intake.rejects}), lambda: materialize(rows_won)]
-        )
-    return table, outcomes.join(rows_won, "file_id", "left").selectExpr(
+        writes = [
+            partial(table.merge, as_changes(records, table.spec, binding.action), {QUARANTINE: intake.rejects}),
+            partial(materialize, rows_won),
+        ]
+        table, rows_won = run_together(spark, writes)
+    return table, outcomes.join(rows_won, "file_id", "left").fillna({"n_rows": 0})
+
+
+def _judge_files(checked: DataFrame) -> DataFrame:
+    verdicts = checked.groupBy("file_id", "path", "verdict").agg(
+        F.count("*").alias("n_lines"), F.min("line_no").alias("line_no")
+    )
+    files = verdicts.groupBy("file_id").agg(
+        F.min("path").alias("path"),
+        F.expr(f"sum(if({IS_VALID}, n_lines, 0)) AS n_valid"),
+        F.expr(f"min(if({IS_REJECTED}, struct(line_no, verdict), NULL)) AS first_bad"),
+    )
+    return files.selectExpr(
         "file_id",
         "path",
         "if(first_bad IS NULL, 'loaded', 'failed') AS status",
         "first_bad.line_no AS first_bad_line",
         "first_bad.verdict AS reason",
         "if(first_bad IS NULL, n_valid, 0) AS n_records",
-        "coalesce(n_rows, 0) AS n_rows",
     )
 
 
@@ -116,7 +120,7 @@ def repair(spark: SparkSession, files: Source, binding: Binding, folder: str) ->
 
     Returns the repaired records. Reloading one is safe if it ``is_latest``: no later line has its key.
     """
-    key = list(binding.table.key)
+    key = binding.key
     with take_in(check_lines(lines_of(spark, files), binding)) as intake:
         rejects = intake.rejects.withColumnRenamed("column_name", "first_fault")
         mended = compute_once(rejects, "fields", lenient_fields(F.col("line"), binding.sep))

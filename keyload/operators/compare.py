@@ -121,7 +121,7 @@ def named_rows(stored: DataFrame, deletes: Sequence[tuple[DataFrame, Binding]])
     """The stored rows that line tables of keys name, with how many lines do and which is the first."""
     spec, matched, labels = deletes[0][1].table, stored, []
     for lines, binding in deletes:
-        named, rest = spec.key[: len(binding.bound)], spec.key[len(binding.bound) :]
+        named, rest = binding.key, spec.key[len(binding.key) :]
         labels.append(f"_match{len(labels)}")
         match = F.struct(F.count("*").alias("n"), F.min(POSITION).alias("first")).alias(labels[-1])
         keys = read_records(lines, binding).groupBy(*named).agg(match)

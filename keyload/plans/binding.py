@@ -7,7 +7,7 @@ import decimal
 import math
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import IntEnum
 from fractions import Fraction
 
@@ -79,11 +79,22 @@ class Binding:
         """Every column that a record has a value for, from a field or a constant."""
         return (*self.columns, *self.constants)
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        """The key columns that a record has: all of them, unless it deletes more than one row."""
+        return tuple(name for name in self.table.key if name in self.bound)
+
     @property
     def ddl(self) -> str:
         """The schema of a record."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.table.types(self.bound).items())
 
+    def for_table(self, spec: TableSpec) -> Binding:
+        """This binding for a stored table, which must equal its own but for the order of the columns."""
+        if spec != self.table:
+            raise LoadRefused(f"the files are bound to {self.table}, but the table is {spec}")
+        return replace(self, table=spec)
+
     def converter(self, column: str) -> Converter:
         chosen = self.converters.get(column) or BUILT_IN[self.table.columns[column]]
         return chosen if isinstance(chosen, Converter) else Converter(chosen)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import posixpath
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
@@ -55,30 +55,36 @@ def take_in(checked: DataFrame, first_file_id: int = 1) -> Iterator[Intake]:
     Lines from plain files get their ``file_id`` and ``line_no`` here; files that state no id are numbered from
     ``first_file_id``. Of the text, only the rejected lines are kept.
     """
-    columns = [
-        "* EXCEPT (line)",
-        f"if({IS_REJECTED}, line, NULL) AS line",
-        "octet_length(line) + 1 AS n_bytes",
-        *(["CAST(NULL AS string) AS path"] if is_numbered(checked) else ROW_PLACE),
-    ]
-    with cached(checked.selectExpr(*columns)) as compact:
-        totals = [*line_counts().values(), F.expr("coalesce(sum(n_bytes), 0) AS n_bytes")]
-        if is_numbered(checked):
-            splits, numbered = compact.agg(*totals).collect(), compact
+    kept = ["* EXCEPT (line)", f"if({IS_REJECTED}, line, NULL) AS line", "octet_length(line) + 1 AS n_bytes"]
+    totals = {**line_counts(), "n_bytes": F.expr("coalesce(sum(n_bytes), 0)")}
+    with number_lines(checked.selectExpr(*kept), first_file_id, totals) as (numbered, counts):
+        yield Intake(numbered, LineCounts(**counts))
+
+
+@contextmanager
+def number_lines(
+    lines: DataFrame, first_file_id: int, totals: Mapping[str, Column] | None = None
+) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+    """Cached lines with a ``file_id``, ``line_no`` and ``path``, and any sums or counts taken in the same pass."""
+    totals = totals or {}
+    sums = [F.count("*").alias("n_rows"), *(total.alias(name) for name, total in totals.items())]
+    places = ["CAST(NULL AS string) AS path"] if is_numbered(lines) else ROW_PLACE
+    with cached(lines.selectExpr("*", *places)) as kept:
+        if is_numbered(lines):
+            splits, numbered = kept.agg(*sums).collect(), kept
         else:
             # One row per input split: the list that Spark already holds in order to schedule the scan.
             span = F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row")
-            splits = compact.groupBy("path", "split_start", "split_id").agg(*totals, *span).collect()
-            numbered = _number_lines(compact, splits, first_file_id)
-        counts = {count.name: sum(split[count.name] for split in splits) for count in fields(LineCounts)}
-        yield Intake(numbered, LineCounts(**counts))
+            splits = kept.groupBy("path", "split_start", "split_id").agg(*sums, *span).collect()
+            numbered = _with_line_numbers(kept, splits, first_file_id)
+        yield numbered, {name: sum(split[name] for split in splits) for name in totals}
 
 
-def _number_lines(scanned: DataFrame, splits: Sequence[Row], first_file_id: int) -> DataFrame:
+def _with_line_numbers(scanned: DataFrame, splits: Sequence[Row], first_file_id: int) -> DataFrame:
     """Row ids are consecutive within a split, so the number of its first line gives those of the others."""
     unstated, lines_before, starts = {}, Counter(), {}
     for split in sorted(splits, key=lambda split: (input_order(split.path), split.split_start)):
-        if split.split_id in starts or split.last_row - split.first_row + 1 != split.n_lines:
+        if split.split_id in starts or split.last_row - split.first_row + 1 != split.n_rows:
             raise LoadRefused(f"{split.path} is named by more than one source")
         file_id = stated_file_id(split.path)
         if file_id is None:
@@ -86,7 +92,7 @@ def _number_lines(scanned: DataFrame, splits: Sequence[Row], first_file_id: int)
         # Files in one folder that state the same id continue one another.
         file = posixpath.dirname(split.path), file_id
         starts[split.split_id] = file_id, lines_before[file] + 1, split.first_row
-        lines_before[file] += split.n_lines
+        lines_before[file] += split.n_rows
     rows = [(split_id, *start) for split_id, start in starts.items()]
     known = small_frame(scanned.sparkSession, rows, "split_id bigint, file_id bigint, start bigint, first_row bigint")
     joined = scanned.join(F.broadcast(known) if len(rows) <= MAX_BROADCAST_SPLITS else known, "split_id", "left")

@@ -1,4 +1,4 @@
-"""Streams that count, sort or pass on arriving lines. Their input is a streaming line table."""
+"""Streams that count, sort or pass on arriving lines. Their input is a stream of bundles or of a line table."""
 
 from __future__ import annotations
 

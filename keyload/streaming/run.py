@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from keyload.session import default_settings
 from keyload.table import Marks, Table
 
 STATE_STORE = "spark.sql.streaming.stateStore"
@@ -81,18 +81,6 @@ class Schedule:
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
         # State partitions are fixed for good at the first start, and each one costs a commit in every batch.
         one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _default_settings(spark, {**one_per_core, **(settings or {})}):
+        # A stream copies the session's settings as it starts.
+        with default_settings(spark, {**one_per_core, **(settings or {})}):
             return writer.start(checkpointLocation=self.checkpoint)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings for a while. A stream copies the session's settings as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

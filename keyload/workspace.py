@@ -9,18 +9,21 @@ from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyload.filesystem import FileSystem, fresh_path
+from keyload.session import default_settings
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+# A task that writes or reads a cache on disk holds its last hundred blocks on the heap, unknown to Spark.
+SMALL_CACHE_BLOCKS = {"spark.sql.inMemoryColumnarStorage.batchSize": "1000"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,9 +69,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` at hand for the ``with`` block. The lineage stays, so what an executor loses is computed again."""
+    """Keep ``rows`` at hand for the ``with`` block. The lineage stays, so what an executor loses is computed again.
+
+    They go to the executors' disks: they are as many as the input has, and the heap is better spent on sorting.
+    """
+    with default_settings(rows.sparkSession, SMALL_CACHE_BLOCKS):
+        rows.persist(StorageLevel.DISK_ONLY)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

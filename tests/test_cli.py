@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict
+from pathlib import Path
 
 import pytest
 
@@ -32,7 +33,8 @@ def test_the_life_of_a_table(spark, tmp_path, keyload):
     report = json.loads(keyload("bulk-write ~/dump --root ~/tables --spec ~/notes.json --columns k,t,a --sep ;"))
     assert (report["version"], report["n_valid"], report["n_rejected"]) == (1, 2, 1)
 
-    keyload(f"load ~/keys {table} --columns k --action delete --defer")
+    keyload("bundle ~/keys --output ~/packed")
+    keyload(f"load ~/packed/lines.bundle {table} --columns k --action delete --defer")
     keyload(f"stream ~/inbox {table} --columns b,k,t --checkpoint ~/progress")
     assert json.loads(keyload(f"compact {table}")) == {"table": "test.notes", "version": 4}
     assert len(keyload(f"obsolete {table}").splitlines()) == 3
@@ -55,3 +57,9 @@ def test_ready_made_jobs_are_listed_and_run(spark, tmp_path, sample_dir, keyload
     assert "trajectory_gaps" in keyload("jobs")
     keyload(f"run trajectory_gaps {sample_dir} --output ~/gaps")
     assert not spark.read.parquet(f"{tmp_path}/gaps").isEmpty()
+
+
+def test_the_guide_describes_every_ready_made_job(keyload):
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    for name, summary in (line.split(maxsplit=1) for line in keyload("jobs").splitlines()):
+        assert f"| `{name}` | {summary} |" in guide

@@ -8,7 +8,7 @@ import gzip
 import pytest
 from pyspark.sql import SparkSession
 
-from keyload import Binding, LoadRefused, TableSpec
+from keyload import Binding, LoadRefused, TableSpec, bundle_files
 from keyload.operators.records import check_lines, with_line_numbers
 from keyload.sinks.text import write_bundle
 from keyload.sources.intake import LineCounts, take_in
@@ -33,6 +33,18 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, spli
     assert placed == [(file_id, i + 1, lines[i]) for file_id, size in ((1, 1000), (2, 400)) for i in range(size)]
 
 
+def test_line_numbers_survive_the_loss_of_the_cached_lines(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": "".join(f"{i}\n" for i in range(1, 501))})
+    small_splits = session_settings(spark, {"spark.sql.files.maxPartitionBytes": 300})
+    with small_splits, take_in(check_lines(scan_text(spark, folder), WHOLE_LINE)) as intake:
+        # As when executors are lost, and those that replace them would split the file otherwise.
+        blocks = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        for rdd in blocks:
+            rdd.unpersist(True)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+        assert blocks and rows_of(with_line_numbers(intake.records)) == [(1, i, str(i)) for i in range(1, 501)]
+
+
 def test_line_ends_blank_lines_and_empty_files(spark, tmp_path):
     folder = write_files(tmp_path, {"a": "", "b": "\N{BYTE ORDER MARK}one\r\n\ntwo\rthree"})
     assert placed_lines(spark, folder) == [(1, 1, "one"), (1, 3, "two"), (1, 4, "three")]
@@ -77,6 +89,7 @@ def test_a_bundle_keeps_every_line_and_its_place(spark, tmp_path):
 
 @pytest.mark.parametrize("line", ["1:2", "one:2:text", ""])
 def test_a_line_without_its_place_fails_a_bundle(spark, tmp_path, line):
+    # The damage is made up for the test.
     write_files(tmp_path, {"bad.bundle": f"1:1:fine\n{line}\n"})
     with pytest.raises(Exception, match="does not start with its place"):
         scan_text(spark, f"{tmp_path}/bad.bundle").collect()
@@ -86,3 +99,11 @@ def test_bundles_are_recognized_inside_a_folder_but_not_among_plain_files(spark,
     assert rows_of(scan_text(spark, write_files(tmp_path, {"a.bundle": "3:4:text"}))) == [(3, 4, "text")]
     with pytest.raises(LoadRefused, match="bundles"):
         scan_text(spark, write_files(tmp_path, {"plain": "text"}))
+
+
+def test_plain_files_can_be_packed_into_a_bundle(spark, tmp_path):
+    files = write_files(tmp_path / "input", {"part-10": "c\n", "part-9": "a\r\n\r\nb"})
+    lines = bundle_files(spark, files, f"{tmp_path}/packed", first_file_id=5)
+    assert rows_of(lines) == [(5, 1, "a"), (5, 2, ""), (5, 3, "b"), (6, 1, "c")] and len(lines.inputFiles()) == 1
+    index = spark.read.parquet(f"{tmp_path}/packed/index").selectExpr("file_id", "substring_index(path, '/', -1)")
+    assert rows_of(index) == [(5, "part-9"), (6, "part-10")]
