@@ -128,7 +128,7 @@ def repair(spark: SparkSession, files: Source, binding: Binding, folder: str) ->
         still_bad = retried.where(f"NOT {IS_VALID}").withColumn("column_name", F.col("first_fault"))
 
         repaired = valid_records(retried)
-        rivals = lookup_join(intake.records, repaired.select(*key).distinct(), key, [POSITION], "left_semi")
+        rivals = lookup_join(intake.records, repaired.select(*key), key, [POSITION], "left_semi")
         lasts = rivals.unionByName(repaired).groupBy(*key).agg(F.max(POSITION).alias("_last"))
         is_latest = (F.col(POSITION) == F.col("_last")).alias("is_latest")
         marked = with_line_numbers(salted_join(repaired, lasts, key, [POSITION]).select(*repaired.columns, is_latest))

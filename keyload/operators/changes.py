@@ -49,6 +49,10 @@ class Changes:
         """The numbers of leading key columns that deletes name."""
         return sorted({len(kind.columns) for kind in self.kinds if kind.action == Action.DELETE})
 
+    @property
+    def only_deletes(self) -> bool:
+        return {kind.action for kind in self.kinds} == {Action.DELETE}
+
     def deletes(self, width: int) -> DataFrame:
         """The deletes that name exactly the first ``width`` key columns."""
         shape = [f"`{name}` IS {'NOT ' if i < width else ''}NULL" for i, name in enumerate(self.spec.key)]

@@ -16,11 +16,11 @@ from keyload.sources.requests import check_request_lines
 USUAL_SEPARATORS = (",", ";", "|", "\t", " ", ":", "^")
 
 
-def infer_types(lines: DataFrame, sep: str = ",", reader: str = POSITIONAL, min_share: float = 0.99) -> DataFrame:
+def infer_types(lines: DataFrame, sep: str = ",", reader: str = POSITIONAL, min_share: float = 0.995) -> DataFrame:
     """Propose a ``column_type`` for each field of the lines that have the most common width.
 
     It is the narrowest type that converts at least ``min_share`` of the field's ``n_values``; ``n_failing``
-    counts the rest. A single whole number beyond 32 bits rules out ``int``, because that is no dirt.
+    counts the rest, whose lines a load would reject.
     """
     check_format(sep, reader)
     split = with_fields(lines.select("line"), sep, reader)
@@ -32,15 +32,13 @@ def infer_types(lines: DataFrame, sep: str = ",", reader: str = POSITIONAL, min_
         F.count("whole").alias("n_bigint"),
         F.count(F.coalesce("whole", to_double(F.col("text")))).alias("n_double"),
     )
-    is_whole, is_number = (F.col(count) >= F.col("n_values") * min_share for count in ("n_bigint", "n_double"))
-    whole_type = F.when(F.col("n_int") == F.col("n_bigint"), "int").otherwise("bigint")
-    n_converted = F.when(is_whole, F.col("n_bigint")).when(is_number, F.col("n_double")).otherwise(F.col("n_values"))
-    fields = counts.select(
-        "width",
-        F.expr("index + 1 AS field_no"),
-        F.when(is_whole, whole_type).when(is_number, "double").otherwise("text").alias("column_type"),
-        "n_values",
-        (F.col("n_values") - n_converted).alias("n_failing"),
+    n_converted = {"int": "n_int", "bigint": "n_bigint", "double": "n_double", "text": "n_values"}
+    proposals = [
+        f"WHEN {count} >= n_values * {min_share}D THEN struct('{kind}' AS column_type, n_values - {count} AS n_failing)"
+        for kind, count in n_converted.items()
+    ]
+    fields = counts.withColumn("best", F.expr(f"CASE {' '.join(proposals)} END")).selectExpr(
+        "width", "index + 1 AS field_no", "best.column_type", "n_values", "best.n_failing"
     )
     # A width has as many rows as one of its lines has fields.
     widths = fields.groupBy("width", "n_values").agg(F.collect_list(F.struct(*fields.columns[1:])).alias("fields"))

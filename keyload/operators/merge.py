@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from keyload.operators.changes import ACTION, IS_DELETE, POSITION_TYPE, SETS, WRITES, Changes, as_changes
 from keyload.operators.records import POSITION
 from keyload.operators.skew import can_broadcast, lookup_join
-from keyload.plans.binding import Action
 
 APPLY_ORDER = f"struct({POSITION}.file_id, {POSITION}.line_no, {ACTION})"
 
@@ -44,7 +43,7 @@ def combine(changes: Changes) -> DataFrame:
 
 def apply_changes(stored: DataFrame | None, changes: Changes) -> DataFrame:
     """The table after ``changes`` have been applied to the ``stored`` rows in input order."""
-    if stored is not None and {kind.action for kind in changes.kinds} == {Action.DELETE}:
+    if stored is not None and changes.only_deletes:
         return _without_deleted(stored, changes)
     return resolve(row_histories(stored, changes)).drop(POSITION, WRITES)
 
@@ -53,7 +52,7 @@ def apply_to_named_rows(stored: DataFrame, changes: Changes) -> DataFrame:
     """Like :func:`apply_changes`, for a large table: if the changes are few, rows they do not name stay in place."""
     key = list(changes.spec.key[: min(changes.delete_widths, default=None)])
     named = changes.rows.select(*key)
-    if not (key and can_broadcast(named)):
+    if changes.only_deletes or not key or not can_broadcast(named):
         return apply_changes(stored, changes)
     touched, untouched = (stored.join(F.broadcast(named), key, how) for how in ("left_semi", "left_anti"))
     return apply_changes(touched, changes).unionByName(untouched)
@@ -121,6 +120,6 @@ def _without_deleted(stored: DataFrame, changes: Changes) -> DataFrame:
     """With nothing but deletes, order does not matter, and a short list of keys spares the table a shuffle."""
     key = changes.spec.key
     for width in changes.delete_widths:
-        named = changes.deletes(width).select(*key[:width]).distinct()
+        named = changes.deletes(width).select(*key[:width])
         stored = lookup_join(stored, named, key[:width], key[width:], "left_anti")
     return stored.select(*changes.spec.columns)

@@ -87,6 +87,8 @@ def summarize_columns(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     described = counted.unionByName(every_column, allowMissingColumns=True).withColumns(
         {"is_filled": number.isNotNull() | F.col("text").isNotNull(), "finite": F.when(is_finite(number), number)}
     )
+    # Without their low bits, ordinary numbers add up exactly, so the sum does not depend on the order of the rows.
+    low_bits = "(abs(finite) % pow(2, -16))"
     return described.groupBy(F.get(F.lit(list(labels)), "column_no").alias("column_name")).agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("sum(if(is_filled, n, 0)) AS n_filled"),
@@ -94,7 +96,7 @@ def summarize_columns(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
         F.expr("count_if(is_filled) AS n_distinct"),
         F.expr("min(finite) AS min_value"),
         F.expr("max(finite) AS max_value"),
-        F.expr("sum(abs(finite) * n) AS abs_sum"),
+        F.expr(f"sum((abs(finite) - {low_bits}) * n) + sum({low_bits} * n) AS abs_sum"),
     )
 
 

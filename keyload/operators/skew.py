@@ -33,7 +33,7 @@ def lookup_join(
     """Like :func:`salted_join`, but if the ``facts`` prove small they are broadcast and ``rows`` stay in place."""
     if can_broadcast(facts):
         return rows.join(F.broadcast(facts), list(on), how)
-    return salted_join(rows, facts, on, spread, how)
+    return salted_join(rows, facts.distinct() if how in ("left_semi", "left_anti") else facts, on, spread, how)
 
 
 def salted_join(

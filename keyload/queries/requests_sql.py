@@ -85,7 +85,7 @@ RUN_LOAD_REQUESTS = f"""
     ),
     sizes AS (SELECT target_table, count(DISTINCT [row_key]) AS size FROM written GROUP BY ALL)
     SELECT target_table, column_name, coalesce(size, 0) AS n_rows, count(spelling) AS n_filled,
-        count(DISTINCT spelling) AS n_distinct, sum(abs(number)) FILTER (isfinite(number)) AS abs_sum
+        count(DISTINCT spelling) AS n_distinct, fsum(abs(number)) FILTER (isfinite(number)) AS abs_sum
     FROM target_columns LEFT JOIN sizes USING (target_table) LEFT JOIN written USING (target_table, column_name)
     WHERE target_table IN (SELECT target_table FROM load_requests WHERE file_id IN {RUNNABLE})
     GROUP BY ALL

@@ -64,12 +64,14 @@ INFER_FIELD_TYPES = f"""
             count({convert("text", "bigint")}) AS n_bigint, count({convert("text", "double")}) AS n_double
         FROM cells GROUP BY field_no
     )
-    SELECT field_no,
-        CASE WHEN n_bigint >= n_values * 0.99::double THEN if(n_int = n_bigint, 'int', 'bigint')
-             WHEN n_double >= n_values * 0.99::double THEN 'double' ELSE 'text' END AS column_type,
-        n_values,
-        n_values - CASE column_type WHEN 'text' THEN n_values WHEN 'double' THEN n_double ELSE n_bigint END AS n_failing
-    FROM counts
+    SELECT DISTINCT ON (field_no) field_no, column_type, n_values, n_values - n_converted AS n_failing
+    FROM (
+        SELECT field_no, n_values, unnest([1, 2, 3, 4]) AS preference,
+            unnest(['int', 'bigint', 'double', 'text']) AS column_type,
+            unnest([n_int, n_bigint, n_double, n_values]) AS n_converted
+        FROM counts
+    )
+    WHERE n_converted >= n_values * 0.995::double ORDER BY field_no, preference
 """
 
 CAST_INT = f"SELECT file_id, line_no, part_id, par_type, subdom, family FROM {FULL_DUMP_LINES}"

@@ -37,3 +37,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

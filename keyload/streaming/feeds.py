@@ -103,7 +103,8 @@ def stream_to_nodes(
 ) -> StreamingQuery:
     """Send every record, with its ``file_id`` and ``line_no``, to the node that owns it.
 
-    Progress is saved only after the last, partial batches are out. A replay sends the same batches again.
+    Progress is saved only after the last, partial batches are out. A replay sends the same batches again, as
+    long as the ring and the sender's writers and batch size are changed only after a clean stop.
     """
     records = with_line_numbers(read_records(lines, binding))
     routed = route(records, binding.table.partition_key, ring).drop(TOKEN, "ring_token")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keyload.session import default_settings
+from keyload.session import default_settings, is_local
 from keyload.table import Marks, Table
 
+MIN_CLUSTER_PARTITIONS = 200
 STATE_STORE = "spark.sql.streaming.stateStore"
 # State with one entry per key can outgrow the heap, so it goes to RocksDB.
 LARGE_STATE = {
@@ -79,8 +80,12 @@ class Schedule:
         spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(on_batch)
-        # State partitions are fixed for good at the first start, and each one costs a commit in every batch.
-        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         # A stream copies the session's settings as it starts.
-        with default_settings(spark, {**one_per_core, **(settings or {})}):
+        with default_settings(spark, {"spark.sql.shuffle.partitions": _state_partitions(spark), **(settings or {})}):
             return writer.start(checkpointLocation=self.checkpoint)
+
+
+def _state_partitions(spark: SparkSession) -> str:
+    """One per core, as each costs a commit in every batch. The number stays for good, and a cluster may yet grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return str(cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS))
