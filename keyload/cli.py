@@ -19,13 +19,16 @@ from pyspark.sql import SparkSession
 from keyload.errors import ConcurrentCommit, LoadRefused, RejectedLine
 from keyload.functions.split import COLLAPSE, POSITIONAL, READERS
 from keyload.jobs.bundle import bundle_files
+from keyload.jobs.deliver import deliver
 from keyload.jobs.export import export_table, import_table
-from keyload.jobs.load import LoadResult, bulk_write, load
+from keyload.jobs.load import LoadResult, load
 from keyload.jobs.quality import validate
 from keyload.plans.binding import Action, Binding
 from keyload.plans.spec import TableSpec
 from keyload.queries.listing import ready_made_jobs
 from keyload.session import build_session
+from keyload.sinks.batches import Sender
+from keyload.sinks.stores import CassandraSink
 from keyload.sources.text import stream_text
 from keyload.streaming.run import Schedule
 from keyload.streaming.tables import stream_into
@@ -45,18 +48,27 @@ ARGUMENTS = {
     "--sep": {"default": ",", "help": "the character between fields (default: a comma)"},
     "--reader": {"choices": READERS, "help": "keep empty fields in place, or drop them (default: %(default)s)"},
     "--action": {"choices": [action.name.lower() for action in Action], "default": "insert"},
+    "--constants": {"type": json.loads, "default": {}, "help": "a JSON object of values that every row gets"},
+    "--ignore-extra-fields": {"action": "store_true", "help": "load the leading fields of wider lines"},
     "--strict": {"action": "store_true", "help": "fail if any line is bad"},
     "--defer": {"action": "store_true", "help": "leave the changes pending instead of rewriting the table"},
     "--checkpoint": {"required": True, "help": "the shared folder for the stream's progress"},
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--output": {"required": True, "help": "a new folder for the result"},
+    "--statement": {"required": True, "help": "the CQL to run for each row, with one ? for each bound column"},
+    "--servers": {"default": "localhost", "help": "the nodes to contact first, separated by commas"},
+    "--port": {"type": int, "default": CassandraSink.port},
+    "--cluster-name": {"help": "send nothing to a cluster with another name"},
+    "--writers": {"type": int, "default": Sender.writers, "help": "how many tasks send (default: %(default)s)"},
+    "--batch-size": {"type": int, "default": 100, "help": "the rows in a batch (default: %(default)s)"},
 }
+BINDING = "--columns --sep --reader --action --constants --ignore-extra-fields"
 
 
 def _bulk_write(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn files into a token-sorted table, which is created if it is missing."""
-    columns, spec = args.columns.split(","), _read_spec(args.spec)
-    _report_load(bulk_write(spark, args.files, columns, spec, args.root, args.sep, args.reader, strict=args.strict))
+    table = Table.define(spark, args.root, _read_spec(args.spec), token_sorted=True)
+    _report_load(load(table, [(args.files, _binding(table.spec, args))], strict=args.strict))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +85,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _report(table.latest())
 
 
+def _send(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a statement on a Cassandra cluster for the last record of each key, and keep the receipts."""
+    binding = _binding(_read_spec(args.spec), args)
+    sink = CassandraSink(args.statement, binding.bound, args.servers.split(","), args.port, args.cluster_name)
+    sender = Sender(sink, args.writers, args.batch_size)
+    delivery = deliver(spark, args.files, binding, sender, args.output, strict=args.strict)
+    print(json.dumps({**asdict(delivery.counts), "n_batches": delivery.receipts.count()}))
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the lines that a load would reject, without loading anything."""
     rejects = validate(spark, args.files, _binding(_read_spec(args.spec), args), args.output, args.strict)
@@ -127,7 +148,8 @@ def _read_spec(path: str) -> TableSpec:
 
 
 def _binding(spec: TableSpec, args: argparse.Namespace) -> Binding:
-    return Binding(spec, args.columns.split(","), args.sep, args.reader, Action[args.action.upper()])
+    options = {name: getattr(args, name) for name in ("sep", "reader", "constants", "ignore_extra_fields")}
+    return Binding(spec, args.columns.split(","), action=Action[args.action.upper()], **options)
 
 
 def _report(table: Table, **details: float) -> None:
@@ -148,11 +170,12 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **ARGUMENTS[argument])
         command.set_defaults(handler=handler, **defaults)
 
-    add("bulk-write", _bulk_write, "files --root --spec --columns --sep --reader --strict", reader=POSITIONAL)
-    add("load", _load, "files --root --table --columns --sep --reader --action --strict --defer", reader=COLLAPSE)
-    stream_arguments = "inbox --root --table --columns --sep --reader --action --checkpoint --interval"
-    add("stream", _stream, stream_arguments, reader=COLLAPSE)
-    add("validate", _validate, "files --spec --columns --sep --reader --action --strict --output", reader=POSITIONAL)
+    add("bulk-write", _bulk_write, f"files --root --spec {BINDING} --strict", reader=POSITIONAL)
+    add("load", _load, f"files --root --table {BINDING} --strict --defer", reader=COLLAPSE)
+    add("stream", _stream, f"inbox --root --table {BINDING} --checkpoint --interval", reader=COLLAPSE)
+    cluster = "--statement --servers --port --cluster-name --writers --batch-size"
+    add("send", _send, f"files --spec {BINDING} {cluster} --strict --output", reader=COLLAPSE)
+    add("validate", _validate, f"files --spec {BINDING} --strict --output", reader=POSITIONAL)
     add("bundle", _bundle, "files --output")
     add("compact", _compact, "--root --table")
     add("restore", _restore, "version --root --table")

@@ -3,10 +3,11 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 
-from keyload import Table
+from keyload import FolderSink, Table
 from keyload.cli import main
 from tests.support import NOTES, rows_of, write_files
 
@@ -46,6 +47,17 @@ def test_the_life_of_a_table(spark, tmp_path, keyload):
     assert rows() == [(1, 1, "a", None), (2, 1, "b", None)]
 
 
+def test_sending_to_a_cluster_with_a_folder_in_its_place(spark, tmp_path, keyload, monkeypatch):
+    folder = FolderSink(f"{tmp_path}/store")
+    monkeypatch.setattr("keyload.cli.CassandraSink", make_sink := MagicMock(return_value=folder))
+    write_files(tmp_path, {"dump": "1,1,more\n2,1\n1,1\n"})
+    binding = '--spec ~/notes.json --columns k,t --constants {"a":"run"} --ignore-extra-fields'
+    cluster = "--statement CQL --servers one,two --port 9 --writers 1 --batch-size 1"
+    assert json.loads(keyload(f"send ~/dump {binding} {cluster} --output ~/receipts"))["n_batches"] == 2
+    make_sink.assert_called_once_with("CQL", ("k", "t", "a"), ["one", "two"], 9, None)
+    assert rows_of(folder.received(spark, "k int, a string").select("k", "a")) == [(1, "run"), (2, "run")]
+
+
 def test_refusals_are_one_line_and_a_failing_status(tmp_path, keyload):
     write_files(tmp_path, {"dump": "1,x\n"})
     assert "no table" in keyload("load ~/dump --root ~ --table test.notes --columns k,t", status=1)
