@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keyload.errors import LoadRefused
 from keyload.functions.split import COLLAPSE, POSITIONAL
 from keyload.operators.changes import Changes, Kind, check_changes, kinds_of
-from keyload.operators.records import fail_on_first
+from keyload.operators.records import fail_on_first, line_counts
 from keyload.plans.binding import Action, Binding
 from keyload.plans.spec import TableSpec
-from keyload.sources.intake import LineCounts, take_in
+from keyload.sources.intake import Intake, LineCounts, take_in
 from keyload.sources.text import Files, Source, lines_of, list_files, literal_path
-from keyload.table import LOADED_FILES, LOG_SCHEMAS, QUARANTINE, Logs, Marks, Table
+from keyload.table import LOADED_FILES, LOADED_PATHS, LOG_SCHEMAS, QUARANTINE, Logs, Marks, Table
 from keyload.workspace import small_frame
 
 log = logging.getLogger(__name__)
@@ -128,12 +128,13 @@ def load_checked(
     *,
     strict: bool = False,
     rewrite: bool = True,
-    logs: Logs | None = None,
+    further_logs: Callable[[Intake], Logs] | None = None,
     marks: Marks | None = None,
 ) -> LoadResult:
-    """The second half of :func:`load`. Any further ``logs`` and ``marks`` go into the same commit."""
-    started, logs = time.monotonic(), dict(logs or {})
+    """The second half of :func:`load`. Any ``further_logs`` and ``marks`` go into the same commit."""
+    started = time.monotonic()
     with take_in(sources.lines, first_file_id(table)) as intake:
+        logs = dict(further_logs(intake)) if further_logs else {}
         if intake.counts.n_rejected:
             if strict:
                 fail_on_first(intake.rejects)
@@ -148,26 +149,32 @@ def load_checked(
 def load_in_steps(files: Files, table: Table, binding: Binding, files_per_step: int) -> Iterator[LoadResult]:
     """Load many files in steps, yielding after each, so that a stop loses only the step under way.
 
-    A step commits its rows together with the names of its files, so the two always agree; a bundle counts as one
-    file. Running again with the same arguments skips the finished files. The steps stay pending until
-    :meth:`Table.compact` settles them.
+    A step commits its rows together with its paths and the line counts of each of its files, in the table's
+    ``loaded_paths`` and ``loaded_files`` logs, so they always agree. A bundle is never cut between steps. Running
+    again with the same arguments skips what is finished. The steps stay pending until :meth:`Table.compact`.
     """
     if files_per_step < 1:
         raise LoadRefused("a step loads at least one file")
     table = table.latest()
     # One name per input file, as in the listing that Spark makes of them.
-    finished = {row.path for row in table.log(LOADED_FILES).collect()}
+    finished = {row.path for row in table.log(LOADED_PATHS).collect()}
     unfinished = ([uri for uri in parts if uri not in finished] for parts in list_files(table.spark, files))
     waiting = [parts for parts in unfinished if parts]
     for start in range(0, len(waiting), files_per_step):
         uris = [uri for parts in waiting[start : start + files_per_step] for uri in parts]
-        names = small_frame(table.spark, [(uri,) for uri in uris], LOG_SCHEMAS[LOADED_FILES])
         step = check_sources(table, [([literal_path(uri) for uri in uris], binding)])
-        result = load_checked(table, step, rewrite=False, logs={LOADED_FILES: names})
+        result = load_checked(table, step, rewrite=False, further_logs=partial(_progress_logs, uris))
         table = result.table
         yield result
 
 
+def _progress_logs(uris: Sequence[str], intake: Intake) -> Logs:
+    return {
+        LOADED_PATHS: small_frame(intake.checked.sparkSession, [(uri,) for uri in uris], LOG_SCHEMAS[LOADED_PATHS]),
+        LOADED_FILES: intake.checked.groupBy("file_id", "path").agg(*line_counts().values()),
+    }
+
+
 def first_file_id(table: Table) -> int:
     """The id of the first plain file in the table's next load."""
     return table.version.number * FILE_IDS_PER_VERSION + 1

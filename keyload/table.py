@@ -27,10 +27,12 @@ from keyload.plans.spec import TableSpec, check_table_name
 from keyload.workspace import run_together, small_frame
 
 QUARANTINE = "quarantine"
+LOADED_PATHS = "loaded_paths"
 LOADED_FILES = "loaded_files"
 LOG_SCHEMAS = {
     QUARANTINE: "file_id bigint, line_no bigint, reason string, column_name string, line string, path string",
-    LOADED_FILES: "path string",
+    LOADED_PATHS: "path string",
+    LOADED_FILES: "file_id bigint, path string, n_lines bigint, n_blank bigint, n_rejected bigint, n_valid bigint",
 }
 FOLD_WIDTH = 8
 # Below this size, shuffling a table costs less than finding out which of its rows a load names.
@@ -205,6 +207,8 @@ class Table:
         earlier = _read_version(self._fs, self.folder, number)
         if earlier is None:
             raise LoadRefused(f"{self.folder} has no version {number}")
+        if gone := [path for path in map(self._path, earlier.folders) if not FileSystem(self.spark, path).exists(path)]:
+            raise LoadRefused(f"version {number} needs folders that have been removed: {gone}")
         return self._commit({}, lambda folder: earlier)
 
     def obsolete_folders(self) -> list[str]:

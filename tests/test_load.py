@@ -162,3 +162,5 @@ def test_a_resumed_load_applies_every_file_once(spark, tmp_path, steps_before_st
     rows = table.latest().read_with_history().select("k", "a", "_writes")
     assert rows_of(rows) == [(0, "v12", 5), *((i, "own", 1) for i in range(8, 13))]
     assert table.latest().quarantine().count() == 5
+    finished = table.latest().log("loaded_files").orderBy("file_id").collect()
+    assert [(row.path.rpartition("/")[2], row.n_valid) for row in finished] == [(f"part-{i}", 2) for i in range(8, 13)]

@@ -74,6 +74,13 @@ def test_earlier_versions_can_be_read_and_restored(spark, tmp_path, table):
         restored.restore(9)
 
 
+def test_a_version_whose_files_are_gone_is_not_restored(tmp_path, table):
+    changed = load_lines(table, "1,1,z")
+    Path(table.folder, table.version.rows).rename(tmp_path / "archived")
+    with pytest.raises(LoadRefused, match="have been removed"):
+        changed.restore(1)
+
+
 def test_adopted_files_are_never_changed(spark, tmp_path):
     spark.sql("SELECT 1 k, 1 t, 'x' a, 'y' b").write.parquet(f"{tmp_path}/source")
     before = files_in(f"{tmp_path}/source")
