@@ -16,8 +16,9 @@ from keyload.operators.records import IS_REJECTED, line_counts, rejected_lines,
 from keyload.sources.text import input_order, is_numbered, stated_file_id
 from keyload.workspace import cached, small_frame
 
-# Four numbers per split. At Spark's default of 128 MB per split, this covers 250 TB of text.
+# Five numbers per split. At Spark's default of 128 MB per split, this covers 250 TB of text.
 MAX_BROADCAST_SPLITS = 2_000_000
+SPLIT_SCHEMA = "split_id bigint, file_id bigint, start bigint, first_row bigint, last_row bigint"
 ROW_PLACE = ("xxhash64(path, split_start) AS split_id", "monotonically_increasing_id() AS row_id")
 
 
@@ -91,10 +92,13 @@ def _with_line_numbers(scanned: DataFrame, splits: Sequence[Row], first_file_id:
             file_id = unstated.setdefault(split.path, first_file_id + len(unstated))
         # Files in one folder that state the same id continue one another.
         file = posixpath.dirname(split.path), file_id
-        starts[split.split_id] = file_id, lines_before[file] + 1, split.first_row
+        starts[split.split_id] = file_id, lines_before[file] + 1, split.first_row, split.last_row
         lines_before[file] += split.n_rows
-    rows = [(split_id, *start) for split_id, start in starts.items()]
-    known = small_frame(scanned.sparkSession, rows, "split_id bigint, file_id bigint, start bigint, first_row bigint")
-    joined = scanned.join(F.broadcast(known) if len(rows) <= MAX_BROADCAST_SPLITS else known, "split_id", "left")
-    internal = "split_start, split_id, row_id, start, first_row"
-    return joined.selectExpr(f"* EXCEPT ({internal})", "start + (row_id - first_row) AS line_no")
+    known = small_frame(scanned.sparkSession, [(split_id, *start) for split_id, start in starts.items()], SPLIT_SCHEMA)
+    joined = scanned.join(F.broadcast(known) if len(starts) <= MAX_BROADCAST_SPLITS else known, "split_id", "left")
+    # Lines that were not counted as they are now read would get wrong numbers, and so overwrite later ones.
+    changed = "raise_error('the files changed or were split anew while they were being loaded')"
+    return joined.selectExpr(
+        "* EXCEPT (split_start, split_id, row_id, start, first_row, last_row)",
+        f"if(row_id BETWEEN first_row AND last_row, start + (row_id - first_row), {changed}) AS line_no",
+    )

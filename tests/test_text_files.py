@@ -45,6 +45,15 @@ def test_line_numbers_survive_the_loss_of_the_cached_lines(spark, tmp_path):
         assert blocks and rows_of(with_line_numbers(intake.records)) == [(1, i, str(i)) for i in range(1, 501)]
 
 
+def test_files_that_are_split_anew_fail_instead_of_getting_wrong_numbers(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": "".join(f"{i}\n" for i in range(500))})
+    with take_in(check_lines(scan_text(spark, folder), WHOLE_LINE)) as intake:
+        spark.catalog.clearCache()
+        other_splits = session_settings(spark, {"spark.sql.files.maxPartitionBytes": 300})
+        with other_splits, pytest.raises(Exception, match="split anew"):
+            intake.records.collect()
+
+
 def test_line_ends_blank_lines_and_empty_files(spark, tmp_path):
     folder = write_files(tmp_path, {"a": "", "b": "\N{BYTE ORDER MARK}one\r\n\ntwo\rthree"})
     assert placed_lines(spark, folder) == [(1, 1, "one"), (1, 3, "two"), (1, 4, "three")]
