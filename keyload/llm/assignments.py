@@ -55,26 +55,32 @@ class Assignment:
 
 
 def lex_assignments(text: str) -> Iterator[Assignment]:
-    """The assignments in order. Those inside a quoted value, as in a connection string, are found too."""
-    place = 0
+    """The assignments in order. Those inside a value, as in a connection string, are found too."""
+    place = lexed_until = 0
     while target := TARGET.search(text, place):
-        place = target.end()
         if target["tag"]:
-            yield Assignment(target["tag"], [Term("quoted", target["content"], target.start("content"))])
-            continue
-        appends = target["operator"] in ("+=", ".=")
-        terms, start = [Term("reference", target["name"], target.start())] if appends else [], place
-        while term := TERM.match(text, start):
-            # The search goes on inside a first quoted term only, so that no stretch is lexed again and again.
-            place = place if term["quoted"] and start == target.end() else term.end()
-            if term["call"]:
-                break
-            group = term.lastgroup
-            terms.append(Term("quoted" if group == "block" else group, term[group], term.start(group)))
-            if not (joint := JOINT.match(text, term.end())) or (term["bare"] and not joint[0].strip()):
-                break
-            start = joint.end()
-        yield Assignment(target["name"], terms)
+            terms, end = [Term("quoted", target["content"], target.start("content"))], target.end()
+        else:
+            terms, end = _lex_value(text, target.end())
+        if target["operator"] in ("+=", ".="):
+            terms.insert(0, Term("reference", target["name"], target.start()))
+        yield Assignment(target["tag"] or target["name"], terms)
+        # A value is searched for further targets, but not a value within a value, which keeps the time linear.
+        place, lexed_until = max(target.end(), min(end, lexed_until)), max(end, lexed_until)
+
+
+def _lex_value(text: str, start: int) -> tuple[list[Term], int]:
+    """The concatenated terms from ``start`` on, up to the first call or index, and where they end."""
+    terms, end = [], start
+    while term := TERM.match(text, start):
+        end, group = term.end(), term.lastgroup
+        if term["call"]:
+            break
+        terms.append(Term("quoted" if group == "block" else group, term[group], term.start(group)))
+        if not (joint := JOINT.match(text, end)) or (term["bare"] and not joint[0].strip()):
+            break
+        start = joint.end()
+    return terms, end
 
 
 def propagate_constants(assignments: list[Assignment]) -> None:
