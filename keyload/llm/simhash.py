@@ -81,7 +81,8 @@ def _hub_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     flips = F.lit(bit_patterns(64, (max_distance + 1) // 2))
     visits = fingerprints.select("fingerprint", F.explode(flips).alias("flip"))
     point = Window.partitionBy(F.expr("fingerprint ^ flip")).orderBy(F.bit_count("flip"), "fingerprint")
-    return visits.select(F.first("fingerprint").over(point).alias("before"), F.col("fingerprint").alias("after"))
+    paired = visits.withColumn("hub", F.first("fingerprint").over(point))
+    return paired.selectExpr("least(hub, fingerprint) AS before", "greatest(hub, fingerprint) AS after")
 
 
 def near_duplicate_groups(
