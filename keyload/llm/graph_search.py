@@ -74,13 +74,14 @@ def _top(rows: DataFrame, window: Window, n: int) -> DataFrame:
 def _settled_beams(graph: NeighbourGraph, probes: DataFrame, n_probes: int, width: int) -> DataFrame:
     n_blocks, dimension = count_blocks(graph.nodes, graph.n_nodes), graph.dimension
     points = graph.nodes.select("node", F.col("vector").cast("array<float>"), (F.col("node") % n_blocks).alias("block"))
-    beams = probes.selectExpr("node", "CAST(array() AS array<bigint>) AS ids", "CAST(array() AS array<double>) AS scores")
+    beams = probes.selectExpr("node", "array_repeat(0L, 0) AS ids", "array_repeat(0D, 0) AS scores")
     drawn = f"transform(sequence(1, {width}), step -> pmod(bigint(hash(node)) + step, {max(graph.n_nodes, 1)}))"
     known = probes.join(graph.nodes.withColumnRenamed("node", "own"), "vector", "left")
     reached, n_fresh = known.selectExpr("node", f"array_compact(array_append({drawn}, own)) AS members"), graph.n_nodes
     while n_fresh:
         targets = reached.repartition("node").select("node", F.explode("members").alias("target"))
-        wanted = targets.groupBy("node", (F.col("target") % n_blocks).alias("block")).agg(F.collect_set("target").alias("ids"))
+        by_block = targets.groupBy("node", (F.col("target") % n_blocks).alias("block"))
+        wanted = by_block.agg(F.collect_set("target").alias("ids"))
         standing = probes.join(beams, "node").select("node", F.col("vector").cast("array<float>"), bar_of(width))
         visits = points.groupBy("block").cogroup(wanted.join(standing, "node").groupBy("block"))
         offers = visits.applyInArrow(lambda block, requests: _score(block, requests, dimension, width), OFFERS)
@@ -126,5 +127,6 @@ def measure_recall(graph: NeighbourGraph, found: DataFrame, *, k: int = 5, max_q
 
     if not len(scores):
         return 1.0
-    totals = graph.rows.mapInArrow(count_nearer, "answer bigint, nearer bigint").groupBy("answer").agg(F.sum("nearer").alias("n"))
+    counts = graph.rows.mapInArrow(count_nearer, "answer bigint, nearer bigint")
+    totals = counts.groupBy("answer").agg(F.sum("nearer").alias("n"))
     return totals.where(F.col("n") < k).count() / len(scores)

@@ -149,7 +149,7 @@ def likelihood_gradient(model: LanguageModel, sequence: pa.Array, labels: np.nda
 
 
 def with_language(docs: DataFrame, model: LanguageModel, *, text: str = "text", output: str = "language") -> DataFrame:
-    """Add a struct with each text's main language ``lang``, its expected share of the words as ``score``, and ``spans``.
+    """Add a struct with each text's main ``lang``, its expected share of the words as ``score``, and ``spans``.
 
     Every word is labelled, and a span is a run of words with the same most probable language. Ties go to the
     language that sorts first. A text that is null or has no letter is ``und`` with score 0 and no spans, as is every

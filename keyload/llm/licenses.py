@@ -39,11 +39,11 @@ SPELLINGS = (
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as rows of ``license`` and ``text``: full wordings, with or without title, and notices."""
+    """The built-in catalogue of ``license`` and ``text``: full wordings, with or without a title, and notices."""
     names = _literal_rows(spark, "name", ((key, name) for key, names in NAMES.items() for name in (key, *names)))
     notices = _phrases(names, [*NOTICE_OPENINGS, [F.col("name")], ["", "license"]])
     titles = _phrases(names, [["", "the"], [F.col("name")], ["", "license"]]).union(_phrases(names, [[""]]))
-    titled = _literal_rows(spark, "wording", WORDINGS.items()).join(titles.withColumnRenamed("text", "title"), "license")
+    titled = _literal_rows(spark, "wording", WORDINGS.items()).join(titles.toDF("license", "title"), "license")
     wordings = _phrases(titled, [[F.col("title")], ["", RESERVATION], [F.col("wording")]])
     others = _literal_rows(spark, "text", [(RESERVED, RESERVATION), *((key, f"{SPDX_TAG} {key}") for key in NAMES)])
     return notices.union(wordings).union(others)
@@ -87,7 +87,7 @@ def _digest(bare: Column) -> Column:
 def scan_licenses(
     docs: DataFrame, catalogue: DataFrame | None = None, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """For each row: ``doc_id``, the canonical ``digest`` of its entire text, the ``license`` that it is, and ``notices``.
+    """For each row: ``doc_id``, the canonical ``digest`` of its entire text, its ``license``, and its ``notices``.
 
     ``license`` is null unless the entire text is in the ``catalogue``, by default :func:`known_licenses`. Each line
     is looked up in the same way, and ``notices`` lists, sorted, the licences found so. If catalogue texts have the
@@ -100,9 +100,10 @@ def scan_licenses(
     known = materialize(entries.groupBy(_digest(entire).alias("digest")).agg(F.min("license").alias("license")))
 
     texts = _with_bare_lines(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")))
-    texts = texts.select("doc_id", F.xxhash64("lines").alias("variant"), F.array_prepend("lines", entire).alias("units"))
+    texts = texts.withColumns({"variant": F.xxhash64("lines"), "units": F.array_prepend("lines", entire)})
     units = texts.select("doc_id", "variant", F.posexplode_outer("units").alias("place", "unit"))
-    digests = units.select("doc_id", "variant", F.expr("place = 0 AS is_entire"), _digest(F.col("unit")).alias("digest"))
+    digest = _digest(F.col("unit")).alias("digest")
+    digests = units.select("doc_id", "variant", F.expr("place = 0 AS is_entire"), digest)
     found = lookup_join(digests, known, ["digest"], ["doc_id"], "left").where("is_entire OR license IS NOT NULL")
     reports = found.groupBy("doc_id", "variant").agg(
         F.expr("count_if(is_entire) AS n_rows"),

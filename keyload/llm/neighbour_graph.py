@@ -88,7 +88,7 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
     edges = edges.withColumn("fresh", F.array_contains("fresh", F.col("node")))
     rank = F.row_number().over(Window.partitionBy("node").orderBy("place", "source"))
     reverse = edges.withColumn("rank", rank).where(F.col("rank") <= degree).groupBy("node")
-    reverse = reverse.agg(F.expr("collect_list(source) AS back"), F.expr("collect_list(if(fresh, source, NULL)) AS new"))
+    reverse = reverse.agg(F.expr("collect_list(source) back"), F.expr("collect_list(if(fresh, source, NULL)) new"))
     both = lists.join(reverse, "node", "left").withColumn("fresh", F.expr("array_union(fresh, coalesce(new, array()))"))
     members = "array_union(fresh, concat(array(node), ids, coalesce(back, array())))"
     return both.selectExpr("node", f"{members} AS members", "size(fresh) AS n_fresh")

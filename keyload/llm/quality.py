@@ -126,9 +126,10 @@ def fit_quality(
     scanned once and not shuffled.
     """
     usable = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1))
-    drawn = bounded_sample(usable.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")), max_examples)
+    marks = usable.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    drawn = F.broadcast(bounded_sample(marks, max_examples))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sample = materialize(texts.join(F.broadcast(drawn), "key").select(text_of("text").alias("text"), "label").distinct())
+    sample = materialize(texts.join(drawn, "key").select(text_of("text").alias("text"), "label").distinct())
     untrained = np.zeros((2, 1 << ngrams.bits), np.float32)
     state = train_in_shards(sample, untrained, partial(_learn, ngrams, rule), epochs, SHARD_ROWS)
     return QualityModel(ngrams, rule.weights(*state))

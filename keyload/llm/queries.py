@@ -63,7 +63,8 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter(findings, lambda finding: finding["kind"].isin(*kinds))
 
     def listed(found: Column) -> Column:
-        return F.array_join(F.transform(found, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(found, lambda finding: F.concat_ws(":", finding["kind"], finding["start"], finding["end"]))
+        return F.array_join(spans, ",")
 
     return with_secrets(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
@@ -113,7 +114,8 @@ def repeat_removal_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest other embeddings, by cosine, of every fiftieth one."""
     embeddings = read_table(spark, sf_dir, "embeddings")
-    return nearest_neighbours(build_graph(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), k=N_NEIGHBOURS)
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(build_graph(embeddings), queries, k=N_NEIGHBOURS)
 
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,7 +123,7 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = PieceModel(tokenizer_file(PIECE_MODEL))
     both = decode_pieces(encode_pieces(read_table(spark, sf_dir, "documents"), model), model)
     restored = F.col("decoded") == text_of("text")
-    return both.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", restored.alias("round_trip"))
+    return both.select("doc_id", F.expr("bigint(size(token_ids)) n_tokens"), "token_ids", restored.alias("round_trip"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,6 +137,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_count_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it overflows a context of 2,048 tokens."""
-    counted = with_token_counts(read_table(spark, sf_dir, "documents"), WordBpe.load(tokenizer_file(COUNTING_TOKENIZER)))
+    bpe = WordBpe.load(tokenizer_file(COUNTING_TOKENIZER))
+    counted = with_token_counts(read_table(spark, sf_dir, "documents"), bpe)
     n_bytes = F.octet_length(text_of("text")).cast("bigint")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+    over_limit = F.col("n_tokens") > CONTEXT_TOKENS
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", over_limit.alias("over_limit"))

@@ -43,7 +43,9 @@ NAME_WEIGHTS = (
     (r"\b(auth|authorization|bearer|cookie|dsn|salt)$", 0.7),
 )
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-PLACEHOLDER = re.compile(r"(?i)change_?me|example|placeholder|redacted|your[_ -]|xxxx|\*\*\*|^[<\[{%$].*[>\]})]s?$|^\$\w+$")
+PLACEHOLDER = re.compile(
+    r"(?i)change_?me|example|placeholder|redacted|your[_ -]|xxxx|\*\*\*|^[<\[{%$].*[>\]})]s?$|^\$\w+$"
+)
 CHARACTER_CLASSES = (r"[a-z]", r"[A-Z]", r"[0-9]", r"[^\w\s.-]")
 MIN_SECRET_CHARS = 6
 CONVINCING_BITS = 64
@@ -96,7 +98,8 @@ def _assigned_secrets(text: str, threshold: float) -> Iterator[Finding]:
                 waiting += source.sources
                 kind = "literal" if scores[source] >= threshold else "propagated"
                 for term in source.literals:
-                    yield Finding(kind, term.start, term.start + len(term.text), term.start, target.name, scores[target])
+                    end = term.start + len(term.text)
+                    yield Finding(kind, term.start, end, term.start, target.name, scores[target])
 
 
 def find_secrets(text: str, threshold: float = 0.5) -> list[Finding]:
@@ -140,8 +143,10 @@ def with_secrets(docs: DataFrame, *, text: str = "text", threshold: float = 0.5,
     return docs.withColumn(output, sliced_udf(kernel, SCAN)(text_of(text)))
 
 
-def redact_secrets(docs: DataFrame, *, text: str = "text", length: str | None = None, threshold: float = 0.5) -> DataFrame:
-    """All rows, with ``MASK`` in place of each secret. Where a text changes, so does its column ``length``, if named."""
+def redact_secrets(
+    docs: DataFrame, *, text: str = "text", length: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """All rows, with ``MASK`` in place of each secret. Where a text changes, so does a column named by ``length``."""
     scan = scratch_name()
     redacted = F.col(scan)["redacted"]
     changes = {text: redacted} | ({length: F.length(redacted)} if length else {})

@@ -179,7 +179,8 @@ def shared_passages(
     if first_words < 1:
         raise ValueError("a window has at least one word")
     whole = _whole_texts(docs, key, text)
-    levels = [(0, whole.withColumn("end_word", F.col("first_word")).limit(0)), *_doubled(whole, first_words, block_bytes)]
+    nothing = whole.withColumn("end_word", F.col("first_word")).limit(0)
+    levels = [(0, nothing), *_doubled(whole, first_words, block_bytes)]
     reports = (found.select("doc_id", F.lit(n).alias("length"), "first_word", "end_word") for n, found in levels)
     return reduce(DataFrame.union, reports)
 

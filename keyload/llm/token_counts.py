@@ -87,7 +87,8 @@ class TokenCounter:
     def _padded(self, text: str) -> str:
         """The text as the transducer reads it, followed by at least one space, up to a whole number of chunks."""
         parts = self._added.split(text)
-        parts = (part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part) for part in parts)
+        compose = normalizers.NFC().normalize_str
+        parts = (part if unicodedata.is_normalized("NFC", part) else compose(part) for part in parts)
         text = ADDED_TOKEN.join(parts)
         return text + " " * (CHUNK_CHARS - len(text) % CHUNK_CHARS)
 

@@ -24,7 +24,8 @@ from keyload.llm.merges import merge_steps
 # The tokenizer's pattern for words, and its steps before that, which the splitter is built for.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 WORD_PATTERN = "|".join(CONTRACTIONS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+NORMALIZERS = [{"type": "NFC"}, ONE_SPACE, {"type": "Lowercase"}]
 WORD_SPLIT = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
 
 # The splitter is between words, in a run of letters or of other signs, or has read the start of a contraction.
@@ -129,7 +130,7 @@ class CountingTransducer:
         return target << 32 | emitted
 
     def _find_lowered(self, character: str) -> list[tuple[str, str]]:
-        """A character in lower case, with kinds. The tokenizer's own Unicode tables decide, which differ from Python's."""
+        """A character in lower case, with kinds, by the tokenizer's Unicode tables, which differ from Python's."""
         lowered, kinds = normalizers.Lowercase().normalize_str(character), self._kinds.items()
         return [(each, next(kind for kind, test in kinds if not test.pre_tokenize_str(each))) for each in lowered]
 

@@ -31,8 +31,9 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     keeps the squares from overflowing.
     """
     typed = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    finite = typed.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
-    sized = finite.withColumn("scale", F.expr("pow(2, least(floor(log2(array_max(transform(vector, x -> abs(x))))), 1023))"))
+    finite = typed.dropna().where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
+    exponent = F.floor(F.log2(F.array_max(F.transform("vector", F.abs))))
+    sized = finite.withColumn("scale", F.pow(2, F.least(exponent, F.lit(1023))))
     return sized.selectExpr("id", "transform(vector, x -> x / scale + 0) AS vector").distinct()
 
 
@@ -47,14 +48,15 @@ def cosine(left: str, right: str) -> Column:
     """The cosine of two vectors in double precision. Components that only one has count as zero in the other."""
 
     def dot(first: str, second: str) -> Column:
-        return F.expr(f"aggregate(zip_with({first}, {second}, (x, y) -> coalesce(x * y, 0)), 0D, (sum, xy) -> sum + xy)")
+        return F.expr(f"aggregate(zip_with({first}, {second}, (x, y) -> coalesce(x * y, 0)), 0D, (a, b) -> a + b)")
 
     return dot(left, right) / (F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
 
 
 def count_blocks(rows: DataFrame, n_rows: int, block_rows: int = BLOCK_NODES) -> int:
     """Enough blocks that one fits into a task's memory and that, unless rows are very few, every core gets some."""
-    return max(1, math.ceil(n_rows / block_rows), min(2 * rows.sparkSession.sparkContext.defaultParallelism, n_rows // 128))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(n_rows / block_rows), min(2 * n_cores, n_rows // 128))
 
 
 def unit_matrix(points: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -81,7 +83,7 @@ def best_entries(owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, width:
 
 
 def offers_of(nodes: np.ndarray, owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, width: int) -> pa.Table:
-    """One row of ``OFFERS`` for each of the ``nodes`` that ``owners`` points to, with no more than its list can take."""
+    """A row of ``OFFERS`` for each of the ``nodes`` that ``owners`` points to, with no more than its list takes."""
     best = best_entries(owners, ids, scores, width)
     groups = run_offsets(owners[best])
     node = nodes[owners[best[groups[:-1]]]]

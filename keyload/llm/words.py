@@ -80,7 +80,7 @@ class Words:
         return string_hashes(vocabulary)[codes]
 
     def spans(self, first: np.ndarray, beyond: np.ndarray) -> dict[str, np.ndarray]:
-        """The ``start`` and ``end``, in code points of their text, of the runs of words from ``first`` to ``beyond``."""
+        """The ``start`` and ``end``, in code points of their text, of runs of words from ``first`` to ``beyond``."""
         continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
         places = np.stack([self.text_offsets[self.owners[first]], self.starts[first], self.ends[beyond - 1]])
         origin, start, end = places - np.searchsorted(continuations, places)
