@@ -1,17 +1,18 @@
 """The store's order of rows: partitions by token, and the rows of each by its clustering columns.
 
-Each task writes one sorted file with a token range of its own. A partition stays in one file, unless it alone
-gets over ``MAX_PARTITION_ROWS`` rows. No single writer should carry that, so such a partition continues, still
-in order, over consecutive files.
+Each task writes one sorted file with a token range of its own, and a partition lies in one file, at every size.
+A very wide partition is sorted by many tasks, so that its writer only has to put sorted runs end to end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
@@ -19,7 +20,9 @@ from keyload.functions.token import MIN_TOKEN, TOKEN, with_token
 from keyload.operators.skew import HotGroups, number_rows, with_slice_start
 from keyload.plans.spec import TableSpec
 
-MAX_PARTITION_ROWS = 50_000_000
+WIDE_PARTITION_ROWS = 2_000_000
+MAX_OWN_FILES = 32
+SORTED_RUN_ROWS = 1024
 MIN_FILE_ROWS = 16_000
 MAX_FILE_ROWS = 4_000_000
 TASKS_PER_CORE = 2
@@ -42,32 +45,50 @@ def token_order(
         widest: the most rows that a partition can have, if that is known.
     """
     sized_by = rows if sized_by is None else sized_by
-    n_rows, too_wide = sized_by.count(), None
-    if (widest or n_rows) > MAX_PARTITION_ROWS:
-        too_wide = HotGroups(sized_by, spec.partition_key, MAX_PARTITION_ROWS)
+    n_rows, wide = sized_by.count(), None
+    if (widest or n_rows) > WIDE_PARTITION_ROWS:
+        wide = HotGroups(sized_by, spec.partition_key, WIDE_PARTITION_ROWS)
 
     # Small tables get a few files per core, and large ones files of a fixed size.
     per_task = n_rows // (TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     n_files = math.ceil(n_rows / min(max(per_task + 1, MIN_FILE_ROWS), MAX_FILE_ROWS)) or 1
     hashed = with_token(rows, spec.partition_key)
-    ranged = _sampled_ranges(hashed, n_files, spec, too_wide) if too_wide else _equal_ranges(hashed, n_files)
-    return ranged.sortWithinPartitions(TOKEN, *spec.partition_key, *spec.clustering_order())
+    if wide:
+        return _ordered_by_runs(hashed, n_files, spec, wide)
+    return hashed.repartitionById(n_files, _equal_range(n_files)).sortWithinPartitions(*_store_order(spec))
 
 
-def _equal_ranges(hashed: DataFrame, n_files: int) -> DataFrame:
+def _store_order(spec: TableSpec) -> list[Column | str]:
+    return [TOKEN, *spec.partition_key, *spec.clustering_order()]
+
+
+def _equal_range(n_files: int) -> Column:
     """Tokens are spread evenly, so ranges of equal width will do, and no pass has to sample the rows for bounds."""
-    file_no = F.expr(f"int(shiftright((shiftright({TOKEN}, 32) + {2**31}) * {n_files}, 32))")
-    return hashed.repartitionById(n_files, file_no)
-
-
-def _sampled_ranges(hashed: DataFrame, n_files: int, spec: TableSpec, too_wide: HotGroups) -> DataFrame:
-    """Ranges of about equal size that may cut the ``too_wide`` partitions, but no other."""
-    marked = hashed.join(too_wide.keys().withColumn("_is_wide", F.lit(True)), list(spec.partition_key), "left")
-    cuts = [F.asc(TOKEN)]
-    for name in spec.key:
-        within = F.when(F.col("_is_wide"), F.col(name))
-        cuts.append(within.desc() if name in spec.descending else within.asc())
-    return marked.repartitionByRange(n_files, *cuts).select(*hashed.columns)
+    return F.expr(f"int(shiftright((shiftright({TOKEN}, 32) + {2**31}) * {n_files}, 32))")
+
+
+def _ordered_by_runs(hashed: DataFrame, n_files: int, spec: TableSpec, wide: HotGroups) -> DataFrame:
+    """Sort the ``wide`` partitions in parallel slices, and send them to their writers as runs of consecutive rows.
+
+    A writer orders the runs by their first keys and unpacks them. The widest partitions also cut their token out of
+    its range, so that their writers have nothing else to do.
+    """
+    hot, ordinary = wide.split(hashed)
+    head, order = [TOKEN, *spec.key], _store_order(spec)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            token_ends = pc.run_end_encode(batch[TOKEN]).run_ends.to_pylist()
+            cuts = pa.array(sorted({*range(0, len(batch), SORTED_RUN_ROWS), *token_ends}), pa.int32())
+            runs = pa.ListArray.from_arrays(cuts, batch.to_struct_array())
+            yield batch.select(head).take(cuts[:-1]).append_column("_run", runs)
+
+    singles = ordinary.select(*head, F.array(F.struct(*hashed.columns)).alias("_run"))
+    runs = hot.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, singles.schema.toNullable())
+    widest = [row[TOKEN] for row in with_token(wide.keys(MAX_OWN_FILES), spec.partition_key).collect()]
+    cuts_passed = F.expr(" + ".join(f"int({TOKEN} >= {token}L) + int({TOKEN} > {token}L)" for token in widest))
+    ranged = singles.union(runs).repartitionById(n_files + 2 * len(widest), _equal_range(n_files) + cuts_passed)
+    return ranged.sortWithinPartitions(*order).select(F.inline("_run"))
 
 
 def with_places(scanned: DataFrame, partition_key: Sequence[str]) -> DataFrame:

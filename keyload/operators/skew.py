@@ -67,9 +67,9 @@ class HotGroups:
     def __bool__(self) -> bool:
         return bool(self.values)
 
-    def keys(self) -> DataFrame:
-        """One row per hot group, ready to be broadcast."""
-        return F.broadcast(small_frame(self._spark, self.values, self._schema))
+    def keys(self, n_largest: int | None = None) -> DataFrame:
+        """One row per hot group, or for the ``n_largest`` only, ready to be broadcast."""
+        return F.broadcast(small_frame(self._spark, self.values[:n_largest], self._schema))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the hot groups, and all others. Neither side is shuffled."""

@@ -7,6 +7,7 @@ from itertools import chain, pairwise
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyload import LoadRefused, Table, bulk_write
 from keyload.operators import layout
@@ -55,17 +56,29 @@ def test_files_are_sorted_and_never_share_a_token(spark, make_table, session):
     assert not cut_tokens(sorted_files(rows, ["k", "t"], descending="t"))
 
 
-def test_only_a_partition_too_wide_for_one_writer_is_cut(make_table, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_PARTITION_ROWS", 200)
+@pytest.mark.parametrize("wide_rows", [200, 2])
+def test_a_wide_partition_that_is_sent_twice_lies_in_one_file_of_its_own(make_table, monkeypatch, wide_rows):
+    monkeypatch.setattr(layout, "WIDE_PARTITION_ROWS", wide_rows)
+    monkeypatch.setattr(layout, "SORTED_RUN_ROWS", 16)
     rows = make_table().read_with_token()
     files = sorted_files(rows, ["k", "t"], descending="t")
-    assert cut_tokens(files) == {rows.where("k = 0").first().token}
-    assert max(map(len, files)) < 100
+    assert not cut_tokens(files) and [0] * 300 in [[k for _, k, _ in file] for file in files]
 
     places = rows_of(layout.with_places(rows, ["k"]).select("row_no", "k", "t", "row_in_partition"))
     assert places == [(i, k, t, (3 if k else 300) - t) for i, (_, k, t) in enumerate(chain(*files), start=1)]
 
 
+def test_no_task_sorts_the_rows_of_a_whole_wide_partition(spark, monkeypatch):
+    monkeypatch.setattr(layout, "WIDE_PARTITION_ROWS", 1000)
+    rows, sorted_inputs = spark.range(9000).selectExpr("int(if(id % 3 = 0, 0, id)) AS k", "int(id) AS t"), []
+    sort = type(rows).sortWithinPartitions
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", lambda *args: sorted_inputs.append(args[0]) or sort(*args))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert layout.token_order(rows, NOTES).count() == 9000
+        sizes = [size for each in sorted_inputs for _, size in each.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1000
+
+
 @pytest.mark.parametrize(
     ("job", "key", "descending"),
     [
