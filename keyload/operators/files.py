@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyload.operators.graphs import connected_components, longest_chains
-from keyload.operators.records import POSITION, read_records
+from keyload.operators.records import IS_VALID, POSITION, check_lines, read_records
 from keyload.operators.skew import lookup_join, number_rows, salted_join, with_previous, with_total_before
 from keyload.plans.binding import Binding
 from keyload.workspace import cached, materialize
 
+# A key is common if the bitmap of its files has more words than this.
+COMMON_KEY_WORDS = 16
+EARLIER_BITS = "if(word < own_word, bits, bits & ~shiftleft(-1L, own_bit))"
+
 
 def _digest(*columns: str) -> Column:
     """An aggregate of 128 bits that identifies a set of different rows, in whatever order they are combined."""
@@ -41,13 +45,14 @@ def find_copies(lines: DataFrame) -> DataFrame:
 
 
 def count_surviving_keys(lines: DataFrame, binding: Binding) -> DataFrame:
-    """For each file with records, their number and the ``n_rows`` that no later file writes again.
+    """For each file, its number of records and the ``n_rows`` that no later file writes again.
 
-    A file with no such row ``is_superseded``: loading all files but those gives the same table.
+    A file with no such row ``is_superseded``, also if it has no record: loading all but those gives the same table.
     """
-    with cached(file_keys(lines, binding)) as keys:
-        written = keys.selectExpr("file_id", "1 AS n_records", "0 AS n_rows")
-        last_writers = keys.groupBy("key").agg(F.max("file_id").alias("file_id"))
+    key = F.when(F.expr(IS_VALID), F.struct(*(f"record.{name}" for name in binding.table.key)))
+    with cached(check_lines(lines, binding).select("file_id", key.alias("key"))) as keys:
+        written = keys.selectExpr("file_id", "int(key IS NOT NULL) AS n_records", "0 AS n_rows")
+        last_writers = keys.where("key IS NOT NULL").groupBy("key").agg(F.max("file_id").alias("file_id"))
         both = written.unionByName(last_writers.selectExpr("file_id", "0 AS n_records", "1 AS n_rows"))
         totals = materialize(both.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in both.columns[1:])))
     return totals.withColumn("is_superseded", F.col("n_rows") == 0)
@@ -88,27 +93,38 @@ def schedule_waves(lines: DataFrame, binding: Binding) -> DataFrame:
 def count_earlier_files(shared: DataFrame) -> DataFrame:
     """For each file in rows of (``key``, ``file_id``), how many different earlier files have one of its keys.
 
-    Pairs of files are never listed. A file's *main* key, the one with most earlier files, gives their number
-    by the file's place alone, so a key that all files have costs nothing more. Its other keys add the files
-    that the main key lacks, worked out on bitmaps of 64 files to the word.
+    Pairs of files are never listed; the files of a key are a bitmap, 64 to the word. Files with the same *common*
+    keys share one union of those bitmaps and look up their own place in it, so keys that most files have cost one
+    row per file. Each other key has only a few words, from which a file adds what that union lacks.
     """
     files = shared.select("file_id").distinct().withColumn("one", F.lit(1))
-    ranks = with_total_before(files, ["file_id"], "one", "rank")[0].select("file_id", "rank")
-    placed = number_rows(shared, ["key"], ["file_id"], "place")
-    mains = placed.groupBy("file_id").agg(F.max(F.struct("place", "key")).alias("main")).join(ranks, "file_id")
-    mains = materialize(mains.selectExpr("file_id", "main.key AS main_key", "main.place - 1 AS n_before", "rank"))
-
-    members = salted_join(shared, mains, ["file_id"], ["key"]).selectExpr(
-        "file_id", "key", "main_key", "rank div 64 AS own_word", "int(rank % 64) AS own_bit"
-    )
-    words = members.groupBy("key", F.col("own_word").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, own_bit)) AS bits")
-    )
-    others = salted_join(members.where("key != main_key"), words, ["key"], ["file_id"]).where("word <= own_word")
-    earlier = others.groupBy("file_id", "main_key", "word").agg(
-        F.expr("bit_or(if(word < own_word, bits, bits & ~shiftleft(-1L, own_bit))) AS earlier_bits")
-    )
-    main_words = words.withColumnRenamed("key", "main_key")
-    compared = salted_join(earlier, main_words, ["main_key", "word"], ["file_id"], "left")
-    added = compared.selectExpr("file_id", "bit_count(earlier_bits & ~coalesce(bits, 0)) AS n_before")
-    return mains.select("file_id", "n_before").union(added).groupBy("file_id").agg(F.sum("n_before").alias("n_before"))
+    ranks = with_total_before(files, ["file_id"], "one", "rank")[0]
+    places = materialize(ranks.selectExpr("file_id", "rank div 64 AS own_word", "int(rank % 64) AS own_bit"))
+    members = lookup_join(shared, places, ["file_id"], ["key"])
+    bits = F.expr("bit_or(shiftleft(1L, own_bit)) AS bits")
+    words = materialize(members.groupBy("key", F.col("own_word").alias("word")).agg(bits))
+    common = materialize(words.groupBy("key").count().where(F.col("count") > COMMON_KEY_WORDS).select("key"))
+
+    rare = lookup_join(members, common, ["key"], ["file_id"], "left_anti").join(words, "key")
+    earlier = rare.where("word <= own_word").groupBy("file_id", "word").agg(F.expr(f"bit_or({EARLIER_BITS}) AS added"))
+    if common.isEmpty():
+        counts = earlier.selectExpr("file_id", "bit_count(added) AS n_before")
+    else:
+        profiles, unions = _common_unions(lookup_join(members, common, ["key"], ["file_id"], "left_semi"), words)
+        own = lookup_join(profiles.withColumn("word", F.col("own_word")), unions, ["profile", "word"], ["file_id"])
+        earlier = earlier.join(profiles, "file_id", "left")
+        earlier = lookup_join(earlier, unions, ["profile", "word"], ["file_id"], "left")
+        counts = own.selectExpr("file_id", f"n_earlier + bit_count({EARLIER_BITS}) AS n_before").union(
+            earlier.selectExpr("file_id", "bit_count(added & ~coalesce(bits, 0))")
+        )
+    return counts.groupBy("file_id").agg(F.sum("n_before").alias("n_before"))
+
+
+def _common_unions(members: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each file's ``profile``, its set of keys; and each profile's union bitmap, with the bits in earlier words."""
+    profiles = materialize(members.groupBy("file_id", "own_word", "own_bit").agg(_digest("key").alias("profile")))
+    examples = profiles.groupBy("profile").agg(F.min("file_id").alias("file_id"))
+    keys = members.join(examples, "file_id").select("profile", "key")
+    unions = salted_join(words, keys, ["key"], ["word"]).groupBy("profile", "word").agg(F.bit_or("bits").alias("bits"))
+    so_far = F.sum(F.bit_count("bits")).over(Window.partitionBy("profile").orderBy("word"))
+    return profiles, materialize(unions.withColumn("n_earlier", so_far - F.bit_count("bits")))

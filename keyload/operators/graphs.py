@@ -1,7 +1,7 @@
 """Components and longest chains of graphs given as ``before`` and ``after`` bigint columns.
 
-No task ever holds more than ``edges_per_task`` edges, and the number of Spark jobs does not grow with the
-length of a chain. Every pass is written to the shared folder, so a lost executor costs one pass at most.
+No task ever holds more than ``edges_per_task`` edges. Every pass is written to the shared folder, so a lost executor
+costs one pass at most.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyload.operators.skew import salted_join
+from keyload.operators.skew import lookup_join, salted_join
 from keyload.workspace import materialize
 
 EDGES_PER_TASK = 500_000
@@ -71,33 +71,39 @@ def _unite(chunks):
 def longest_chains(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` that an edge leads to, with the ``length`` in nodes of the longest chain that ends in it.
 
-    Every edge must lead to a greater node. The edges are cut into blocks of consecutive nodes. A pass solves
-    all blocks in parallel from the lengths known so far, which settles at least one more block.
+    Every edge must lead to a greater node. The edges are cut into blocks of consecutive nodes, and a chain of any
+    length within a block is solved at once. A pass solves, in parallel, only the blocks into which another block has
+    passed a longer chain. So a chain costs one pass for each block that it runs through.
     """
     edges = materialize(edges)
     n_blocks = max(1, math.ceil(edges.count() / edges_per_task))
     if n_blocks == 1:
-        return _relax_blocks(edges.selectExpr("*", "0 AS block", "1 AS length"))
+        return _relax_blocks(edges.selectExpr("*", "0 AS block", "1 AS length")).drop("source")
 
     ranged = edges.repartitionByRange(n_blocks, "after", "before")
     blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
-    bounded, last_sum = blocks.withColumn("length", F.lit(1)), None
+    grown = materialize(_relax_blocks(blocks.withColumn("length", F.lit(1))))
+    lengths = grown.drop("source")
     while True:
-        lengths = materialize(_relax_blocks(bounded))
-        length_sum = lengths.agg(F.sum("length")).first()[0]
-        if length_sum == last_sum:
+        reached = lookup_join(blocks, grown.selectExpr("node AS before", "source"), ["before"], ["after"])
+        unsettled = materialize(reached.where("block != source").select("block").distinct())
+        if unsettled.isEmpty():
             return lengths
-        known = lengths.withColumnRenamed("node", "before")
-        bounded, last_sum = salted_join(blocks, known, ["before"], ["after"], "left").fillna({"length": 1}), length_sum
+        chosen, known = lookup_join(blocks, unsettled, ["block"], [], "left_semi"), lengths.toDF("before", "length")
+        solved = _relax_blocks(lookup_join(chosen, known, ["before"], ["after"], "left").fillna({"length": 1}))
+        grown = materialize(solved.join(lengths.toDF("node", "known"), "node").where("length > known").drop("known"))
+        lengths = materialize(lengths.union(grown.drop("source")).groupBy("node").agg(F.max("length").alias("length")))
 
 
 def _relax_blocks(edges: DataFrame) -> DataFrame:
-    relaxed = edges.groupBy("block").applyInArrow(_relax, "node bigint, length int")
-    return relaxed.groupBy("node").agg(F.max("length").alias("length"))
+    """Each node's greatest ``length``, and the block that is its ``source``."""
+    relaxed = edges.groupBy("block").applyInArrow(_relax, "node bigint, length int, source int")
+    return relaxed.groupBy("node").agg(F.max("length").alias("length"), F.max_by("source", "length").alias("source"))
 
 
 def _relax(block: pa.Table) -> pa.Table:
     edges, lengths = block.sort_by("after").to_pydict(), {}
     for before, after, known in zip(edges["before"], edges["after"], edges["length"]):
         lengths[after] = max(lengths.get(after, 0), max(lengths.get(before, 0), known) + 1)
-    return pa.table({"node": pa.array(lengths.keys(), pa.int64()), "length": pa.array(lengths.values(), pa.int32())})
+    nodes, source = pa.array(lengths.keys(), pa.int64()), pa.repeat(block["block"][0], len(lengths))
+    return pa.table({"node": nodes, "length": pa.array(lengths.values(), pa.int32()), "source": source})

@@ -7,13 +7,15 @@ agree in all three bins of some band, and only candidates are compared in full.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyload.operators.files import file_keys
-from keyload.operators.skew import HotGroups, salted_join
+from keyload.operators.skew import lookup_join, salted_join
 from keyload.plans.binding import Binding
-from keyload.workspace import materialize
+from keyload.workspace import cached, materialize
 
 # 1,024 bins give a standard error of at most 0.016. 64 bands of 3 find over 99.7% of the pairs with overlap 0.5.
 BINS = 1024
@@ -56,30 +58,39 @@ def candidate_pairs(shapes: DataFrame) -> DataFrame:
     A key that most files have would put them all in one bucket. So a band of nothing but common keys counts only
     for files that are at least one third common keys. Any other file shares rarer keys with those like it.
     """
-    minimum = F.explode("minima").alias("minimum")
-    common = [row.minimum for row in HotGroups(shapes.select(minimum), ["minimum"], COMMON_KEY_FILES).values]
-    n_common = F.size(F.filter("minima", lambda hashed: hashed.isin(common)))
-    marked = shapes.withColumn("has_few_common", 3 * n_common < F.size("minima"))
-    minima = marked.select("shape", "has_few_common", minimum)
-    minima = minima.withColumn("band", F.expr(f"explode(sequence(1, {BANDS}))"))
-
-    # Each slot of a band ranks the bins in its own order and takes the first that is filled, so small files work too.
-    slots = [f"slot{slot}" for slot in range(BAND_BINS)]
-    bands = minima.groupBy("shape", "has_few_common", "band").agg(
-        *(F.expr(f"min_by(minimum, xxhash64(band, {i}, {_bin('minimum')})) AS {slot}") for i, slot in enumerate(slots))
-    )
-    is_all_common = F.least(*(F.col(slot).isin(common) for slot in slots))
-    telling = bands.where(~(F.col("has_few_common") & is_all_common)).withColumn("bucket", F.xxhash64("band", *slots))
-    # Nearly all buckets hold a single file, and need not take part in the join.
-    sized = telling.withColumn("n_shapes", F.count("*").over(Window.partitionBy("bucket")))
-    buckets = materialize(sized.where("n_shapes > 1").select("bucket", "shape"))
+    minima = shapes.select("shape", F.explode("minima").alias("minimum"))
+    common = materialize(minima.groupBy("minimum").count().where(F.col("count") > COMMON_KEY_FILES).drop("count"))
+    held = lookup_join(minima, common, ["minimum"], ["shape"], "left_semi")
+    lists = materialize(held.groupBy("shape").agg(F.collect_list("minimum").alias("common")))
+    ignored = F.expr("if(3 * size(common) < size(minima), common, array()) AS ignored")
+    bands = F.posexplode(F.arrow_udf(_bands, "array<array<bigint>>")("minima")).alias("band", "slots")
+    banded = lookup_join(shapes, lists, ["shape"], [], "left").select("shape", ignored, bands)
+    telling = banded.where("size(ignored) = 0 OR size(array_except(slots, ignored)) > 0")
+    with cached(telling.select("shape", F.xxhash64("band", "slots").alias("bucket"))) as placed:
+        # Nearly all buckets hold a single file, and need not take part in the join.
+        shared = materialize(placed.groupBy("bucket").count().where("count > 1").drop("count"))
+        buckets = materialize(lookup_join(placed, shared, ["bucket"], ["shape"], "left_semi"))
     left, right = (buckets.withColumnRenamed("shape", f"shape_{side}") for side in "ab")
-    return salted_join(left, right, ["bucket"], ["shape_a"]).where("shape_a < shape_b").drop("bucket").distinct()
+    return lookup_join(left, right, ["bucket"], ["shape_a"]).where("shape_a < shape_b").drop("bucket").distinct()
+
+
+def _bands(sketches: pa.Array) -> pa.Array:
+    """Each slot of a band ranks the bins in its own order and takes the first filled one, so small files work too."""
+    ranks = np.random.RandomState(0).rand(BINS, BANDS * BAND_BINS).argsort(axis=0).astype(np.int16)
+    slots = np.empty((len(sketches), BANDS * BAND_BINS), np.int64)
+    for row, minima in enumerate(sketches.to_numpy(zero_copy_only=False)):
+        slots[row] = minima[ranks[minima & (BINS - 1)].argmin(axis=0)]
+    bands = pa.FixedSizeListArray.from_arrays(pa.FixedSizeListArray.from_arrays(slots.ravel(), BAND_BINS), BANDS)
+    return bands.cast(pa.list_(pa.list_(pa.int64())))
 
 
 def _estimate(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
-    for side in "ab":
-        pairs = pairs.join(shapes.selectExpr(f"shape AS shape_{side}", f"minima AS minima_{side}"), f"shape_{side}")
+    pairs = materialize(pairs)
+    named = pairs.selectExpr("explode(array(shape_a, shape_b)) AS shape")
+    paired = materialize(shapes.join(named, "shape", "left_semi"))
+    for side, other in ("ab", "ba"):
+        sketches = paired.selectExpr(f"shape AS shape_{side}", f"minima AS minima_{side}")
+        pairs = lookup_join(pairs, sketches, [f"shape_{side}"], [f"shape_{other}"])
     agreeing = "size(array_intersect(minima_a, minima_b))"
     filled = f"size(array_distinct(transform(concat(minima_a, minima_b), hashed -> {_bin('hashed')})))"
     return pairs.selectExpr("shape_a", "shape_b", f"{agreeing} / {filled} AS est_overlap")

@@ -103,8 +103,10 @@ DUPLICATE_FILES = """
 """
 
 SUPERSEDED_FILES = f"""
-    SELECT file_id, count(*) AS n_records, count(*) FILTER (age = 1) AS n_rows, n_rows = 0 AS is_superseded
-    FROM (SELECT file_id, row_number() OVER (PARTITION BY part_id, time ORDER BY {LAST_FIRST}) age FROM {BULK_RECORDS})
+    SELECT file_id, count(age) AS n_records, count(*) FILTER (age = 1) AS n_rows, n_rows = 0 AS is_superseded
+    FROM (SELECT DISTINCT file_id FROM particle_lines) LEFT JOIN (
+        SELECT file_id, row_number() OVER (PARTITION BY part_id, time ORDER BY {LAST_FIRST}) age FROM {BULK_RECORDS}
+    ) USING (file_id)
     GROUP BY file_id
 """
 

@@ -47,7 +47,39 @@ def test_longest_chains(spark, edges_per_task):
     assert dict(graphs.longest_chains(edges, edges_per_task).collect()) == chain_lengths(EDGES)
 
 
-def test_waves_and_groups_when_a_third_of_the_files_share_a_key(spark, monkeypatch):
+def test_a_settled_block_is_not_solved_again(spark, monkeypatch):
+    solved, relax = [], graphs._relax_blocks
+    monkeypatch.setattr(graphs, "_relax_blocks", lambda edges: solved.append(edges) or relax(edges))
+    links = [*CHAIN, *((i, i + 1) for i in range(100, 220, 2))]
+    lengths = graphs.longest_chains(small_frame(spark, links, "before bigint, after bigint"), edges_per_task=20)
+    assert dict(lengths.collect()) == chain_lengths(links)
+    assert [{row.block for row in edges.collect()} for edges in solved] == [set(range(6)), {1, 2}, {2}]
+
+
+def test_keys_that_nearly_all_files_share_cost_rows_in_proportion_to_the_files(spark, monkeypatch):
+    joined, frame = [], type(spark.range(0))
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda *args: joined.append(join(*args)) or joined[-1])
+
+    def joined_rows(n_files: int) -> int:
+        joined.clear()
+        keys = spark.range(n_files).selectExpr("id AS file_id", "explode(array(1, 2, 3)) AS key")
+        shared = keys.where("file_id % 50 != key")
+        assert files.count_earlier_files(shared).where("n_before = file_id").count() == n_files
+        return sum(rows.count() for rows in joined)
+
+    assert joined_rows(16_000) <= 4.1 * joined_rows(4_000)
+
+
+def test_a_file_without_a_record_is_superseded(spark):
+    lines = line_table(spark, {1: ["1,1", "2,1"], 2: ["bad", ""], 3: ["1,1"], 4: ["1,1"]})
+    expected = [(1, 2, 1, False), (2, 0, 0, True), (3, 1, 0, True), (4, 1, 1, False)]
+    assert rows_of(files.count_surviving_keys(lines, Binding(NOTES, "kt"))) == expected
+
+
+@pytest.mark.parametrize("common_key_words", [1, 16])
+def test_waves_and_groups_when_a_third_of_the_files_share_a_key(spark, monkeypatch, common_key_words):
+    monkeypatch.setattr(files, "COMMON_KEY_WORDS", common_key_words)
     monkeypatch.setattr("keyload.operators.skew.HOT_GROUP_ROWS", 30)
     dice = random.Random(1)
     keys = {7 * i - 99: {*dice.sample(range(1, 500), dice.randint(0, 3)), *[0] * (i % 3 == 0)} for i in range(200)}
