@@ -10,10 +10,14 @@ from keyload.functions.split import COLLAPSE, POSITIONAL
 from keyload.functions.token import with_token
 from keyload.jobs.bundle import bundle_files
 from keyload.jobs.deliver import deliver
+from keyload.jobs.dispatch import Dispatcher
 from keyload.jobs.export import export_table, import_table
 from keyload.jobs.load import LoadResult, bulk_write, delete_by_key, load, load_in_steps, load_table, update_by_key
-from keyload.jobs.quality import load_whole_files, repair, validate
+from keyload.jobs.quality import load_whole_files, repair, report_files, validate
 from keyload.jobs.requests import merge_requests, run_requests
+from keyload.jobs.withdraw import withdraw_files
+from keyload.operators.profile import open_files, probe_widths, profile_fields
+from keyload.operators.records import scan_fields
 from keyload.plans.binding import Action, Binding
 from keyload.plans.catalog import Catalog
 from keyload.plans.ring import Ring
@@ -39,6 +43,7 @@ __all__ = [
     "Catalog",
     "ConcurrentCommit",
     "Converter",
+    "Dispatcher",
     "FolderSink",
     "LoadRefused",
     "LoadResult",
@@ -61,12 +66,18 @@ __all__ = [
     "load_table",
     "load_whole_files",
     "merge_requests",
+    "open_files",
+    "probe_widths",
+    "profile_fields",
     "repair",
+    "report_files",
     "run_requests",
+    "scan_fields",
     "scan_text",
     "stream_into",
     "stream_text",
     "update_by_key",
     "validate",
     "with_token",
+    "withdraw_files",
 ]

@@ -23,7 +23,10 @@ from keyload.jobs.deliver import deliver
 from keyload.jobs.export import export_table, import_table
 from keyload.jobs.load import LoadResult, load
 from keyload.jobs.quality import validate
+from keyload.operators.profile import open_files
 from keyload.plans.binding import Action, Binding
+from keyload.plans.catalog import Catalog
+from keyload.plans.ring import Ring
 from keyload.plans.spec import TableSpec
 from keyload.queries.listing import ready_made_jobs
 from keyload.session import build_session
@@ -38,7 +41,6 @@ ARGUMENTS = {
     "files": {"nargs": "+", "help": "files, folders or glob patterns"},
     "inbox": {"help": "the folder in which files arrive"},
     "folder": {"help": "the folder of the export"},
-    "version": {"type": int, "help": "the version to go back to"},
     "name": {"help": "a job, as listed by the jobs command"},
     "data": {"help": "the folder that holds the input tables"},
     "--spec": {"required": True, "help": "the JSON file that defines the table"},
@@ -57,6 +59,9 @@ ARGUMENTS = {
     "--output": {"required": True, "help": "a new folder for the result"},
     "--statement": {"required": True, "help": "the CQL to run for each row, with one ? for each bound column"},
     "--servers": {"default": "localhost", "help": "the nodes to contact first, separated by commas"},
+    "--catalog": {"help": "Parquet with the store's columns, which defines --table in place of --spec"},
+    "--ring": {"help": "Parquet with the store's tokens and nodes, so that each batch goes to one node"},
+    "--first-file-id": {"type": int, "help": "the id of the first file (default: the time in nanoseconds)"},
     "--port": {"type": int, "default": CassandraSink.port},
     "--cluster-name": {"help": "send nothing to a cluster with another name"},
     "--writers": {"type": int, "default": Sender.writers, "help": "how many tasks send (default: %(default)s)"},
@@ -87,13 +92,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _send(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a statement on a Cassandra cluster for the last record of each key, and keep the receipts."""
-    binding = _binding(_read_spec(args.spec), args)
+    if bool(args.spec) == bool(args.catalog and args.table):
+        raise LoadRefused("name the target either by --spec, or by --catalog and --table")
+    spec = _read_spec(args.spec) if args.spec else Catalog(spark.read.parquet(args.catalog)).spec(args.table)
+    binding, ring = _binding(spec, args), args.ring and Ring.current(spark.read.parquet(args.ring))
     sink = CassandraSink(args.statement, binding.bound, args.servers.split(","), args.port, args.cluster_name)
     sender = Sender(sink, args.writers, args.batch_size)
-    delivery = deliver(spark, args.files, binding, sender, args.output, strict=args.strict)
+    delivery = deliver(spark, args.files, binding, sender, args.output, ring=ring, strict=args.strict)
     print(json.dumps({**asdict(delivery.counts), "n_batches": delivery.receipts.count()}))
 
 
+def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the raw fields of plain files, and each file's width, without needing a table."""
+    open_files(args.files, args.sep, args.reader).write.parquet(args.output)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the lines that a load would reject, without loading anything."""
     rejects = validate(spark, args.files, _binding(_read_spec(args.spec), args), args.output, args.strict)
@@ -102,7 +115,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _bundle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pack many small files into OUTPUT/lines.bundle, which loads faster and keeps every line's place."""
-    bundle_files(spark, args.files, args.output)
+    bundle_files(spark, args.files, args.output, args.first_file_id)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,17 +123,6 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _report(Table.open(spark, args.root, args.table).compact())
 
 
-def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Undo all loads since an earlier version."""
-    _report(Table.open(spark, args.root, args.table).restore(args.version))
-
-
-def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of a table that only its earlier versions need. Nothing is removed."""
-    for folder in Table.open(spark, args.root, args.table).obsolete_folders():
-        print(folder)
-
-
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a table as delimited files that load back exactly."""
     table = Table.open(spark, args.root, args.table)
@@ -167,19 +169,19 @@ def build_parser() -> argparse.ArgumentParser:
     def add(name: str, handler: Callable, arguments: str, **defaults: str) -> None:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         for argument in arguments.split():
-            command.add_argument(argument, **ARGUMENTS[argument])
+            optional = {"required": False} if argument.endswith("?") else {}
+            command.add_argument(argument.rstrip("?"), **ARGUMENTS[argument.rstrip("?")] | optional)
         command.set_defaults(handler=handler, **defaults)
 
     add("bulk-write", _bulk_write, f"files --root --spec {BINDING} --strict", reader=POSITIONAL)
     add("load", _load, f"files --root --table {BINDING} --strict --defer", reader=COLLAPSE)
     add("stream", _stream, f"inbox --root --table {BINDING} --checkpoint --interval", reader=COLLAPSE)
-    cluster = "--statement --servers --port --cluster-name --writers --batch-size"
-    add("send", _send, f"files --spec {BINDING} {cluster} --strict --output", reader=COLLAPSE)
+    cluster = "--statement --servers --port --cluster-name --ring --writers --batch-size"
+    add("send", _send, f"files --spec? --catalog --table? {BINDING} {cluster} --strict --output", reader=COLLAPSE)
+    add("scan", _scan, "files --sep --reader --output", reader=COLLAPSE)
     add("validate", _validate, f"files --spec {BINDING} --strict --output", reader=POSITIONAL)
-    add("bundle", _bundle, "files --output")
+    add("bundle", _bundle, "files --output --first-file-id")
     add("compact", _compact, "--root --table")
-    add("restore", _restore, "version --root --table")
-    add("obsolete", _obsolete, "--root --table")
     add("export", _export, "folder --root --table --sep")
     add("import", _import, "folder --root --spec")
     add("run", _run, "name data --output")

@@ -28,11 +28,8 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

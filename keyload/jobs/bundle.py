@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
+from keyload.filesystem import FileSystem
 from keyload.sinks.text import write_bundle
-from keyload.sources.intake import number_lines
-from keyload.sources.text import Files, is_numbered, scan_text
+from keyload.sources.numbering import number_lines
+from keyload.sources.text import BUNDLE_IDS, Files, is_numbered, scan_text, stated_file_id
 from keyload.workspace import run_together, save
 
 
-def bundle_files(spark: SparkSession, files: Files, folder: str, first_file_id: int = 1) -> DataFrame:
+def bundle_files(spark: SparkSession, files: Files, folder: str, first_file_id: int | None = None) -> DataFrame:
     """Write the lines of plain files as ``<folder>/lines.bundle``, and each file's id and path to ``<folder>/index``.
 
-    A few large files read much faster than many small ones. Returns the bundle as a line table, which is what
-    the operators that profile and compare files take.
+    A few large files read much faster than many small ones. Returns the bundle as a line table.
+
+    Args:
+        first_file_id: where the ids of files that state none begin. By default it is the time in nanoseconds, so a
+            later bundle comes after an earlier one. Bundles whose ids overlap are refused when read together.
     """
-    scanned = scan_text(spark, files)
+    scanned, bundle = scan_text(spark, files), f"{folder}/lines.bundle"
     if is_numbered(scanned):
         raise LoadRefused("the files are bundled already")
-    with number_lines(scanned, first_file_id) as (lines, _):
+    with number_lines(scanned, time.time_ns() if first_file_id is None else first_file_id) as numbered:
         writes = [
-            partial(write_bundle, lines.drop("path").hint("rebalance"), f"{folder}/lines.bundle"),
-            partial(save, lines.select("file_id", "path").distinct(), f"{folder}/index"),
+            partial(write_bundle, numbered.lines.drop("path").hint("rebalance"), bundle),
+            partial(save, numbered.lines.select("file_id", "path").distinct(), f"{folder}/index"),
         ]
-        run_together(spark, writes)
-    return scan_text(spark, f"{folder}/lines.bundle")
+        _, index = run_together(spark, writes)
+    first, last = index.where(stated_file_id().isNull()).agg(F.min("file_id"), F.max("file_id")).first()
+    if first is not None:
+        FileSystem(spark, bundle).write_text(f"{bundle}/{BUNDLE_IDS}", f"{first} {last}")
+    return scan_text(spark, bundle)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyload.filesystem import FileSystem
 from keyload.functions.token import TOKEN
 from keyload.operators.merge import last_write
 from keyload.operators.records import check_lines, fail_on_first
@@ -37,7 +39,7 @@ def deliver(
     report_folder: str,
     *,
     ring: Ring | None = None,
-    label: str = "load",
+    label: str | None = None,
     strict: bool = False,
 ) -> Delivery:
     """Send the last record of each key through ``sender``, and return once every batch has been accepted.
@@ -47,18 +49,22 @@ def deliver(
     Args:
         report_folder: a new folder for the ``receipts`` and the ``quarantine``.
         ring: if given, each batch holds the rows of one node and has that node as its destination.
-        label: the start of the batch ids. Reuse it to finish a stopped run; choose a new one for other files.
+        label: the start of the batch ids. By default it follows from the report folder, so that deliveries
+            never share one. State the same label twice to finish a stopped run.
         strict: send nothing if any line is bad.
     """
     spec, key = binding.table, binding.key
     values = [name for name in binding.bound if name not in key]
+    label = label or hashlib.sha256(FileSystem(spark, report_folder).qualified(report_folder).encode()).hexdigest()[:16]
     with take_in(check_lines(lines_of(spark, files), binding)) as intake:
         if strict:
             fail_on_first(intake.rejects)
         rows = last_write(intake.records, key, values).select(*binding.bound)
-        if ring is not None:
-            rows = route(rows, spec.partition_key, ring).drop(TOKEN, "ring_token")
-        sent = sender.receipts(rows, key, label, "node_name" if ring else None)
+        if ring is None:
+            sent = sender.receipts(rows, key, label)
+        else:
+            rows, records = (route(each, spec.partition_key, ring) for each in (rows, intake.records))
+            sent = sender.receipts(rows.drop(TOKEN, "ring_token"), key, label, "node_name", sized_by=records)
         writes = [
             partial(save, sent, f"{report_folder}/receipts"),
             partial(save, intake.rejects, f"{report_folder}/{QUARANTINE}"),

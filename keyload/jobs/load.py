@@ -3,30 +3,44 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
 from keyload.functions.split import COLLAPSE, POSITIONAL
 from keyload.operators.changes import Changes, Kind, check_changes, kinds_of
 from keyload.operators.records import fail_on_first, line_counts
+from keyload.operators.skew import with_total_before
 from keyload.plans.binding import Action, Binding
 from keyload.plans.spec import TableSpec
 from keyload.sources.intake import Intake, LineCounts, take_in
-from keyload.sources.text import Files, Source, lines_of, list_files, literal_path
+from keyload.sources.text import (
+    Files,
+    Source,
+    check_bundles,
+    input_order,
+    lines_of,
+    list_files,
+    literal_path,
+    paths_of,
+    stated_file_id,
+)
 from keyload.table import LOADED_FILES, LOADED_PATHS, LOG_SCHEMAS, QUARANTINE, Logs, Marks, Table
-from keyload.workspace import small_frame
+from keyload.workspace import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
 Sources = Sequence[tuple[Source, Binding]]
 
-# Files that state no id are numbered from this many times the table's version, so later loads come later.
+# Files that state no id are numbered from at least this many times the table's version, clear of stated ids.
 FILE_IDS_PER_VERSION = 10**9
+LAST_FILE_ID = "last_file_id"
 
 
 @dataclass(frozen=True)
@@ -119,6 +133,8 @@ def check_sources(table: Table, sources: Sources) -> CheckedSources:
     checked = [check_changes(lines_of(table.spark, files), binding.for_table(table.spec)) for files, binding in sources]
     if len({tuple(lines.columns) for lines in checked}) > 1:
         raise LoadRefused("the sources of one load are either all plain files, or all bundles and line tables")
+    if len(named := [paths_of(files) for files, _ in sources if not isinstance(files, DataFrame)]) > 1:
+        check_bundles(table.spark, [path for paths in named for path in paths])
     return CheckedSources(reduce(DataFrame.union, checked), kinds_of(binding for _, binding in sources))
 
 
@@ -140,6 +156,7 @@ def load_checked(
                 fail_on_first(intake.rejects)
             logs[QUARANTINE] = intake.rejects
         commit = table.merge if rewrite else table.append
+        marks = file_mark(table, intake) | (marks or {})
         table = commit(Changes(table.spec, intake.records, sources.kinds), logs, marks)
     result = LoadResult(table, intake.counts, time.monotonic() - started)
     log.info("%s version %d: %s in %.2f s", table.spec.name, table.version.number, result.counts, result.seconds)
@@ -150,18 +167,22 @@ def load_in_steps(files: Files, table: Table, binding: Binding, files_per_step:
     """Load many files in steps, yielding after each, so that a stop loses only the step under way.
 
     A step commits its rows together with its paths and the line counts of each of its files, in the table's
-    ``loaded_paths`` and ``loaded_files`` logs, so they always agree. A bundle is never cut between steps. Running
-    again with the same arguments skips what is finished. The steps stay pending until :meth:`Table.compact`.
+    ``loaded_paths`` and ``loaded_files`` logs, so they always agree. A bundle counts as one file, and so do all parts
+    that state the same id. Running again with the same arguments skips what is finished. The steps stay pending
+    until :meth:`Table.compact`.
     """
     if files_per_step < 1:
         raise LoadRefused("a step loads at least one file")
+    check_bundles(table.spark, paths_of(files))
     table = table.latest()
-    # One name per input file, as in the listing that Spark makes of them.
-    finished = {row.path for row in table.log(LOADED_PATHS).collect()}
-    unfinished = ([uri for uri in parts if uri not in finished] for parts in list_files(table.spark, files))
-    waiting = [parts for parts in unfinished if parts]
-    for start in range(0, len(waiting), files_per_step):
-        uris = [uri for parts in waiting[start : start + files_per_step] for uri in parts]
+    waiting = list_files(table.spark, files).join(table.log(LOADED_PATHS), "path", "left_anti")
+    units = waiting.groupBy(F.coalesce("bundle", stated_file_id().cast("string"), "path")).agg(
+        F.min(input_order()).alias("order"), F.collect_set("path").alias("paths")
+    )
+    ranked, n_units = with_total_before(units.selectExpr("order", "paths", "1 AS one"), ["order"], "one", "rank")
+    steps = materialize(ranked.selectExpr(f"rank DIV {files_per_step} AS step", "explode(paths) AS path"))
+    for number in range(math.ceil(n_units / files_per_step)):
+        uris = [row.path for row in steps.where(F.col("step") == number).collect()]
         step = check_sources(table, [([literal_path(uri) for uri in uris], binding)])
         result = load_checked(table, step, rewrite=False, further_logs=partial(_progress_logs, uris))
         table = result.table
@@ -176,5 +197,10 @@ def _progress_logs(uris: Sequence[str], intake: Intake) -> Logs:
 
 
 def first_file_id(table: Table) -> int:
-    """The id of the first plain file in the table's next load."""
-    return table.version.number * FILE_IDS_PER_VERSION + 1
+    """The id of the first plain file in the table's next load, which comes after every file loaded so far."""
+    return max(table.version.number * FILE_IDS_PER_VERSION, table.version.marks.get(LAST_FILE_ID, 0)) + 1
+
+
+def file_mark(table: Table, intake: Intake) -> dict[str, int]:
+    """What a load records for :func:`first_file_id`."""
+    return {LAST_FILE_ID: max(table.version.marks.get(LAST_FILE_ID, 0), intake.last_file_id or 0)}

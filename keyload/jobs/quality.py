@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyload.functions.split import COLLAPSE, split_fields
-from keyload.jobs.load import first_file_id
+from keyload.jobs.load import file_mark, first_file_id
 from keyload.operators.changes import as_changes
 from keyload.operators.profile import file_counts
 from keyload.operators.records import (
@@ -43,10 +43,10 @@ class Report:
     seconds: float
 
 
-def report_files(lines: DataFrame, binding: Binding, folder: str) -> Report:
-    """Write, for each file of a line table, how many lines a load would skip, reject and apply."""
+def report_files(files: Source, binding: Binding, folder: str) -> Report:
+    """Write, for each file, how many lines a load would skip, reject and apply."""
     started = time.monotonic()
-    report = Report(save(file_counts(lines, binding), folder), time.monotonic() - started)
+    report = Report(save(file_counts(files, binding), folder), time.monotonic() - started)
     log.info("file report written to %s in %.2f s", folder, report.seconds)
     return report
 
@@ -77,8 +77,9 @@ def load_whole_files(files: Source, table: Table, binding: Binding) -> tuple[Tab
         records = valid_records(lookup_join(intake.checked, failed, ["file_id"], ["line_no"], "left_anti"))
         winners = records.groupBy(*binding.key).agg(F.max(f"{POSITION}.file_id").alias("_winner"))
         rows_won = winners.groupBy(F.col("_winner").alias("file_id")).agg(F.count("*").alias("n_rows"))
+        changes = as_changes(records, table.spec, binding.action)
         writes = [
-            partial(table.merge, as_changes(records, table.spec, binding.action), {QUARANTINE: intake.rejects}),
+            partial(table.merge, changes, {QUARANTINE: intake.rejects}, file_mark(table, intake)),
             partial(materialize, rows_won),
         ]
         table, rows_won = run_together(spark, writes)

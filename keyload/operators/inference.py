@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyload.functions.convert import to_bigint, to_double
-from keyload.functions.split import POSITIONAL, READERS
+from keyload.functions.split import COLLAPSE, POSITIONAL, READERS, split_lines
 from keyload.operators.records import IS_VALID, with_fields
 from keyload.plans.binding import check_format
+from keyload.sources.numbering import line_table
 from keyload.sources.requests import check_request_lines
-
-USUAL_SEPARATORS = (",", ";", "|", "\t", " ", ":", "^")
+from keyload.sources.text import Source
 
 
-def infer_types(lines: DataFrame, sep: str = ",", reader: str = POSITIONAL, min_share: float = 0.995) -> DataFrame:
+def infer_types(files: Source, sep: str = ",", reader: str = POSITIONAL, min_share: float = 0.995) -> DataFrame:
     """Propose a ``column_type`` for each field of the lines that have the most common width.
 
     It is the narrowest type that converts at least ``min_share`` of the field's ``n_values``; ``n_failing``
     counts the rest, whose lines a load would reject.
     """
     check_format(sep, reader)
-    split = with_fields(lines.select("line"), sep, reader)
+    split = with_fields(line_table(files).select("line"), sep, reader)
     cells = split.select(F.size("fields").alias("width"), F.posexplode("fields").alias("index", "text"))
     read = cells.withColumn("whole", to_bigint(F.col("text")))
     counts = read.groupBy("width", "index").agg(
@@ -45,27 +43,25 @@ def infer_types(lines: DataFrame, sep: str = ",", reader: str = POSITIONAL, min_
     return widths.agg(F.max_by("fields", F.struct("n_values", "width")).alias("fields")).select(F.inline("fields"))
 
 
-def suggest_formats(runnable: DataFrame, separators: Sequence[str] = USUAL_SEPARATORS) -> DataFrame:
-    """The requests that would load more records with another separator or reader than the one they state.
+def suggest_formats(runnable: DataFrame) -> DataFrame:
+    """The requests that state the wrong separator or reader, each with the ``sep`` and ``reader`` that load the most.
 
-    Each gets the best ``sep`` and ``reader``, with its ``n_valid`` records as stated and ``n_valid_suggested``.
-    Among equals, the earlier of ``separators`` and the positional reader are preferred.
+    Every character of a file is tried as its separator. The stated format is wrong, as opposed to a few lines being
+    bad, if the best one loads at least twice its ``n_valid`` records and a quarter of the lines. A change of reader
+    alone must gain two records beyond that. Among equals, the stated separator and the positional reader are preferred.
     """
-    for sep in separators:
-        check_format(sep)
-    stated_sep = F.coalesce("sep", F.lit(","))
-    formats = [(stated_sep, F.coalesce("reader", F.lit(POSITIONAL)))]
-    formats += [(sep, F.lit(reader)) for sep in (stated_sep, *map(F.lit, separators)) for reader in READERS]
-    choices = F.array_distinct(F.array(*(F.struct(sep.alias("sep"), how.alias("reader")) for sep, how in formats)))
-    files = "file_id", "file_text", "bound_columns", "bound_types"
-    trials = runnable.select(*files, F.posexplode(choices).alias("trial", "choice")).select(*files, "trial", "choice.*")
-    checked = check_request_lines(
-        trials.where("trial = 0 OR contains(file_text, sep)").withColumn("choice", F.struct("sep", "reader"))
+    stated = check_request_lines(runnable).where(IS_VALID).groupBy("file_id").agg(F.count("*").alias("n_valid"))
+    sized = runnable.withColumn("n_lines", F.size(F.array_remove(split_lines(F.col("file_text")), "")))
+    suspects = sized.join(stated, "file_id", "left").fillna({"n_valid": 0}).where("2 * n_valid <= n_lines")
+
+    characters = F.array_distinct(F.regexp_extract_all("file_text", F.lit(r"[^\r\n]"), 0))
+    trials = suspects.withColumn("stated_sep", F.coalesce("sep", F.lit(","))).withColumn("sep", F.explode(characters))
+    trials = trials.withColumn("reader", F.explode(F.lit(list(READERS)))).withColumn(
+        "choice", F.expr(f"struct(sep != stated_sep AS is_other, reader = '{COLLAPSE}' AS collapses, sep, reader)")
     )
-    scores = checked.where(IS_VALID).groupBy("file_id", "trial", "choice").count()
-    compared = scores.groupBy("file_id").agg(
-        F.expr("max_by(choice, struct(count, -trial)) AS choice"),
-        F.expr("sum(if(trial = 0, count, 0)) AS n_valid"),
-        F.expr("max(count) AS n_valid_suggested"),
+    scores = check_request_lines(trials).where(IS_VALID).groupBy("file_id", "n_lines", "n_valid", "choice").count()
+    convincing = scores.where("count >= 2 * n_valid + if(choice.is_other, 0, 2) AND 4 * count >= n_lines")
+    best = convincing.groupBy("file_id", "n_valid").agg(
+        F.expr("min_by(choice, struct(-count, choice)) AS choice"), F.max("count").alias("n_valid_suggested")
     )
-    return compared.where("n_valid_suggested > n_valid").select("file_id", "choice.*", "n_valid", "n_valid_suggested")
+    return best.select("file_id", "choice.sep", "choice.reader", "n_valid", "n_valid_suggested")

@@ -41,6 +41,22 @@ def combine(changes: Changes) -> DataFrame:
     return last_write(changes.rows, same_kind, (*changes.spec.values, POSITION), {WRITES: F.sum(WRITES)})
 
 
+def with_rivals(changes: Changes, settled: DataFrame) -> Changes:
+    """``changes``, and those ``settled`` ones that concern the same rows and may come after them in input order.
+
+    Applying a settled change once more does nothing, except to overrule the new changes that precede it.
+    """
+    key = _shortest_key(changes)
+    if key:
+        settled = lookup_join(settled, changes.rows.select(*key).distinct(), key, [POSITION], "left_semi")
+    return replace(changes, rows=changes.rows.unionByName(settled))
+
+
+def _shortest_key(changes: Changes) -> list[str]:
+    """The leading key columns that every one of the changes names."""
+    return list(changes.spec.key[: min(changes.delete_widths, default=None)])
+
+
 def apply_changes(stored: DataFrame | None, changes: Changes) -> DataFrame:
     """The table after ``changes`` have been applied to the ``stored`` rows in input order."""
     if stored is not None and changes.only_deletes:
@@ -50,7 +66,7 @@ def apply_changes(stored: DataFrame | None, changes: Changes) -> DataFrame:
 
 def apply_to_named_rows(stored: DataFrame, changes: Changes) -> DataFrame:
     """Like :func:`apply_changes`, for a large table: if the changes are few, rows they do not name stay in place."""
-    key = list(changes.spec.key[: min(changes.delete_widths, default=None)])
+    key = _shortest_key(changes)
     named = changes.rows.select(*key)
     if changes.only_deletes or not key or not can_broadcast(named):
         return apply_changes(stored, changes)

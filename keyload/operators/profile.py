@@ -1,4 +1,4 @@
-"""Describing files before they are loaded, and tables after."""
+"""Describing files, given by their paths or as a line table, before they are loaded, and tables after."""
 
 from __future__ import annotations
 
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from keyload.errors import LoadRefused
 from keyload.functions.convert import FLOATING_TYPES, INTEGER_TYPES, is_finite
 from keyload.functions.split import COLLAPSE, POSITIONAL, split_fields
-from keyload.operators.records import IS_VALID, check_lines, convert_fields, line_counts
-from keyload.operators.skew import with_previous
+from keyload.operators.records import IS_VALID, check_lines, convert_fields, line_counts, with_fields
+from keyload.operators.skew import lookup_join, with_previous
 from keyload.plans.binding import Binding, check_format
 from keyload.plans.spec import TableSpec
-from keyload.workspace import small_frame
+from keyload.sources.numbering import line_table
+from keyload.sources.text import Files, Source
+from keyload.workspace import materialize, small_frame
 
 # The bytes that the store takes for a value of each fixed-width type.
 VALUE_BYTES = {
@@ -27,10 +29,25 @@ VALUE_BYTES = {
 COUNTED_AS = {**dict.fromkeys(INTEGER_TYPES, "bigint"), **dict.fromkeys(FLOATING_TYPES, "double")}
 
 
-def probe_widths(lines: DataFrame, sep: str = ",") -> DataFrame:
+def open_files(files: Files, sep: str = ",", reader: str = COLLAPSE) -> DataFrame:
+    """The raw ``fields`` of plain files, read where they lie and with no schema, each line with its ``file_width``.
+
+    That is the number of non-empty fields on the file's first line. Blank lines count for ``line_no`` but get no row.
+    """
+    check_format(sep, reader)
+    lines = line_table(files)
+    if "path" not in lines.columns:
+        raise LoadRefused("these files are bundles; use scan_fields and probe_widths")
+    width = F.size(split_fields(F.col("line"), sep, COLLAPSE)).alias("file_width")
+    widths = materialize(lines.where("line_no = 1").select("file_id", width))
+    split = with_fields(lines, sep, reader).where("size(fields) > 0").select("file_id", "path", "line_no", "fields")
+    return lookup_join(split, widths, ["file_id"], ["line_no"], "left")
+
+
+def probe_widths(files: Source, sep: str = ",") -> DataFrame:
     """Each file's width, the non-empty fields of its first line, and how many lines are narrower or wider."""
     check_format(sep)
-    width = F.size(split_fields(F.col("line"), sep, COLLAPSE)).alias("width")
+    lines, width = line_table(files), F.size(split_fields(F.col("line"), sep, COLLAPSE)).alias("width")
     widths = lines.groupBy("file_id", width).agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line"))
     probed = widths.withColumn("n_fields", F.first("width").over(Window.partitionBy("file_id").orderBy("first_line")))
     return probed.groupBy("file_id", "n_fields").agg(
@@ -39,7 +56,7 @@ def probe_widths(lines: DataFrame, sep: str = ",") -> DataFrame:
     )
 
 
-def file_counts(lines: DataFrame, binding: Binding) -> DataFrame:
+def file_counts(files: Source, binding: Binding) -> DataFrame:
     """For each file, its lines by outcome and the different keys and partitions that it writes."""
     spec, counts = binding.table, line_counts()
     sums = [F.sum(name).alias(name) for name in counts]
@@ -49,17 +66,17 @@ def file_counts(lines: DataFrame, binding: Binding) -> DataFrame:
 
     # Narrowing the grouping step by step counts both kinds of key without Spark's copy of each row per count.
     grouping = "file_id", of_record(spec.partition_key).alias("partition"), of_record(spec.key).alias("key")
-    keys = check_lines(lines, binding).groupBy(*grouping).agg(*counts.values())
+    keys = check_lines(line_table(files), binding).groupBy(*grouping).agg(*counts.values())
     partitions = keys.groupBy("file_id", "partition").agg(*sums, F.count("key").alias("n_keys"))
     return partitions.groupBy("file_id").agg(
         *sums, F.sum("n_keys").alias("n_keys"), F.count("partition").alias("n_partitions")
     )
 
 
-def compare_readers(lines: DataFrame, binding: Binding) -> DataFrame:
+def compare_readers(files: Source, binding: Binding) -> DataFrame:
     """The lines that the two readers split differently, with the first empty field and each reader's verdict."""
     line = F.col("line")
-    suspects = lines.where(line.startswith(binding.sep) | line.contains(binding.sep * 2))
+    suspects = line_table(files).where(line.startswith(binding.sep) | line.contains(binding.sep * 2))
     first_empty = F.array_position(split_fields(line, binding.sep, POSITIONAL), "").cast("int")
     judged = suspects.select("file_id", "line_no", "line", first_empty.alias("first_empty_field"))
     for reader in (POSITIONAL, COLLAPSE):
@@ -100,9 +117,9 @@ def summarize_columns(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def profile_fields(lines: DataFrame, binding: Binding) -> DataFrame:
+def profile_fields(files: Source, binding: Binding) -> DataFrame:
     """For each bound column, how many fields convert, how many fail, and the range and variety of the values."""
-    summary = summarize_columns(convert_fields(lines.select("line"), binding), binding.columns)
+    summary = summarize_columns(convert_fields(line_table(files).select("line"), binding), binding.columns)
     counts = "n_filled AS n_values", "n_rows - n_filled AS n_bad", "n_non_finite", "n_distinct"
     return summary.selectExpr("column_name", *counts, "min_value", "max_value")
 

@@ -19,6 +19,8 @@ from keyload.errors import RejectedLine
 from keyload.functions.convert import FLOATING_TYPES, Converter, unsigned_zero
 from keyload.functions.split import POSITIONAL, split_fields
 from keyload.plans.binding import Binding, check_format
+from keyload.sources.numbering import line_table
+from keyload.sources.text import Source
 from keyload.workspace import compute_once
 
 POSITION = "_position"
@@ -40,10 +42,10 @@ def with_fields(lines: DataFrame, sep: str | Column = ",", reader: str | Column
     return compute_once(lines, "fields", split_fields(F.col("line"), sep, reader))
 
 
-def scan_fields(lines: DataFrame, sep: str = ",", reader: str = POSITIONAL) -> DataFrame:
-    """The raw fields of every line that is not blank."""
+def scan_fields(files: Source, sep: str = ",", reader: str = POSITIONAL) -> DataFrame:
+    """The raw fields of every line that is not blank, from files or a line table."""
     check_format(sep, reader)
-    split = with_fields(lines, sep, reader)
+    split = with_fields(line_table(files), sep, reader)
     return split.selectExpr("file_id", "line_no", "fields", "size(fields) AS n_fields").where("n_fields > 0")
 
 

@@ -18,6 +18,7 @@ from keyload.plans.catalog import Catalog
 from keyload.plans.ring import Ring
 from keyload.plans.spec import TableSpec
 from keyload.sinks.text import write_bundle
+from keyload.sources.requests import REQUEST_SCHEMA
 from keyload.table import Table
 from keyload.workspace import output_folder, run_together, staging_folder
 
@@ -89,10 +90,7 @@ SCHEMAS = {
     "update_lines": LINE_TABLE,
     "delete_lines": f"{LINE_TABLE}, key_scope string",
     "tracer_lines": LINE_TABLE,
-    "load_requests": (
-        "file_id bigint, file_path string, sep string, reader string, target_table string, "
-        "bound_columns array<string>, file_text string"
-    ),
+    "load_requests": REQUEST_SCHEMA,
     "target_columns": "target_table string, column_name string, column_no int, column_type string, key_role string",
     "token_ring": "ring_token bigint, node_name string, node_state string",
 }

@@ -133,7 +133,7 @@ def _next_state(lane: int, other: str) -> str:
     return _wrapped(f"({mixed} + {other}) * {_word(5)} + {_word(STATE_OFFSETS[lane])}")
 
 
-def _key_hex(key: Mapping[str, str]) -> str:
+def key_bytes_hex(key: Mapping[str, str]) -> str:
     forms = {"text": "encode(nullif({0}, ''))", "double": "if(isnan({0}), 'nan', if({0} = 0, 0, {0}))::bit::blob"}
     parts = [f"hex({forms.get(kind, '{0}::{1}::bit::blob').format(name, kind)})" for name, kind in key.items()]
     if len(parts) > 1:
@@ -141,9 +141,9 @@ def _key_hex(key: Mapping[str, str]) -> str:
     return " || ".join(parts)
 
 
-def with_token(rows: str, key: Mapping[str, str] | None = None, name: str = "token") -> str:
-    """``rows`` with the token of a partition key, given by its columns' types; ``part_id`` unless stated."""
-    key_hex = _key_hex(key or {"part_id": "bigint"})
+def with_token(rows: str, key: Mapping[str, str] | str | None = None, name: str = "token") -> str:
+    """``rows`` with the token of a key, given by its columns' types or as hexadecimal bytes; by default ``part_id``."""
+    key_hex = key if isinstance(key, str) else key_bytes_hex(key or {"part_id": "bigint"})
     first = _next_state(0, "state[2]")
     lanes = f"[first, {_wrapped('first + second')}]"
     for factor in (*FINAL_FACTORS, 1):
@@ -179,11 +179,11 @@ CURRENT_RING = "(SELECT ring_token, node_name FROM token_ring WHERE node_state !
 PLANNED_RING = "(SELECT ring_token, node_name FROM token_ring WHERE node_state != 'leaving')"
 
 
-def with_owner(rows: str, ring: str = CURRENT_RING) -> str:
-    """``rows`` of particles with their ``token``, and the ``ring_token`` and ``node_name`` of its range."""
+def with_owner(rows: str, ring: str = CURRENT_RING, key: str | None = None) -> str:
+    """``rows`` with their ``token``, and the ``ring_token`` and ``node_name`` of its range."""
     return f"""(
         SELECT * FROM (
             SELECT placed.*, coalesce(ring.ring_token, (SELECT min(ring_token) FROM {ring})) AS ring_token
-            FROM {with_token(rows)} placed ASOF LEFT JOIN {ring} ring ON placed.token <= ring.ring_token
+            FROM {with_token(rows, key)} placed ASOF LEFT JOIN {ring} ring ON placed.token <= ring.ring_token
         ) JOIN {ring} USING (ring_token)
     )"""

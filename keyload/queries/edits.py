@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyload.jobs import load
+from keyload.jobs.withdraw import IS_RESTORED, WITHDRAWN_FILE, withdraw_files
 from keyload.operators.compare import compare_tables, named_rows
 from keyload.queries import dataset
 from keyload.queries.dataset import CORRECTED_COLUMNS, CORRECTIONS, ONLINE_DUMP, PADDED_DUMP
@@ -37,6 +38,15 @@ def apply_mutation_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _load_as_files(table, [(dataset.dump_lines(spark, sf_dir), ONLINE_DUMP), *_edits(spark, sf_dir)]).read()
 
 
+def back_out_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the dumps, then withdraw every file with a bad line; return the rows that this restores or deletes."""
+    before, lines = dataset.stored_table(spark, sf_dir, "back_out_files"), dataset.dump_lines(spark, sf_dir)
+    bad_files = load.load(before, [(lines, ONLINE_DUMP)]).table.quarantine()
+    corrections = withdraw_files(before, lines, ONLINE_DUMP, bad_files, f"{before.folder}/corrections").corrections
+    action = f"if({IS_RESTORED}, 'restore', 'delete') AS action"
+    return corrections.selectExpr(*before.spec.columns, action, f"{WITHDRAWN_FILE} AS withdrawn_file_id")
+
+
 def compact_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take in two small loads without rewriting the stored table, then settle both into sorted files at once.
 

@@ -2,12 +2,15 @@
 
 from keyload.queries.dataset_sql import (
     DUMP_COLUMNS,
+    DUMP_TYPES,
     KEY_TYPES,
+    ONLINE_LINES,
     ONLINE_RECORDS,
     PADDED_RECORDS,
     TABLE_COLUMNS,
     TABLE_VALUES,
     judged,
+    last_per_key,
     merged_into_stored,
     valid,
     with_fields,
@@ -73,6 +76,16 @@ def _replayed(inserts: str) -> str:
 
 APPLY_MUTATION_LOG = f"SELECT * FROM {_replayed(ONLINE_RECORDS)}"
 
+KEPT_RECORDS = f"(FROM {ONLINE_RECORDS} WHERE file_id NOT IN (SELECT file_id FROM {ONLINE_LINES} WHERE is_rejected))"
+BACK_OUT_FILES = f"""
+    SELECT part_id, time, {", ".join(f"new.{name}" for name in TABLE_VALUES)},
+        if(new.part_id IS NULL, 'delete', 'restore') AS action, last.file_id AS withdrawn_file_id
+    FROM {merged_into_stored(ONLINE_RECORDS, DUMP_TYPES)} old
+    LEFT JOIN {merged_into_stored(KEPT_RECORDS, DUMP_TYPES)} new USING (part_id, time)
+    JOIN {last_per_key(ONLINE_RECORDS)} last USING (part_id, time)
+    WHERE new.part_id IS NULL OR {" OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in TABLE_VALUES)}
+"""
+
 COMPACT_TABLE = f"SELECT * FROM {with_token(_replayed(PADDED_RECORDS))}"
 
 CHANGED_NAMES = ", ".join(

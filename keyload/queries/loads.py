@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-import sqlite3
 from dataclasses import replace
 from itertools import islice
 
@@ -22,8 +20,8 @@ from keyload.operators.records import POSITION
 from keyload.plans.spec import TableSpec
 from keyload.queries import dataset
 from keyload.queries.dataset import BULK_DUMP, DUMP_FIELDS, ONLINE_DUMP, PARTICLE, TRACER, TRACERS
-from keyload.sinks.batches import Sender, Sink
-from keyload.sinks.stores import FolderSink, StatementSink
+from keyload.sinks.batches import Sender
+from keyload.sinks.stores import FolderSink
 from keyload.sinks.text import write_bundle
 from keyload.sources.text import list_files
 from keyload.table import Table
@@ -111,10 +109,12 @@ def load_resume(spark: SparkSession, sf_dir: str, n_bundles: int = 8) -> DataFra
     """
     table = dataset.new_table(spark, PARTICLE, "load_resume")
     with staging_folder(spark) as folder:
-        # The unit of progress is a bundle of whole dumps.
-        files, bundle = f"{folder}/files", F.expr(f"concat(pmod(xxhash64(file_id), {n_bundles}), '.bundle')")
-        write_bundle(dataset.dump_lines(spark, sf_dir), files, {"dumps": bundle})
-        half = max(1, math.ceil(len(list_files(spark, files)) / 2))
+        # The unit of progress is a bundle of whole dumps. The first dump is one by itself, so two dumps make two.
+        files, lines = f"{folder}/files", dataset.dump_lines(spark, sf_dir)
+        is_first = F.col("file_id") == lines.agg(F.min("file_id")).first()[0]
+        number = F.when(is_first, 0).otherwise(1 + F.pmod(F.xxhash64("file_id"), F.lit(n_bundles - 1)))
+        write_bundle(lines, files, {"dumps": F.concat(number, F.lit(".bundle"))})
+        half = max(1, list_files(spark, files).select("bundle").distinct().count() // 2)
         for max_steps in (1, None):
             run = load.load_in_steps(files, table, ONLINE_DUMP, files_per_step=half)
             list(islice(run, max_steps))
@@ -133,26 +133,6 @@ def write_batched(spark: SparkSession, sf_dir: str, writers: int = 16, batch_siz
     return sink.received(spark, ONLINE_DUMP.ddl).select(*DUMP_FIELDS, "writer_no", "batch_no")
 
 
-def _rehearsal_node(node: str) -> sqlite3.Connection:
-    connection = sqlite3.connect("")
-    connection.execute(f"CREATE TABLE particle ({', '.join(DUMP_FIELDS)}, PRIMARY KEY ({', '.join(PARTICLE.key)}))")
-    return connection
-
-
-def load_live_cluster(spark: SparkSession, sf_dir: str, sink: Sink | None = None) -> DataFrame:
-    """Run a prepared statement for each row of the dumps on the node that owns it; return what each node accepted.
-
-    ``sink`` reaches the cluster, as a :class:`~keyload.sinks.stores.CassandraSink` does. Without one this is a
-    rehearsal: each writer inserts into throwaway embedded databases, which no other process can see.
-    """
-    insert = f"INSERT OR REPLACE INTO particle VALUES ({', '.join('?' * len(DUMP_FIELDS))})"
-    sender = Sender(sink or StatementSink(_rehearsal_node, insert, DUMP_FIELDS), spark.sparkContext.defaultParallelism)
-    folder, ring = output_folder(spark, "load_live_cluster"), dataset.current_ring(spark, sf_dir)
-    receipts = deliver(spark, dataset.dump_lines(spark, sf_dir), ONLINE_DUMP, sender, folder, ring=ring).receipts
-    totals = F.count("*").alias("n_batches"), F.sum("n_rows").alias("n_rows"), F.max("n_rows").alias("largest_batch")
-    return receipts.groupBy(F.col("destination").alias("node_name")).agg(*totals)
-
-
 def export_and_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the stored table as text and load it into a new one, which shows that the export loses nothing."""
     folder = output_folder(spark, "export_and_reload")

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyload.jobs.dispatch import Dispatcher
 from keyload.jobs.requests import merge_requests, run_requests
 from keyload.models.columns import ColumnModel
 from keyload.operators.inference import suggest_formats
 from keyload.queries import dataset
 from keyload.queries.dataset import PARTICLE
+from keyload.sinks.batches import Sender
+from keyload.sinks.stores import FolderSink
 from keyload.sources import requests
 from keyload.workspace import output_folder
 
@@ -50,6 +53,16 @@ def run_load_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return results.control_totals()
 
 
+def send_load_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Send all requests, typed by the catalog, to the nodes that own their keys; return the values the nodes hold."""
+    folder, ring = output_folder(spark, "send_load_requests"), dataset.current_ring(spark, sf_dir)
+    nodes = FolderSink(f"{folder}/nodes")
+    sender = Sender(nodes, writers=spark.sparkContext.defaultParallelism, batch_size=1024)
+    dispatcher = Dispatcher(spark, dataset.catalog(spark, sf_dir), ring, sender, f"{folder}/log")
+    dispatcher.send(_deliveries(spark, sf_dir))
+    return dispatcher.received_cells(nodes)
+
+
 def upsert_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the requests for the stored table into it. Each column takes the last write that binds it."""
     table = dataset.stored_table(spark, sf_dir, "upsert_merge")

@@ -1,6 +1,6 @@
 """The expected results of :mod:`keyload.queries.requests`, in DuckDB SQL."""
 
-from keyload.queries.dataset_sql import TABLE_VALUES, VALUE_TYPES, convert, split
+from keyload.queries.dataset_sql import TABLE_VALUES, VALUE_TYPES, convert, key_bytes_hex, split, with_owner
 
 REQUESTS = "(SELECT DISTINCT ON (file_id) * FROM load_requests)"
 
@@ -91,6 +91,24 @@ RUN_LOAD_REQUESTS = f"""
     GROUP BY ALL
 """
 
+KEY_SOURCES = {"int": "whole", "bigint": "whole", "float": "spelling", "double": "number", "text": "field_text"}
+KEY_PART = " ".join(f"WHEN '{kind}' THEN {key_bytes_hex({value: kind})}" for kind, value in KEY_SOURCES.items())
+PARTITION_KEYS = f"""(
+    SELECT file_id, line_no, list(CASE column_type {KEY_PART} END ORDER BY column_no) AS parts
+    FROM cells WHERE key_role = 'partition' GROUP BY ALL HAVING count(*) FILTER (spelling = '') = 0
+)"""
+FRAMED_PARTS = "array_to_string([printf('%04x', length(part) // 2) || part || '00' FOR part IN parts], '')"
+
+# What the nodes receive; which rows share a batch is left open.
+SENT_CELLS = f"""
+    WITH cells AS MATERIALIZED {VALID_CELLS}
+    SELECT file_id, line_no, column_name, target_table, whole AS int_value,
+        if(whole IS NULL, if(key_role IS NOT NULL AND number = 0, 0, number), NULL) AS real_value,
+        if(column_type = 'text', field_text, NULL) AS text_value, token, node_name
+    FROM cells JOIN {with_owner(PARTITION_KEYS, key=f"if(len(parts) = 1, parts[1], {FRAMED_PARTS})")}
+    USING (file_id, line_no)
+"""
+
 LAST_CELLS = ", ".join(
     f"""(list({"field_text" if name == "block" else "number"} ORDER BY file_id, line_no)
         FILTER (column_name = '{name}'))[-1]::{VALUE_TYPES.get(name, "text")} AS {name}"""

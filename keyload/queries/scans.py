@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyload.functions.split import COLLAPSE, POSITIONAL
 from keyload.operators.inference import infer_types
-from keyload.operators.profile import compare_readers, probe_widths, profile_fields
+from keyload.operators.profile import compare_readers, open_files, probe_widths, profile_fields
 from keyload.operators.records import convert_fields, scan_fields, with_line_numbers
 from keyload.plans.binding import Binding
 from keyload.queries import dataset
 from keyload.queries.dataset import BULK_DUMP, DUMP_FIELDS, MOTION, PARTICLE, TRACERS
+from keyload.sinks.text import write_plain_files
+from keyload.workspace import output_folder
 
 
 def scan_positional(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,6 +27,13 @@ def scan_collapse(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scan_fields(dataset.read_table(spark, sf_dir, "padded_lines"), " ", COLLAPSE)
 
 
+def scan_plain_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lay the dumps out as plain files, and open those where they lie: each line's raw fields and its file's width."""
+    folder = output_folder(spark, "scan_plain_files")
+    write_plain_files(dataset.dump_lines(spark, sf_dir), folder)
+    return open_files(folder, ",", COLLAPSE).selectExpr("file_id", "line_no AS line_in_file", "fields", "file_width")
+
+
 def probe_field_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each dump's width going by its first line, and how many of its lines are narrower or wider."""
     return probe_widths(dataset.dump_lines(spark, sf_dir))

@@ -27,6 +27,14 @@ SCAN_COLLAPSE = f"""
     FROM padded_lines WHERE n_fields > 0
 """
 
+SCAN_PLAIN_FILES = rf"""
+    WITH placed AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS place FROM particle_lines),
+    unmarked AS (SELECT * REPLACE (if(place = 1, regexp_replace(line, '^\x{{FEFF}}', ''), line) AS line) FROM placed)
+    SELECT file_id, place AS line_in_file, fields,
+        first(len(fields)::int) OVER (PARTITION BY file_id ORDER BY place) AS file_width
+    FROM {with_fields("unmarked", "collapse")} QUALIFY len(fields) > 0
+"""
+
 PROBE_FIELD_COUNT = f"""
     WITH widths AS (SELECT file_id, line_no, len({split("collapse")})::int AS width FROM particle_lines)
     SELECT file_id, n_fields,

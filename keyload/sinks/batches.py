@@ -5,14 +5,16 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, chain, groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
+from keyload.workspace import small_frame
 
 RECEIPT = pa.schema(
     [
@@ -29,13 +31,14 @@ RECEIPT_DDL = "batch_id string, destination string, writer_no int, batch_no bigi
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows for one call of a sink. Each writer numbers its batches from 1."""
+    """Rows for one call of a sink. Each writer numbers its batches from 1, and marks its last for a destination."""
 
     label: str
     destination: str | None
     writer_no: int
     batch_no: int
     rows: pa.Table
+    is_last: bool = True
 
     @property
     def batch_id(self) -> str:
@@ -74,26 +77,50 @@ class Sender:
             raise LoadRefused("writers, batch size and attempts must each be at least 1")
 
     def receipts(
-        self, rows: DataFrame, key: Sequence[str], label: str = "load", destination: str | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        label: str = "load",
+        destination: str | None = None,
+        sized_by: DataFrame | None = None,
     ) -> DataFrame:
         """One receipt per batch. The batches are sent as the receipts are computed, so write them exactly once.
 
         Args:
             key: columns that tell all rows apart. They spread the rows evenly, even those of a wide partition.
             label: what sets this run's batch ids apart from those of other runs.
-            destination: a text column, if each batch is to hold rows for one destination only.
+            destination: a text column that names a node, if each batch is to hold rows for one node only.
+            sized_by: rows that are cheaper to count than ``rows`` and go to the same destinations.
         """
-        order = [destination, *key] if destination else key
-        dealt = rows.repartition(self.writers, *key).sortWithinPartitions(*order)
+        if destination is None:
+            dealt = rows.repartition(self.writers, *key).sortWithinPartitions(*key)
+        else:
+            sizes = dict((rows if sized_by is None else sized_by).groupBy(destination).count().collect())
+            dealt = self._deal_by_destination(rows, key, destination, sizes).sortWithinPartitions(destination, *key)
         return dealt.mapInArrow(lambda chunks: self._write(chunks, label, destination), RECEIPT_DDL)
 
+    def _deal_by_destination(
+        self, rows: DataFrame, key: Sequence[str], destination: str, sizes: dict[str, int]
+    ) -> DataFrame:
+        """Line the rows up by destination, and give each writer an equal stretch of the line.
+
+        A busy node is shared by several writers, yet there are fewer partial batches than nodes and writers together.
+        """
+        names, n_rows = sorted(sizes, key=str), max(sum(sizes.values()), 1)
+        writers = max(min(self.writers, n_rows // self.batch_size), 1)
+        stretches = zip(names, accumulate(map(sizes.get, names), initial=0), map(sizes.get, names))
+        line = small_frame(rows.sparkSession, stretches, f"`{destination}` string, _start bigint, _size bigint")
+        place = F.coalesce(F.col("_start") + F.pmod(F.xxhash64(*key), "_size"), F.lit(0))
+        placed = rows.join(F.broadcast(line), destination, "left")
+        return placed.repartitionById(writers, (place * writers / n_rows).cast("int")).select(*rows.columns)
+
     def _write(self, chunks: Iterable[pa.RecordBatch], label: str, destination: str | None) -> Iterator[pa.RecordBatch]:
         writer_no, batch_no = TaskContext.get().partitionId(), 0
         try:
             for target, runs in groupby(_runs(chunks, destination), key=lambda run: run[0]):
-                for rows in _cut((rows for _, rows in runs), self.batch_size):
+                for rows, following in pairwise(chain(_cut((rows for _, rows in runs), self.batch_size), [None])):
                     batch_no += 1
-                    batch = Batch(label, target, writer_no, batch_no, rows)
+                    batch = Batch(label, target, writer_no, batch_no, rows, is_last=following is None)
                     receipt = (batch.batch_id, target, writer_no, batch_no, len(rows), self._deliver(batch))
                     yield pa.record_batch([[value] for value in receipt], schema=RECEIPT)
         finally:

@@ -41,10 +41,12 @@ class BatchLog:
             rows.write.parquet(f"{unfinished}/rows")
             self._fs.move(f"{unfinished}/rows", self._batch_folder(batch_name))
 
-    def read(self) -> DataFrame:
-        if not self._fs.exists(self.folder):
+    def read(self, batch_name: str | None = None) -> DataFrame:
+        """The rows of one batch, or of all."""
+        folder = self.folder if batch_name is None else self._batch_folder(batch_name)
+        if not self._fs.exists(folder):
             return small_frame(self.spark, [], self.ddl)
-        return self.spark.read.schema(self.ddl).parquet(self.folder, recursiveFileLookup=True)
+        return self.spark.read.schema(self.ddl).parquet(folder, recursiveFileLookup=True)
 
     def _batch_folder(self, batch_name: str) -> str:
         return f"{self.folder}/batch-{batch_name}"

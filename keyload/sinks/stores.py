@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -10,7 +9,7 @@ from contextlib import suppress
 from dataclasses import dataclass, field
 from importlib import import_module
 from typing import Any
-from urllib.parse import quote, urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -26,45 +25,58 @@ ENVELOPE = {"destination": pa.string(), "batch_id": pa.string(), "writer_no": pa
 ENVELOPE_DDL = "destination string, batch_id string, writer_no int, batch_no bigint"
 
 
-@dataclass(frozen=True)
+@dataclass
 class FolderSink:
-    """Keeps each batch as a Parquet file named by its id, in one subfolder per destination.
+    """Keeps a writer's batches for a destination in Parquet files of about ``file_rows``, in a folder per destination.
 
-    A file appears whole or not at all, and a batch that is already there is left alone.
+    A file is named by its first batch and appears whole or not at all. Batches that are sent again change nothing,
+    and a batch id that returns with other rows is an error. A ``folder`` without a scheme lies on the active
+    session's default file system.
     """
 
     folder: str
+    file_rows: int = 500_000
+    _held: list[pa.Table] = field(default_factory=list, init=False, repr=False)
+    _n_held: int = field(default=0, init=False, repr=False)
 
     def __post_init__(self):
-        if not urlparse(self.folder).scheme:
-            object.__setattr__(self, "folder", os.path.abspath(self.folder))
+        self.folder = FileSystem(SparkSession.active(), self.folder).qualified(self.folder)
 
     def __call__(self, batch: Batch) -> None:
-        files, folder = pyarrow.fs.FileSystem.from_uri(_arrow_uri(self.folder))
-        if batch.destination is not None:
-            folder += f"/node={quote(batch.destination, safe='')}"
-        path = f"{folder}/batch-{batch.batch_id}.parquet"
-        if files.get_file_info(path).is_file:
-            return
         rows = batch.rows
         for name, kind in ENVELOPE.items():
             rows = rows.append_column(name, pa.repeat(pa.scalar(getattr(batch, name), kind), len(rows)))
+        if batch.is_last or self._n_held + len(rows) >= self.file_rows:
+            self._store(pa.concat_tables([*self._held, rows]), batch.destination)
+            self._held, self._n_held = [], 0
+        else:
+            self._held.append(rows)
+            self._n_held += len(rows)
+
+    def _store(self, rows: pa.Table, destination: str | None) -> None:
+        files, folder = pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", self.folder), safe="/:@"))
+        if destination is not None:
+            folder += f"/node={quote(destination, safe='')}"
+        path = f"{folder}/batch-{rows['batch_id'][0]}.parquet"
+        if files.get_file_info(path).is_file:
+            with pq.ParquetFile(path, filesystem=files) as stored:
+                # Compared as text, in which NaN equals NaN.
+                pairs = zip(stored.read().columns, rows.columns, strict=True)
+                if any(repr(old.to_pylist()) != repr(new.to_pylist()) for old, new in pairs):
+                    raise LoadRefused(f"{path} holds other rows under the same batch ids; use another label")
+            return
         unfinished = f"{folder}/_{uuid.uuid4().hex}"
         files.create_dir(folder)
         pq.write_table(rows, unfinished, filesystem=files)
         files.move(unfinished, path)
 
-    def received(self, spark: SparkSession, ddl: str) -> DataFrame:
-        """The rows received so far, whose columns are ``ddl``, with the batch that carried each."""
+    def received(self, spark: SparkSession, ddl: str, label: str = "*") -> DataFrame:
+        """The rows received under labels that match a pattern, whose columns are ``ddl``, each with its batch."""
         schema = f"{ddl}, {ENVELOPE_DDL}"
         if not FileSystem(spark, self.folder).exists(self.folder):
             return small_frame(spark, [], schema)
-        return spark.read.schema(schema).parquet(self.folder, recursiveFileLookup=True)
-
-
-def _arrow_uri(path: str) -> str:
-    """An absolute path as Spark takes it, in the form that Arrow does: escaped, and with its name for the scheme."""
-    return quote(re.sub(r"^s3a:", "s3:", path if urlparse(path).scheme else f"file:{path}"), safe="/:@")
+        reader = spark.read.schema(schema)
+        return reader.parquet(self.folder, recursiveFileLookup=True, pathGlobFilter=f"batch-{label}-*")
 
 
 @dataclass

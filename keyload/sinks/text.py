@@ -25,6 +25,13 @@ def write_bundle(lines: DataFrame, folder: str, subfolders: Mapping[str, Column]
     lines.withColumns(subfolders).select(*subfolders, text).write.partitionBy(*subfolders).text(folder)
 
 
+def write_plain_files(lines: DataFrame, folder: str) -> None:
+    """Write each file of a line table as one plain text file below ``<folder>/file_id=<its id>``."""
+    by_file = lines.select("file_id", "line_no", "line").repartition("file_id")
+    in_order = by_file.sortWithinPartitions("file_id", "line_no")
+    in_order.drop("line_no").write.option("maxRecordsPerFile", 0).partitionBy("file_id").text(folder)
+
+
 def spell_line(columns: Sequence[str], sep: str) -> Column:
     """The columns that are not null as one line. Spark prints numbers and times with all the digits they need."""
     return F.concat_ws(sep, *(F.col(name).cast("string") for name in columns))

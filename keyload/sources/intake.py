@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-import posixpath
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyload.errors import LoadRefused
 from keyload.operators.records import IS_REJECTED, line_counts, rejected_lines, valid_records
-from keyload.sources.text import input_order, is_numbered, stated_file_id
-from keyload.workspace import cached, small_frame
-
-# Five numbers per split. At Spark's default of 128 MB per split, this covers 250 TB of text.
-MAX_BROADCAST_SPLITS = 2_000_000
-SPLIT_SCHEMA = "split_id bigint, file_id bigint, start bigint, first_row bigint, last_row bigint"
-ROW_PLACE = ("xxhash64(path, split_start) AS split_id", "monotonically_increasing_id() AS row_id")
+from keyload.sources.numbering import number_lines
 
 
 @dataclass(frozen=True)
@@ -39,6 +30,7 @@ class Intake:
 
     checked: DataFrame
     counts: LineCounts
+    last_file_id: int | None
 
     @property
     def records(self) -> DataFrame:
@@ -58,47 +50,5 @@ def take_in(checked: DataFrame, first_file_id: int = 1) -> Iterator[Intake]:
     """
     kept = ["* EXCEPT (line)", f"if({IS_REJECTED}, line, NULL) AS line", "octet_length(line) + 1 AS n_bytes"]
     totals = {**line_counts(), "n_bytes": F.expr("coalesce(sum(n_bytes), 0)")}
-    with number_lines(checked.selectExpr(*kept), first_file_id, totals) as (numbered, counts):
-        yield Intake(numbered, LineCounts(**counts))
-
-
-@contextmanager
-def number_lines(
-    lines: DataFrame, first_file_id: int, totals: Mapping[str, Column] | None = None
-) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """Cached lines with a ``file_id``, ``line_no`` and ``path``, and any sums or counts taken in the same pass."""
-    totals = totals or {}
-    sums = [F.count("*").alias("n_rows"), *(total.alias(name) for name, total in totals.items())]
-    places = ["CAST(NULL AS string) AS path"] if is_numbered(lines) else ROW_PLACE
-    with cached(lines.selectExpr("*", *places)) as kept:
-        if is_numbered(lines):
-            splits, numbered = kept.agg(*sums).collect(), kept
-        else:
-            # One row per input split: the list that Spark already holds in order to schedule the scan.
-            span = F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row")
-            splits = kept.groupBy("path", "split_start", "split_id").agg(*sums, *span).collect()
-            numbered = _with_line_numbers(kept, splits, first_file_id)
-        yield numbered, {name: sum(split[name] for split in splits) for name in totals}
-
-
-def _with_line_numbers(scanned: DataFrame, splits: Sequence[Row], first_file_id: int) -> DataFrame:
-    """Row ids are consecutive within a split, so the number of its first line gives those of the others."""
-    unstated, lines_before, starts = {}, Counter(), {}
-    for split in sorted(splits, key=lambda split: (input_order(split.path), split.split_start)):
-        if split.split_id in starts or split.last_row - split.first_row + 1 != split.n_rows:
-            raise LoadRefused(f"{split.path} is named by more than one source")
-        file_id = stated_file_id(split.path)
-        if file_id is None:
-            file_id = unstated.setdefault(split.path, first_file_id + len(unstated))
-        # Files in one folder that state the same id continue one another.
-        file = posixpath.dirname(split.path), file_id
-        starts[split.split_id] = file_id, lines_before[file] + 1, split.first_row, split.last_row
-        lines_before[file] += split.n_rows
-    known = small_frame(scanned.sparkSession, [(split_id, *start) for split_id, start in starts.items()], SPLIT_SCHEMA)
-    joined = scanned.join(F.broadcast(known) if len(starts) <= MAX_BROADCAST_SPLITS else known, "split_id", "left")
-    # Lines that were not counted as they are now read would get wrong numbers, and so overwrite later ones.
-    changed = "raise_error('the files changed or were split anew while they were being loaded')"
-    return joined.selectExpr(
-        "* EXCEPT (split_start, split_id, row_id, start, first_row, last_row)",
-        f"if(row_id BETWEEN first_row AND last_row, start + (row_id - first_row), {changed}) AS line_no",
-    )
+    with number_lines(checked.selectExpr(*kept), first_file_id, totals) as numbered:
+        yield Intake(numbered.lines, LineCounts(**numbered.totals), numbered.last_file_id)

@@ -16,6 +16,10 @@ from keyload.operators.records import verdict, with_fields
 from keyload.plans.catalog import LOADABLE_TYPES, Catalog
 from keyload.workspace import compute_once
 
+REQUEST_SCHEMA = (
+    "file_id bigint, file_path string, sep string, reader string, target_table string, "
+    "bound_columns array<string>, file_text string"
+)
 OK = "ok"
 IS_RUNNABLE = f"verdict = '{OK}'"
 

@@ -9,43 +9,81 @@ starts with its place, as ``<file_id>:<line_no>:``. Its lines may lie in any ord
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Sequence
-from itertools import groupby
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
+from keyload.filesystem import FileSystem
 
 Files = str | Sequence[str]
 # Files, or their lines as a line table or as a scan gives them.
 Source = Files | DataFrame
 
-STATED_ID = re.compile(r"file_id=(-?[0-9]+)")
-BUNDLE = re.compile(r".*\.bundle(?=/|\Z)")
+STATED_ID = r"(?s).*file_id=(-?[0-9]+)"
+BUNDLE = r"(?s)\A.*\.bundle(?=/|$)"
+# The file in a bundle that has the first and last of the ids that were given out for it.
+BUNDLE_IDS = "_file_ids"
+# The names of files that Spark passes over.
+HIDDEN_NAME = re.compile(r"_[^=]*|\..*|.*\._COPYING_")
 
 
 def scan_text(spark: SparkSession, files: Files) -> DataFrame:
     """The lines of files, folders or glob patterns. Large files are read by many tasks, and packed ones are unpacked.
 
     Bundles give a line table. Lines of plain files have their ``path`` and ``split_start`` instead, from which
-    :func:`~keyload.sources.intake.take_in` numbers them.
+    :mod:`keyload.sources.numbering` numbers them. Inside a folder or pattern, files whose names start with ``_`` or
+    ``.`` are taken for markers and passed over. Spark cannot read them at all, so naming one is refused.
     """
-    paths = [files] if isinstance(files, str) else list(files)
+    paths = paths_of(files)
+    text = _load(spark, paths, "text")
+    return _placed(text, bool(check_bundles(spark, paths)))
+
+
+def paths_of(files: Files) -> list[str]:
+    return [files] if isinstance(files, str) else list(files)
+
+
+def _load(spark: SparkSession, paths: Sequence[str], file_format: str) -> DataFrame:
     if not paths:
         raise LoadRefused("name at least one file")
+    for path in paths:
+        if HIDDEN_NAME.fullmatch(posixpath.basename(path.rstrip("/"))) and not FileSystem(spark, path).is_folder(path):
+            raise LoadRefused(f"{path} is missing or has a name that hides it from Spark; rename it")
     try:
-        text = spark.read.text(paths, recursiveFileLookup=True)
+        return spark.read.load(list(paths), file_format, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise LoadRefused(f"file not found: {error.getMessageParameters()['path']}") from None
-    are_bundles = {True} if all(map(_is_bundle, paths)) else set(map(_is_bundle, text.inputFiles()))
-    if len(are_bundles) > 1:
+
+
+def check_bundles(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """The bundles that ``paths`` lead into. They must not be mixed with plain files, nor have clashing file ids."""
+    bundles = {found and found[0] for found in (re.match(BUNDLE, path) for path in paths)}
+    if None in bundles or any(re.search(r"[*?[{\\]", bundle) for bundle in bundles):
+        listed = list_files(spark, paths).select("bundle").distinct().collect()
+        bundles = {row.bundle and unquote(row.bundle) for row in listed}
+    if None in bundles and len(bundles) > 1:
         raise LoadRefused("plain files and bundles cannot be read together")
-    return _placed(text, any(are_bundles))
+    if len(bundles) > 1:
+        for (_, last, one), (first, _, other) in pairwise(sorted(set(_id_ranges(spark, bundles)))):
+            if first <= last:
+                raise LoadRefused(f"{one} and {other} use the same file ids, so their lines have no order")
+    return bundles - {None}
+
+
+def _id_ranges(spark: SparkSession, bundles: Iterable[str]) -> Iterable[tuple[int, int, str]]:
+    for bundle in bundles:
+        fs, path = FileSystem(spark, bundle), f"{bundle}/{BUNDLE_IDS}"
+        if fs.is_folder(bundle) and fs.exists(path):
+            yield *map(int, fs.read_text(path).split()), fs.qualified(bundle)
 
 
 def stream_text(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -56,7 +94,7 @@ def stream_text(spark: SparkSession, inbox: str, max_files_per_batch: int | None
     reader = spark.readStream
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _placed(reader.text(inbox, recursiveFileLookup=True), _is_bundle(inbox))
+    return _placed(reader.text(inbox, recursiveFileLookup=True), bool(re.match(BUNDLE, inbox)))
 
 
 def lines_of(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,10 +107,10 @@ def is_numbered(lines: DataFrame) -> bool:
     return "split_start" not in lines.columns
 
 
-def list_files(spark: SparkSession, files: Files) -> list[list[str]]:
-    """The URIs that ``files`` stands for, in input order: one list for each plain file and for each bundle."""
-    uris = sorted(scan_text(spark, files).inputFiles(), key=input_order)
-    return [list(parts) for _, parts in groupby(uris, key=lambda uri: BUNDLE.match(uri)[0] if _is_bundle(uri) else uri)]
+def list_files(spark: SparkSession, files: Files) -> DataFrame:
+    """The ``path`` of each non-empty file that ``files`` stands for, and the ``bundle`` that it is part of."""
+    listing = _load(spark, paths_of(files), "binaryFile").select(F.col("_metadata.file_path").alias("path"))
+    return listing.withColumn("bundle", F.regexp_substr("path", F.lit(BUNDLE)))
 
 
 def literal_path(uri: str) -> str:
@@ -80,19 +118,16 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
-def stated_file_id(uri: str) -> int | None:
-    stated = STATED_ID.findall(uri)
-    return int(stated[-1]) if stated else None
-
-
-def input_order(uri: str) -> tuple:
-    """The key that sorts plain files into the order in which they apply."""
-    runs = re.split(r"([0-9]+)", unquote(uri))
-    return stated_file_id(uri) or 0, [int(run) if i % 2 else run for i, run in enumerate(runs)], uri
+def stated_file_id() -> Column:
+    """The id that a file's ``path`` states, if any."""
+    return F.regexp_extract("path", STATED_ID, 1).try_cast("bigint")
 
 
-def _is_bundle(path: str) -> bool:
-    return BUNDLE.match(path) is not None
+def input_order() -> Column:
+    """What sorts files by their ``path`` into the order in which they apply. Numbers are padded to one width."""
+    name = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    natural = F.regexp_replace(F.regexp_replace(name, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "\x01$1")
+    return F.struct(F.coalesce(stated_file_id(), F.lit(0)).alias("stated"), natural.alias("natural"), "path")
 
 
 def _placed(text: DataFrame, is_bundle: bool) -> DataFrame:

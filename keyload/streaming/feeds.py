@@ -110,6 +110,7 @@ def stream_to_nodes(
     routed = route(records, binding.table.partition_key, ring).drop(TOKEN, "ring_token")
 
     def send(batch: MicroBatch) -> None:
-        receipts.append(batch.name, sender.receipts(batch.rows, ["file_id", "line_no"], batch.name, "node_name"))
+        with cached(batch.rows) as rows:
+            receipts.append(batch.name, sender.receipts(rows, ["file_id", "line_no"], batch.name, "node_name"))
 
     return schedule.start(routed, send, lambda batch: receipts.has(batch.name))

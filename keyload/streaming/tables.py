@@ -2,7 +2,7 @@
 
 A batch is appended to its table with the positions of its records, at a cost that follows the size of the
 batch. The table applies records by position, so a late file never overwrites a newer one, a deleted row is
-not revived, and no watermark has to drop anything. :meth:`Table.compact` settles the batches.
+not revived, and no watermark has to drop anything. That still holds after :meth:`Table.compact`.
 """
 
 from __future__ import annotations

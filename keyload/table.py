@@ -1,7 +1,7 @@
 """A keyed table as Parquet folders under ``<root>/<keyspace>/<table>``.
 
 Files are never changed in place. A write fills a fresh folder and then publishes a small JSON file in
-``_versions`` that names the folders now making up the table. Until then readers see the earlier version, so a
+``_versions`` that names the folders it has added. Until then readers see the earlier version, so a
 stopped run changes nothing, and rows, quarantine and progress marks always move together.
 """
 
@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import json
 import posixpath
-import re
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
-from typing import NamedTuple
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ from keyload.filesystem import FileSystem
 from keyload.functions.token import TOKEN, check_partition_key, with_token
 from keyload.operators.changes import Changes, Kind, changes_ddl
 from keyload.operators.layout import token_order
-from keyload.operators.merge import apply_changes, apply_to_named_rows, combine, resolve, row_histories
+from keyload.operators.merge import apply_changes, apply_to_named_rows, combine, resolve, row_histories, with_rivals
 from keyload.plans.spec import TableSpec, check_table_name
 from keyload.workspace import run_together, small_frame
 
@@ -34,49 +33,40 @@ LOG_SCHEMAS = {
     LOADED_PATHS: "path string",
     LOADED_FILES: "file_id bigint, path string, n_lines bigint, n_blank bigint, n_rejected bigint, n_valid bigint",
 }
-FOLD_WIDTH = 8
+ROWS, HISTORY, PENDING = "rows", "history", "changes"
 # Below this size, shuffling a table costs less than finding out which of its rows a load names.
 LARGE_TABLE_BYTES = 32 << 20
 
-# Rows to add to a table's logs, by log; and the last batch of each stream that a write includes.
+# Rows to add to a table's logs, by log; and numbers that a write records, such as a stream's last batch.
 Logs = Mapping[str, DataFrame]
 Marks = Mapping[str, int]
 
 
-class Pending(NamedTuple):
-    """A folder of changes that stands for ``FOLD_WIDTH ** level`` appends."""
-
-    folder: str
-    level: int
-
-
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Folders are relative to the table's own, unless they were adopted.
+    """One state of a table.
 
     Attributes:
         token_sorted: whether rewrites give sorted files; ``is_sorted`` says whether all rows lie in such files now.
-        number: counts from 1; 0 until the table is first written.
-        rows: the folder with one row per key.
-        pending: changes of the given ``kinds`` that readers apply on top of ``rows``.
-        logs: the folders of each log.
-        marks: the last batch that each stream has applied.
+        number: counts from 1 without gaps; 0 until the table is first written.
+        rewritten_in: the last version that rewrote the rows. All later ones only appended changes.
+        folders: by content, the folders that an append added, or all folders of the table after a rewrite. They are
+            relative to the table's own, unless they were adopted.
+        kinds: the kinds of change that occur in the pending changes and in the history.
     """
 
     spec: TableSpec
     token_sorted: bool = False
     is_sorted: bool = False
     number: int = 0
-    rows: str | None = None
-    pending: list[Pending] = field(default_factory=list)
+    rewritten_in: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
     kinds: list[Kind] = field(default_factory=list)
-    logs: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
     @property
-    def folders(self) -> list[str]:
-        logged = [folder for folders in self.logs.values() for folder in folders]
-        return [*filter(None, [self.rows]), *(entry.folder for entry in self.pending), *logged]
+    def has_pending(self) -> bool:
+        return self.number > self.rewritten_in
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=1)
@@ -85,7 +75,6 @@ class Version:
     def from_json(cls, text: str) -> Version:
         state = json.loads(text)
         state["spec"] = TableSpec(**state["spec"])
-        state["pending"] = [Pending(*entry) for entry in state["pending"]]
         state["kinds"] = [Kind(action, tuple(columns)) for action, columns in state["kinds"]]
         return cls(**state)
 
@@ -95,7 +84,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, folder: str, version: Version):
         self.spark, self.folder, self.version = spark, folder, version
-        self._fs = FileSystem(spark, folder)
+        self._fs, self._newest_seen = FileSystem(spark, folder), version.number
 
     @classmethod
     def define(cls, spark: SparkSession, root: str, spec: TableSpec, token_sorted: bool = False) -> Table:
@@ -115,7 +104,8 @@ class Table:
     def open(cls, spark: SparkSession, root: str, name: str, number: int | None = None) -> Table:
         """The existing table ``keyspace.table`` under ``root``, as it is now or as it was at version ``number``."""
         folder = _table_folder(root, name)
-        version = _read_version(FileSystem(spark, folder), folder, number)
+        fs = FileSystem(spark, folder)
+        version = _read_version(fs, folder, _newest_number(fs, folder, 0) if number is None else number)
         if version is None:
             raise LoadRefused(f"there is no table in {folder}" + ("" if number is None else f" with version {number}"))
         return cls(spark, folder, version)
@@ -129,7 +119,7 @@ class Table:
         source = FileSystem(spark, parquet)
         if not source.exists(parquet):
             raise LoadRefused(f"file not found: {parquet}")
-        return table._commit({}, lambda folder: replace(table.version, rows=source.qualified(parquet)))
+        return table._commit(replace(table.version, rewritten_in=1, folders={ROWS: [source.qualified(parquet)]}), {})
 
     @property
     def spec(self) -> TableSpec:
@@ -137,7 +127,8 @@ class Table:
 
     def latest(self) -> Table:
         """This table as the last commit of any writer left it."""
-        return Table(self.spark, self.folder, _read_version(self._fs, self.folder) or self.version)
+        self._newest_seen = _newest_number(self._fs, self.folder, self._newest_seen)
+        return Table(self.spark, self.folder, _read_version(self._fs, self.folder, self._newest_seen) or self.version)
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -147,19 +138,19 @@ class Table:
     def read_with_token(self, name: str = "token") -> DataFrame:
         """The rows and their tokens. On sorted files, a filter on the token skips the files of other ranges."""
         if self.version.is_sorted:
-            return self._scan([self.version.rows], f"{self.spec.ddl}, {TOKEN} bigint").withColumnRenamed(TOKEN, name)
+            return self._scan(ROWS, f"{self.spec.ddl}, {TOKEN} bigint").withColumnRenamed(TOKEN, name)
         return with_token(self.read(), self.spec.partition_key, name)
 
     def read_with_history(self) -> DataFrame:
-        """The rows, with the ``_position`` of the last pending write of each and the number of such ``_writes``."""
-        return resolve(row_histories(self._settled_rows(), self._pending_changes()))
+        """The rows, with the ``_position`` of the last appended write of each and the number of such ``_writes``."""
+        return resolve(row_histories(self._settled_rows(), self._appended_changes()))
 
     def quarantine(self) -> DataFrame:
         """The lines that loads of this table have rejected."""
         return self.log(QUARANTINE)
 
     def log(self, name: str) -> DataFrame:
-        return self._scan(self.version.logs.get(name, []), LOG_SCHEMAS[name])
+        return self._scan(name, LOG_SCHEMAS[name])
 
     def write(self, rows: DataFrame, widest: int | None = None) -> Table:
         """Make ``rows``, one per key, the whole table. ``widest`` bounds the rows of a partition, if that is known."""
@@ -167,87 +158,65 @@ class Table:
         return self._replace_rows(token_order(rows, self.spec, widest=widest) if self.version.token_sorted else rows)
 
     def merge(self, changes: Changes, logs: Logs | None = None, marks: Marks | None = None) -> Table:
-        """Apply ``changes`` after everything that the table holds, and rewrite it."""
+        """Apply ``changes`` after everything that the table holds, and rewrite it. All that follows is later still."""
         return self._replace_rows(self._rewritten(self._current_rows(), changes), logs, marks)
 
     def append(self, changes: Changes, logs: Logs | None = None, marks: Marks | None = None) -> Table:
-        """Apply ``changes`` without rewriting the table, at a cost that follows their size and not the table's.
+        """Apply ``changes`` without rewriting the table, at a cost that follows their size and nothing else.
 
-        They stay pending, with their positions, until :meth:`compact`. Pending changes apply in input order,
-        whichever was appended first. Every ``FOLD_WIDTH`` folders of one level are folded into one of the next,
-        so readers open a number of folders that is logarithmic in the number of appends.
+        Appended changes apply in input order, whichever came first. Readers apply them until :meth:`compact`.
         """
-        rows, kept, folded, level = changes.rows, list(self.version.pending), [], 0
-        while [entry.level for entry in kept].count(level) == FOLD_WIDTH - 1:
-            folded += [kept.pop().folder for _ in range(FOLD_WIDTH - 1)]
-            level += 1
-        if folded:
-            rows = combine(replace(changes, rows=rows.unionByName(self._scan(folded, changes_ddl(self.spec)))))
-
-        def next_version(folder: str) -> Version:
-            pending, kinds = [*kept, Pending(f"{folder}/changes", level)], sorted({*self.version.kinds, *changes.kinds})
-            return replace(self.version, pending=pending, kinds=kinds, is_sorted=False)
-
-        return self._commit({"changes": rows}, next_version, logs, marks)
+        kinds = sorted({*self.version.kinds, *changes.kinds})
+        version = replace(self.version, folders={}, kinds=kinds, is_sorted=False)
+        return self._commit(version, {PENDING: changes.rows, **(logs or {})}, marks)
 
     def compact(self) -> Table:
-        """Settle the pending changes into the rows. Whatever is loaded afterwards counts as later than them.
+        """Settle the pending changes into the rows, so that reading them is a plain scan again.
 
-        A log that has grown to many folders, as a stream's quarantine does, is gathered into one.
+        The last write and delete of each key stay beside the rows with their positions, as the table's history.
+        A file that is appended late thus still gives way to all that came after it.
         """
-        if not self.version.pending:
+        if not self.version.has_pending:
             return self
-        kept = {name: folders for name, folders in self.version.logs.items() if len(folders) < FOLD_WIDTH}
-        gathered = {name: self.log(name) for name in self.version.logs if name not in kept}
         rows = self._rewritten(self._settled_rows(), self._pending_changes())
-        return Table(self.spark, self.folder, replace(self.version, logs=kept))._replace_rows(rows, gathered)
-
-    def restore(self, number: int) -> Table:
-        """Undo the loads since version ``number`` by publishing that state again. No row is copied."""
-        earlier = _read_version(self._fs, self.folder, number)
-        if earlier is None:
-            raise LoadRefused(f"{self.folder} has no version {number}")
-        if gone := [path for path in map(self._path, earlier.folders) if not FileSystem(self.spark, path).exists(path)]:
-            raise LoadRefused(f"version {number} needs folders that have been removed: {gone}")
-        return self._commit({}, lambda folder: earlier)
-
-    def obsolete_folders(self) -> list[str]:
-        """The folders that neither this version nor a later one needs. Removing them is left to their owner."""
-        numbers = range(self.version.number + 1, self.latest().version.number + 1)
-        versions = [self.version, *(_read_version(self._fs, self.folder, number) for number in numbers)]
-        needed, obsolete = {folder for version in versions for folder in version.folders}, []
-        for write in self._fs.names(self.folder):
-            # A folder for a later version may belong to a write that is still under way.
-            if (named := re.fullmatch(r"v([0-9]+)-\w+", write)) and int(named[1]) <= self.version.number:
-                parts = {f"{write}/{name}" for name in self._fs.names(self._path(write))}
-                obsolete += sorted(parts - needed) if parts & needed else [write]
-        return [self._path(folder) for folder in obsolete]
-
-    def _path(self, folder: str) -> str:
-        return folder if ":" in folder else posixpath.join(self.folder, folder)
-
-    def _scan(self, folders: Sequence[str], ddl: str) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], ddl)
-        return self.spark.read.schema(ddl).parquet(*map(self._path, folders))
+        return self._replace_rows(rows, {HISTORY: combine(self._appended_changes())})
+
+    @cached_property
+    def _folders(self) -> dict[str, list[str]]:
+        numbers, folders = range(max(self.version.rewritten_in, 1), self.version.number), {}
+        for version in [*(_read_version(self._fs, self.folder, number) for number in numbers), self.version]:
+            for content, added in version.folders.items():
+                folders.setdefault(content, []).extend(added)
+        return folders
+
+    def _paths(self, content: str) -> Sequence[str]:
+        return [name if ":" in name else posixpath.join(self.folder, name) for name in self._folders.get(content, [])]
+
+    def _scan(self, content: str, ddl: str) -> DataFrame:
+        paths = self._paths(content)
+        return self.spark.read.schema(ddl).parquet(*paths) if paths else small_frame(self.spark, [], ddl)
 
     def _settled_rows(self) -> DataFrame | None:
-        return None if self.version.rows is None else self._scan([self.version.rows], self.spec.ddl)
+        return self._scan(ROWS, self.spec.ddl) if ROWS in self._folders else None
+
+    def _changes(self, content: str) -> Changes:
+        return Changes(self.spec, self._scan(content, changes_ddl(self.spec)), frozenset(self.version.kinds))
+
+    def _appended_changes(self) -> Changes:
+        pending = self._changes(PENDING)
+        return replace(pending, rows=pending.rows.union(self._changes(HISTORY).rows))
 
     def _pending_changes(self) -> Changes:
-        rows = self._scan([entry.folder for entry in self.version.pending], changes_ddl(self.spec))
-        return Changes(self.spec, rows, frozenset(self.version.kinds))
+        pending = self._changes(PENDING)
+        return with_rivals(pending, self._changes(HISTORY).rows) if HISTORY in self._folders else pending
 
     def _current_rows(self) -> DataFrame | None:
         settled = self._settled_rows()
-        return self._applied(settled, self._pending_changes()) if self.version.pending else settled
+        return self._applied(settled, self._pending_changes()) if self.version.has_pending else settled
 
     def _applied(self, stored: DataFrame | None, changes: Changes) -> DataFrame:
-        if self.version.rows is not None:
-            path = self._path(self.version.rows)
-            if FileSystem(self.spark, path).size(path) > LARGE_TABLE_BYTES:
-                return apply_to_named_rows(stored, changes)
-        return apply_changes(stored, changes)
+        is_large = sum(FileSystem(self.spark, path).size(path) for path in self._paths(ROWS)) > LARGE_TABLE_BYTES
+        return (apply_to_named_rows if stored is not None and is_large else apply_changes)(stored, changes)
 
     def _rewritten(self, stored: DataFrame | None, changes: Changes) -> DataFrame:
         rows = self._applied(stored, changes)
@@ -257,26 +226,26 @@ class Table:
         keys = changes.rows.select(*self.spec.partition_key)
         return token_order(rows, self.spec, keys if stored is None else keys.union(stored.select(*keys.columns)))
 
-    def _replace_rows(self, rows: DataFrame, logs: Logs | None = None, marks: Marks | None = None) -> Table:
-        emptied = replace(self.version, pending=[], kinds=[], is_sorted=self.version.token_sorted)
-        return self._commit({"rows": rows}, lambda folder: replace(emptied, rows=f"{folder}/rows"), logs, marks)
-
-    def _commit(
-        self,
-        outputs: Mapping[str, DataFrame],
-        next_version: Callable[[str], Version],
-        logs: Logs | None = None,
-        marks: Marks | None = None,
-    ) -> Table:
-        """Write ``outputs`` and ``logs`` into a fresh folder, and publish the ``next_version`` for its name."""
-        logs, number = logs or {}, self.version.number + 1
-        outputs = {**outputs, **{name: rows.hint("rebalance") for name, rows in logs.items()}}
+    def _replace_rows(self, rows: DataFrame, others: Logs | None = None, marks: Marks | None = None) -> Table:
+        outputs = {ROWS: rows, **(others or {})}
+        version = replace(
+            self.version,
+            is_sorted=self.version.token_sorted,
+            rewritten_in=self.version.number + 1,
+            folders={content: folders for content, folders in self._folders.items() if content in LOG_SCHEMAS},
+            kinds=self.version.kinds if HISTORY in outputs else [],
+        )
+        return self._commit(version, outputs, marks)
+
+    def _commit(self, version: Version, outputs: Mapping[str, DataFrame], marks: Marks | None = None) -> Table:
+        """Write ``outputs`` into a fresh folder, add them to the folders of ``version``, and publish it as the next."""
+        number = self.version.number + 1
+        outputs = {name: rows.hint("rebalance") if name in LOG_SCHEMAS else rows for name, rows in outputs.items()}
         with self._fs.new_folder(self.folder, f"v{number}") as path:
             run_together(self.spark, [partial(_write_files, rows, f"{path}/{name}") for name, rows in outputs.items()])
-            folder = posixpath.basename(path)
-            version = next_version(folder)
-            grown = {name: [*version.logs.get(name, []), f"{folder}/{name}"] for name in logs}
-            version = replace(version, number=number, logs=version.logs | grown, marks=version.marks | (marks or {}))
+            grown = {name: [*version.folders.get(name, []), f"{posixpath.basename(path)}/{name}"] for name in outputs}
+            marks = version.marks | (marks or {})
+            version = replace(version, number=number, folders=version.folders | grown, marks=marks)
             self._fs.write_text(f"{path}/_version.json", version.to_json())
         try:
             self._fs.move(f"{path}/_version.json", _version_path(self.folder, number))
@@ -299,9 +268,18 @@ def _version_path(folder: str, number: int) -> str:
     return f"{folder}/_versions/{number:010d}.json"
 
 
-def _read_version(fs: FileSystem, folder: str, number: int | None = None) -> Version | None:
-    if number is None:
-        names = [name for name in fs.names(f"{folder}/_versions") if re.fullmatch(r"[0-9]+\.json", name)]
-        number = int(names[-1].removesuffix(".json")) if names else 0
+def _newest_number(fs: FileSystem, folder: str, known: int) -> int:
+    """Probe ahead of a ``known`` version in growing strides, so that no listing grows with the table's age."""
+
+    def is_missing(number: int) -> bool:
+        return not fs.exists(_version_path(folder, number))
+
+    stride = 1
+    while not is_missing(known + stride):
+        known, stride = known + stride, 2 * stride
+    return known + bisect_left(range(known + 1, known + stride), True, key=is_missing)
+
+
+def _read_version(fs: FileSystem, folder: str, number: int) -> Version | None:
     path = _version_path(folder, number)
     return Version.from_json(fs.read_text(path)) if fs.exists(path) else None

@@ -38,14 +38,10 @@ def test_the_life_of_a_table(spark, tmp_path, keyload):
     keyload(f"load ~/packed/lines.bundle {table} --columns k --action delete --defer")
     keyload(f"stream ~/inbox {table} --columns b,k,t --checkpoint ~/progress")
     assert json.loads(keyload(f"compact {table}")) == {"table": "test.notes", "version": 4}
-    assert len(keyload(f"obsolete {table}").splitlines()) == 3
     keyload(f"export ~/export {table}")
     keyload("import ~/export --root ~/copies --spec ~/notes.json")
     assert rows() == rows("copies") == [(1, 1, "a", "z")]
 
-    keyload(f"restore 1 {table}")
-    assert rows() == [(1, 1, "a", None), (2, 1, "b", None)]
-
 
 def test_sending_to_a_cluster_with_a_folder_in_its_place(spark, tmp_path, keyload, monkeypatch):
     folder = FolderSink(f"{tmp_path}/store")
@@ -58,6 +54,26 @@ def test_sending_to_a_cluster_with_a_folder_in_its_place(spark, tmp_path, keyloa
     assert rows_of(folder.received(spark, "k int, a string").select("k", "a")) == [(1, "run"), (2, "run")]
 
 
+def test_sending_takes_types_from_a_catalog_and_nodes_from_a_ring(spark, tmp_path, keyload, monkeypatch):
+    folder = FolderSink(f"{tmp_path}/store")
+    monkeypatch.setattr("keyload.cli.CassandraSink", MagicMock(return_value=folder))
+    catalog = "SELECT 'a.b' target_table, 'k' column_name, 1 column_no, 'int' column_type, 'partition' key_role"
+    ring = f"VALUES (0, 'low', 'normal'), ({2**63 - 1}, 'high', 'normal') t(ring_token, node_name, node_state)"
+    for name, sql in {"catalog": catalog, "ring": ring}.items():
+        spark.sql(sql).write.parquet(f"{tmp_path}/{name}")
+    write_files(tmp_path, {"dump": "1\n3\nx\n"})
+    assert "either" in keyload("send ~/dump --columns k --statement CQL --output ~/receipts", status=1)
+    keyload("send ~/dump --catalog ~/catalog --table a.b --ring ~/ring --columns k --statement CQL --output ~/receipts")
+    assert rows_of(folder.received(spark, "k int")["k", "destination"]) == [(1, "low"), (3, "high")]
+
+
+def test_plain_files_are_scanned_without_a_table(spark, tmp_path, keyload):
+    write_files(tmp_path, {"dump": "a;b\n\nc"})
+    keyload("scan ~/dump --sep ; --output ~/fields")
+    scanned = spark.read.parquet(f"{tmp_path}/fields")["line_no", "fields", "file_width"]
+    assert rows_of(scanned) == [(1, ["a", "b"], 2), (3, ["c"], 2)]
+
+
 def test_refusals_are_one_line_and_a_failing_status(tmp_path, keyload):
     write_files(tmp_path, {"dump": "1,x\n"})
     assert "no table" in keyload("load ~/dump --root ~ --table test.notes --columns k,t", status=1)

@@ -25,7 +25,7 @@ from keyload import (
     StatementSink,
     deliver,
 )
-from keyload.queries import loads, loads_sql, placement_sql
+from keyload.queries import loads, loads_sql
 from tests.support import NOTES, assert_same_rows, rows_of, run_sql, session_settings, write_files
 
 
@@ -145,7 +145,37 @@ def test_the_batched_job_delivers_each_row_once_in_full_batches(spark, data_dir)
         assert set(sizes[:-1]) <= {50} and sizes[-1] <= 50
 
 
-def test_the_rehearsal_gives_each_node_its_rows(spark, data_dir):
-    expected = f"SELECT node_name, n_rows FROM ({placement_sql.NODE_LOAD_REPORT}) WHERE n_rows > 0"
-    accepted = loads.load_live_cluster(spark, data_dir).select("node_name", "n_rows")
-    assert_same_rows(accepted, run_sql(data_dir, expected))
+def test_a_second_delivery_is_stored_too_and_never_under_the_same_ids(spark, tmp_path):
+    sink = FolderSink(f"{tmp_path}/store")
+
+    def send(name: str, text: str, **options) -> None:
+        files, sender = write_files(tmp_path / name, {"a": text}), Sender(sink, writers=1, attempts=1)
+        deliver(spark, files, Binding(NOTES, "kt"), sender, f"{tmp_path}/{name} report", **options)
+
+    send("monday", "1,1")
+    send("tuesday", "2,1")
+    send("wednesday", "3,1", label="fixed")
+    with pytest.raises(Exception, match="other rows under the same batch ids"):
+        send("thursday", "4,1", label="fixed")
+    assert rows_of(sink.received(spark, "k int").select("k")) == [(1,), (2,), (3,)]
+
+
+def test_a_folder_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    usual = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert FolderSink("/data/store").folder == "viewfs://cluster/data/store"
+    finally:
+        hadoop.set("fs.defaultFS", usual)
+
+
+def test_nodes_get_full_batches_in_few_files_and_a_busy_one_has_several_writers(spark, tmp_path):
+    sink = FolderSink(str(tmp_path))
+    rows = spark.range(6000).selectExpr("id", "string(if(id < 2000, 0, id % 12)) AS to")
+    receipts = Sender(sink, writers=8, batch_size=100).receipts(rows, ["id"], destination="to").collect()
+    received = sink.received(spark, "id bigint")
+    assert rows_of(received["id", "destination"]) == rows_of(rows)
+    assert sum(receipt.n_rows < 100 for receipt in receipts) <= len(received.inputFiles()) < 12 + 8
+    assert all(650 < size < 850 for _, size in received.groupBy("writer_no").count().collect())

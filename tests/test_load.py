@@ -18,14 +18,17 @@ from keyload import (
     Table,
     TableSpec,
     bulk_write,
+    bundle_files,
     delete_by_key,
     load,
     load_in_steps,
     load_table,
     update_by_key,
 )
+from keyload.queries import dataset, loads, loads_sql
 from keyload.queries.dataset import DUMP_FIELDS, PARTICLE
-from tests.support import NOTES, line_table, rows_of, session_settings, write_files
+from keyload.sinks.text import write_plain_files
+from tests.support import NOTES, assert_same_rows, line_table, rows_of, run_sql, session_settings, write_files
 
 
 @pytest.fixture
@@ -164,3 +167,44 @@ def test_a_resumed_load_applies_every_file_once(spark, tmp_path, steps_before_st
     assert table.latest().quarantine().count() == 5
     finished = table.latest().log("loaded_files").orderBy("file_id").collect()
     assert [(row.path.rpartition("/")[2], row.n_valid) for row in finished] == [(f"part-{i}", 2) for i in range(8, 13)]
+
+
+def test_the_parts_of_one_file_stay_in_one_step(spark, tmp_path):
+    parts = {"file_id=7/a": "2,1,x\n1,1,old", "file_id=7/b": "1,1,new", "file_id=8": "3,1,y"}
+    files, table = write_files(tmp_path / "input", parts), Table.define(spark, str(tmp_path), NOTES)
+    steps = list(load_in_steps(files, table, Binding(NOTES, "kta"), files_per_step=1))
+    assert len(steps) == 2 and rows_of(steps[-1].table.read()["k", "a"]) == [(1, "new"), (2, "x"), (3, "y")]
+
+
+def test_the_resuming_job_stops_partway_even_with_two_files(spark, tmp_path):
+    lines = line_table(spark, dict.fromkeys([1, 2], ["0,1,0,0,0,0,0,0,1,1,1"]))
+    lines.write.parquet(f"{tmp_path}/particle_lines.parquet")
+    rows = loads.load_resume(spark, str(tmp_path))
+    assert rows_of(rows["file_id", "n_writes"]) == [(2, 2)]
+    assert len({uri.rpartition("/")[0] for uri in rows.inputFiles()}) == 2
+
+
+def test_bundles_and_plain_loads_apply_in_the_order_in_which_they_were_made(spark, tmp_path, table, text_file):
+    def bundle(name: str, text: str, **options) -> str:
+        bundle_files(spark, text_file(text, name), f"{tmp_path}/{name} packed", **options)
+        return f"{tmp_path}/{name} packed/lines.bundle"
+
+    table = load_table(text_file("1,1,sunday"), table, list("kta"), rewrite=False).table
+    bundles = [bundle("monday", "\n1,1,monday"), bundle("tuesday", "1,1,tuesday")]
+    table = load_table(bundles[::-1], table, list("kta"), rewrite=False).table
+    assert table.read().first().a == "tuesday"
+    table = load_table(text_file("1,1,friday", "friday"), table, list("kta"), rewrite=False).table
+    assert table.read().first().a == "friday"
+
+    clashing = [bundle(name, "1,1,z", first_file_id=1) for name in ("one", "two")]
+    for sources in ([clashing], clashing, [f"{tmp_path}/* packed/lines.bundle"]):
+        with pytest.raises(LoadRefused, match="same file ids"):
+            load(table, [(files, Binding(NOTES, "kta")) for files in sources])
+
+
+def test_the_dumps_load_from_plain_files_as_they_do_from_bundles(spark, sample_dir, tmp_path):
+    write_plain_files(dataset.dump_lines(spark, sample_dir), files := f"{tmp_path}/dumps")
+    built = bulk_write(spark, files, DUMP_FIELDS, PARTICLE, f"{tmp_path}/tables").table
+    assert_same_rows(built.read_with_token(), run_sql(sample_dir, loads_sql.BULK_WRITE))
+    loaded = load_table(files, dataset.stored_table(spark, sample_dir, "plain_load"), DUMP_FIELDS).table
+    assert_same_rows(loaded.read(), run_sql(sample_dir, loads_sql.LOAD_TABLE))

@@ -86,14 +86,14 @@ def test_one_load_of_deletes(spark, stored, any_size):
     assert rows_of(load(stored(), sources_of(spark, log, DELETES)).table.read()) == replay(log)
 
 
-def test_deferred_loads_in_any_order(spark, stored, monkeypatch):
-    monkeypatch.setattr("keyload.table.FOLD_WIDTH", 2)
+@pytest.mark.parametrize("settled_after", [(), (0, 1)])
+def test_deferred_loads_in_any_order_whenever_they_are_settled(spark, stored, settled_after):
     log, table = random_log(WRITES + DELETES, 151), stored(token_sorted=True)
     for part in (2, 0, 4, 1, 3):
         table = load(table, sources_of(spark, log[part::5], WRITES + DELETES), rewrite=False).table
-    assert [entry.level for entry in table.version.pending] == [2, 0]
+        table = table.compact() if part in settled_after else table
     assert rows_of(table.latest().read()) == replay(log)
 
     compacted = table.compact()
-    assert compacted.version.is_sorted and not compacted.version.pending
+    assert compacted.version.is_sorted and not compacted.version.has_pending
     assert rows_of(compacted.read()) == replay(log)

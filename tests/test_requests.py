@@ -6,14 +6,29 @@ from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-
-from keyload import Catalog, LoadRefused, Schedule, Table, merge_requests, run_requests
+from pyspark.sql import functions as F
+
+from keyload import (
+    Batch,
+    Catalog,
+    Dispatcher,
+    FolderSink,
+    LoadRefused,
+    Ring,
+    Schedule,
+    Sender,
+    Table,
+    merge_requests,
+    run_requests,
+)
 from keyload.operators.inference import suggest_formats
 from keyload.queries.dataset import SCHEMAS
+from keyload.queries.requests import send_load_requests
+from keyload.queries.requests_sql import SENT_CELLS
 from keyload.sources.requests import runnable_requests
 from keyload.streaming.tables import RequestService
 from keyload.workspace import small_frame
-from tests.support import NOTES, forget_last_batch, rows_of
+from tests.support import NOTES, assert_same_rows, forget_last_batch, rows_of, run_sql
 
 
 def request(file_id: int, columns: str, text: str | None, sep=None, reader=None, target="test.notes") -> tuple:
@@ -72,19 +87,60 @@ def test_a_stored_table_may_order_its_columns_otherwise_but_not_retype_them(spar
         merge_requests(deliveries(spark, EARLY), catalog, retyped)
 
 
-def test_a_better_format_is_suggested_only_where_it_loads_more(spark, catalog):
+def test_a_wrong_format_is_told_from_a_few_bad_lines(spark, catalog):
     requests = [
         request(1, "kta", "1,1,a;b\nheader"),
         request(2, "kta", "1;1;a,b\n2;1;c\n3,1,d"),
         request(3, "kt", "  1   1\n 2 2", sep="|"),
         request(4, "kt", "1**1\n2*2", sep="*"),
-        request(5, "kat", "1,,1", reader="collapse"),
+        request(5, "kat", "1,,1\n2,,1", reader="collapse"),
         request(6, "kt", "no numbers; at all"),
         request(7, "kt", ""),
+        request(8, "kt", "k§t\n1§1"),
+        request(9, "kt", "1\\1\n2\\2", sep=";"),
+        request(10, "kt", "1x1"),
+        request(11, "kt", "1,,1"),
     ]
     assert rows_of(suggest_formats(runnable_requests(deliveries(spark, requests), catalog))) == [
         (2, ";", "positional", 1, 2),
         (3, " ", "collapse", 0, 2),
-        (4, "*", "collapse", 1, 2),
-        (5, ",", "positional", 0, 1),
+        (5, ",", "positional", 0, 2),
+        (8, "§", "positional", 0, 1),
+        (9, "\\", "positional", 0, 2),
+        (10, "x", "positional", 0, 1),
     ]
+
+
+def test_requests_reach_their_nodes_once_over_stopped_and_overlapping_runs(spark, tmp_path, catalog):
+    nodes, ring = FolderSink(f"{tmp_path}/nodes"), Ring((0, 2**63 - 1), ("low", "high"))
+
+    def all_but_one_target(batch: Batch) -> None:
+        if batch.label.startswith("test.notes"):
+            raise ConnectionError("the table is away")
+        nodes(batch)
+
+    def send(sink, requests: list[tuple]) -> Dispatcher:
+        dispatcher = Dispatcher(spark, catalog, ring, Sender(sink, attempts=1), f"{tmp_path}/log")
+        dispatcher.send(deliveries(spark, requests))
+        return dispatcher
+
+    with pytest.raises(Exception, match="the table is away"):
+        send(all_but_one_target, LATE)
+    send(nodes, EARLY)
+    dispatcher = send(nodes, EARLY + LATE)
+    cells = dispatcher.received_cells(nodes)
+    assert rows_of(cells.groupBy("file_id", "line_no").count()) == [(1, 1, 4), (1, 2, 4), (2, 2, 2), (3, 1, 3)]
+    held = cells.select("batch_id", "file_id", "line_no").distinct().groupBy("batch_id").count()
+    assert rows_of(held) == rows_of(dispatcher.receipts.read()["batch_id", "n_rows"])
+    reasons = rows_of(dispatcher.quarantine.read()["file_id", "reason"])
+    assert reasons == [(2, "no_partition_key"), (3, "too_few_fields")]
+    assert [row[1] for row in rows_of(dispatcher.outcomes.read())] == [*["ok"] * 3, "missing_key", "file_not_found"]
+
+
+def test_the_sending_job_gives_each_node_its_values(spark, data_dir):
+    cells = send_load_requests(spark, data_dir)
+    assert_same_rows(cells.drop("batch_id"), run_sql(data_dir, SENT_CELLS))
+    batches = cells.groupBy("batch_id").agg(
+        F.count_distinct("target_table", "node_name"), F.count_distinct("file_id", "line_no")
+    )
+    assert all(batch_id and n_places == 1 and n_records <= 1024 for batch_id, n_places, n_records in batches.collect())

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from keyload import ConcurrentCommit, LoadRefused, Table, load_table
+from keyload import Binding, ConcurrentCommit, LoadRefused, Table, load_table, withdraw_files
 from keyload.filesystem import FileSystem
-from tests.support import NOTES, line_table, rows_of
+from tests.support import NOTES, line_table, rows_of, write_files
 
 FIRST_ROWS = [(1, 1, "x", "y")]
 
@@ -63,22 +63,12 @@ def test_the_second_of_two_rival_writers_fails(table):
     assert rows_of(table.latest().read()) == [(1, 1, "first", "y")]
 
 
-def test_earlier_versions_can_be_read_and_restored(spark, tmp_path, table):
-    changed = load_lines(table, "1,1,wrong", "bad")
-    assert rows_of(Table.open(spark, str(tmp_path), NOTES.name, number=1).read()) == FIRST_ROWS
-
-    restored = changed.restore(1).latest()
-    assert restored.version.number == 3
-    assert rows_of(restored.read()) == FIRST_ROWS and restored.quarantine().isEmpty()
-    with pytest.raises(LoadRefused, match="no version 9"):
-        restored.restore(9)
-
-
-def test_a_version_whose_files_are_gone_is_not_restored(tmp_path, table):
-    changed = load_lines(table, "1,1,z")
-    Path(table.folder, table.version.rows).rename(tmp_path / "archived")
-    with pytest.raises(LoadRefused, match="have been removed"):
-        changed.restore(1)
+def test_earlier_versions_can_be_read(spark, tmp_path, table):
+    load_lines(table, "1,1,wrong", "bad")
+    earlier = Table.open(spark, str(tmp_path), NOTES.name, number=1)
+    assert rows_of(earlier.read()) == FIRST_ROWS and earlier.quarantine().isEmpty()
+    with pytest.raises(LoadRefused, match="with version 9"):
+        Table.open(spark, str(tmp_path), NOTES.name, number=9)
 
 
 def test_adopted_files_are_never_changed(spark, tmp_path):
@@ -91,24 +81,30 @@ def test_adopted_files_are_never_changed(spark, tmp_path):
         Table.adopt(spark, f"{tmp_path}/tables", NOTES, f"{tmp_path}/source")
 
 
-def test_a_deferred_load_leaves_the_stored_files_alone(table):
-    deferred = load_lines(table, "1,1,z", rewrite=False)
-    assert deferred.version.rows == table.version.rows
-    assert rows_of(deferred.read()) == [(1, 1, "z", "y")]
-
-
-def test_folders_that_the_table_no_longer_needs_are_listed(table):
-    second = load_lines(table, "1,1,z", "bad")
-    third = load_lines(second, "1,1,w")
-    first_write = table.version.rows.removesuffix("/rows")
-    assert third.obsolete_folders() == [f"{table.folder}/{first_write}", f"{table.folder}/{second.version.rows}"]
-    assert second.obsolete_folders() == [f"{table.folder}/{first_write}"]
-
-
-def test_compacting_gathers_a_scattered_quarantine(table, monkeypatch):
-    monkeypatch.setattr("keyload.table.FOLD_WIDTH", 2)
-    for bad_line in ("one", "two"):
-        table = load_lines(table, bad_line, rewrite=False)
-    compacted = table.compact()
-    assert len(compacted.version.logs["quarantine"]) == 1
-    assert rows_of(compacted.quarantine().select("line")) == [("one",), ("two",)]
+def test_a_deferred_load_records_only_what_it_adds(table):
+    for value in "uvz":
+        table = load_lines(table, f"1,1,{value}", value, rewrite=False)
+    assert {name: len(folders) for name, folders in table.version.folders.items()} == {"changes": 1, "quarantine": 1}
+    for state in (table.latest(), table.compact()):
+        assert rows_of(state.read()) == [(1, 1, "z", "y")] and state.quarantine().count() == 3
+
+
+@pytest.mark.parametrize("n_versions", [2, 3, 512, 1000])
+def test_the_latest_version_is_found_in_a_few_probes(table, monkeypatch, n_versions):
+    for number in range(2, n_versions + 1):
+        Path(table.folder, f"_versions/{number:010d}.json").write_text(replace(table.version, number=number).to_json())
+    exists, probes = FileSystem.exists, []
+    monkeypatch.setattr(FileSystem, "exists", lambda *args: probes.append(args) or exists(*args))
+    assert table.latest().version.number == n_versions and len(probes) <= 21
+    probes.clear()
+    assert table.latest().version.number == n_versions and len(probes) == 2
+
+
+def test_withdrawing_a_file_restores_what_it_overwrote(spark, tmp_path, table):
+    files = write_files(tmp_path / "input", {"1": "2,1,kept\n3,1,same", "2": "1,1,p\n2,1,q\n3,1,same\n4,1,r\nbad"})
+    loaded = load_table(files, table, list("kta")).table
+    withdrawal = withdraw_files(table, files, Binding(NOTES, "kta"), loaded.quarantine(), f"{tmp_path}/corrections")
+    assert rows_of(withdrawal.table.read()) == [*FIRST_ROWS, (2, 1, "kept", None), (3, 1, "same", None)]
+    assert rows_of(withdrawal.corrections["k", "_is_restored"]) == [(1, True), (2, True), (4, False)]
+    with pytest.raises(LoadRefused, match="last load"):
+        withdraw_files(table, files, Binding(NOTES, "kta"), loaded.quarantine(), f"{tmp_path}/again")

@@ -8,7 +8,7 @@ import gzip
 import pytest
 from pyspark.sql import SparkSession
 
-from keyload import Binding, LoadRefused, TableSpec, bundle_files
+from keyload import Binding, LoadRefused, TableSpec, bundle_files, open_files, probe_widths, report_files, scan_fields
 from keyload.operators.records import check_lines, with_line_numbers
 from keyload.sinks.text import write_bundle
 from keyload.sources.intake import LineCounts, take_in
@@ -24,8 +24,9 @@ def placed_lines(spark: SparkSession, files: Files) -> list[tuple[int, int, str]
         return rows_of(with_line_numbers(intake.records))
 
 
-@pytest.mark.parametrize("split_bytes", [701, 1 << 20])
-def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "few_splits"), [(701, 0), (701, 1000), (1 << 20, 1000)])
+def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, monkeypatch, split_bytes, few_splits):
+    monkeypatch.setattr("keyload.sources.numbering.MAX_BROADCAST_SPLITS", few_splits)
     lines = [f"line {i}" + "x" * (i % 7) * (i % 200 == 0) * 300 for i in range(1, 1001)]
     folder = write_files(tmp_path, {"a": "\r\n".join(lines), "b": "\n".join(lines[:400]) + "\n"})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
@@ -74,7 +75,8 @@ def test_a_path_can_state_the_place_of_its_file(spark, tmp_path):
 def test_listed_files_can_be_read_again_whatever_their_names_hold(spark, tmp_path):
     names = ["1 [a].txt", "2 {b,c}*.txt", "3 100%é#.txt"]
     listed = list_files(spark, write_files(tmp_path, {name: name.replace(",", "") for name in names}))
-    assert [placed_lines(spark, literal_path(uri))[0][2] for (uri,) in listed] == [n.replace(",", "") for n in names]
+    contents = [placed_lines(spark, literal_path(uri))[0][2] for uri, _ in rows_of(listed)]
+    assert contents == [name.replace(",", "") for name in names]
 
 
 def test_lines_are_counted_by_outcome(spark, tmp_path):
@@ -88,12 +90,29 @@ def test_missing_files_are_refused(spark, files):
         scan_text(spark, files)
 
 
+@pytest.mark.parametrize("names", [["_run1.csv"], ["run2.csv", ".run3.csv"], ["_run*"]])
+def test_a_named_file_that_spark_would_hide_is_refused(spark, tmp_path, names):
+    write_files(tmp_path, dict.fromkeys(["_run1.csv", "run2.csv", ".run3.csv", "_folder/run4.csv"], "line"))
+    with pytest.raises(LoadRefused, match="hides it"):
+        scan_text(spark, [f"{tmp_path}/{name}" for name in names])
+    assert scan_text(spark, f"{tmp_path}/_folder").count() == 1
+
+
+def test_a_plain_file_gives_its_width_and_fields_where_it_lies(spark, tmp_path):
+    rows = [["0.00016", str(11650 + i), *(f"{i}.{axis}e-3" for axis in range(6)), "2", "1520", "2"] for i in range(10)]
+    file = write_files(tmp_path, {"dump.csv": "".join(",".join(row) + "\n" for row in rows)}) + "/dump.csv"
+    assert rows_of(probe_widths(file)) == [(1, 11, 0, 0)]
+    assert rows_of(scan_fields(file)) == [(1, line_no, row, 11) for line_no, row in enumerate(rows, start=1)]
+    assert rows_of(open_files(file)["fields", "file_width"]) == [(row, 11) for row in rows]
+    assert rows_of(report_files(file, WHOLE_LINE, f"{tmp_path}/report").rows["n_lines", "n_rejected"]) == [(10, 10)]
+
+
 def test_a_bundle_keeps_every_line_and_its_place(spark, tmp_path):
     rows = [(-(2**63), -1, "\N{BYTE ORDER MARK}marked"), (5, 7, ""), (5, 2**40, ":a:b:"), (2**63 - 1, 1, " é ")]
     lines = small_frame(spark, rows, "file_id bigint, line_no bigint, line string").repartition(3)
     write_bundle(lines, f"{tmp_path}/all.bundle")
     assert rows_of(scan_text(spark, f"{tmp_path}/all.bundle")) == rows
-    assert [len(parts) > 1 for parts in list_files(spark, f"{tmp_path}/*.bundle")] == [True]
+    assert [n > 1 for _, n in list_files(spark, f"{tmp_path}/*.bundle").groupBy("bundle").count().collect()] == [True]
 
 
 @pytest.mark.parametrize("line", ["1:2", "one:2:text", ""])
