@@ -7,6 +7,8 @@ nodes so reached in the blocks that hold them, and keeps the best again, until n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from keyload.llm.vectors import (
     unit_matrix,
     usable_vectors,
 )
+from keyload.workspace import cached
 
 BLOCK_QUERIES = 256
 PAIRS_AT_ONCE = 2048
@@ -50,7 +53,7 @@ def nearest_neighbours(
     Ties go to the smaller id, and with ``skip_own`` the row that has the query's key is passed over. Queries that
     could not be indexed get no rows, repeated ones count once, and equal vectors are searched once. A search starts
     from ``beam`` random nodes and from the query's own vector if that is in the graph, so it is exact in a graph of
-    at most ``beam`` nodes. A wider beam raises the recall; see :func:`measure_recall`.
+    at most ``beam`` nodes. A wider beam raises the recall; see :func:`neighbours_with_recall`.
     """
     asked = end_pass(usable_vectors(queries, key, vector))
     probes, n_probes = number_vectors(asked)
@@ -67,31 +70,55 @@ def nearest_neighbours(
     return _top(pairs, nearest_first, k).select("query_id", "rank", "vec_id", "score")
 
 
+def neighbours_with_recall(
+    graph: NeighbourGraph, queries: DataFrame, *, min_recall: float = 0.94, k: int = 5, beam: int = 128, **columns: str
+) -> DataFrame:
+    """:func:`nearest_neighbours` of some of the graph's own rows, with their ``measured_recall`` as a further column.
+
+    What a beam finds depends on the size and the shape of the data. So it is doubled until the recall, measured
+    against brute force, reaches ``min_recall``.
+    """
+    while True:
+        found = end_pass(nearest_neighbours(graph, queries, k=k, beam=beam, **columns))
+        recall = measure_recall(graph, found, k=k)
+        if recall >= min_recall or beam >= graph.n_nodes:
+            return found.withColumn("measured_recall", F.lit(recall))
+        beam *= 2
+
+
 def _top(rows: DataFrame, window: Window, n: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
 
 
 def _settled_beams(graph: NeighbourGraph, probes: DataFrame, n_probes: int, width: int) -> DataFrame:
-    n_blocks, dimension = count_blocks(graph.nodes, graph.n_nodes), graph.dimension
+    """The graph is partitioned once and then stays in place, so a step shuffles only what the queries send."""
+    n_blocks, n_probe_blocks = count_blocks(graph.nodes, graph.n_nodes), count_blocks(probes, n_probes, BLOCK_QUERIES)
+    n_tasks = min(n_blocks, int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     points = graph.nodes.select("node", F.col("vector").cast("array<float>"), (F.col("node") % n_blocks).alias("block"))
+    score = partial(_score, graph.dimension, width)
+
     beams = probes.selectExpr("node", "array_repeat(0L, 0) AS ids", "array_repeat(0D, 0) AS scores")
     drawn = f"transform(sequence(1, {width}), step -> pmod(bigint(hash(node)) + step, {max(graph.n_nodes, 1)}))"
     known = probes.join(graph.nodes.withColumnRenamed("node", "own"), "vector", "left")
     reached, n_fresh = known.selectExpr("node", f"array_compact(array_append({drawn}, own)) AS members"), graph.n_nodes
-    while n_fresh:
-        targets = reached.repartition("node").select("node", F.explode("members").alias("target"))
-        by_block = targets.groupBy("node", (F.col("target") % n_blocks).alias("block"))
-        wanted = by_block.agg(F.collect_set("target").alias("ids"))
-        standing = probes.join(beams, "node").select("node", F.col("vector").cast("array<float>"), bar_of(width))
-        visits = points.groupBy("block").cogroup(wanted.join(standing, "node").groupBy("block"))
-        offers = visits.applyInArrow(lambda block, requests: _score(block, requests, dimension, width), OFFERS)
-        beams, n_fresh = improve_lists(beams, offers, width, count_blocks(probes, n_probes, BLOCK_QUERIES))
-        frontier = beams.select(F.col("node").alias("probe"), F.explode("fresh").alias("node"))
-        reached = frontier.join(graph.links, "node").select(F.col("probe").alias("node"), "members")
+    with _partitioned(points, n_tasks, "block") as points, _partitioned(graph.links, n_tasks, "node") as links:
+        while n_fresh:
+            targets = reached.repartition("node").select("node", F.explode("members").alias("target"))
+            by_block = targets.groupBy("node", (F.col("target") % n_blocks).alias("block"))
+            standing = probes.join(beams, "node").select("node", F.col("vector").cast("array<float>"), bar_of(width))
+            requests = by_block.agg(F.collect_set("target").alias("ids")).join(standing, "node")
+            offers = points.groupBy("block").cogroup(requests.groupBy("block")).applyInArrow(score, OFFERS)
+            beams, n_fresh = improve_lists(beams, offers, width, n_probe_blocks)
+            frontier = beams.select(F.col("node").alias("probe"), F.explode("fresh").alias("node"))
+            reached = frontier.join(links, "node").select(F.col("probe").alias("node"), "members")
     return beams
 
 
-def _score(points: pa.Table, requests: pa.Table, dimension: int, width: int) -> pa.Table:
+def _partitioned(rows: DataFrame, n_tasks: int, key: str) -> AbstractContextManager[DataFrame]:
+    return cached(rows.repartition(n_tasks, key).sortWithinPartitions(key))
+
+
+def _score(dimension: int, width: int, points: pa.Table, requests: pa.Table) -> pa.Table:
     """Offer each query those of the nodes it asks a block for that would get into its beam."""
     points = points.sort_by("node")
     units, probes = (unit_matrix(table["vector"], dimension) for table in (points, requests))

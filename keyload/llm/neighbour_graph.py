@@ -8,6 +8,7 @@ meet. Circles have a fixed size, so a pass is linear in the nodes even if one is
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,7 @@ def build_graph(
         wanted = circles.selectExpr("block AS wanted_by", "explode(members) AS node").distinct()
         points = nodes.join(lists, "node").select("node", F.col("vector").cast("array<float>"), bar_of(degree))
         meetings = circles.groupBy("block").cogroup(wanted.join(points, "node").groupBy("wanted_by"))
-        offers = meetings.applyInArrow(lambda block, members: _meet(block, members, dimension, degree), OFFERS)
+        offers = meetings.applyInArrow(partial(_meet, dimension, degree), OFFERS)
         lists, n_fresh = improve_lists(lists, offers, degree, n_blocks)
         if n_fresh <= settled_share * degree * n_nodes:
             break
@@ -94,7 +95,7 @@ def _circles(lists: DataFrame, degree: int) -> DataFrame:
     return both.selectExpr("node", f"{members} AS members", "size(fresh) AS n_fresh")
 
 
-def _meet(circles: pa.Table, points: pa.Table, dimension: int, degree: int) -> pa.Table:
+def _meet(dimension: int, degree: int, circles: pa.Table, points: pa.Table) -> pa.Table:
     """Score the pairs in each circle of a block that have not met there before, and offer each member its best."""
     points = points.sort_by("node")
     nodes, bars = points["node"].to_numpy(), points["bar"].to_numpy()

@@ -94,7 +94,7 @@ def improve_lists(current: DataFrame, offers: DataFrame, width: int, n_blocks: i
     """Merge the ``offers`` into the lists and write those out. Also returns how many entries are fresh."""
     rows = current.selectExpr("node", "ids", "scores", "false AS offered").union(offers.selectExpr("*", "true"))
     blocks = rows.withColumn("block", F.col("node") % n_blocks).groupBy("block")
-    improved = end_pass(blocks.applyInArrow(lambda rows: _merge(width, rows), LISTS))
+    improved = end_pass(blocks.applyInArrow(lambda block: _merge(width, block), LISTS))
     return improved, improved.agg(F.sum(F.size("fresh"))).first()[0] or 0
 
 

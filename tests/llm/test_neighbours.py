@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from keyload.llm import queries
-from keyload.llm.graph_search import measure_recall, nearest_neighbours
+from keyload.llm.graph_search import measure_recall, nearest_neighbours, neighbours_with_recall
 from keyload.llm.neighbour_graph import build_graph
 from keyload.workspace import materialize, small_frame
 from tests.llm.texts import cluttered
@@ -41,6 +42,14 @@ def test_recall_when_copies_and_near_copies_each_hold_a_third_of_the_rows(spark)
     assert measure_recall(graph, found.selectExpr("query_id", "score - 0.5 AS score")) == 0
 
 
+def test_the_beam_widens_until_the_recall_is_reached(spark):
+    vectors = np.random.default_rng(11).normal(size=(20, 4))
+    embeddings = small_frame(spark, enumerate(vectors.tolist()), VECTORS)
+    graph = build_graph(embeddings, max_passes=0)
+    found = neighbours_with_recall(replace(graph, links=graph.links.limit(0)), embeddings, beam=10)
+    assert plain_recall(rows_of(found.drop("measured_recall")), cosines(vectors)) == found.first().measured_recall == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (4, [1e300, 1e300]), *[(3, [1.0, -1.0])] * 2, (2, [-1e-320]), (1, [2.0, -0.0])]
     odd = [*enumerate([None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]], start=5), (None, [1.0])]
