@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyload.llm.contamination import with_benchmark_overlap
 from keyload.llm.frames import text_of
-from keyload.llm.graph_search import nearest_neighbours
+from keyload.llm.graph_search import neighbours_with_recall
 from keyload.llm.language import fit_languages, with_language
 from keyload.llm.licenses import scan_licenses
 from keyload.llm.neighbour_graph import build_graph
@@ -56,14 +56,17 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base patterns find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base patterns' matches.
+
+    A second digest covers the same matches without the names that ``assign`` matches begin with.
+    """
     findings = F.col("secrets.findings")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter(findings, lambda finding: finding["kind"].isin(*kinds))
 
-    def listed(found: Column) -> Column:
-        spans = F.transform(found, lambda finding: F.concat_ws(":", finding["kind"], finding["start"], finding["end"]))
+    def listed(found: Column, start: str = "start") -> Column:
+        spans = F.transform(found, lambda finding: F.concat_ws(":", finding["kind"], finding[start], finding["end"]))
         return F.array_join(spans, ",")
 
     return with_secrets(read_table(spark, sf_dir, "documents")).select(
@@ -71,6 +74,7 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_PATTERNS),
         F.sha2(listed(of_kinds(*BASE_PATTERNS)), 256).alias("base_sha256"),
         listed(findings).alias("spans"),
+        F.sha2(listed(of_kinds(*BASE_PATTERNS), "secret_start"), 256).alias("base_values_sha256"),
     )
 
 
@@ -112,10 +116,10 @@ def repeat_removal_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The five nearest other embeddings, by cosine, of every fiftieth one."""
+    """The five nearest other embeddings, by cosine, of every fiftieth one, and the recall that was measured."""
     embeddings = read_table(spark, sf_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return nearest_neighbours(build_graph(embeddings), queries, k=N_NEIGHBOURS)
+    return neighbours_with_recall(build_graph(embeddings), queries, k=N_NEIGHBOURS)
 
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

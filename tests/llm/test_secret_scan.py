@@ -85,7 +85,7 @@ def test_the_job_keeps_exactly_the_base_matches(spark, tmp_path):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     report = rows_of(queries.secret_report(spark, str(tmp_path)))
-    for text, (_, *counts, digest, spans) in zip(texts, report, strict=True):
+    for text, (_, *counts, digest, spans, _) in zip(texts, report, strict=True):
         base = sorted(
             (found.start(), order, f"{kind}:{found.start()}:{found.end()}")
             for order, (kind, pattern, group, least) in enumerate(rules)
