@@ -41,7 +41,9 @@ from keyload.llm.words import Words, byte_classes, byte_strings, text_bytes
 from keyload.operators.skew import lookup_join
 
 WORD_CLASSES = byte_classes(rb"[^\x20\x09-\x0D]")
-BLOCK_BYTES = 4 << 20
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
+# How much text a block should have for each bucket, so that a packed array holds about twenty windows.
+BYTES_PER_OFFER = 128
 # A hash of the document's text, its variant, tells apart rows that have the same key.
 PASSAGES = "doc_id bigint, variant bigint, first_word bigint, end_word bigint, text binary"
 OFFERS = "sender bigint, bucket bigint, entries binary"
@@ -152,35 +154,41 @@ def _whole_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def _count_blocks(passages: DataFrame, block_bytes: int) -> int:
-    (n_bytes,) = passages.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()
-    return math.ceil((n_bytes or 0) / block_bytes)
+def _count_blocks(passages: DataFrame, max_block_bytes: int) -> int:
+    """There are as many buckets as blocks, so blocks grow with the root of the corpus to keep packing worthwhile."""
+    n_bytes = passages.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
+    return math.ceil(n_bytes / min(max(math.sqrt(n_bytes * BYTES_PER_OFFER), MIN_BLOCK_BYTES), max_block_bytes))
 
 
 def _doubled(
-    passages: DataFrame, length: int, block_bytes: int, goal: int | None = None
+    passages: DataFrame, length: int, max_block_bytes: int, goal: int | None = None
 ) -> Iterator[tuple[int, DataFrame]]:
     """Each length and the passages that survive it, until none does or the next length would reach ``goal``."""
-    while length < (goal or math.inf) and (n_blocks := _count_blocks(passages, block_bytes)):
+    while length < (goal or math.inf) and (n_blocks := _count_blocks(passages, max_block_bytes)):
         passages = _Level(length, goal or length, n_blocks).run(passages)
         yield length, passages
         length *= 2
 
 
 def shared_passages(
-    docs: DataFrame, *, key: str = "doc_id", text: str = "text", first_words: int = 8, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    first_words: int = 8,
+    max_block_bytes: int = MAX_BLOCK_BYTES,
 ) -> DataFrame:
     """Where documents repeat each other, and at what lengths: ``doc_id``, ``length``, ``first_word``, ``end_word``.
 
     The length starts at ``first_words`` and doubles until no candidate survives. A row is a longest run of words in
-    which every window of that length is in another document too. This report rests on short hashes, so about one
-    in ten thousand unique windows is listed as well. Rows with a null key or text take no part.
+    which every window of that length is in another document too. This report rests on short hashes, so a few
+    in ten thousand unique windows are listed as well. Rows with a null key or text take no part.
     """
     if first_words < 1:
         raise ValueError("a window has at least one word")
     whole = _whole_texts(docs, key, text)
     nothing = whole.withColumn("end_word", F.col("first_word")).limit(0)
-    levels = [(0, nothing), *_doubled(whole, first_words, block_bytes)]
+    levels = [(0, nothing), *_doubled(whole, first_words, max_block_bytes)]
     reports = (found.select("doc_id", F.lit(n).alias("length"), "first_word", "end_word") for n, found in levels)
     return reduce(DataFrame.union, reports)
 
@@ -192,7 +200,7 @@ def without_repeats(
     text: str = "text",
     window_words: int = 13,
     first_words: int = 4,
-    block_bytes: int = BLOCK_BYTES,
+    max_block_bytes: int = MAX_BLOCK_BYTES,
     output: str = "deduplicated",
 ) -> DataFrame:
     """Add a struct with each ``text`` less every window of words that a document with a smaller key has too.
@@ -203,14 +211,14 @@ def without_repeats(
     and a row with a null key neither loses nor removes anything. A null text gives an empty one.
 
     Lengths double from ``first_words`` while candidates survive, and the last step ends at ``window_words``, since
-    longer repeats cover no further word. A task needs about 25 times ``block_bytes`` of memory. Raise it as far as
-    that allows for a very large corpus, which keeps the packed arrays long.
+    longer repeats cover no further word. A task needs about 25 times the text of a block as memory. Blocks have 4 MB
+    up to a corpus of 130 GB, and then grow to at most ``max_block_bytes``.
     """
     if min(first_words, window_words) < 1:
         raise ValueError("a window has at least one word")
     whole = _whole_texts(docs, key, text)
-    *_, (_, candidates) = (0, whole), *_doubled(whole, first_words, block_bytes, window_words)
-    n_blocks = max(1, _count_blocks(candidates, block_bytes))
+    *_, (_, candidates) = (0, whole), *_doubled(whole, first_words, max_block_bytes, window_words)
+    n_blocks = max(1, _count_blocks(candidates, max_block_bytes))
     repeats = _Level(window_words, window_words, n_blocks, deciding=True).run(candidates)
 
     doc_id, variant, bounds = (scratch_name() for _ in range(3))

@@ -35,7 +35,7 @@ def test_doubling_removes_what_comparing_all_windows_does(spark, monkeypatch, si
     rows = [(dice.randint(-20, 20), text) for text in [*ODD_TEXTS, *texts, *texts[:5], "x " * 40, "x " * 13, "x " * 12]]
     rows += [rows[20], (None, texts[1]), (2**63 - 1, texts[2])]
     docs, expected = cluttered(keyed(spark, rows), "cut"), plain_removal(rows, size)
-    cut = without_repeats(docs, window_words=size, first_words=first_words, block_bytes=6000, output="cut")
+    cut = without_repeats(docs, window_words=size, first_words=first_words, max_block_bytes=6000, output="cut")
     found = cut.collect()
     assert cut.columns == docs.columns and len(found) == len(rows)
     for row in found:
