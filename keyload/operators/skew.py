@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -46,10 +46,11 @@ def salted_join(
     """
     if not spread:
         return rows.join(facts, list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
-    copies = facts.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    salt = next(name for name in map("_salt{}".format, count()) if name not in rows.columns)
+    salted = rows.withColumn(salt, F.pmod(F.hash(*spread), F.lit(SALTS)))
+    copies = facts.withColumn(salt, F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     # Spark's estimate of the size overlooks the copies, so it must not choose to broadcast them.
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, salt], how).drop(salt)
 
 
 class HotGroups:
