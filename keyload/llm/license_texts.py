@@ -88,6 +88,19 @@ software.
 """,
 }
 
+# The canonical digests of the long licences in full, made from the texts that Debian ships as its common licences.
+DIGESTS = {
+    "Apache-2.0": "fee939b456d512d47f6572aea6de5b7d6c6635c4f41a279e1084103d97bd57a6",
+    "CC0-1.0": "0be8bc0a921f3b296af4a94f7803ddff664824d9dbc15207f3134fcac4f4a8f5",
+    "GFDL-1.3": "a0a1b19376634c47f072841d16b70c7bfde6347cd4360825868979dec6428bfb",
+    "GPL-2.0": "ddf147505fc845b577f36ddf9a0887db591f2c964b8a38cc613fa4339e7c6dd1",
+    "GPL-3.0": "e07f445b04d51f802db726f8eb91088d2d41f55c3ecfbc11d2250e23040fce18",
+    "LGPL-2.1": "97364ec8479e844ff5d27c24950e43c628c4973ec12f5611b941b6db17ff8364",
+    "LGPL-3.0": "1dac32efd908fd483261d5f3f3c86d3534039bc719270b7b0a18cc2cabbd21c3",
+    "MPL-1.1": "0d0a1188a45a269612a678e477e8d9a7a89676b81bc18d822390d5f3d3d16dd4",
+    "MPL-2.0": "e39ea8d0b089465a75f19cf69fa3339f1443edd5b771b89b14f810b62f161d26",
+}
+
 # What titles and notices call each licence, besides its identifier.
 NAMES = {
     "0BSD": ("BSD Zero Clause",),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyload.llm.frames import text_of
-from keyload.llm.license_texts import NAMES, NOTICE_OPENINGS, RESERVATION, RESERVED, SPDX_TAG, WORDINGS
+from keyload.llm.license_texts import DIGESTS, NAMES, NOTICE_OPENINGS, RESERVATION, RESERVED, SPDX_TAG, WORDINGS
 from keyload.operators.skew import lookup_join
 from keyload.workspace import compute_once, materialize
 
@@ -39,20 +39,26 @@ SPELLINGS = (
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue of ``license`` and ``text``: full wordings, with or without a title, and notices."""
+    """The built-in catalogue: full texts, the short ones with or without a title, and notices of one line."""
     names = _literal_rows(spark, "name", ((key, name) for key, names in NAMES.items() for name in (key, *names)))
     notices = _phrases(names, [*NOTICE_OPENINGS, [F.col("name")], ["", "license"]])
     titles = _phrases(names, [["", "the"], [F.col("name")], ["", "license"]]).union(_phrases(names, [[""]]))
     titled = _literal_rows(spark, "wording", WORDINGS.items()).join(titles.toDF("license", "title"), "license")
     wordings = _phrases(titled, [[F.col("title")], ["", RESERVATION], [F.col("wording")]])
     others = _literal_rows(spark, "text", [(RESERVED, RESERVATION), *((key, f"{SPDX_TAG} {key}") for key in NAMES)])
-    return notices.union(wordings).union(others)
+    return catalogue_of(notices.union(wordings).union(others)).union(_literal_rows(spark, "digest", DIGESTS.items()))
+
+
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """A catalogue, with rows of ``license`` and ``digest``, from rows of ``license`` and a ``text`` that has words."""
+    entire = F.array_join("lines", "")
+    return _with_bare_lines(texts).where(entire != "").select("license", _digest(entire).alias("digest"))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder with one text file per licence, named after it, such as the SPDX licence list."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
+    return catalogue_of(spark.read.text(folder, wholetext=True).select(name, "value").toDF("license", "text"))
 
 
 def _literal_rows(spark: SparkSession, column: str, rows: Iterable[tuple[str, str]]) -> DataFrame:
@@ -91,14 +97,15 @@ def scan_licenses(
 
     ``license`` is null unless the entire text is in the ``catalogue``, by default :func:`known_licenses`. Each line
     is looked up in the same way, and ``notices`` lists, sorted, the licences found so. If catalogue texts have the
-    same digest, the name that sorts first wins. Null and empty texts match nothing, and rows with a null or repeated
-    key are reported like any other. Texts are not shuffled; only digests that match, and one more per row, are.
+    same digest, the name that sorts first wins. Texts are not shuffled; only digests that match, and one more per row.
+
+    Texts of any length are read whole, and null and empty ones match nothing. Rows with a null or repeated key are
+    reported like any other, an empty table gives an empty one, and other columns are ignored, whatever their names.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    entire = F.array_join("lines", "")
-    entries = _with_bare_lines(catalogue.select("license", "text")).where(entire != "")
-    known = materialize(entries.groupBy(_digest(entire).alias("digest")).agg(F.min("license").alias("license")))
+    known = materialize(catalogue.groupBy("digest").agg(F.min("license").alias("license")))
 
+    entire = F.array_join("lines", "")
     texts = _with_bare_lines(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")))
     texts = texts.withColumns({"variant": F.xxhash64("lines"), "units": F.array_prepend("lines", entire)})
     units = texts.select("doc_id", "variant", F.posexplode_outer("units").alias("place", "unit"))

@@ -2,13 +2,17 @@ from __future__ import annotations
 
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from keyload.llm import queries
-from keyload.llm.license_texts import RESERVED, WORDINGS
+from keyload.llm.license_texts import DIGESTS, RESERVED, WORDINGS
 from keyload.llm.licenses import read_licenses, scan_licenses
 from tests.llm.texts import LONG_TEXT, ODD_TEXTS, cluttered, keyed, numbered
 from tests.support import plan_of, rows_of, write_files
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 # The copyright holders are made up for the test.
 REWRAPPED_MIT = "The MIT Licence (MIT)\r\n\r\nCopyright (c) 2031 A. Person\r\n" + textwrap.fill(WORDINGS["MIT"], 31)
 COMMENTED_BSD = textwrap.indent(
@@ -34,6 +38,13 @@ def test_variants_match_and_alterations_do_not(spark):
     assert "BroadcastHashJoin" in plan_of(scanned) and not re.search("Python|Pandas|Arrow|RDD", plan_of(scanned))
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no folder of common licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = [SYSTEM_LICENSES / (name.removesuffix(".0") if "GPL" in name else name) for name in DIGESTS]
+    texts = [f"Copyright 2031 A. Person\n{textwrap.indent(file.read_text(), '# ')}" for file in files]
+    assert rows_of(scan_licenses(numbered(spark, texts))["doc_id", "license"]) == list(enumerate(DIGESTS))
+
+
 def test_a_catalogue_of_ones_own_and_odd_keys(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("keyload.operators.skew.MAX_BROADCAST_BYTES", 0)
     files = {"Own-2.txt": "Do as\nyou please.", "Own-1.txt": "do as you please", "Blank.txt": "..."}
