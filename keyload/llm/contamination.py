@@ -88,8 +88,11 @@ def with_benchmark_overlap(
     """Add a struct that tells which words of each text lie in a window of any of the ``item_texts`` of an item.
 
     It has ``n_words``, ``n_hit``, the distinct ``item_ids`` as sorted strings, and the ``spans`` of hit words, by
-    word and by offset in the original text. Null and empty texts and items have no words. Rows with the same item
-    key are one item, and an item with a null key makes hits but is not listed.
+    word and by offset in the original text. Rows with the same item key are one item, and an item with a null key
+    makes hits but is not listed.
+
+    Texts and items of any length are read whole, and null and empty ones have no words. All rows stay, repeated ones
+    too, and so do all columns but one named as ``output``. Either table may be empty.
 
     The benchmark is measured first. Up to ``max_item_bytes`` of it make one automaton, some 35 times that size, and
     ``docs`` are neither shuffled nor read twice. Each further share costs one more scan, of which only hits are kept.

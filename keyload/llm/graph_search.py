@@ -51,9 +51,11 @@ def nearest_neighbours(
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
     Ties go to the smaller id, and with ``skip_own`` the row that has the query's key is passed over. Queries that
-    could not be indexed get no rows, repeated ones count once, and equal vectors are searched once. A search starts
-    from ``beam`` random nodes and from the query's own vector if that is in the graph, so it is exact in a graph of
-    at most ``beam`` nodes. A wider beam raises the recall; see :func:`neighbours_with_recall`.
+    could not be indexed get no rows, repeated ones count once, and equal vectors are searched once. Other columns
+    are ignored, and a graph with fewer than ``k`` other rows gives them all.
+
+    A search starts from ``beam`` random nodes and from the query's own vector if that is in the graph, so it is exact
+    in a graph of at most ``beam`` nodes. A wider beam raises the recall; see :func:`neighbours_with_recall`.
     """
     asked = end_pass(usable_vectors(queries, key, vector))
     probes, n_probes = number_vectors(asked)

@@ -152,8 +152,11 @@ def with_language(docs: DataFrame, model: LanguageModel, *, text: str = "text",
     """Add a struct with each text's main ``lang``, its expected share of the words as ``score``, and ``spans``.
 
     Every word is labelled, and a span is a run of words with the same most probable language. Ties go to the
-    language that sorts first. A text that is null or has no letter is ``und`` with score 0 and no spans, as is every
-    text if the model had nothing to learn from.
+    language that sorts first.
+
+    Texts of any length are read whole. One that is null or has no letter is ``und`` with score 0 and no spans, as is
+    every text if the model had nothing to learn from. All rows stay, repeated ones too, and so do all columns but one
+    named as ``output``. An empty table gives an empty one.
     """
     if not len(model.languages):
         return docs.withColumn(output, F.struct(F.lit(UNDETERMINED), F.lit(0), F.array()).cast(f"struct<{TAGGING}>"))

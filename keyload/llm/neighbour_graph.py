@@ -59,8 +59,10 @@ def build_graph(
     """Index every row. Passes go on until one replaces at most ``settled_share`` of the edges.
 
     Equal vectors become one node, so a group of copies cannot fill a list. Rows with a null key, and vectors that
-    are null, empty, zero or have a null or non-finite component, take no part. Repeated rows count once, and
-    shorter vectors are padded with zeros. Each pass is written out, so a lost executor costs part of one at most.
+    are null, empty, zero or have a null or non-finite component, take no part. Repeated rows count once,
+    shorter vectors are padded with zeros, other columns are ignored, and an empty table gives an empty graph.
+
+    Each pass is written out, so a lost executor costs part of one at most.
     """
     rows = end_pass(usable_vectors(embeddings, key, vector))
     nodes, n_nodes = number_vectors(rows)

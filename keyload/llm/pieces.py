@@ -115,7 +115,11 @@ class _Decoder:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, *, text: str = "text", output: str = "token_ids") -> DataFrame:
-    """Add each text's piece ids, with no begin or end marks. A null or empty text has none."""
+    """Add each text's piece ids, with no begin or end marks.
+
+    Texts of any length are encoded whole, and a null or empty one has no ids. All rows stay, repeated ones too, and
+    so do all columns but one named as ``output``. An empty table gives an empty one.
+    """
     return docs.withColumn(output, sliced_udf(model.encoder, "array<int>", ENCODING_SLICE_BYTES)(text_of(text)))
 
 
@@ -123,7 +127,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel, *, ids: str = "token_ids",
     """Add the text that each list of ``ids`` spells. It equals the encoded text, except that U+2581 has become a space.
 
     A null list gives an empty text. Control ids are dropped, a null or invalid id reads as the unknown piece, and
-    bytes that are not UTF-8 become U+FFFD.
+    bytes that are not UTF-8 become U+FFFD. Rows and other columns stay, as in :func:`encode_pieces`.
     """
     spelled = sliced_udf(model.decoder, "binary")(F.coalesce(F.col(ids), F.array().cast("array<int>")))
     return rows.withColumn(output, F.make_valid_utf8(spelled.cast("string")))

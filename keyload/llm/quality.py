@@ -146,5 +146,9 @@ def _learn(ngrams: HashedNgrams, rule: Ftrl, shard: pa.Table, state: np.ndarray,
 
 
 def keep_good(docs: DataFrame, model: QualityModel, *, text: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows, repeated ones included and with all their columns, whose text scores ``threshold`` or more."""
+    """The rows whose text scores ``threshold`` or more, so that a tie is kept.
+
+    Texts of any length are scored whole, and a null one as an empty one. Repeated rows are judged alike, all columns
+    stay, whatever their names, and an empty table gives an empty one.
+    """
     return docs.where(model.score(text) >= threshold)

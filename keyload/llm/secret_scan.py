@@ -136,8 +136,10 @@ def with_secrets(docs: DataFrame, *, text: str = "text", threshold: float = 0.5,
 
     A finding has a ``kind`` and offsets; ``secret_start`` skips the name that an ``assign`` match begins with.
     A ``literal`` is assigned to a sensitive ``name`` directly and a ``propagated`` one through other names, each
-    with a ``score`` of at least ``threshold``. Findings of different kinds may overlap. A null, empty or clean text
-    has no findings and a null ``redacted``.
+    with a ``score`` of at least ``threshold``. Findings of different kinds may overlap.
+
+    Texts of any length are read whole. A null, empty or clean one has no findings and a null ``redacted``. All rows
+    stay, repeated ones too, and so do all columns but one named as ``output``. An empty table gives an empty one.
     """
     kernel = partial(_scan, threshold, to_arrow_type(DataType.fromDDL(SCAN)))
     return docs.withColumn(output, sliced_udf(kernel, SCAN)(text_of(text)))

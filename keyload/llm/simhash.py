@@ -91,8 +91,10 @@ def near_duplicate_groups(
     """For each row: ``doc_id``, its ``fingerprint``, and ``component_id`` and ``component_fingerprint``.
 
     The last two are those of the group's leader: the row with the smallest key that links of at most
-    ``max_distance`` differing bits reach. Texts without a word form one group. Repeated rows each get a row, a
-    null key ranks after all others, and equal keys rank by fingerprint. Other columns of ``docs`` are ignored.
+    ``max_distance`` differing bits reach. A null key ranks after all others, and equal keys rank by fingerprint.
+
+    Texts of any length are read whole, and null, empty and blank ones form one group. Repeated rows each get a row,
+    an empty table gives an empty one, and other columns are ignored, whatever their names.
     """
     prints = materialize(docs.select(F.col(key).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint")))
     merged = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")))
@@ -116,7 +118,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, the leader, of each group of :func:`near_duplicate_groups`, with all columns of ``docs``.
 
-    Rows are dropped by key. Only those whose key is null or repeated are fingerprinted again to tell them apart.
+    Rows are dropped by key. Only those whose key is null or repeated are fingerprinted again to tell them apart,
+    and among rows that tie on both, the other columns decide. An empty table gives an empty one.
     """
     groups = near_duplicate_groups(docs, key=key, text=text, shingle_words=shingle_words, max_distance=max_distance)
     leads = F.expr("doc_id <=> component_id AND fingerprint = component_fingerprint")

@@ -208,7 +208,10 @@ def without_repeats(
     It also has ``n_words``, ``n_removed`` and the ``removed`` spans of the original. Words are parted by ASCII
     white space and compared as they are; a removed word takes the white space after it along. Windows are judged on
     the input, and repeats within a document stay. Rows with the same integer key remove nothing from each other,
-    and a row with a null key neither loses nor removes anything. A null text gives an empty one.
+    and a row with a null key neither loses nor removes anything.
+
+    Texts of any length are read whole, and a null one gives an empty one. All rows stay, repeated ones too, and so do
+    all columns but one named as ``output``. An empty table gives an empty one.
 
     Lengths double from ``first_words`` while candidates survive, and the last step ends at ``window_words``, since
     longer repeats cover no further word. A task needs about 25 times the text of a block as memory. Blocks have 4 MB

@@ -106,6 +106,9 @@ class TokenCounter:
 def with_token_counts(docs: DataFrame, bpe: WordBpe, *, text: str = "text", output: str = "n_tokens") -> DataFrame:
     """Add the number of tokens that the tokenizer gives each text, without begin or end marks or truncation.
 
-    The string of an added token counts as that one token. Null, empty and blank texts have 0. Nothing is shuffled.
+    The string of an added token counts as that one token. Nothing is shuffled.
+
+    Texts of any length are counted whole, and null, empty and blank ones have 0. All rows stay, repeated ones too,
+    and so do all columns but one named as ``output``. An empty table gives an empty one.
     """
     return docs.withColumn(output, sliced_udf(TokenCounter(bpe), "bigint", COUNTING_SLICE_BYTES)(text_of(text)))
