@@ -1,8 +1,9 @@
 """Turns raw documents into token ids for training: filter by quality, deduplicate, decontaminate, redact, encode.
 
 Each stage takes the session, all that the stage before it kept, and the folder that holds the input tables. All but
-the last return the columns they were given, so null values and extra columns pass through unchanged, and an empty
-input gives an empty output.
+the last return the columns they were given, so null values and extra columns of any name pass through unchanged.
+Texts of any length are read whole, and a null text counts as an empty one. Repeated rows are treated alike, except
+that deduplication keeps one of them. An empty input gives an empty output.
 """
 
 from __future__ import annotations
@@ -37,17 +38,17 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that has ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one. Null texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window_words=BENCHMARK_WINDOW_WORDS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with their secrets masked and ``n_chars`` brought up to date."""
+    """Keep all documents, with their secrets masked and ``n_chars`` brought up to date. A null text stays null."""
     return redact_secrets(docs, length="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``token_ids`` and their number."""
+    """Give each document's ``token_ids`` and their number. A null or empty text has none."""
     encoded = encode_pieces(docs, PieceModel(tokenizer_file(PIECE_MODEL)))
     return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
 
