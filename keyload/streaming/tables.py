@@ -2,7 +2,8 @@
 
 A batch is appended to its table with the positions of its records, at a cost that follows the size of the
 batch. The table applies records by position, so a late file never overwrites a newer one, a deleted row is
-not revived, and no watermark has to drop anything. That still holds after :meth:`Table.compact`.
+not revived, and no watermark has to drop anything. That still holds once batches are settled, which a stream does
+now and then so that readers never have many to apply.
 """
 
 from __future__ import annotations
@@ -29,6 +30,13 @@ from keyload.streaming.run import LARGE_STATE, MicroBatch, Schedule
 from keyload.table import LOG_SCHEMAS, QUARANTINE, Table
 from keyload.workspace import run_together
 
+SETTLE_EVERY = 256
+
+
+def _settle_if_due(table: Table) -> None:
+    if table.version.number - table.version.rewritten_in >= SETTLE_EVERY:
+        table.compact()
+
 
 def stream_into(table: Table, sources: Sequence[tuple[DataFrame, Binding]], schedule: Schedule) -> StreamingQuery:
     """Apply streams of inserts, updates and deletes to ``table``; bad lines go to its quarantine.
@@ -38,7 +46,8 @@ def stream_into(table: Table, sources: Sequence[tuple[DataFrame, Binding]], sche
     checked = check_sources(table, sources)
 
     def apply(batch: MicroBatch) -> None:
-        load_checked(table.latest(), replace(checked, lines=batch.rows), rewrite=False, marks=batch.mark)
+        loaded = load_checked(table.latest(), replace(checked, lines=batch.rows), rewrite=False, marks=batch.mark)
+        _settle_if_due(loaded.table)
 
     return schedule.start(checked.lines, apply, lambda batch: batch.is_in(table))
 
@@ -68,7 +77,8 @@ def stream_totals(
     def publish(batch: MicroBatch) -> None:
         current = table.latest()
         position = F.expr(f"struct({current.version.number}L AS file_id, 0L AS line_no)")
-        current.append(as_changes(batch.rows.withColumn(POSITION, position), table.spec), marks=batch.mark)
+        changes = as_changes(batch.rows.withColumn(POSITION, position), table.spec)
+        _settle_if_due(current.append(changes, marks=batch.mark))
 
     return schedule.start(aggregated, publish, lambda batch: batch.is_in(table), "update", settings)
 
@@ -100,4 +110,4 @@ class RequestService:
     def _append(self, batch: MicroBatch, requests: RequestBatch, target: str) -> None:
         table = Table.define(batch.rows.sparkSession, self.root, self.catalog.spec(target))
         if not batch.is_in(table):
-            table.append(requests.changes(target), marks=batch.mark)
+            _settle_if_due(table.append(requests.changes(target), marks=batch.mark))

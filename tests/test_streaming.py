@@ -98,8 +98,9 @@ def test_a_node_that_is_down_stops_the_stream_and_a_restart_adds_only_the_rest(s
     assert sum(receipt.n_rows for receipt in receipts.read().collect()) == 20
 
 
-@pytest.mark.parametrize("settles", [False, True])
-def test_a_late_write_does_not_revive_a_deleted_partition(spark, tmp_path, settles):
+@pytest.mark.parametrize("settle_every", [1, 100])
+def test_a_late_write_does_not_revive_a_deleted_partition(spark, tmp_path, monkeypatch, settle_every):
+    monkeypatch.setattr(tables, "SETTLE_EVERY", settle_every)
     table = Table.define(spark, str(tmp_path), NOTES)
 
     def arrive(inserts: dict[str, str], deletes: dict[str, str]) -> DataFrame:
@@ -108,7 +109,8 @@ def test_a_late_write_does_not_revive_a_deleted_partition(spark, tmp_path, settl
             (stream_text(spark, write_files(tmp_path / "deletes", deletes)), Binding(NOTES, "k", action=Action.DELETE)),
         ]
         stream_into(table, sources, Schedule(f"{tmp_path}/progress")).awaitTermination()
-        return (table.latest().compact() if settles else table.latest()).read()
+        assert table.latest().version.has_pending == (settle_every > 1)
+        return table.latest().read()
 
     assert rows_of(arrive({"file_id=3.csv": "1,2,after"}, {"file_id=2.csv": "1"})) == [(1, 2, "after", None)]
     assert rows_of(arrive({"file_id=1.csv": "1,1,before\n1,2,before"}, {})) == [(1, 2, "after", None)]
