@@ -60,35 +60,39 @@ class Segmenter:
         ends = np.flatnonzero(ending_here != ABSENT)
         return ending_here[ends], np.searchsorted(ends, offsets)
 
+    def _lattice(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each edge's source, target and piece, by target. Of n words, node ``n * i + w`` is i bytes into word w."""
+        data, n_words = words.ravel(), words.shape[1]
+        sources, hashes, edges = np.arange(len(data)), np.uint64(0), []
+        while len(sources):
+            hashes = (hashes + data[sources] + np.uint64(1)) * BASE
+            ids = self._keys.find(hashes)
+            whole = np.flatnonzero((ids != ABSENT) & (ids != self._incomplete))
+            edges.append(np.array([sources[whole], sources[whole] + (len(edges) + 1) * n_words, ids[whole]], np.int32))
+            growing = np.flatnonzero((ids != ABSENT) & (sources >= n_words))
+            sources, hashes = sources[growing] - n_words, hashes[growing]
+        edges = np.hstack(edges)
+        bare = np.flatnonzero(np.bincount(edges[1] - n_words, minlength=len(data)) == 0)
+        edges = np.hstack([edges, np.array([bare, bare + n_words, self._byte_ids[data[bare]]], np.int32)])
+        return tuple(edges.take(np.argsort(edges[1], kind="stable"), axis=1))
+
     def _best_paths(self, words: np.ndarray) -> np.ndarray:
         """For words of one length, a column each: the id of the piece that ends with each byte, or ``ABSENT``."""
-        length, n_words = words.shape
-        digits, everyone = words + np.uint64(1), np.arange(n_words)
-        best = np.zeros((length + 1, n_words))
-        last_id, last_size = np.zeros((2, length + 1, n_words), np.int64)
-        for end in range(1, length + 1):
-            top, alive, hashes = np.full(n_words, -np.inf), everyone, np.uint64(0)
-            last_id[end], last_size[end] = self._byte_ids[words[end - 1]], 1
-            for start in range(end - 1, -1, -1):
-                hashes = (hashes + digits[start][alive]) * BASE
-                ids = self._keys.find(hashes)
-                growing = np.flatnonzero(ids != ABSENT)
-                if not len(growing):
-                    break
-                alive, hashes, ids = alive[growing], hashes[growing], ids[growing]
-                edges = np.flatnonzero(ids != self._incomplete)
-                if self._may_follow and start:
-                    edges = edges[self._allowed(last_id[start][alive[edges]] << 32 | ids[edges]) != 0]
-                lanes, ids = alive[edges], ids[edges]
-                totals = best[start][lanes] + self._scores[ids]
-                top[lanes] = maxima = np.maximum(top[lanes], totals)
-                winners = lanes[totals == maxima]
-                last_id[end][winners], last_size[end][winners] = ids[totals == maxima], end - start
-            best[end] = np.where(np.isinf(top), best[end - 1], top)
+        n_words, n_nodes = words.shape[1], words.size + words.shape[1]
+        sources, targets, ids = self._lattice(words)
+        best, last_id = np.full(n_nodes, -np.inf), np.full(n_nodes, self._byte_ids[0])
+        best[:n_words], backpointers = 0, np.zeros(n_nodes, np.int32)
+        for first, beyond in pairwise(np.searchsorted(targets, np.arange(n_words, n_nodes + 1, n_words)).tolist()):
+            source, target, piece = sources[first:beyond], targets[first:beyond], ids[first:beyond]
+            totals = best[source] + self._scores[piece]
+            if self._may_follow:
+                totals[self._allowed(last_id[source] << 32 | piece) == 0] = -np.inf
+            np.maximum.at(best, target, totals)
+            wins = np.flatnonzero(totals == best[target])
+            backpointers[target[wins]], last_id[target[wins]] = source[wins], piece[wins]
 
-        path, lanes, ends = np.full(words.shape, ABSENT), everyone, np.full(n_words, length)
-        while len(lanes):
-            path[ends - 1, lanes] = last_id[ends, lanes]
-            ends = ends - last_size[ends, lanes]
-            lanes, ends = lanes[ends > 0], ends[ends > 0]
-        return path
+        path, nodes = np.full(n_nodes, ABSENT), np.arange(words.size, n_nodes)
+        while len(nodes):
+            path[nodes], nodes = last_id[nodes], backpointers[nodes]
+            nodes = nodes[nodes >= n_words]
+        return path[n_words:].reshape(words.shape)
