@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyload.llm.arrays import flat, lists, lists_by_owner, owners_of, ranges, run_offsets
 from keyload.llm.frames import end_pass
 from keyload.operators.skew import with_total_before
+from keyload.workspace import compute_once
 
 BLOCK_NODES = 4096
 UNSCORED = -2.0
@@ -33,7 +34,7 @@ def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     typed = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = typed.dropna().where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
     exponent = F.floor(F.log2(F.array_max(F.transform("vector", F.abs))))
-    sized = finite.withColumn("scale", F.pow(2, F.least(exponent, F.lit(1023))))
+    sized = compute_once(finite, "scale", F.pow(2, F.least(exponent, F.lit(1023))))
     return sized.selectExpr("id", "transform(vector, x -> x / scale + 0) AS vector").distinct()
 
 
