@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,6 +20,7 @@ from keyload.workspace import materialize
 
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 256
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -34,17 +35,24 @@ def scratch_name() -> str:
 
 
 def slices(values: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts or lists into runs of rows of about ``slice_bytes``. A longer value is never cut."""
+    """Cut texts or lists into even runs of rows of about ``slice_bytes``. A longer value is never cut."""
     lengths = 4 * pc.list_value_length(values).to_numpy() if pa.types.is_list(values.type) else pc.binary_length(values)
     ends = np.cumsum(np.asarray(lengths, np.int64) + ROW_BYTES)
-    return (slice(start, end) for start, end in pairwise(run_offsets(ends // slice_bytes).tolist()))
+    n_bytes = ends.max(initial=1)
+    numbers = (ends - 1) * max(round(n_bytes / slice_bytes), 1) // n_bytes
+    return (slice(start, end) for start, end in pairwise(run_offsets(numbers).tolist()))
 
 
 def sliced_udf(kernel: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that hands ``kernel`` Arrow arrays in small slices, measured on the first, non-null argument.
 
     Kernels need many times their input as working memory, so this bounds it whatever batches the session sends.
+    Each batch is also copied several times outside the executor's heap. So if the session has not chosen a size for
+    Arrow batches, it is set to 4 MB; that lasts, since the column is computed only later.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

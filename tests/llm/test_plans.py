@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from keyload.llm import queries
+from keyload.llm.frames import sliced_udf
 from tests.support import plan_of
 
 
@@ -21,3 +23,9 @@ def test_texts_are_read_once_go_through_each_kernel_once_and_are_not_shuffled(sp
     plan = plan_of(job(spark, sample_dir))
     assert plan.count("in_slices(") == n_kernels and "Exchange" not in plan
     assert plan.count("FileScan") == 1 and "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    batch_bytes = sliced_udf(lambda texts: pa.repeat(texts.nbytes, len(texts)), "bigint", slice_bytes=1 << 30)
+    texts = spark.range(200, numPartitions=1).selectExpr("rpad(id, 100000, 'x') AS text")
+    assert max(size for (size,) in texts.select(batch_bytes("text")).collect()) < 5 << 20
