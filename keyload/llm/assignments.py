@@ -1,7 +1,10 @@
 """Lexes the assignments out of source code and configuration, and follows constants from name to name.
 
-One lexer covers the common ground of Python, JavaScript, Go, Java, PHP, shell, JSON, YAML, TOML, INI and XML. It
+One lexer covers the common ground of Python, JavaScript, Go, Java, C, PHP, shell, JSON, YAML, TOML, INI and XML. It
 looks for targets anywhere, so it needs no well-formed file, and also reads code that is quoted in prose.
+
+Besides operators and tags, these bind a value to a name: directives (``#define A 1``), setters (``setA(1)``), calls
+that take the name (``put("a", 1)``), records (``name: a, value: 1``), and the password in a URL.
 """
 
 from __future__ import annotations
@@ -13,6 +16,11 @@ from dataclasses import dataclass, field
 TARGET = re.compile(
     r"""
       <(?P<tag>[A-Za-z_][\w.-]*+)> \s*+ (?P<content>[^<>\s]++) \s*+ </
+    | :// [^\s:/@"']*+ : (?P<url_password>[^\s/@"']++) @
+    | (?:\#define|\bENV|\bsetenv) [ \t]++ (?P<directive>[A-Za-z_]\w*+) [ \t]++ (?![:=])
+    | \b (?i:define|(?:add|get|put|set)(?:default|env|header|property)?) \( \s*+
+      ["'] (?P<argument>[A-Za-z_][\w.-]*+) ["'] \s*+ , \s*+
+    | \b (?:[Ss]et|[Ww]ith) (?P<setter>[A-Z_]\w*+) \( \s*+
     | (?<![\w.]) (?<!\w-) (?P<name>[A-Za-z_]\w*+(?:[.-]\w++)*+) ["']? \]?
       (?: [ \t]*+ : [ \t]*+ &?(?:str|[Ss]tring|bytes|Final|Optional)(?:\[\w++\])? (?=[ \t]*+=) | [ ]string(?=[ ]=) )?
       [ \t]*+ (?P<operator> := | => | [+.?]= | =(?!=) | :(?![:/]) ) [ \t]*+ (?:\(\s*+)?
@@ -23,6 +31,7 @@ TERM = re.compile(
     r"""
       [bfru]? (?P<fence>"{3}|'{3}) (?P<block>(?s:.*?)) (?P=fence)
     | [bfru]? (?P<quote>["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+    | (?<=:[ ]) [|>][+-]? \r?\n (?P<indent>[ ]++) (?P<indented>[^:\r\n]++(?!:) (?:\r?\n(?P=indent)[^:\r\n]++(?!:))*+)
     | \$\{? (?P<reference>[A-Za-z_]\w*+(?:\.\w++)*+) \}?
     | (?P<bare>[^\s"'`,;&<>()\[\]{}]++) (?P<call>[(\[])?
     """,
@@ -32,6 +41,7 @@ JOINT = re.compile(r"""[ \t]*+(?:\+|\.|\|\|)\s*+ | [ \t]*+(?=["']) | (?=\$)""",
 INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)", re.ASCII)
 # Folding can double a value with every line, so what is taken over from another name is cut to this length.
 FOLDED_CHARS = 256
+URL_PASSWORD = "url.password"
 
 
 @dataclass(frozen=True)
@@ -56,15 +66,20 @@ class Assignment:
 
 def lex_assignments(text: str) -> Iterator[Assignment]:
     """The assignments in order. Those inside a value, as in a connection string, are found too."""
-    place = lexed_until = 0
+    place, lexed_until, last = 0, 0, Assignment("", [])
     while target := TARGET.search(text, place):
-        if target["tag"]:
-            terms, end = [Term("quoted", target["content"], target.start("content"))], target.end()
+        group = target.lastgroup
+        if group in ("content", "url_password"):
+            name = target["tag"] or URL_PASSWORD
+            terms, end = [Term("quoted", target[group], target.start(group))], target.end()
         else:
+            name = target["name"] or target[group]
             terms, end = _lex_value(text, target.end())
         if target["operator"] in ("+=", ".="):
-            terms.insert(0, Term("reference", target["name"], target.start()))
-        yield Assignment(target["tag"] or target["name"], terms)
+            terms.insert(0, Term("reference", name, target.start()))
+        if name.lower() == "value" and last.name.lower() in ("key", "name") and len(last.terms) == 1:
+            name = last.terms[0].text
+        yield (last := Assignment(name, terms))
         # A value is searched for further targets, but not a value within a value, which keeps the time linear.
         place, lexed_until = max(target.end(), min(end, lexed_until)), max(end, lexed_until)
 
@@ -76,7 +91,7 @@ def _lex_value(text: str, start: int) -> tuple[list[Term], int]:
         end, group = term.end(), term.lastgroup
         if term["call"]:
             break
-        terms.append(Term("quoted" if group == "block" else group, term[group], term.start(group)))
+        terms.append(Term("quoted" if group in ("block", "indented") else group, term[group], term.start(group)))
         if not (joint := JOINT.match(text, end)) or (term["bare"] and not joint[0].strip()):
             break
         start = joint.end()

@@ -32,7 +32,7 @@ BASE_PATTERNS = {
 }
 KINDS = (*BASE_PATTERNS, "literal", "propagated")
 # No finding of any kind is possible in a text without one of these.
-TELLTALE = r"[:=]|</|AKIA|[0-9a-f]{16}"
+TELLTALE = r"[:=]|</|\w\(|#define|ENV|setenv|AKIA|[0-9a-f]{16}"
 
 # How strongly a name, written as lower-case words, suggests that it holds a secret. The first match counts.
 NAME_WEIGHTS = (

@@ -30,6 +30,16 @@ def lexed(text: str) -> list[tuple[str, str]]:
         "$config['auth'] => '{}';",
         'API_TOKEN: str = b"{}"',
         "<password>{}</password>",
+        '#define WIFI_PASS "{}"',
+        "ENV DB_PASSWORD {}\n",
+        'source.setPassword("{}");',
+        "define('AUTH_SALT', '{}');",
+        'found = os.environ.get("API_TOKEN", "{}")',
+        '<add key="SmtpPwd" value="{}"/>',
+        "env:\n  - name: DB_PASSWORD\n    value: {}\n",
+        "<name>store.secret</name>\n<value>{}</value>",
+        "signing_key: |-\n  {}\nport: 80",
+        "Connect to postgres://app:{}@db.invalid/main",
         'url = "Server=db;User=sa;Pwd={};"',
         'Don\'t share it: private_key = """{}"""',
     ],
@@ -44,6 +54,7 @@ def test_literals_are_found_in_many_syntaxes(template):
         ('a = "Zx8!"\nb = "q#77Lm"\nc = a + b\nother = "harmless!1"\ndb.password = c', ["Zx8!", "q#77Lm"]),
         ('PASS=${LATER}\nLATER="Zx8!q#77Lm"', ["Zx8!q#77Lm"]),
         ('v = "stale!9Value"\nv = "Zx8!"\nv += "q#77Lm"\npwd = f"{v}"\nv = "after!9Value"', ["Zx8!", "q#77Lm"]),
+        ('#define HEAD "Zx8!"\nString tail = "q#77Lm";\nclient.withApiKey(HEAD + tail);', ["Zx8!", "q#77Lm"]),
         ("a = b\nb = a\npassword = a", []),
     ],
 )
@@ -63,6 +74,10 @@ def test_constants_are_followed_into_sensitive_names(text, expected):
         'if pwd == "t0p!S3cr3t#9":',
         'password_error = "Please try again later."',
         "max_tokens = 123456789",
+        'fields = ("password", "address_line1")',
+        'form.setPasswordLabel("t0p!S3cr3t#9")',
+        "- name: DB_HOST\n  value: t0p!S3cr3t#9",
+        "https://host.invalid:8443/users/a1b2c3@host.invalid",
         "The secret: patience and time.",
     ],
 )
@@ -70,7 +85,21 @@ def test_harmless_assignments_are_left_alone(text):
     assert lexed(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a=", 'a="', "a-", "a.", 'x = x + x\n', '"b=" ', "<a>", "pwd=$a"])
+def test_an_indented_block_is_one_literal():
+    block = "Zx8q77LmZx8q77LmZx8q77Lm\n    t0pS3cr3t9=="
+    assert lexed(f"tls:\n  private_key: |\n    {block}\n  port: 443") == [("literal", block)]
+
+
+def test_texts_without_an_operator_are_scanned_too(spark):
+    texts = ['#define PASS "t0p!S3cr3t"', "ENV PASS t0p!S3cr3t", "setenv PASS t0p!S3cr3t", 'set_pass("t0p!S3cr3t")']
+    masked = [text.replace("t0p!S3cr3t", "[REDACTED]") for text in texts]
+    assert column(redact_secrets(numbered(spark, texts)), "text") == masked
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["a=", 'a="', "a-", "a.", "x = x + x\n", '"b=" ', "<a>", "pwd=$a", "://a:", "setA(", "ENV a ", " a: |\n"],
+)
 def test_time_stays_linear_on_degenerate_code(unit):
     started = time.monotonic()
     find_secrets('x = "seed"\n' + unit * 20_000)
