@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from keyload.llm.frames import text_of
 from keyload.llm.license_texts import DIGESTS, NAMES, NOTICE_OPENINGS, RESERVATION, RESERVED, SPDX_TAG, WORDINGS
-from keyload.operators.skew import lookup_join
+from keyload.operators.skew import lookup_join, salted_join
 from keyload.workspace import compute_once, materialize
 
-# At the start of a line, after any comment marks: a whole copyright statement, or the number of a list item.
-COPYRIGHT_OR_NUMBER = (
-    r"(?d)\A[^\p{L}\p{N}©]*+"
-    r"(?:(?:©|copyright\s*(?:©|\(c\)|[0-9]{4}|[<\[{])|c\)\s*[0-9]{4}).*|(?:[0-9]{1,2}|[a-h])[.)](?=\s+\S))"
+MARKED_COPYRIGHT = r"(?:©|copyright[\s:]*(?:©|\(c\)|[0-9]{4}|[<\[{])|c\)\s*[0-9]{4}|spdx-filecopyrighttext:).*"
+# Without a year or a sign, only the kind of holder that it ends with tells a statement from a wrapped clause.
+PLAIN_COPYRIGHT = (
+    r"copyright\s++(?!holder|owner|notice).{0,120}"
+    r"\b(?:affiliates|authors|contributors|corporation|developers|foundation|gmbh|inc|llc|ltd|project|team)"
+    r"\W*+(?:all rights reserved\W*+)?\z"
 )
+LIST_NUMBER = r"(?:[0-9]{1,2}|[a-h])[.)](?=\s+\S)"
+# At the start of a line, after any comment marks: a whole copyright statement, or the number of a list item.
+COPYRIGHT_OR_NUMBER = r"(?d)\A[^\p{L}\p{N}©]*+" + f"(?:{MARKED_COPYRIGHT}|{PLAIN_COPYRIGHT}|{LIST_NUMBER})"
 NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
 # Parts of words whose spellings are equivalent, each with the spelling that is kept. They apply in this order.
 SPELLINGS = (
@@ -107,14 +112,13 @@ def scan_licenses(
 
     entire = F.array_join("lines", "")
     texts = _with_bare_lines(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")))
-    texts = texts.withColumns({"variant": F.xxhash64("lines"), "units": F.array_prepend("lines", entire)})
-    units = texts.select("doc_id", "variant", F.posexplode_outer("units").alias("place", "unit"))
-    digest = _digest(F.col("unit")).alias("digest")
-    digests = units.select("doc_id", "variant", F.expr("place = 0 AS is_entire"), digest)
-    found = lookup_join(digests, known, ["digest"], ["doc_id"], "left").where("is_entire OR license IS NOT NULL")
-    reports = found.groupBy("doc_id", "variant").agg(
-        F.expr("count_if(is_entire) AS n_rows"),
-        F.expr("collect_set(if(is_entire, struct(digest, license), NULL))[0] AS entire"),
-        F.expr("sort_array(collect_set(if(is_entire, NULL, license))) AS notices"),
-    )
-    return reports.withColumn("copy", F.expr("explode(sequence(1, n_rows))")).select("doc_id", "entire.*", "notices")
+    origin = F.struct(F.xxhash64("doc_id").alias("key"), F.xxhash64("lines").alias("lines"))
+    texts = texts.withColumns({"origin": origin, "units": F.array_prepend("lines", entire)})
+    units = texts.select("doc_id", "origin", F.posexplode_outer("units").alias("place", "unit"))
+    digests = units.select("doc_id", "origin", F.expr("place = 0 AS is_entire"), _digest(F.col("unit")).alias("digest"))
+    looked_up = lookup_join(digests, known, ["digest"], ["doc_id"], "left")
+    found = materialize(looked_up.where("is_entire OR license IS NOT NULL").withColumn("task", F.spark_partition_id()))
+
+    notices = found.where("NOT is_entire").groupBy("origin").agg(F.collect_set("license").alias("notices"))
+    reports = salted_join(found.where("is_entire"), notices, ["origin"], ["task"], "left")
+    return reports.selectExpr("doc_id", "digest", "license", "sort_array(coalesce(notices, array())) AS notices")

@@ -5,12 +5,14 @@ import textwrap
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyload.llm import queries
 from keyload.llm.license_texts import DIGESTS, RESERVED, WORDINGS
 from keyload.llm.licenses import read_licenses, scan_licenses
+from keyload.workspace import materialize
 from tests.llm.texts import LONG_TEXT, ODD_TEXTS, cluttered, keyed, numbered
-from tests.support import plan_of, rows_of, write_files
+from tests.support import plan_of, rows_of, session_settings, write_files
 
 SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 # The copyright holders are made up for the test.
@@ -23,6 +25,10 @@ CASES = [
     (REWRAPPED_MIT.replace("sublicense", "sub-licence").replace('"AS IS"', "“as is”"), "MIT", []),
     (COMMENTED_BSD.replace(" and use", " & use"), "BSD-3-Clause", [RESERVED]),
     (WORDINGS["Apache-2.0"].replace("http:", "https:").upper(), "Apache-2.0", []),
+    (f"Copyright Some Body, Inc. and other contributors. All rights reserved.\n{WORDINGS['MIT']}", "MIT", []),
+    (f"SPDX-FileCopyrightText: A. Person\nCopyright: 2031 Some Body\n{WORDINGS['ISC']}", "ISC", []),
+    (re.sub(r"COPYRIGHT\s+HOLDERS\s+AND\s+CONTRIBUTORS", r"\n\g<0>\n", WORDINGS["BSD-2-Clause"]), "BSD-2-Clause", []),
+    (f"{WORDINGS['MIT']}\nCopyright in all changes passes to us.", None, []),
     (WORDINGS["MIT"].replace("free of charge", "for a fee"), None, []),
     (WORDINGS["MIT"] + "Not for military use.", None, []),
     ("// SPDX-License-Identifier: MPL-2.0\ncode\n# released under the MIT licence", None, ["MIT", "MPL-2.0"]),
@@ -35,7 +41,22 @@ CASES = [
 def test_variants_match_and_alterations_do_not(spark):
     scanned = scan_licenses(cluttered(numbered(spark, [text for text, *_ in CASES]), "license"))
     assert rows_of(scanned.drop("digest")) == [(i, name, notices) for i, (_, name, notices) in enumerate(CASES)]
-    assert "BroadcastHashJoin" in plan_of(scanned) and not re.search("Python|Pandas|Arrow|RDD", plan_of(scanned))
+
+
+def test_every_step_is_built_in_and_digests_are_looked_up_by_a_hash_join(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr("keyload.llm.licenses.materialize", lambda rows: steps.append(rows) or materialize(rows))
+    steps.append(scan_licenses(numbered(spark, ODD_TEXTS)))
+    plans = "".join(map(plan_of, steps))
+    assert "BroadcastHashJoin [digest" in plans and not re.search("Python|Pandas|Arrow|RDD", plans)
+
+
+def test_a_row_that_is_repeated_very_often_is_reported_by_many_tasks(spark):
+    docs = spark.range(4000, numPartitions=16).selectExpr("bigint(NULL) AS doc_id", "'All rights reserved.' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        shares = scan_licenses(docs).groupBy(F.spark_partition_id(), "notices").count().collect()
+    assert all(notices == [RESERVED] and size <= 2000 for _, notices, size in shares)
+    assert sum(size for *_, size in shares) == 4000
 
 
 @pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no folder of common licences")
