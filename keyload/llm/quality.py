@@ -121,15 +121,16 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the whole texts of at most ``max_examples`` rows of ``labels``, in which 1 means good and 0 bad.
 
-    Rows with a null key, with any other label or without a document teach nothing, and copies count once. With
-    nothing to learn from, the model scores every text 0.5. Only the sampled labels are broadcast; ``docs`` are
-    scanned once and not shuffled.
+    Rows with a null key, with any other label or without a document teach nothing, and copies count once. A label
+    whose key several documents have applies to the text that sorts last. With nothing to learn from, the model scores
+    every text 0.5. Only the sampled labels are broadcast; ``docs`` are scanned once and not shuffled.
     """
     usable = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1))
     marks = usable.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     drawn = F.broadcast(bounded_sample(marks, max_examples))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sample = materialize(texts.join(drawn, "key").select(text_of("text").alias("text"), "label").distinct())
+    examples = texts.join(drawn, "key").groupBy("key", "label").agg(F.max(text_of("text")).alias("text"))
+    sample = materialize(examples.select("text", "label").distinct())
     untrained = np.zeros((2, 1 << ngrams.bits), np.float32)
     state = train_in_shards(sample, untrained, partial(_learn, ngrams, rule), epochs, SHARD_ROWS)
     return QualityModel(ngrams, rule.weights(*state))

@@ -53,6 +53,13 @@ def test_without_labels_every_text_scores_one_half(spark):
     assert column(docs.withColumn("score", model.score()), "score") == [0.5, 0.5]
 
 
+def test_a_key_that_many_documents_have_gives_one_example(spark):
+    labels, others = small_frame(spark, [(1, 1), (2, 0)], LABELS), [(2, junk(0))]
+    texts = [prose(seed, 30) for seed in range(50)]
+    crowded = fit_quality(keyed(spark, [*((1, text) for text in texts), (1, None), *others]), labels)
+    assert np.array_equal(crowded.weights, fit_quality(keyed(spark, [(1, max(texts)), *others]), labels).weights)
+
+
 def test_a_sample_is_bounded_and_counts_copies_once(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS id", "if(id % 600 = 1, 'rare', 'usual') AS kind")
     assert len(set(rows_of(bounded_sample(rows, 100)))) == 100
