@@ -38,12 +38,13 @@ from keyload.llm.arrays import (
 )
 from keyload.llm.frames import ROW_BYTES, end_pass, scratch_name, sliced_udf, text_of
 from keyload.llm.words import Words, byte_classes, byte_strings, text_bytes
-from keyload.operators.skew import lookup_join
+from keyload.operators.skew import HotGroups, lookup_join
 
 WORD_CLASSES = byte_classes(rb"[^\x20\x09-\x0D]")
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
 # How much text a block should have for each bucket, so that a packed array holds about twenty windows.
 BYTES_PER_OFFER = 128
+HOT_KEY_ROWS = 16
 # A hash of the document's text, its variant, tells apart rows that have the same key.
 PASSAGES = "doc_id bigint, variant bigint, first_word bigint, end_word bigint, text binary"
 OFFERS = "sender bigint, bucket bigint, entries binary"
@@ -146,12 +147,17 @@ class _Level:
 
 
 def _whole_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return docs.where(F.col(key).isNotNull()).select(
+    """Each text as one passage. Equal rows would all fall into one block, so those of a hot key are merged first."""
+    whole = docs.where(F.col(key).isNotNull()).select(
         F.col(key).cast("bigint").alias("doc_id"),
         F.xxhash64(text).alias("variant"),
         F.lit(0).cast("bigint").alias("first_word"),
         text_of(text).cast("binary").alias("text"),
     )
+    if not (hot_keys := HotGroups(whole, ["doc_id"], HOT_KEY_ROWS)):
+        return whole
+    hot, ordinary = hot_keys.split(whole)
+    return ordinary.union(hot.distinct())
 
 
 def _count_blocks(passages: DataFrame, max_block_bytes: int) -> int:
@@ -182,7 +188,8 @@ def shared_passages(
 
     The length starts at ``first_words`` and doubles until no candidate survives. A row is a longest run of words in
     which every window of that length is in another document too. This report rests on short hashes, so a few
-    in ten thousand unique windows are listed as well. Rows with a null key or text take no part.
+    in ten thousand unique windows are listed as well. Rows with a null key or text take no part, and no row of the
+    report comes twice.
     """
     if first_words < 1:
         raise ValueError("a window has at least one word")
@@ -190,7 +197,7 @@ def shared_passages(
     nothing = whole.withColumn("end_word", F.col("first_word")).limit(0)
     levels = [(0, nothing), *_doubled(whole, first_words, max_block_bytes)]
     reports = (found.select("doc_id", F.lit(n).alias("length"), "first_word", "end_word") for n, found in levels)
-    return reduce(DataFrame.union, reports)
+    return reduce(DataFrame.union, reports).distinct()
 
 
 def without_repeats(

@@ -53,6 +53,14 @@ def test_long_texts_are_cut_in_place(spark):
     assert kept == [LONG_TEXT, "Keep\tthis:\nand  this. ", ""]
 
 
+def test_a_row_that_is_repeated_very_often_is_searched_once(spark):
+    first, second = prose(1, 9), prose(2, 9)
+    docs = keyed(spark, [(1, first), *[(2, first)] * 100, (2, second), (3, second)])
+    cut = without_repeats(docs, window_words=4, output="cut")
+    assert rows_of(cut["doc_id", "cut.n_removed"]) == [(1, 0), (2, 0), *[(2, 9)] * 100, (3, 9)]
+    assert rows_of(shared_passages(docs)) == [(key, 8, 0, 9) for key in (1, 2, 3)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "too short"]])
 def test_nothing_to_remove(spark, texts):
     assert column(without_repeats(numbered(spark, texts)), "deduplicated.n_removed") == [0] * len(texts)
