@@ -50,9 +50,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-    Ties go to the smaller id, and with ``skip_own`` the row that has the query's key is passed over. Queries that
-    could not be indexed get no rows, repeated ones count once, and equal vectors are searched once. Other columns
-    are ignored, and a graph with fewer than ``k`` other rows gives them all.
+    Ties go to the smaller id, and with ``skip_own`` the row that has the query's key and vector is passed over.
+    Queries that could not be indexed get no rows, repeated ones count once, and a key with several vectors gets ``k``
+    rows for each. Other columns are ignored, and a graph with fewer than ``k`` other rows gives them all.
 
     A search starts from ``beam`` random nodes and from the query's own vector if that is in the graph, so it is exact
     in a graph of at most ``beam`` nodes. A wider beam raises the recall; see :func:`neighbours_with_recall`.
@@ -65,9 +65,10 @@ def nearest_neighbours(
     found = beams.select("*", bar_of(k + 1)).join(probes, "node").select("vector", contenders.alias("node"))
     found = found.join(graph.nodes.withColumnRenamed("vector", "other"), "node")
     first_ids = _top(graph.rows.toDF("vec_id", "other"), Window.partitionBy("other").orderBy("vec_id"), k + 1)
-    hits = found.withColumn("score", cosine("vector", "other")).join(first_ids.drop("rank"), "other").drop("other")
+    scored = found.withColumns({"score": cosine("vector", "other"), "is_equal": F.expr("vector = other")})
+    hits = scored.join(first_ids.drop("rank"), "other").drop("other")
     pairs = asked.withColumnRenamed("id", "query_id").join(hits, "vector")
-    pairs = pairs.where("query_id != vec_id") if skip_own else pairs
+    pairs = pairs.where("query_id != vec_id OR NOT is_equal") if skip_own else pairs
     nearest_first = Window.partitionBy("query_id", F.xxhash64("vector")).orderBy(F.desc("score"), "vec_id")
     return _top(pairs, nearest_first, k).select("query_id", "rank", "vec_id", "score")
 
@@ -138,11 +139,14 @@ def measure_recall(graph: NeighbourGraph, found: DataFrame, *, k: int = 5, max_q
     """The share of the true ``k`` nearest that were ``found`` for queries taken from the graph's own rows.
 
     At most ``max_queries`` of them are compared with all rows by brute force, batch by batch. A neighbour is right if
-    fewer than ``k`` other rows are nearer, so that ties do not count against it. Without queries the recall is 1.
+    fewer than ``k`` other rows are nearer, so that ties do not count against it. A key with several vectors is not
+    measured, since its answers do not say which one they are for. With nothing to measure the recall is 1.
     """
-    chosen = bounded_sample(found.select(F.col("query_id").alias("id")).distinct(), max_queries)
-    answers = found.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("score").alias("scores"))
-    sample = chosen.join(answers, "id").join(graph.rows, "id").toArrow()
+    answers = found.where(F.col("rank") <= k).select(F.col("query_id").alias("id"), "score")
+    unambiguous = graph.rows.groupBy("id").count().where("count = 1").select("id").join(answers, "id", "left_semi")
+    chosen = F.broadcast(bounded_sample(unambiguous, max_queries))
+    listed = answers.join(chosen, "id").groupBy("id").agg(F.collect_list("score").alias("scores"))
+    sample = graph.rows.join(F.broadcast(listed), "id").toArrow()
     (scores, offsets), dimension = flat(sample["scores"]), graph.dimension
     probes, probe_ids, owners = unit_matrix(sample["vector"], dimension), sample["id"].to_numpy(), owners_of(offsets)
 
@@ -158,4 +162,4 @@ def measure_recall(graph: NeighbourGraph, found: DataFrame, *, k: int = 5, max_q
         return 1.0
     counts = graph.rows.mapInArrow(count_nearer, "answer bigint, nearer bigint")
     totals = counts.groupBy("answer").agg(F.sum("nearer").alias("n"))
-    return totals.where(F.col("n") < k).count() / len(scores)
+    return totals.where(F.col("n") < k).count() / (len(sample) * min(k, graph.rows.count() - 1))

@@ -39,7 +39,16 @@ def test_recall_when_copies_and_near_copies_each_hold_a_third_of_the_rows(spark)
     recall = plain_recall(rows_of(found), cosines(vectors))
     assert found.count() == 750 and recall > 0.97 and measure_recall(graph, found) == pytest.approx(recall)
     assert [row[2] for row in rows_of(found.where("query_id = 30"))] == [0, 3, 6, 9, 12]
-    assert measure_recall(graph, found.selectExpr("query_id", "score - 0.5 AS score")) == 0
+    assert measure_recall(graph, found.selectExpr("query_id", "rank", "score - 0.5 AS score")) == 0
+
+
+def test_recall_counts_missing_answers_and_passes_over_keys_with_several_vectors(spark):
+    vectors = np.random.default_rng(12).normal(size=(30, 4)).tolist()
+    embeddings = small_frame(spark, zip([0] * 10 + [*range(1, 21)], vectors), VECTORS)
+    graph = build_graph(embeddings, max_passes=0)
+    exact = materialize(nearest_neighbours(graph, embeddings))
+    assert exact.count() == 150 and measure_recall(graph, exact) == 1
+    assert measure_recall(graph, exact.where("rank <= 2")) == 0.4
 
 
 def test_the_beam_widens_until_the_recall_is_reached(spark):
