@@ -1,13 +1,14 @@
 """Answers nearest-neighbour queries by greedy search in a neighbour graph, all queries at once.
 
-Each query keeps a *beam* of the best nodes seen. A step joins the beam's fresh nodes to their links, scores the
-nodes so reached in the blocks that hold them, and keeps the best again, until no beam changes.
+Each query keeps a *beam* of the best nodes seen. A step joins the beam's nearest fresh nodes to their links, scores
+the nodes so reached in the blocks that hold them, and keeps the best again, until every node of every beam has been
+followed. A wider beam thus takes more steps, not larger ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -15,25 +16,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyload.llm.arrays import flat, owners_of
+from keyload.llm.arrays import ABSENT, flat, lists, offsets_of, owners_of, ranges, run_offsets
+from keyload.llm.blocks import (
+    PARCELS,
+    SMALL_BATCHES,
+    Blocks,
+    count_blocks,
+    gather,
+    joined,
+    pack,
+    records_of,
+    send,
+    sorted_blocks,
+    spans,
+    stored,
+    unpack,
+)
 from keyload.llm.frames import end_pass
 from keyload.llm.neighbour_graph import NeighbourGraph
 from keyload.llm.training import bounded_sample
 from keyload.llm.vectors import (
-    OFFERS,
-    bar_of,
+    CACHE_BYTES,
+    ENTRY,
+    UNSCORED,
+    bars_of,
     cosine,
-    count_blocks,
     improve_lists,
+    next_fresh,
+    node_type,
     number_vectors,
-    offers_of,
+    pack_points,
+    padded,
+    point_type,
     unit_matrix,
+    units_of,
     usable_vectors,
 )
-from keyload.workspace import cached
+from keyload.session import default_settings
+from keyload.workspace import small_frame
 
-BLOCK_QUERIES = 256
-PAIRS_AT_ONCE = 2048
+FOLLOWED_PER_STEP = 128
+MAX_REQUEST_NODES = 64
+FRONTIER = np.dtype([("node", "i8"), ("probe", "i8"), ("bar", "f8")])
 # Vectors travel in single precision, which moves a cosine by less than this.
 ROUNDING = 1e-6
 
@@ -57,20 +81,7 @@ def nearest_neighbours(
     A search starts from ``beam`` random nodes and from the query's own vector if that is in the graph, so it is exact
     in a graph of at most ``beam`` nodes. A wider beam raises the recall; see :func:`neighbours_with_recall`.
     """
-    asked = end_pass(usable_vectors(queries, key, vector))
-    probes, n_probes = number_vectors(asked)
-    beams = _settled_beams(graph, probes, n_probes, max(beam, k + 1))
-
-    contenders = F.explode(F.filter("ids", lambda _, place: F.get("scores", place) >= F.col("bar") - ROUNDING))
-    found = beams.select("*", bar_of(k + 1)).join(probes, "node").select("vector", contenders.alias("node"))
-    found = found.join(graph.nodes.withColumnRenamed("vector", "other"), "node")
-    first_ids = _top(graph.rows.toDF("vec_id", "other"), Window.partitionBy("other").orderBy("vec_id"), k + 1)
-    scored = found.withColumns({"score": cosine("vector", "other"), "is_equal": F.expr("vector = other")})
-    hits = scored.join(first_ids.drop("rank"), "other").drop("other")
-    pairs = asked.withColumnRenamed("id", "query_id").join(hits, "vector")
-    pairs = pairs.where("query_id != vec_id OR NOT is_equal") if skip_own else pairs
-    nearest_first = Window.partitionBy("query_id", F.xxhash64("vector")).orderBy(F.desc("score"), "vec_id")
-    return _top(pairs, nearest_first, k).select("query_id", "rank", "vec_id", "score")
+    return next(_widening_searches(graph, queries, k, beam, key, vector, skip_own))
 
 
 def neighbours_with_recall(
@@ -79,60 +90,155 @@ def neighbours_with_recall(
     """:func:`nearest_neighbours` of some of the graph's own rows, with their ``measured_recall`` as a further column.
 
     What a beam finds depends on the size and the shape of the data. So it is doubled until the recall, measured
-    against brute force, reaches ``min_recall``.
+    against brute force, reaches ``min_recall``. Each wider search goes on from where the last one settled.
     """
+    searches = _widening_searches(graph, queries, k, beam, **columns)
     while True:
-        found = end_pass(nearest_neighbours(graph, queries, k=k, beam=beam, **columns))
+        found = end_pass(next(searches))
         recall = measure_recall(graph, found, k=k)
         if recall >= min_recall or beam >= graph.n_nodes:
             return found.withColumn("measured_recall", F.lit(recall))
         beam *= 2
 
 
+def _widening_searches(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int,
+    beam: int,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    skip_own: bool = True,
+) -> Iterator[DataFrame]:
+    """The neighbours found with this ``beam``, then with twice that, and so on."""
+    asked = end_pass(usable_vectors(queries, key, vector))
+    probes, n_probes = number_vectors(asked)
+    known = probes.join(graph.nodes.withColumnRenamed("node", "own"), "vector", "left")
+    beams = known.selectExpr("node", "array_compact(array(own)) AS ids")
+    while True:
+        beams = _settled_beams(graph, probes, n_probes, beams, max(beam, k + 1))
+        yield _nearest_rows(graph, asked, probes, beams, k, skip_own)
+        beam *= 2
+
+
+def _nearest_rows(
+    graph: NeighbourGraph, asked: DataFrame, probes: DataFrame, beams: DataFrame, k: int, skip_own: bool
+) -> DataFrame:
+    """Score the best nodes of each beam exactly, and turn nodes back into rows."""
+    bar = F.coalesce(F.get("scores", k), F.lit(UNSCORED))
+    contenders = F.explode(F.filter("ids", lambda _, place: F.get("scores", place) >= bar - ROUNDING))
+    found = beams.select("node", contenders.alias("id")).join(probes, "node").selectExpr("vector", "id AS node")
+    found = found.join(graph.nodes.withColumnRenamed("vector", "other"), "node")
+    first_ids = _top(graph.rows.toDF("vec_id", "other"), Window.partitionBy("other").orderBy("vec_id"), k + 1)
+    scored = found.withColumns({"score": cosine("vector", "other"), "is_equal": F.expr("vector = other")})
+    hits = scored.join(first_ids.drop("rank"), "other").drop("other")
+    pairs = asked.withColumnRenamed("id", "query_id").join(hits, "vector")
+    pairs = pairs.where("query_id != vec_id OR NOT is_equal") if skip_own else pairs
+    nearest_first = Window.partitionBy("query_id", F.xxhash64("vector")).orderBy(F.desc("score"), "vec_id")
+    return _top(pairs, nearest_first, k).select("query_id", "rank", "vec_id", "score")
+
+
 def _top(rows: DataFrame, window: Window, n: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
 
 
-def _settled_beams(graph: NeighbourGraph, probes: DataFrame, n_probes: int, width: int) -> DataFrame:
-    """The graph is partitioned once and then stays in place, so a step shuffles only what the queries send."""
-    n_blocks, n_probe_blocks = count_blocks(graph.nodes, graph.n_nodes), count_blocks(probes, n_probes, BLOCK_QUERIES)
-    n_tasks = min(n_blocks, int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    points = graph.nodes.select("node", F.col("vector").cast("array<float>"), (F.col("node") % n_blocks).alias("block"))
-    score = partial(_score, graph.dimension, width)
+def _settled_beams(graph: NeighbourGraph, probes: DataFrame, n_probes: int, seeds: DataFrame, width: int) -> DataFrame:
+    """The ``ids`` and ``scores`` in each probe's beam, after a search from the ids in ``seeds`` and random ones."""
+    n_links = graph.links.agg(F.max(F.size("members"))).first()[0] or 1
+    point, link = point_type(graph.dimension), _link_type(graph.n_nodes, n_links)
+    followed = min(width, FOLLOWED_PER_STEP)
+    probe_bytes = max(point.itemsize, width * ENTRY.itemsize, followed * link.itemsize)
+    n_probe_blocks = count_blocks(probes, n_probes, probe_bytes)
+    n_blocks = count_blocks(graph.nodes, graph.n_nodes, max(point.itemsize, link.itemsize))
+    n_slots = min(followed * n_links // n_blocks + 1, MAX_REQUEST_NODES)
+
+    def frontier(beams: np.ndarray) -> np.ndarray:
+        due = beams.take(next_fresh(beams, followed))
+        return records_of(FRONTIER, due["id"], due["node"], bars_of(due["node"], beams, width, n_probe_blocks))
 
-    beams = probes.selectExpr("node", "array_repeat(0L, 0) AS ids", "array_repeat(0D, 0) AS scores")
     drawn = f"transform(sequence(1, {width}), step -> pmod(bigint(hash(node)) + step, {max(graph.n_nodes, 1)}))"
-    known = probes.join(graph.nodes.withColumnRenamed("node", "own"), "vector", "left")
-    reached, n_fresh = known.selectExpr("node", f"array_compact(array_append({drawn}, own)) AS members"), graph.n_nodes
-    with _partitioned(points, n_tasks, "block") as points, _partitioned(graph.links, n_tasks, "node") as links:
+    start = seeds.selectExpr("node", f"concat({drawn}, ids) AS members")
+    reached = _pack_links(start, _link_type(graph.n_nodes, 2 * width), n_probe_blocks)
+    beams, n_fresh = Blocks(small_frame(probes.sparkSession, [], PARCELS), ENTRY, n_probe_blocks), graph.n_nodes
+    with (
+        stored(pack_points(probes, graph.dimension, n_probe_blocks)) as asking,
+        stored(pack_points(graph.nodes, graph.dimension, n_blocks)) as points,
+        stored(sorted_blocks(_pack_links(graph.links, link, n_blocks))) as links,
+        ExitStack() as latest,
+    ):
         while n_fresh:
-            targets = reached.repartition("node").select("node", F.explode("members").alias("target"))
-            by_block = targets.groupBy("node", (F.col("target") % n_blocks).alias("block"))
-            standing = probes.join(beams, "node").select("node", F.col("vector").cast("array<float>"), bar_of(width))
-            requests = by_block.agg(F.collect_set("target").alias("ids")).join(standing, "node")
-            offers = points.groupBy("block").cogroup(requests.groupBy("block")).applyInArrow(score, OFFERS)
-            beams, n_fresh = improve_lists(beams, offers, width, n_probe_blocks)
-            frontier = beams.select(F.col("node").alias("probe"), F.explode("fresh").alias("node"))
-            reached = frontier.join(links, "node").select(F.col("probe").alias("node"), "members")
-    return beams
+            offers = gather([points, _requests(asking, reached, n_slots, n_blocks)], _score, ENTRY, n_probe_blocks)
+            beams, n_fresh = improve_lists(beams, offers, width, followed, latest)
+            due = send(beams, frontier, FRONTIER, n_blocks)
+            reached = gather([links, due], _follow, link, n_probe_blocks)
+        return unpack(beams, _beam_rows, "node bigint, ids array<bigint>, scores array<double>")
+
+
+def _beam_rows(beams: np.ndarray) -> pa.RecordBatch:
+    groups = run_offsets(beams["node"])
+    ids, scores = (lists(groups, beams[name].copy()) for name in ("id", "score"))
+    return pa.record_batch({"node": beams["node"][groups[:-1]], "ids": ids, "scores": scores})
+
+
+def _link_type(n_nodes: int, n_members: int) -> np.dtype:
+    """The ``members`` that can be reached from a ``node``, and the ``bar`` that they must pass if that is a probe."""
+    return np.dtype([("node", "i8"), ("bar", "f8"), ("members", node_type(n_nodes), (n_members,))])
+
+
+def _pack_links(rows: DataFrame, link: np.dtype, n_blocks: int) -> Blocks:
+    def links_of(batch: pa.RecordBatch) -> np.ndarray:
+        members = padded(*flat(batch["members"]), *link["members"].shape, ABSENT)
+        return records_of(link, batch["node"].to_numpy(), UNSCORED, members)
+
+    return pack(rows, links_of, link, n_blocks)
+
+
+def _follow(links: np.ndarray, frontier: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Send each probe the links of the nodes that it follows in a block."""
+    for piece in frontier:
+        due = piece.compress(np.isin(piece["node"], links["node"]))
+        places = np.searchsorted(links["node"], due["node"])
+        for part in spans(len(due), links.itemsize):
+            yield records_of(links.dtype, due["probe"][part], due["bar"][part], links["members"][places[part]])
+
+
+def _requests(probes: Blocks, reached: Blocks, n_slots: int, n_blocks: int) -> Blocks:
+    """Send each probe to the blocks of the distinct nodes it has ``reached``, with ``n_slots`` places at a time."""
+    request = np.dtype([("block", "i8"), ("bar", "f8"), ("probe", probes.dtype), ("places", "i4", (n_slots,))])
+    return gather([probes, reached], partial(_ask, request, n_blocks), request, n_blocks)
 
 
-def _partitioned(rows: DataFrame, n_tasks: int, key: str) -> AbstractContextManager[DataFrame]:
-    return cached(rows.repartition(n_tasks, key).sortWithinPartitions(key))
+def _ask(request: np.dtype, n_blocks: int, probes: np.ndarray, reached: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    pieces, (n_slots,) = list(reached), request["places"].shape
+    if not pieces:
+        return
+    links, bars = joined(*pieces), np.empty(len(probes))
+    owners = np.searchsorted(probes["node"], links["node"])
+    bars[owners] = links["bar"]
+    # The high half of a pair tells the block and the probe, the low half the place in the block.
+    places, blocks = np.divmod(links["members"], n_blocks)
+    pairs = ((blocks.astype(np.int64) * len(probes) + owners[:, None]) << 32 | places)[links["members"] != ABSENT]
+    pairs.sort()
+    pairs = pairs[run_offsets(pairs)[:-1]]
+    groups = run_offsets(pairs >> 32)
+    n_requests = -(-np.diff(groups) // n_slots)
+    places = np.full((n_requests.sum(), n_slots), ABSENT, np.int32)
+    places.reshape(-1)[ranges(offsets_of(n_requests)[:-1] * n_slots, np.diff(groups))] = pairs.astype(np.int32)
+    blocks, owners = np.divmod(np.repeat(pairs[groups[:-1]] >> 32, n_requests), len(probes))
+    for part in spans(len(places), request.itemsize):
+        yield records_of(request, blocks[part], bars[owners[part]], probes.take(owners[part]), places[part])
 
 
-def _score(dimension: int, width: int, points: pa.Table, requests: pa.Table) -> pa.Table:
+def _score(points: np.ndarray, requests: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """Offer each query those of the nodes it asks a block for that would get into its beam."""
-    points = points.sort_by("node")
-    units, probes = (unit_matrix(table["vector"], dimension) for table in (points, requests))
-    ids, offsets = flat(requests["ids"])
-    owners, places = owners_of(offsets), np.searchsorted(points["node"].to_numpy(), ids)
-    scores = np.empty(len(ids))
-    for start in range(0, len(ids), PAIRS_AT_ONCE):
-        part = slice(start, start + PAIRS_AT_ONCE)
-        scores[part] = np.einsum("ij,ij->i", probes[owners[part]], units[places[part]])
-    good = scores > requests["bar"].to_numpy()[owners]
-    return offers_of(requests["node"].to_numpy(), owners[good], ids[good], scores[good], width)
+    units = units_of(points)
+    for piece in requests:
+        probes, places, scores = units_of(piece["probe"]), piece["places"], np.empty(piece["places"].shape)
+        for part in spans(len(piece), places.shape[1] * units[0].nbytes, CACHE_BYTES):
+            scores[part] = (units.take(places[part], axis=0) @ probes[part, :, None])[:, :, 0]
+        good = (scores > piece["bar"][:, None]) & (places != ABSENT)
+        owners = np.repeat(piece["probe"]["node"], good.sum(axis=1))
+        yield records_of(ENTRY, owners, points["node"][places[good]], scores[good], True)
 
 
 def measure_recall(graph: NeighbourGraph, found: DataFrame, *, k: int = 5, max_queries: int = 500) -> float:
@@ -152,7 +258,8 @@ def measure_recall(graph: NeighbourGraph, found: DataFrame, *, k: int = 5, max_q
 
     def count_nearer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearer = np.zeros(len(scores), np.int64)
-        for batch in batches:
+        row_bytes = 8 * max(len(probes), dimension)
+        for batch in (whole[part] for whole in batches for part in spans(len(whole), row_bytes)):
             cosines = probes @ unit_matrix(batch["vector"], dimension).T
             cosines[probe_ids[:, None] == batch["id"].to_numpy()] = -np.inf
             nearer += [np.count_nonzero(cosines[owner] > score + 1e-12) for owner, score in zip(owners, scores)]
@@ -162,4 +269,5 @@ def measure_recall(graph: NeighbourGraph, found: DataFrame, *, k: int = 5, max_q
         return 1.0
     counts = graph.rows.mapInArrow(count_nearer, "answer bigint, nearer bigint")
     totals = counts.groupBy("answer").agg(F.sum("nearer").alias("n"))
-    return totals.where(F.col("n") < k).count() / (len(sample) * min(k, graph.rows.count() - 1))
+    with default_settings(found.sparkSession, SMALL_BATCHES):
+        return totals.where(F.col("n") < k).count() / (len(sample) * min(k, graph.rows.count() - 1))

@@ -7,30 +7,51 @@ meet. Circles have a fixed size, so a pass is linear in the nodes even if one is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyload.llm.arrays import flat
+from keyload.llm.arrays import ABSENT, flat, lists_by_owner, owners_of, run_offsets
+from keyload.llm.blocks import (
+    Blocks,
+    count_blocks,
+    gather,
+    pack,
+    records_of,
+    send,
+    sorted_blocks,
+    spans,
+    stored,
+    unpack,
+)
 from keyload.llm.frames import end_pass
 from keyload.llm.vectors import (
-    OFFERS,
+    CACHE_BYTES,
+    ENTRY,
+    FETCH_BYTES,
     UNSCORED,
-    bar_of,
-    count_blocks,
+    bars_of,
+    best_entries,
     improve_lists,
+    keep_best,
+    node_type,
     number_vectors,
-    offers_of,
-    unit_matrix,
+    pack_points,
+    padded,
+    point_type,
+    units_of,
     usable_vectors,
+    without_surplus,
 )
 
 OFFERS_PER_MEETING = 3
-CIRCLES_AT_ONCE = 32
+WANTED = np.dtype([("node", "i8"), ("block", "i4")])
 
 
 @dataclass(frozen=True)
@@ -62,54 +83,97 @@ def build_graph(
     are null, empty, zero or have a null or non-finite component, take no part. Repeated rows count once,
     shorter vectors are padded with zeros, other columns are ignored, and an empty table gives an empty graph.
 
-    Each pass is written out, so a lost executor costs part of one at most.
+    Each pass is written out, so a lost executor costs part of one at most. Blocks are sized by the bytes that their
+    circles fetch, so a task needs no more memory for more rows or longer vectors.
     """
     rows = end_pass(usable_vectors(embeddings, key, vector))
     nodes, n_nodes = number_vectors(rows)
     dimension = nodes.agg(F.max(F.size("vector"))).first()[0] or 0
-    n_blocks = count_blocks(nodes, n_nodes)
+    n_seats = min(2 * degree + 1, max(n_nodes, 1))
+    circle = np.dtype([("node", "i8"), ("bar", "f8"), ("n_fresh", "i8"), ("members", node_type(n_nodes), (n_seats,))])
+    seat_bytes = point_type(dimension).itemsize + OFFERS_PER_MEETING * ENTRY.itemsize
+    n_blocks = count_blocks(nodes, n_nodes, n_seats * seat_bytes, FETCH_BYTES)
 
     drawn = f"transform(sequence(1, {degree}), draw -> pmod(xxhash64(node, draw), {max(n_nodes, 1)}))"
-    lists = nodes.selectExpr("node", f"array_remove(array_distinct({drawn}), node) AS ids")
-    lists = lists.selectExpr("*", f"array_repeat({UNSCORED}D, size(ids)) AS scores", "ids AS fresh")
-    for _ in range(max_passes):
-        circles = _circles(lists, degree).where("n_fresh > 0").withColumn("block", F.col("node") % n_blocks)
-        circles = circles.repartition("block")
-        wanted = circles.selectExpr("block AS wanted_by", "explode(members) AS node").distinct()
-        points = nodes.join(lists, "node").select("node", F.col("vector").cast("array<float>"), bar_of(degree))
-        meetings = circles.groupBy("block").cogroup(wanted.join(points, "node").groupBy("wanted_by"))
-        offers = meetings.applyInArrow(partial(_meet, dimension, degree), OFFERS)
-        lists, n_fresh = improve_lists(lists, offers, degree, n_blocks)
-        if n_fresh <= settled_share * degree * n_nodes:
-            break
-    return NeighbourGraph(rows, nodes, end_pass(_circles(lists, degree).drop("n_fresh")), n_nodes, dimension)
-
-
-def _circles(lists: DataFrame, degree: int) -> DataFrame:
+    start = nodes.selectExpr("node", f"array_remove(array_distinct({drawn}), node) AS ids")
+    with stored(pack_points(nodes, dimension, n_blocks)) as points, ExitStack() as latest:
+        lists = latest.enter_context(stored(sorted_blocks(pack(start, _unscored, ENTRY, n_blocks))))
+        for _ in range(max_passes):
+            with stored(_circles(points, lists, degree, circle)) as circles:
+                lists, n_fresh = improve_lists(lists, _offers(points, circles, degree), degree, degree, latest)
+            if n_fresh <= settled_share * degree * n_nodes:
+                break
+        with stored(_circles(points, lists, degree, circle)) as circles:
+            links = unpack(circles, _links, "node bigint, members array<bigint>")
+    return NeighbourGraph(rows, nodes, links, n_nodes, dimension)
+
+
+def _unscored(rows: pa.RecordBatch) -> np.ndarray:
+    ids, offsets = flat(rows["ids"])
+    return records_of(ENTRY, rows["node"].to_numpy()[owners_of(offsets)], ids, UNSCORED, True)
+
+
+def _links(circles: np.ndarray) -> pa.RecordBatch:
+    owners, seats = np.nonzero(circles["members"] != ABSENT)
+    members = lists_by_owner(owners, len(circles), circles["members"][owners, seats].astype(np.int64))
+    return pa.record_batch({"node": circles["node"].copy(), "members": members})
+
+
+def _circles(points: Blocks, lists: Blocks, degree: int, circle: np.dtype) -> Blocks:
     """Each node with its neighbours and the ``degree`` nodes that rank it highest. The first ``n_fresh`` are fresh."""
-    edges = lists.select(F.col("node").alias("source"), F.posexplode("ids").alias("place", "node"), "fresh")
-    edges = edges.withColumn("fresh", F.array_contains("fresh", F.col("node")))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("place", "source"))
-    reverse = edges.withColumn("rank", rank).where(F.col("rank") <= degree).groupBy("node")
-    reverse = reverse.agg(F.expr("collect_list(source) back"), F.expr("collect_list(if(fresh, source, NULL)) new"))
-    both = lists.join(reverse, "node", "left").withColumn("fresh", F.expr("array_union(fresh, coalesce(new, array()))"))
-    members = "array_union(fresh, concat(array(node), ids, coalesce(back, array())))"
-    return both.selectExpr("node", f"{members} AS members", "size(fresh) AS n_fresh")
+    n_blocks, (n_seats,) = lists.n_blocks, circle["members"].shape
+
+    def reverse(edges: np.ndarray) -> np.ndarray:
+        groups = run_offsets(edges["node"])
+        places = np.arange(len(edges)) - groups[owners_of(groups)]
+        return without_surplus(records_of(ENTRY, edges["id"], edges["node"], -places / degree, edges["fresh"]), degree)
+
+    def seat(own: np.ndarray, forward: np.ndarray, backward: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        nodes, back = own["node"], keep_best(forward[:0], backward, degree, n_blocks)
+        edges = np.concatenate([records_of(ENTRY, nodes, nodes, UNSCORED, False), forward, back])
+        edges = edges.take(np.argsort(~edges["fresh"], kind="stable"))
+        edges = edges.take(best_entries(edges["node"] // n_blocks, edges["id"], edges["fresh"].astype("i1"), n_seats))
+        n_fresh = np.bincount(edges["node"] // n_blocks, edges["fresh"])
+        members = padded(edges["id"], run_offsets(edges["node"]), n_seats, ABSENT)
+        yield records_of(circle, nodes, bars_of(nodes, forward, degree, n_blocks), n_fresh, members)
+
+    return gather([points, lists, send(lists, reverse, ENTRY, n_blocks)], seat, circle, n_blocks)
+
+
+def _offers(points: Blocks, circles: Blocks, degree: int) -> Blocks:
+    """Bring each block the vectors and bars of its circles' members, once each, and let those meet."""
+    n_blocks, (dimension,) = circles.n_blocks, points.dtype["vector"].shape
+    member = np.dtype([("block", "i8"), ("bar", "f8"), ("point", points.dtype)])
+
+    def want(block: np.ndarray) -> np.ndarray:
+        members = block["members"][block["n_fresh"] > 0]
+        nodes = np.sort(members[members != ABSENT])
+        return records_of(WANTED, nodes[run_offsets(nodes)[:-1]], block["node"][0] % n_blocks)
+
+    def fetch(own: np.ndarray, standing: np.ndarray, wanted: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        members = records_of(member, own["node"], standing["bar"], own)
+        for piece in wanted:
+            for part in spans(len(piece), member.itemsize):
+                copies = members.take(piece["node"][part] // n_blocks)
+                copies["block"] = piece["block"][part]
+                yield copies
+
+    fetched = gather([points, circles, send(circles, want, WANTED, n_blocks)], fetch, member, n_blocks)
+    return gather([circles, fetched], partial(_meet, dimension, degree), ENTRY, n_blocks)
 
 
-def _meet(dimension: int, degree: int, circles: pa.Table, points: pa.Table) -> pa.Table:
+def _meet(dimension: int, degree: int, circles: np.ndarray, fetched: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     """Score the pairs in each circle of a block that have not met there before, and offer each member its best."""
-    points = points.sort_by("node")
-    nodes, bars = points["node"].to_numpy(), points["bar"].to_numpy()
-    units, n_fresh = unit_matrix(points["vector"], dimension), circles["n_fresh"].to_numpy()
-    ids, offsets = flat(circles["members"])
-    seats = np.arange(np.diff(offsets).max())
-    taken = seats < np.diff(offsets)[:, None]
-    members = np.zeros(taken.shape, np.int64)
-    members[taken] = np.searchsorted(nodes, ids)
+    circles = circles.compress(circles["n_fresh"] > 0)
+    taken, n_fresh = circles["members"] != ABSENT, circles["n_fresh"]
+    seats, members = np.arange(taken.shape[1]), np.zeros(taken.shape, np.int64)
+    nodes, members[taken] = np.unique(circles["members"][taken], return_inverse=True)
+    units, bars = np.empty((len(nodes), dimension)), np.empty(len(nodes))
+    for piece in fetched:
+        places = np.searchsorted(nodes, piece["point"]["node"])
+        units[places], bars[places] = units_of(piece["point"]), piece["bar"]
     found = []
-    for start in range(0, len(members), CIRCLES_AT_ONCE):
-        part = slice(start, start + CIRCLES_AT_ONCE)
+    for part in spans(len(members), 8 * len(seats) * max(dimension, len(seats)), CACHE_BYTES):
         present, stale = members[part], seats >= n_fresh[part, None]
         vectors = units[present]
         scores = vectors @ vectors.transpose(0, 2, 1)
@@ -120,6 +184,8 @@ def _meet(dimension: int, degree: int, circles: pa.Table, points: pa.Table) -> p
             best = scores[hopeful].argmax(axis=1)
             good = scores[hopeful, best] > bars[present.flat[hopeful]]
             hopeful, best = hopeful[good], best[good]
-            found.append((present.flat[hopeful], nodes[present[hopeful // len(seats), best]], scores[hopeful, best]))
+            found.append((present.flat[hopeful], present[hopeful // len(seats), best], scores[hopeful, best]))
             scores[hopeful, best] = -np.inf
-    return offers_of(nodes, *map(np.concatenate, zip(*found)), degree)
+    if found:
+        owners, others, scores = map(np.concatenate, zip(*found))
+        yield without_surplus(records_of(ENTRY, nodes[owners], nodes[others], scores, True), degree)

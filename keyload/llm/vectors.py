@@ -1,28 +1,32 @@
 """Vectors and neighbour lists, as the graph builder and the graph search both use them.
 
-A *list* is a row with a ``node``, the ``ids`` and ``scores`` of its best known neighbours, nearest first, and those
-ids that are ``fresh``: new since the last pass, and so not yet followed.
+A *list* is the best known neighbours of a ``node``, nearest first. Each is an ``ENTRY`` with its ``id`` and ``score``,
+and is ``fresh`` until it has been followed. The lists of a block lie in one parcel, ordered by node. Nodes are numbered
+without gaps, so ``node // n_blocks`` is a node's place in its block.
 """
 
 from __future__ import annotations
 
-import math
-from functools import partial
+from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyload.llm.arrays import flat, lists, lists_by_owner, owners_of, ranges, run_offsets
+from keyload.llm.arrays import flat, ranges, run_offsets
+from keyload.llm.blocks import PARCELS, Blocks, joined, pack, parcels_of, per_block, records_of, sorted_blocks, stored
 from keyload.llm.frames import end_pass
 from keyload.operators.skew import with_total_before
 from keyload.workspace import compute_once
 
-BLOCK_NODES = 4096
+# The most that a block fetches from other blocks in order to hold it all at once.
+FETCH_BYTES = 16 << 20
+# Vectors are multiplied in portions that stay in the processor's cache.
+CACHE_BYTES = 1 << 19
 UNSCORED = -2.0
-OFFERS = "node bigint, ids array<bigint>, scores array<double>"
-LISTS = f"{OFFERS}, fresh array<bigint>"
+ENTRY = np.dtype([("node", "i8"), ("id", "i8"), ("score", "f8"), ("fresh", "?")])
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -54,59 +58,107 @@ def cosine(left: str, right: str) -> Column:
     return dot(left, right) / (F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))
 
 
-def count_blocks(rows: DataFrame, n_rows: int, block_rows: int = BLOCK_NODES) -> int:
-    """Enough blocks that one fits into a task's memory and that, unless rows are very few, every core gets some."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(n_rows / block_rows), min(2 * n_cores, n_rows // 128))
+def node_type(n_nodes: int) -> str:
+    return "i4" if n_nodes < 1 << 31 else "i8"
+
+
+def point_type(dimension: int) -> np.dtype:
+    return np.dtype([("node", "i8"), ("norm", "f8"), ("vector", "f4", (dimension,))])
+
+
+def pack_points(nodes: DataFrame, dimension: int, n_blocks: int) -> Blocks:
+    """Each node's vector in single precision, with its norm, and then padded with zeros or cut to ``dimension``."""
+    dtype = point_type(dimension)
+
+    def points_of(rows: pa.RecordBatch) -> np.ndarray:
+        matrix = padded(*flat(rows["vector"]), dimension, 0.0)
+        return records_of(dtype, rows["node"].to_numpy(), _norms(matrix), matrix[:, :dimension])
+
+    return sorted_blocks(pack(nodes.select("node", F.col("vector").cast("array<float>")), points_of, dtype, n_blocks))
+
+
+def units_of(points: np.ndarray) -> np.ndarray:
+    """The vectors of packed points, divided by their norms in double precision."""
+    return points["vector"] / points["norm"][:, None]
 
 
 def unit_matrix(points: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """The vectors as rows of length 1, in double precision, and then padded with zeros or cut to ``dimension``."""
-    values, offsets = flat(points)
+    matrix = padded(*flat(points), dimension, 0.0)
+    matrix /= _norms(matrix)[:, None]
+    return matrix[:, :dimension]
+
+
+def padded(values: np.ndarray, offsets: np.ndarray, width: int, filler: float) -> np.ndarray:
+    """Consecutive lists as the rows of a matrix of the ``filler``'s type that is at least ``width`` wide."""
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max(initial=dimension)))
+    matrix = np.full((len(lengths), lengths.max(initial=width)), filler)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    matrix /= np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
-    return matrix[:, :dimension]
+    return matrix
+
 
+def _norms(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
 
-def bar_of(width: int) -> Column:
-    """The score that an entry must reach to get into a list of this ``width``."""
-    return F.coalesce(F.get("scores", width - 1), F.lit(UNSCORED)).alias("bar")
+
+def bars_of(nodes: np.ndarray, entries: np.ndarray, width: int, n_blocks: int) -> np.ndarray:
+    """For some ``nodes`` of a block, the score that it takes to get among the first ``width`` of their ``entries``."""
+    groups, places = run_offsets(entries["node"]), nodes // n_blocks
+    last = entries.take(groups[:-1][np.diff(groups) >= width] + width - 1)
+    full = last["node"] // n_blocks
+    bars = np.full(places.max(initial=full.max(initial=0)) + 1, UNSCORED)
+    bars[full] = last["score"]
+    return bars[places]
 
 
 def best_entries(owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, width: int) -> np.ndarray:
     """The places of each owner's ``width`` best distinct ids, by owner and nearness. Of equal ids the first counts."""
     _, firsts = np.unique(owners * (ids.max(initial=0) + 1) + ids, return_index=True)
-    order = firsts[np.lexsort((-scores[firsts], owners[firsts]))]
-    groups = run_offsets(owners[order])
-    return order[ranges(groups[:-1], np.minimum(np.diff(groups), width))]
-
-
-def offers_of(nodes: np.ndarray, owners: np.ndarray, ids: np.ndarray, scores: np.ndarray, width: int) -> pa.Table:
-    """A row of ``OFFERS`` for each of the ``nodes`` that ``owners`` points to, with no more than its list takes."""
-    best = best_entries(owners, ids, scores, width)
-    groups = run_offsets(owners[best])
-    node = nodes[owners[best[groups[:-1]]]]
-    return pa.table({"node": node, "ids": lists(groups, ids[best]), "scores": lists(groups, scores[best])})
-
-
-def improve_lists(current: DataFrame, offers: DataFrame, width: int, n_blocks: int) -> tuple[DataFrame, int]:
-    """Merge the ``offers`` into the lists and write those out. Also returns how many entries are fresh."""
-    rows = current.selectExpr("node", "ids", "scores", "false AS offered").union(offers.selectExpr("*", "true"))
-    blocks = rows.withColumn("block", F.col("node") % n_blocks).groupBy("block")
-    improved = end_pass(blocks.applyInArrow(lambda block: _merge(width, block), LISTS))
-    return improved, improved.agg(F.sum(F.size("fresh"))).first()[0] or 0
-
-
-def _merge(width: int, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("node", "ascending"), ("offered", "ascending")])
-    nodes, row_owners = np.unique(rows["node"].to_numpy(), return_inverse=True)
-    (ids, offsets), (scores, _) = flat(rows["ids"]), flat(rows["scores"])
-    sources = owners_of(offsets)
-    scored = np.flatnonzero(scores > UNSCORED)
-    best = scored[best_entries(row_owners[sources[scored]], ids[scored], scores[scored], width)]
-    owners, fresh = row_owners[sources[best]], rows["offered"].to_numpy()[sources[best]]
-    by_node = partial(lists_by_owner, owners, len(nodes))
-    new_ids = lists_by_owner(owners[fresh], len(nodes), ids[best[fresh]])
-    return pa.table({"node": nodes, "ids": by_node(ids[best]), "scores": by_node(scores[best]), "fresh": new_ids})
+    return _leading(firsts[np.lexsort((-scores[firsts], owners[firsts]))], owners, width)
+
+
+def next_fresh(entries: np.ndarray, n: int) -> np.ndarray:
+    """The places of the ``n`` nearest fresh entries of each list."""
+    return _leading(np.flatnonzero(entries["fresh"]), entries["node"], n)
+
+
+def _leading(places: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    groups = run_offsets(owners[places])
+    return places[ranges(groups[:-1], np.minimum(np.diff(groups), n))]
+
+
+def without_surplus(offers: np.ndarray, width: int) -> np.ndarray:
+    """No more ``offers`` to a node than its list takes, so that a node which is near to all others gets few."""
+    _, owners, counts = np.unique(offers["node"], return_inverse=True, return_counts=True)
+    kept = counts[owners] <= width
+    crowded = np.flatnonzero(~kept)
+    kept[crowded[best_entries(owners[crowded], offers["id"][crowded], offers["score"][crowded], width)]] = True
+    return offers.compress(kept)
+
+
+def keep_best(entries: np.ndarray, offers: Iterator[np.ndarray], width: int, n_blocks: int) -> np.ndarray:
+    """Merge ``offers`` into the lists of a block, one piece at a time."""
+    for piece in offers:
+        both = joined(entries, piece.compress(piece["score"] >= bars_of(piece["node"], entries, width, n_blocks)))
+        entries = both.take(best_entries(both["node"] // n_blocks, both["id"], both["score"], width))
+    return entries
+
+
+def improve_lists(current: Blocks, offers: Blocks, width: int, followed: int, latest: ExitStack) -> tuple[Blocks, int]:
+    """Merge into the lists the ``offers`` to which the first ``followed`` fresh entries of each have led.
+
+    The new lists are written out, and replace the old ones in ``latest``. Also returns how many entries are fresh.
+    """
+    n_blocks = current.n_blocks
+
+    def merge(entries: np.ndarray, offered: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        entries = entries.compress(entries["score"] > UNSCORED)
+        entries["fresh"][next_fresh(entries, followed)] = False
+        entries = keep_best(entries, offered, width, n_blocks)
+        if len(entries):
+            yield parcels_of(entries, n_blocks).append_column("n_fresh", pa.array([int(entries["fresh"].sum())]))
+
+    merged = Blocks(per_block([current, offers], merge, f"{PARCELS}, n_fresh bigint"), ENTRY, n_blocks)
+    with latest.pop_all():
+        improved = latest.enter_context(stored(merged))
+    return improved, improved.parcels.agg(F.sum("n_fresh")).first()[0] or 0
