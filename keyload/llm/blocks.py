@@ -23,12 +23,19 @@ from pyspark.sql import functions as F
 from keyload.llm.arrays import run_offsets
 from keyload.llm.frames import BATCH_BYTES, BATCH_BYTES_SETTING, FREE_SHUFFLES, end_pass
 from keyload.session import default_settings
-from keyload.workspace import save, staging_folder
+from keyload.workspace import staging_folder
 
 PARCELS = "block bigint, records binary"
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 8
 SMALL_BATCHES = {BATCH_BYTES_SETTING: str(BATCH_BYTES)}
+# Parquet looks at a page's size only after 100 rows, and its codecs keep buffers of the largest page outside the heap.
+SMALL_PAGES = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.check.estimate": "false",
+    "parquet.block.size": str(BLOCK_BYTES),
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -144,8 +151,8 @@ def stored(blocks: Blocks) -> Iterator[Blocks]:
     spark = blocks.parcels.sparkSession
     with staging_folder(spark) as folder:
         with default_settings(spark, SMALL_BATCHES | FREE_SHUFFLES):
-            parcels = save(blocks.parcels, f"{folder}/parcels")
-        yield replace(blocks, parcels=parcels)
+            blocks.parcels.write.options(**SMALL_PAGES).parquet(f"{folder}/parcels")
+        yield replace(blocks, parcels=spark.read.schema(blocks.parcels.schema).parquet(f"{folder}/parcels"))
 
 
 def _per_parcel(blocks: Blocks, kernel: Callable[[np.ndarray], pa.RecordBatch], returns: str) -> DataFrame:

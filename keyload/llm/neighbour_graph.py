@@ -1,16 +1,18 @@
 """Builds a graph of nearest neighbours by cosine with NN-descent (Dong, Charikar and Li, 2011).
 
-Every node starts with random neighbours. A pass joins the edges with their reverses into each node's *circle*, joins
-the circles to the vectors of their members, and lets the members of a circle, who are neighbours of neighbours,
-meet. Circles have a fixed size, so a pass is linear in the nodes even if one is the nearest to all others.
+Every node starts with random neighbours, which give way to those that :mod:`keyload.llm.cells` offers. A pass joins
+the edges with their reverses into each node's *circle*, joins the circles to the vectors of their members, and lets
+the members of a circle, who are neighbours of neighbours, meet. Circles have a fixed size, so a pass is linear in the
+nodes even if one is the nearest to all others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from keyload.llm.blocks import (
     Blocks,
     count_blocks,
     gather,
+    joined,
     pack,
     records_of,
     send,
@@ -30,6 +33,7 @@ from keyload.llm.blocks import (
     stored,
     unpack,
 )
+from keyload.llm.cells import cell_offers
 from keyload.llm.frames import end_pass
 from keyload.llm.vectors import (
     CACHE_BYTES,
@@ -51,6 +55,8 @@ from keyload.llm.vectors import (
 )
 
 OFFERS_PER_MEETING = 3
+# A wave has so many blocks for each core, or more if that would make too many waves: each reads all vectors once.
+WAVE_BLOCKS, MAX_WAVES = 16, 64
 WANTED = np.dtype([("node", "i8"), ("block", "i4")])
 
 
@@ -84,7 +90,8 @@ def build_graph(
     shorter vectors are padded with zeros, other columns are ignored, and an empty table gives an empty graph.
 
     Each pass is written out, so a lost executor costs part of one at most. Blocks are sized by the bytes that their
-    circles fetch, so a task needs no more memory for more rows or longer vectors.
+    circles fetch, so a task needs no more memory for more rows or longer vectors. They fetch in waves, so the disks
+    hold only a share of those copies at a time.
     """
     rows = end_pass(usable_vectors(embeddings, key, vector))
     nodes, n_nodes = number_vectors(rows)
@@ -97,10 +104,13 @@ def build_graph(
     drawn = f"transform(sequence(1, {degree}), draw -> pmod(xxhash64(node, draw), {max(n_nodes, 1)}))"
     start = nodes.selectExpr("node", f"array_remove(array_distinct({drawn}), node) AS ids")
     with stored(pack_points(nodes, dimension, n_blocks)) as points, ExitStack() as latest:
-        lists = latest.enter_context(stored(sorted_blocks(pack(start, _unscored, ENTRY, n_blocks))))
+        candidates = [pack(start, _unscored, ENTRY, n_blocks), cell_offers(nodes, n_nodes, points)]
+        first_lists = gather(candidates, partial(_first_lists, degree, n_blocks), ENTRY, n_blocks)
+        lists = latest.enter_context(stored(first_lists))
         for _ in range(max_passes):
             with stored(_circles(points, lists, degree, circle)) as circles:
-                lists, n_fresh = improve_lists(lists, _offers(points, circles, degree), degree, degree, latest)
+                with _offers(points, circles, n_nodes, degree) as offers:
+                    lists, n_fresh = improve_lists(lists, offers, degree, degree, latest)
             if n_fresh <= settled_share * degree * n_nodes:
                 break
         with stored(_circles(points, lists, degree, circle)) as circles:
@@ -113,6 +123,11 @@ def _unscored(rows: pa.RecordBatch) -> np.ndarray:
     return records_of(ENTRY, rows["node"].to_numpy()[owners_of(offsets)], ids, UNSCORED, True)
 
 
+def _first_lists(degree: int, n_blocks: int, drawn: np.ndarray, offers: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """The best ``offers`` to each node of a block, filled up with those ``drawn`` at random."""
+    yield keep_best(keep_best(drawn[:0], offers, degree, n_blocks), iter([drawn]), degree, n_blocks)
+
+
 def _links(circles: np.ndarray) -> pa.RecordBatch:
     owners, seats = np.nonzero(circles["members"] != ABSENT)
     members = lists_by_owner(owners, len(circles), circles["members"][owners, seats].astype(np.int64))
@@ -140,26 +155,45 @@ def _circles(points: Blocks, lists: Blocks, degree: int, circle: np.dtype) -> Bl
     return gather([points, lists, send(lists, reverse, ENTRY, n_blocks)], seat, circle, n_blocks)
 
 
-def _offers(points: Blocks, circles: Blocks, degree: int) -> Blocks:
-    """Bring each block the vectors and bars of its circles' members, once each, and let those meet."""
-    n_blocks, (dimension,) = circles.n_blocks, points.dtype["vector"].shape
-    member = np.dtype([("block", "i8"), ("bar", "f8"), ("point", points.dtype)])
+@contextmanager
+def _offers(points: Blocks, circles: Blocks, n_nodes: int, degree: int) -> Iterator[Blocks]:
+    """The offers from all ``circles``, for the ``with`` block. What a wave has fetched is freed before the next."""
+    n_blocks, member = circles.n_blocks, np.dtype([("block", "i8"), ("bar", "f8"), ("point", points.dtype)])
+    n_cores = circles.parcels.sparkSession.sparkContext.defaultParallelism
+    wave_blocks = max(WAVE_BLOCKS * n_cores, math.ceil(n_blocks / MAX_WAVES))
+
+    def with_bars(own: np.ndarray, standing: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        yield records_of(member, own["node"], joined(*standing)["bar"], own)
+
+    with ExitStack() as kept:
+        barred = gather([points, circles], with_bars, member, count_blocks(points.parcels, n_nodes, member.itemsize))
+        members = kept.enter_context(stored(sorted_blocks(barred)))
+        waves = (range(first, min(first + wave_blocks, n_blocks)) for first in range(0, n_blocks, wave_blocks))
+        *earlier, last = (_wave_offers(members, circles, wave, degree) for wave in waves)
+        written = [kept.enter_context(stored(offers)).parcels for offers in earlier]
+        yield Blocks(reduce(DataFrame.union, written, last.parcels), ENTRY, n_blocks)
+
+
+def _wave_offers(members: Blocks, circles: Blocks, wave: range, degree: int) -> Blocks:
+    """Bring each block of a ``wave`` the vectors and bars of its circles' members, once each, and let those meet."""
+    n_blocks, n_sources, (dimension,) = circles.n_blocks, members.n_blocks, members.dtype["point"]["vector"].shape
 
     def want(block: np.ndarray) -> np.ndarray:
-        members = block["members"][block["n_fresh"] > 0]
-        nodes = np.sort(members[members != ABSENT])
-        return records_of(WANTED, nodes[run_offsets(nodes)[:-1]], block["node"][0] % n_blocks)
+        seated = block["members"][block["n_fresh"] > 0]
+        nodes = np.sort(seated[seated != ABSENT])
+        return records_of(WANTED, nodes[run_offsets(nodes)[:-1]], block["node"][0] % n_blocks - wave.start)
 
-    def fetch(own: np.ndarray, standing: np.ndarray, wanted: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-        members = records_of(member, own["node"], standing["bar"], own)
+    def fetch(own: np.ndarray, wanted: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         for piece in wanted:
-            for part in spans(len(piece), member.itemsize):
-                copies = members.take(piece["node"][part] // n_blocks)
+            for part in spans(len(piece), own.itemsize):
+                copies = own.take(piece["node"][part] // n_sources)
                 copies["block"] = piece["block"][part]
                 yield copies
 
-    fetched = gather([points, circles, send(circles, want, WANTED, n_blocks)], fetch, member, n_blocks)
-    return gather([circles, fetched], partial(_meet, dimension, degree), ENTRY, n_blocks)
+    parcels = circles.parcels.where(F.col("block").between(wave[0], wave[-1]))
+    due = Blocks(parcels.withColumn("block", F.col("block") - wave.start), circles.dtype, len(wave))
+    fetched = gather([members, send(due, want, WANTED, n_sources)], fetch, members.dtype, len(wave))
+    return gather([due, fetched], partial(_meet, dimension, degree), ENTRY, n_blocks)
 
 
 def _meet(dimension: int, degree: int, circles: np.ndarray, fetched: Iterator[np.ndarray]) -> Iterator[np.ndarray]:

@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from keyload.llm.blocks import BLOCK_BYTES, Blocks, gather, pack, records_of, sorted_blocks, stored
 from keyload.llm.vectors import ENTRY, improve_lists, without_surplus
@@ -32,6 +33,18 @@ def test_a_block_that_is_sent_everything_gets_it_in_pieces(spark):
     assert busy[3] * ENTRY.itemsize <= 2 * BLOCK_BYTES
 
 
+def test_large_parcels_are_stored_so_that_few_are_read_at_once(spark):
+    large = np.dtype([("node", "i8"), ("noise", "f8", (BLOCK_BYTES // 16,))])
+
+    def noise(batch):
+        return records_of(large, batch["id"].to_numpy(), np.random.default_rng(1).random(large["noise"].shape))
+
+    with stored(pack(spark.range(12, numPartitions=1), noise, large, 12)) as kept:
+        (layout,) = (pq.read_metadata(urlparse(name).path) for name in kept.parcels.inputFiles())
+    sizes = [layout.row_group(group).total_byte_size for group in range(layout.num_row_groups)]
+    assert layout.num_rows == 12 and max(sizes) <= 2 * BLOCK_BYTES
+
+
 def test_entries_stay_fresh_until_followed_and_only_the_latest_lists_are_kept(spark):
     offers, none = entries(spark, 100, "0", "id / 100"), entries(spark, 0, "0")
     with ExitStack() as latest:

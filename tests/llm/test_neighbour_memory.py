@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from keyload.llm import neighbour_graph
 from keyload.llm.arrays import lists
 from keyload.llm.graph_search import nearest_neighbours
 from keyload.llm.neighbour_graph import build_graph
@@ -68,3 +69,12 @@ def test_a_wide_beam_is_searched_in_bounded_memory(spark, tmp_path, kernel_peak)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     assert [row[2] for row in rows_of(found)] == np.argsort(-units[:250] @ units.T)[:, 1:6].ravel().tolist()
     assert kernel_peak() < KERNEL_BYTES
+
+
+def test_waves_give_the_same_graph_as_fetching_everything_at_once(spark, tmp_path, monkeypatch):
+    embeddings = embeddings_of(spark, tmp_path, np.random.default_rng(6).normal(size=(1000, 32)))
+    monkeypatch.setattr(neighbour_graph, "FETCH_BYTES", 1 << 18)
+    at_once = rows_of(build_graph(embeddings, degree=8, max_passes=1).links)
+    monkeypatch.setattr(neighbour_graph, "WAVE_BLOCKS", 0)
+    monkeypatch.setattr(neighbour_graph, "MAX_WAVES", 4)
+    assert len(at_once) == 1000 and rows_of(build_graph(embeddings, degree=8, max_passes=1).links) == at_once
