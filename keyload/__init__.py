@@ -12,7 +12,16 @@ from keyload.jobs.bundle import bundle_files
 from keyload.jobs.deliver import deliver
 from keyload.jobs.dispatch import Dispatcher
 from keyload.jobs.export import export_table, import_table
-from keyload.jobs.load import LoadResult, bulk_write, delete_by_key, load, load_in_steps, load_table, update_by_key
+from keyload.jobs.load import (
+    LoadResult,
+    bulk_write,
+    delete_by_key,
+    load,
+    load_in_steps,
+    load_table,
+    read_sources,
+    update_by_key,
+)
 from keyload.jobs.quality import load_whole_files, repair, report_files, validate
 from keyload.jobs.requests import merge_requests, run_requests
 from keyload.jobs.withdraw import withdraw_files
@@ -69,6 +78,7 @@ __all__ = [
     "open_files",
     "probe_widths",
     "profile_fields",
+    "read_sources",
     "repair",
     "report_files",
     "run_requests",

Stop back_out_files from rereading the dumps and the table

Symptom: back_out_files read 7,668,815 rows from 0.08 GB of dumps and stored rows, mostly the same rows again.
Evidence: The load and the withdrawal each parsed all 1,216,719 lines; the last merge scanned the corrections six times and the loaded table twice.
Fix: The withdrawal reuses the load's parsed lines (read_sources) and hands the merge its corrections as one set of whole-row changes, so the rows they replace are not fetched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 871 s, shuffle 3.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 4.16 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3255 -> 2856 s, shuffle 20.10 -> 20.12 GB, spill 0.00 -> 0.00 GB, read 42.97 -> 25.13 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 915 -> 835 s, shuffle 3.36 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 4.17 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,7 +6,8 @@ import logging
 import math
 import time
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +46,18 @@ LAST_FILE_ID = "last_file_id"
 
 @dataclass(frozen=True)
 class CheckedSources:
-    """The checked ``lines`` of all sources of a load, and the ``kinds`` of change among their records."""
+    """The checked ``lines`` of all sources of a load, and the ``kinds`` of change among their records.
+
+    Those from :func:`read_sources` have been read already, as their ``intake``.
+    """
 
     lines: DataFrame
     kinds: frozenset[Kind]
+    intake: Intake | None = None
+
+    def taken_in(self, table: Table) -> AbstractContextManager[Intake]:
+        """The lines for the next load of ``table``. They are read only if they are not at hand."""
+        return nullcontext(self.intake) if self.intake else take_in(self.lines, first_file_id(table))
 
 
 @dataclass(frozen=True)
@@ -114,16 +123,26 @@ def delete_by_key(files: Source, table: Table, columns: Sequence[str], sep: str
     return load_table(files, table, columns, sep, action=Action.DELETE, **options)
 
 
-def load(table: Table, sources: Sources, *, strict: bool = False, rewrite: bool = True) -> LoadResult:
+def load(table: Table, sources: Sources | CheckedSources, *, strict: bool = False, rewrite: bool = True) -> LoadResult:
     """Apply any mix of insert, update and delete files to a table, together in input order, as one commit.
 
     Args:
-        sources: files with the binding that says how to read them. No file may be named twice.
+        sources: files with the binding that says how to read them, or what :func:`read_sources` made of those.
+            No file may be named twice.
         strict: fail at the first bad line instead of putting bad lines in the table's quarantine.
         rewrite: rewrite the table now. Otherwise the changes stay pending (see :meth:`Table.append`), which
             suits many small loads into a large table.
     """
-    return load_checked(table, check_sources(table, sources), strict=strict, rewrite=rewrite)
+    checked = sources if isinstance(sources, CheckedSources) else check_sources(table, sources)
+    return load_checked(table, checked, strict=strict, rewrite=rewrite)
+
+
+@contextmanager
+def read_sources(table: Table, sources: Sources) -> Iterator[CheckedSources]:
+    """Read ``sources`` once for a ``with`` block that loads them into ``table`` and then withdraws some files."""
+    checked = check_sources(table, sources)
+    with checked.taken_in(table) as intake:
+        yield replace(checked, intake=intake)
 
 
 def check_sources(table: Table, sources: Sources) -> CheckedSources:
@@ -149,7 +168,7 @@ def load_checked(
 ) -> LoadResult:
     """The second half of :func:`load`. Any ``further_logs`` and ``marks`` go into the same commit."""
     started = time.monotonic()
-    with take_in(sources.lines, first_file_id(table)) as intake:
+    with sources.taken_in(table) as intake:
         logs = dict(further_logs(intake)) if further_logs else {}
         if intake.counts.n_rejected:
             if strict:

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
-from keyload.jobs.load import first_file_id
-from keyload.operators.changes import Changes, as_changes
-from keyload.operators.records import POSITION, check_lines, valid_records
+from keyload.jobs.load import CheckedSources, check_sources
+from keyload.operators.changes import as_changes, kinds_of
+from keyload.operators.records import POSITION, valid_records
 from keyload.operators.skew import lookup_join
 from keyload.plans.binding import Action, Binding
 from keyload.plans.spec import TableSpec
-from keyload.sources.intake import take_in
-from keyload.sources.text import Source, lines_of
+from keyload.sources.text import Source
 from keyload.table import Table
 from keyload.workspace import materialize, save
 
@@ -33,27 +32,33 @@ class Withdrawal:
     corrections: DataFrame
 
 
-def withdraw_files(before: Table, files: Source, binding: Binding, withdrawn: DataFrame, folder: str) -> Withdrawal:
+def withdraw_files(
+    before: Table, files: Source | CheckedSources, binding: Binding, withdrawn: DataFrame, folder: str
+) -> Withdrawal:
     """Make a table what its last load would have left without some of its files.
 
     Args:
         before: the version of the table that the load started from. The load must be the only write since.
-        files: all files of that load, which ``binding`` inserted or updated.
+        files: all files of that load, which ``binding`` inserted or updated. If they come from
+            :func:`~keyload.jobs.load.read_sources`, they are not read again, and are released once they have served.
         withdrawn: the ``file_id`` of each file to take back, as the table's quarantine has it.
         folder: a new folder for the corrections. They are written before the table changes, in one commit.
     """
     loaded, binding = before.latest(), binding.for_table(before.spec)
     if binding.action == Action.DELETE or loaded.version.number != before.version.number + 1:
         raise LoadRefused("only the inserts or updates of a table's last load can be withdrawn")
+    sources = files if isinstance(files, CheckedSources) else check_sources(before, [(files, binding)])
+    if sources.kinds != kinds_of([binding]):
+        raise LoadRefused("the files were read with another binding")
     marks = materialize(withdrawn.selectExpr("file_id", "true AS _withdrawn").distinct())
-    with take_in(check_lines(lines_of(before.spark, files), binding), first_file_id(before)) as intake:
+    with sources.taken_in(before) as intake:
         records = valid_records(lookup_join(intake.checked, marks, ["file_id"], ["line_no"], "left"), "_withdrawn")
+        records = records.select(POSITION, "_withdrawn", *binding.bound)
         corrections = save(_corrections(before.read(), records, before.spec), folder)
+        intake.release()
 
     placed = corrections.withColumn(POSITION, F.expr("struct(0L AS file_id, 0L AS line_no)"))
-    restores = as_changes(placed.where(IS_RESTORED), before.spec)
-    deletes = as_changes(placed.where(f"NOT {IS_RESTORED}").drop(*before.spec.values), before.spec, Action.DELETE)
-    changes = Changes(before.spec, restores.rows.union(deletes.rows), restores.kinds | deletes.kinds)
+    changes = as_changes(placed, before.spec, deleted_if=f"NOT {IS_RESTORED}")
     return Withdrawal(loaded.merge(changes), corrections)
 
 

@@ -38,11 +38,13 @@ class Changes:
             columns that it ``_sets`` (one digit for each, so that unbound differs from null) and the number of
             ``_writes`` that it stands for.
         kinds: the kinds that occur, so that a merge does no work for those that cannot.
+        whole_rows: whether each change is known to overwrite or delete one row entirely.
     """
 
     spec: TableSpec
     rows: DataFrame
     kinds: frozenset[Kind]
+    whole_rows: bool = False
 
     @property
     def delete_widths(self) -> list[int]:
@@ -71,10 +73,21 @@ def kinds_of(bindings: Iterable[Binding]) -> frozenset[Kind]:
     return frozenset(Kind(binding.action, binding.bound) for binding in bindings)
 
 
-def as_changes(records: DataFrame, spec: TableSpec, action: Action = Action.INSERT) -> Changes:
-    """Records with a ``_position`` as changes of the table columns that they have."""
+def as_changes(
+    records: DataFrame, spec: TableSpec, action: Action = Action.INSERT, deleted_if: str | None = None
+) -> Changes:
+    """Records with a ``_position`` as changes of the table columns that they have.
+
+    Those for which the SQL ``deleted_if`` holds delete their row instead.
+    """
     kind = Kind(action, tuple(name for name in spec.columns if name in records.columns))
-    return Changes(spec, records.selectExpr(POSITION, *_common_form(spec, kind)), frozenset([kind]))
+    whole_rows = action != Action.DELETE and kind.columns == tuple(spec.columns)
+    if deleted_if is None:
+        return Changes(spec, records.selectExpr(POSITION, *_common_form(spec, kind)), frozenset([kind]), whole_rows)
+    kinds = Kind(Action.DELETE, spec.key), kind
+    delete, write = (f"struct({', '.join(_common_form(spec, each))})" for each in kinds)
+    chosen = records.selectExpr(POSITION, f"if({deleted_if}, {delete}, {write}) AS _change")
+    return Changes(spec, chosen.select(POSITION, "_change.*"), frozenset(kinds), whole_rows)
 
 
 def check_changes(lines: DataFrame, binding: Binding) -> DataFrame:

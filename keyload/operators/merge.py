@@ -71,7 +71,8 @@ def apply_to_named_rows(stored: DataFrame, changes: Changes) -> DataFrame:
     if changes.only_deletes or not key or not can_broadcast(named):
         return apply_changes(stored, changes)
     touched, untouched = (stored.join(F.broadcast(named), key, how) for how in ("left_semi", "left_anti"))
-    return apply_changes(touched, changes).unionByName(untouched)
+    # Nothing is left of rows that are replaced whole, so they need not be fetched.
+    return apply_changes(None if changes.whole_rows else touched, changes).unionByName(untouched)
 
 
 def row_histories(stored: DataFrame | None, changes: Changes) -> Changes:

@@ -41,8 +41,9 @@ def apply_mutation_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 def back_out_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the dumps, then withdraw every file with a bad line; return the rows that this restores or deletes."""
     before, lines = dataset.stored_table(spark, sf_dir, "back_out_files"), dataset.dump_lines(spark, sf_dir)
-    bad_files = load.load(before, [(lines, ONLINE_DUMP)]).table.quarantine()
-    corrections = withdraw_files(before, lines, ONLINE_DUMP, bad_files, f"{before.folder}/corrections").corrections
+    with load.read_sources(before, [(lines, ONLINE_DUMP)]) as dumps:
+        bad_files = load.load(before, dumps).table.quarantine()
+        corrections = withdraw_files(before, dumps, ONLINE_DUMP, bad_files, f"{before.folder}/corrections").corrections
     action = f"if({IS_RESTORED}, 'restore', 'delete') AS action"
     return corrections.selectExpr(*before.spec.columns, action, f"{WITHDRAWN_FILE} AS withdrawn_file_id")
 

@@ -31,6 +31,7 @@ class Intake:
     checked: DataFrame
     counts: LineCounts
     last_file_id: int | None
+    cache: DataFrame
 
     @property
     def records(self) -> DataFrame:
@@ -40,6 +41,10 @@ class Intake:
     def rejects(self) -> DataFrame:
         return rejected_lines(self.checked, "path")
 
+    def release(self) -> None:
+        """Free the disk that the lines take before their ``with`` block ends. A later use reads the input again."""
+        self.cache.unpersist()
+
 
 @contextmanager
 def take_in(checked: DataFrame, first_file_id: int = 1) -> Iterator[Intake]:
@@ -51,4 +56,4 @@ def take_in(checked: DataFrame, first_file_id: int = 1) -> Iterator[Intake]:
     kept = ["* EXCEPT (line)", f"if({IS_REJECTED}, line, NULL) AS line", "octet_length(line) + 1 AS n_bytes"]
     totals = {**line_counts(), "n_bytes": F.expr("coalesce(sum(n_bytes), 0)")}
     with number_lines(checked.selectExpr(*kept), first_file_id, totals) as numbered:
-        yield Intake(numbered.lines, LineCounts(**numbered.totals), numbered.last_file_id)
+        yield Intake(numbered.lines, LineCounts(**numbered.totals), numbered.last_file_id, numbered.scanned)

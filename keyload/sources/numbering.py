@@ -25,11 +25,15 @@ ROW_PLACE = ("xxhash64(path, split_start) AS split_id", "monotonically_increasin
 
 @dataclass(frozen=True)
 class NumberedLines:
-    """Lines with a ``file_id``, ``line_no`` and ``path``, sums taken while counting them, and the last file id."""
+    """Lines with a ``file_id``, ``line_no`` and ``path``, sums taken while counting them, and the last file id.
+
+    The lines are derived from ``scanned``, which is what a cache holds of them.
+    """
 
     lines: DataFrame
     totals: dict[str, int]
     last_file_id: int | None
+    scanned: DataFrame
 
 
 def line_table(source: Source) -> DataFrame:
@@ -51,7 +55,7 @@ def number_lines(
     with cached(lines.selectExpr("*", *places)) as kept:
         if is_numbered(lines):
             last_file_id, *sums = kept.agg(F.max("file_id"), *totals.values()).collect()[0]
-            yield NumberedLines(kept, dict(zip(totals, sums)), last_file_id)
+            yield NumberedLines(kept, dict(zip(totals, sums)), last_file_id, kept)
         else:
             yield _number_splits(kept, first_file_id, totals)
 
@@ -79,7 +83,7 @@ def _number_splits(scanned: DataFrame, first_file_id: int, totals: Mapping[str,
         "* EXCEPT (split_start, split_id, row_id, start, first_row, last_row)",
         f"if(row_id BETWEEN first_row AND last_row, start + (row_id - first_row), {changed}) AS line_no",
     )
-    return NumberedLines(lines, dict(zip(totals, sums)), last_file_id)
+    return NumberedLines(lines, dict(zip(totals, sums)), last_file_id, scanned)
 
 
 def _split_starts(splits: DataFrame, first_file_id: int, are_few: bool) -> DataFrame:
