@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyload.errors import LoadRefused
 from keyload.functions.split import COLLAPSE, POSITIONAL
-from keyload.operators.changes import Changes, Kind, check_changes, kinds_of
+from keyload.operators.changes import ChangeCounts, Changes, Kind, check_changes, is_range_delete, kinds_of
 from keyload.operators.records import fail_on_first, line_counts
 from keyload.operators.skew import with_total_before
 from keyload.plans.binding import Action, Binding
@@ -57,7 +57,9 @@ class CheckedSources:
 
     def taken_in(self, table: Table) -> AbstractContextManager[Intake]:
         """The lines for the next load of ``table``. They are read only if they are not at hand."""
-        return nullcontext(self.intake) if self.intake else take_in(self.lines, first_file_id(table))
+        if self.intake:
+            return nullcontext(self.intake)
+        return take_in(self.lines, first_file_id(table), matching=is_range_delete(table.spec, self.kinds))
 
 
 @dataclass(frozen=True)
@@ -176,7 +178,8 @@ def load_checked(
             logs[QUARANTINE] = intake.rejects
         commit = table.merge if rewrite else table.append
         marks = file_mark(table, intake) | (marks or {})
-        table = commit(Changes(table.spec, intake.records, sources.kinds), logs, marks)
+        counts = ChangeCounts(intake.counts.n_valid, n_range_deletes=intake.n_matching)
+        table = commit(Changes(table.spec, intake.records, sources.kinds, counts=counts), logs, marks)
     result = LoadResult(table, intake.counts, time.monotonic() - started)
     log.info("%s version %d: %s in %.2f s", table.spec.name, table.version.number, result.counts, result.seconds)
     return result

@@ -29,6 +29,17 @@ class Kind(NamedTuple):
     columns: tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class ChangeCounts:
+    """How many changes there are, and how many of them are deletes that name less than a whole key."""
+
+    n_changes: int = 0
+    n_range_deletes: int = 0
+
+    def __add__(self, other: ChangeCounts) -> ChangeCounts:
+        return ChangeCounts(self.n_changes + other.n_changes, self.n_range_deletes + other.n_range_deletes)
+
+
 @dataclass(frozen=True)
 class Changes:
     """Changes to one table.
@@ -39,12 +50,14 @@ class Changes:
             ``_writes`` that it stands for.
         kinds: the kinds that occur, so that a merge does no work for those that cannot.
         whole_rows: whether each change is known to overwrite or delete one row entirely.
+        counts: their numbers, if known, which spare a merge the passes that measure them.
     """
 
     spec: TableSpec
     rows: DataFrame
     kinds: frozenset[Kind]
     whole_rows: bool = False
+    counts: ChangeCounts | None = None
 
     @property
     def delete_widths(self) -> list[int]:
@@ -96,6 +109,13 @@ def check_changes(lines: DataFrame, binding: Binding) -> DataFrame:
     return check_lines(lines, binding).withColumn("record", F.expr(f"struct({', '.join(columns)})"))
 
 
+def is_range_delete(spec: TableSpec, kinds: Iterable[Kind]) -> str:
+    """The SQL for whether a ``record`` from :func:`check_changes` is a delete that names less than a whole key."""
+    if not any(kind.action == Action.DELETE and len(kind.columns) < len(spec.key) for kind in kinds):
+        return "false"
+    return f"record.{IS_DELETE} AND record.`{spec.key[-1]}` IS NULL"
+
+
 def field_places(columns: Column) -> Column:
     """The ``places`` of an array of ``columns`` in a row's ``bound_columns``, from 0; -1 for one that is unbound."""
     return F.transform(columns, lambda name: F.array_position("bound_columns", name).cast("int") - 1).alias("places")

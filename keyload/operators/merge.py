@@ -7,9 +7,9 @@ a key before the shuffle, so neither a key that is written very often nor a wide
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def with_rivals(changes: Changes, settled: DataFrame) -> Changes:
     key = _shortest_key(changes)
     if key:
         settled = lookup_join(settled, changes.rows.select(*key).distinct(), key, [POSITION], "left_semi")
-    return replace(changes, rows=changes.rows.unionByName(settled))
+    return Changes(changes.spec, changes.rows.unionByName(settled), changes.kinds)
 
 
 def _shortest_key(changes: Changes) -> list[str]:
@@ -68,7 +68,8 @@ def apply_to_named_rows(stored: DataFrame, changes: Changes) -> DataFrame:
     """Like :func:`apply_changes`, for a large table: if the changes are few, rows they do not name stay in place."""
     key = _shortest_key(changes)
     named = changes.rows.select(*key)
-    if changes.only_deletes or not key or not can_broadcast(named):
+    min_rows, max_rows = (changes.counts.n_changes,) * 2 if changes.counts else (0, math.inf)
+    if changes.only_deletes or not key or not can_broadcast(named, min_rows, max_rows):
         return apply_changes(stored, changes)
     touched, untouched = (stored.join(F.broadcast(named), key, how) for how in ("left_semi", "left_anti"))
     # Nothing is left of rows that are replaced whole, so they need not be fetched.
@@ -86,13 +87,15 @@ def row_histories(stored: DataFrame | None, changes: Changes) -> Changes:
         # A position of nulls sorts first.
         oldest = stored.withColumn(POSITION, F.expr(f"CAST(struct(NULL, NULL) AS {POSITION_TYPE})"))
         rows = rows.unionByName(as_changes(oldest, spec).rows.withColumn(WRITES, F.expr("0L")))
+    max_deletes = changes.counts.n_range_deletes if changes.counts else math.inf
     for width in changes.delete_widths:
         named, rest = spec.key[:width], spec.key[width:]
         if rest:
             last = changes.deletes(width).groupBy(*named).agg(F.expr(f"max({APPLY_ORDER}) AS _deleted"))
-            rows = lookup_join(rows.where(F.col(rest[-1]).isNotNull()), last, named, [*rest, POSITION], "left")
+            keyed = rows.where(F.col(rest[-1]).isNotNull())
+            rows = lookup_join(keyed, last, named, [*rest, POSITION], "left", max_deletes)
             rows = rows.where(_outlives_delete(APPLY_ORDER)).drop("_deleted")
-    return replace(changes, rows=rows)
+    return Changes(spec, rows, changes.kinds)
 
 
 def resolve(histories: Changes) -> DataFrame:

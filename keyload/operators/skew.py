@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from keyload.workspace import materialize, small_frame
 
@@ -19,19 +20,42 @@ MAX_HOT_GROUPS = 10_000
 SLICE = "_slice"
 
 
-def can_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to send to every executor. They are measured, so they should be at hand."""
+def can_broadcast(rows: DataFrame, min_rows: int = 0, max_rows: float = math.inf) -> bool:
+    """Whether ``rows`` are small enough to send to every executor.
+
+    Unless the known bounds on their number settle that, they are measured, so they should be at hand.
+    """
+    min_width = 24 + 8 * len(rows.columns)
+    if min_rows * min_width > MAX_BROADCAST_BYTES:
+        return False
+    if max_rows <= MAX_BROADCAST_BYTES / _max_width(rows.schema):
+        return True
     texts = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
-    widths = [f"{24 + 8 * len(rows.columns)}L", *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in texts)]
+    widths = [f"{min_width}L", *(f"coalesce(octet_length(string(`{name}`)), 0)" for name in texts)]
     (n_bytes,) = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
     return n_bytes <= MAX_BROADCAST_BYTES
 
 
+def _max_width(kind: DataType) -> float:
+    """The bytes that a value takes at most. Only numbers and structs of them have such a bound."""
+    if isinstance(kind, StructType):
+        return 24 + sum(_max_width(field.dataType) for field in kind)
+    return 8 if isinstance(kind, NumericType) else math.inf
+
+
 def lookup_join(
-    rows: DataFrame, facts: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    spread: Sequence[str],
+    how: str = "inner",
+    max_facts: float = math.inf,
 ) -> DataFrame:
-    """Like :func:`salted_join`, but if the ``facts`` prove small they are broadcast and ``rows`` stay in place."""
-    if can_broadcast(facts):
+    """Like :func:`salted_join`, but if the ``facts`` prove small they are broadcast and ``rows`` stay in place.
+
+    ``max_facts`` bounds their number, if that is known. It can spare computing them once more to measure them.
+    """
+    if can_broadcast(facts, max_rows=max_facts):
         return rows.join(F.broadcast(facts), list(on), how)
     return salted_join(rows, facts.distinct() if how in ("left_semi", "left_anti") else facts, on, spread, how)
 

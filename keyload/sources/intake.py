@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyload.operators.records import IS_REJECTED, line_counts, rejected_lines, valid_records
+from keyload.operators.records import IS_REJECTED, IS_VALID, line_counts, rejected_lines, valid_records
 from keyload.sources.numbering import number_lines
 
 
@@ -26,10 +26,14 @@ class LineCounts:
 
 @dataclass(frozen=True)
 class Intake:
-    """Checked and numbered lines that can be used several times at the price of one read."""
+    """Checked and numbered lines that can be used several times at the price of one read.
+
+    ``n_matching`` is the further count that :func:`take_in` was asked for, and ``cache`` is what holds the lines.
+    """
 
     checked: DataFrame
     counts: LineCounts
+    n_matching: int
     last_file_id: int | None
     cache: DataFrame
 
@@ -47,13 +51,16 @@ class Intake:
 
 
 @contextmanager
-def take_in(checked: DataFrame, first_file_id: int = 1) -> Iterator[Intake]:
+def take_in(checked: DataFrame, first_file_id: int = 1, matching: str = "false") -> Iterator[Intake]:
     """Read and count checked lines once, and keep them at hand for the length of the ``with`` block.
 
     Lines from plain files get their ``file_id`` and ``line_no`` here; files that state no id are numbered from
-    ``first_file_id``. Of the text, only the rejected lines are kept.
+    ``first_file_id``. Of the text, only the rejected lines are kept. The same pass counts, as ``n_matching``, the
+    valid lines for which the SQL ``matching`` holds.
     """
     kept = ["* EXCEPT (line)", f"if({IS_REJECTED}, line, NULL) AS line", "octet_length(line) + 1 AS n_bytes"]
     totals = {**line_counts(), "n_bytes": F.expr("coalesce(sum(n_bytes), 0)")}
-    with number_lines(checked.selectExpr(*kept), first_file_id, totals) as numbered:
-        yield Intake(numbered.lines, LineCounts(**numbered.totals), numbered.last_file_id, numbered.scanned)
+    n_matching = F.expr(f"count_if({IS_VALID} AND ({matching}))")
+    with number_lines(checked.selectExpr(*kept), first_file_id, {**totals, "n_matching": n_matching}) as numbered:
+        counts = LineCounts(**{name: numbered.totals[name] for name in totals})
+        yield Intake(numbered.lines, counts, numbered.totals["n_matching"], numbered.last_file_id, numbered.scanned)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyload.errors import LoadRefused
 from keyload.operators.skew import with_total_before
 from keyload.sources.text import Source, input_order, is_numbered, scan_text, stated_file_id
-from keyload.workspace import cached, materialize
+from keyload.workspace import cached, materialize, with_totals
 
 # Five numbers per split. At Spark's default of 128 MB per split, this covers 60 TB of text.
 MAX_BROADCAST_SPLITS = 500_000
@@ -54,8 +54,11 @@ def number_lines(
     places = ["CAST(NULL AS string) AS path"] if is_numbered(lines) else ROW_PLACE
     with cached(lines.selectExpr("*", *places)) as kept:
         if is_numbered(lines):
-            last_file_id, *sums = kept.agg(F.max("file_id"), *totals.values()).collect()[0]
-            yield NumberedLines(kept, dict(zip(totals, sums)), last_file_id, kept)
+            # One stage fills the cache and counts. An aggregation would fill it first, then scan it and shuffle.
+            counted, observation = with_totals(kept, {**totals, "last_file_id": F.max("file_id")})
+            counted.select().write.format("noop").mode("append").save()
+            found = observation.get
+            yield NumberedLines(kept, {name: found[name] for name in totals}, found["last_file_id"], kept)
         else:
             yield _number_splits(kept, first_file_id, totals)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyload.errors import ConcurrentCommit, LoadRefused
 from keyload.filesystem import FileSystem
 from keyload.functions.token import TOKEN, check_partition_key, with_token
-from keyload.operators.changes import Changes, Kind, changes_ddl
+from keyload.operators.changes import ChangeCounts, Changes, Kind, changes_ddl
 from keyload.operators.layout import token_order
 from keyload.operators.merge import apply_changes, apply_to_named_rows, combine, resolve, row_histories, with_rivals
 from keyload.plans.spec import TableSpec, check_table_name
@@ -53,6 +53,7 @@ class Version:
         folders: by content, the folders that an append added, or all folders of the table after a rewrite. They are
             relative to the table's own, unless they were adopted.
         kinds: the kinds of change that occur in the pending changes and in the history.
+        counts: the numbers of the pending changes, if every append knew its own.
     """
 
     spec: TableSpec
@@ -63,6 +64,7 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     kinds: list[Kind] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    counts: ChangeCounts | None = None
 
     @property
     def has_pending(self) -> bool:
@@ -76,6 +78,7 @@ class Version:
         state = json.loads(text)
         state["spec"] = TableSpec(**state["spec"])
         state["kinds"] = [Kind(action, tuple(columns)) for action, columns in state["kinds"]]
+        state["counts"] = ChangeCounts(**state["counts"]) if state.get("counts") else None
         return cls(**state)
 
 
@@ -167,7 +170,9 @@ class Table:
         Appended changes apply in input order, whichever came first. Readers apply them until :meth:`compact`.
         """
         kinds = sorted({*self.version.kinds, *changes.kinds})
-        version = replace(self.version, folders={}, kinds=kinds, is_sorted=False)
+        earlier = self.version.counts if self.version.has_pending else ChangeCounts()
+        counts = earlier + changes.counts if earlier and changes.counts else None
+        version = replace(self.version, folders={}, kinds=kinds, counts=counts, is_sorted=False)
         return self._commit(version, {PENDING: changes.rows, **(logs or {})}, marks)
 
     def compact(self) -> Table:
@@ -207,7 +212,7 @@ class Table:
         return replace(pending, rows=pending.rows.union(self._changes(HISTORY).rows))
 
     def _pending_changes(self) -> Changes:
-        pending = self._changes(PENDING)
+        pending = replace(self._changes(PENDING), counts=self.version.counts)
         return with_rivals(pending, self._changes(HISTORY).rows) if HISTORY in self._folders else pending
 
     def _current_rows(self) -> DataFrame | None:
@@ -234,6 +239,7 @@ class Table:
             rewritten_in=self.version.number + 1,
             folders={content: folders for content, folders in self._folders.items() if content in LOG_SCHEMAS},
             kinds=self.version.kinds if HISTORY in outputs else [],
+            counts=None,
         )
         return self._commit(version, outputs, marks)
 

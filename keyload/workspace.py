@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,6 +81,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def with_totals(rows: DataFrame, totals: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """Rows that work out the aggregates ``totals`` as they are written, and where to get those afterwards.
+
+    No shuffle may follow before the write, because only in a job's last stage does a repeated task count once.
+    """
+    observation = Observation()
+    return rows.observe(observation, *(total.alias(name) for name, total in totals.items())), observation
+
+
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read.
 
