@@ -36,16 +36,22 @@ FILE_PLACE = (
 
 
 def token_order(
-    rows: DataFrame, spec: TableSpec, sized_by: DataFrame | None = None, widest: int | None = None
+    rows: DataFrame,
+    spec: TableSpec,
+    sized_by: DataFrame | None = None,
+    widest: int | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``_token`` and arrange the rows for writing.
 
     Args:
         sized_by: rows that are cheaper to count than ``rows`` and have at least as many in every partition.
         widest: the most rows that a partition can have, if that is known.
+        n_rows: the number of the rows, or of ``sized_by``, if that is known.
     """
     sized_by = rows if sized_by is None else sized_by
-    n_rows, wide = sized_by.count(), None
+    n_rows = sized_by.count() if n_rows is None else n_rows
+    wide = None
     if (widest or n_rows) > WIDE_PARTITION_ROWS:
         wide = HotGroups(sized_by, spec.partition_key, WIDE_PARTITION_ROWS)
 

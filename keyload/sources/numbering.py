@@ -67,17 +67,22 @@ def _number_splits(scanned: DataFrame, first_file_id: int, totals: Mapping[str,
     measures = {"n_rows": F.count("*"), "first_row": F.min("row_id"), "last_row": F.max("row_id"), **totals}
     counted = scanned.groupBy("path", "split_start", "split_id").agg(*(measures[name].alias(name) for name in measures))
     opens_file = F.expr("bigint(stated IS NULL AND split_start = 0)")
-    splits = materialize(counted.withColumn("stated", stated_file_id()).withColumn("opens_file", opens_file))
-    n_splits, read_twice, last_file_id, *sums = splits.selectExpr(
-        "count(*)",
-        "min(if(last_row - first_row + 1 != n_rows, path, NULL))",
-        f"greatest(max(stated), {first_file_id - 1} + nullif(sum(opens_file), 0))",
-        *(f"coalesce(sum({name}), 0)" for name in totals),
-    ).collect()[0]
-    if read_twice:
-        raise LoadRefused(f"{read_twice} is named by more than one source")
-
-    are_few = n_splits <= MAX_BROADCAST_SPLITS
+    last_given_id = f"if(sum(opens_file) > 0, {first_file_id - 1} + sum(opens_file), NULL)"
+    splits, observation = with_totals(
+        counted.withColumn("stated", stated_file_id()).withColumn("opens_file", opens_file),
+        {
+            "n_splits": F.count("*"),
+            "read_twice": F.expr("min(if(last_row - first_row + 1 != n_rows, path, NULL))"),
+            "last_file_id": F.expr(f"greatest(max(stated), {last_given_id})"),
+            **{name: F.expr(f"coalesce(sum({name}), 0)") for name in totals},
+        },
+    )
+    splits = materialize(splits)
+    found = observation.get
+    if found["read_twice"]:
+        raise LoadRefused(f"{found['read_twice']} is named by more than one source")
+
+    are_few = found["n_splits"] <= MAX_BROADCAST_SPLITS
     starts = _split_starts(splits, first_file_id, are_few)
     joined = scanned.join(F.broadcast(starts) if are_few else starts, "split_id", "left")
     # Lines that were not counted as they are now read would get wrong numbers, and so overwrite later ones.
@@ -86,7 +91,7 @@ def _number_splits(scanned: DataFrame, first_file_id: int, totals: Mapping[str,
         "* EXCEPT (split_start, split_id, row_id, start, first_row, last_row)",
         f"if(row_id BETWEEN first_row AND last_row, start + (row_id - first_row), {changed}) AS line_no",
     )
-    return NumberedLines(lines, dict(zip(totals, sums)), last_file_id, scanned)
+    return NumberedLines(lines, {name: found[name] for name in totals}, found["last_file_id"], scanned)
 
 
 def _split_starts(splits: DataFrame, first_file_id: int, are_few: bool) -> DataFrame:

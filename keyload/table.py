@@ -229,7 +229,11 @@ class Table:
             return rows
         # Counting what goes into the merge spares running it twice.
         keys = changes.rows.select(*self.spec.partition_key)
-        return token_order(rows, self.spec, keys if stored is None else keys.union(stored.select(*keys.columns)))
+        sized_by = keys if stored is None else keys.union(stored.select(*keys.columns))
+        n_rows = None
+        if changes.counts:
+            n_rows = changes.counts.n_changes + (0 if stored is None else stored.count())
+        return token_order(rows, self.spec, sized_by, n_rows=n_rows)
 
     def _replace_rows(self, rows: DataFrame, others: Logs | None = None, marks: Marks | None = None) -> Table:
         outputs = {ROWS: rows, **(others or {})}

@@ -7,12 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from keyload import Action, Binding, Table, load
-from keyload.operators import skew
+from keyload import Action, Binding, Table, bulk_write, load, scan_text
+from keyload.operators import layout, skew
 from keyload.operators.changes import ChangeCounts
 from keyload.operators.records import check_lines
 from keyload.sources.intake import LineCounts, take_in
-from tests.support import NOTES, jobs_started, line_table, plan_of, rows_of
+from tests.support import NOTES, file_contents, jobs_started, line_table, plan_of, rows_of, write_files
 
 # All lines in this module are made up for the tests, and some are corrupted on purpose.
 INSERTS = Binding(NOTES, "kta")
@@ -85,3 +85,36 @@ def test_rows_are_measured_when_their_bounds_leave_the_size_open(spark, monkeypa
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 200)
     assert skew.can_broadcast(spark.range(1), max_rows=10**9)
     assert not skew.can_broadcast(spark.sql("SELECT struct(repeat('x', 200)) AS text"), 1, 1)
+
+
+@pytest.mark.parametrize(
+    ("files", "counts", "last_file_id"),
+    [
+        ({"a": "1,1,a\n1,1,a\n\n", "b": "bad\n", "c": ""}, LineCounts(4, 1, 1, 2, 17), 11),
+        ({"file_id=3": "1,1,a\n"}, LineCounts(1, 0, 0, 1, 6), 3),
+        ({"a": ""}, LineCounts(0, 0, 0, 0, 0), None),
+    ],
+)
+def test_the_counts_of_plain_files_are_summed_as_they_are_written(spark, tmp_path, files, counts, last_file_id):
+    checked = check_lines(scan_text(spark, write_files(tmp_path, files)), INSERTS)
+    with jobs_started(spark) as jobs, take_in(checked, first_file_id=10) as intake:
+        assert (intake.counts, intake.last_file_id) == (counts, last_file_id)
+    # To read the lines, to count them by split, and to write those counts.
+    assert len(jobs) <= 3
+
+
+def test_a_bulk_load_sizes_its_files_without_counting_its_records_again(spark, tmp_path, monkeypatch):
+    def write(*lines: str | None) -> Table:
+        return bulk_write(spark, line_table(spark, {1: lines}), list("kta"), NOTES, str(tmp_path)).table
+
+    frame, counted, file_counts = type(spark.range(0)), [], []
+    count, equal_range = frame.count, layout._equal_range
+    monkeypatch.setattr(frame, "count", lambda rows: counted.append(plan_of(rows)) or count(rows))
+    monkeypatch.setattr(layout, "_equal_range", lambda n_files: file_counts.append(n_files) or equal_range(n_files))
+    monkeypatch.setattr(layout, "MAX_FILE_ROWS", 1)
+
+    assert not file_contents(write("", "bad").read(), ["k"])
+    write("1,1,old", "1,1,new", "2,1,b", None, "bad")
+    rows = rows_of(write("2,1,c", "3,1,d").read()["k", "a"])
+    assert rows == [(None, None), (1, "new"), (2, "c"), (3, "d")] and file_counts == [1, 4, 5]
+    assert not any("InMemoryTableScan" in plan for plan in counted)
